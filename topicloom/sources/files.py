@@ -1,0 +1,125 @@
+"""Small-file and path helpers that work on any Hadoop file system (local, HDFS, object stores)."""
+
+from __future__ import annotations
+
+import json
+import os
+import uuid
+from collections.abc import Iterable
+from itertools import combinations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def join_path(folder: str, *names: str) -> str:
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def _locate(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in its fully qualified form."""
+    location = _hadoop(spark, "Path")(str(path))
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in ``folder``; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def read_if_written(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The Parquet table in ``folder``, which is empty if no job has had anything to write there yet."""
+    return spark.read.schema(schema).parquet(*([folder] if exists(spark, folder) else []))
+
+
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """The content of a small JSON file, or None if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a small JSON file through a rename, so that no reader ever sees a part of it."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft)
+    try:
+        stream.write(json.dumps(content, indent=2).encode())
+    finally:
+        stream.close()
+    rename_option = _hadoop(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename_option, 1)
+    options[0] = rename_option.OVERWRITE
+    context = _hadoop(spark, "FileContext").getFileContext(location.toUri(), file_system.getConf())
+    context.rename(draft, location, options)
+
+
+class OwnFolders:
+    """Hands out fresh folder names below ``parent``, and can remove those folders and no others."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark = spark
+        self._parent = parent
+        self._made: set[str] = set()
+
+    def new_name(self, label: str) -> str:
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._made.add(name)
+        return name
+
+    def remove_all_but(self, needed: Iterable[str] = ()) -> None:
+        for name in self._made.difference(needed):
+            file_system, location = _locate(self._spark, join_path(self._parent, name))
+            file_system.delete(location, True)
+            self._made.remove(name)
+
+
+def refuse_overlap(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str | None]) -> None:
+    """Raise unless every output lies apart from every input and from the other outputs.
+
+    Inputs may be globs. An output that a glob would match once it is written counts as an overlap, because the
+    next run would read it as input. Outputs that are None are ignored.
+    """
+    targets = [(path, _steps(spark, path)) for path in outputs if path is not None]
+    for (path, steps), (other, other_steps) in combinations(targets, 2):
+        if all(step == other_step for step, other_step in zip(steps, other_steps)):
+            raise ValueError(f"output {path} overlaps output {other}")
+    glob = _hadoop(spark, "GlobPattern")
+    for source in inputs:
+        for alternative in _hadoop(spark, "GlobExpander").expand(str(source)):
+            patterns = _steps(spark, alternative)
+            for path, steps in targets:
+                if all(pattern == step or glob(pattern).matches(step) for pattern, step in zip(patterns, steps)):
+                    raise ValueError(f"output {path} overlaps input {source}")
+
+
+def _steps(spark: SparkSession, path: str) -> list[str]:
+    """A path as its file system followed by its folder names, with local links resolved."""
+    uri = _locate(spark, path)[1].toUri()
+    scheme, inner = uri.getScheme(), uri.getPath()
+    if scheme == "file":
+        inner = os.path.realpath(inner)
+    return [f"{scheme}://{uri.getHost() or uri.getAuthority() or ''}", *filter(None, inner.split("/"))]

@@ -1,0 +1,46 @@
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from topicloom.session import is_single_machine
+from topicloom.sources.files import join_path
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder below ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not folder and not is_single_machine(spark):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="topicloom-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return join_path(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and keep them in the shared folder, for a result that is read several times."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame, label: str, *partition_columns: str) -> DataFrame:
+    """Like ``computed_once``, but as Parquet, for readers that each need only some columns or partitions."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    rows.write.partitionBy(*partition_columns).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

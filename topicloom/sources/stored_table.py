@@ -1,0 +1,58 @@
+"""A Parquet table whose changes become visible all at once, together with notes on how far a job has come."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from topicloom.sources.files import OwnFolders, join_path, read_json, write_json
+
+MANIFEST = "_table.json"
+
+
+class StoredTable:
+    """Folders of Parquet files ("parts") and a manifest that lists the current ones. One writer at a time.
+
+    A change writes a new part and then swaps the manifest, so a stop at any moment leaves the last complete
+    table readable. Parts that this object wrote are removed one change after they were superseded, which gives
+    readers time to finish. Parts from earlier runs are never removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, write_options: Mapping[str, str] | None = None):
+        self.spark = spark
+        self.path = path
+        self._write_options = dict(write_options or {})
+        self._manifest = read_json(spark, join_path(path, MANIFEST)) or {"parts": [], "notes": {}}
+        self._own = OwnFolders(spark, path)
+
+    @property
+    def parts(self) -> list[str]:
+        """Names of the current parts, oldest first; none before the first commit."""
+        return self._manifest["parts"]
+
+    @property
+    def notes(self) -> dict:
+        """What the last commit recorded."""
+        return self._manifest["notes"]
+
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the whole table, or of some of its parts."""
+        if not self.parts:
+            raise FileNotFoundError(f"no complete table at {self.path}")
+        schema = StructType.fromJson(self._manifest["schema"])
+        return self.spark.read.schema(schema).parquet(*(join_path(self.path, part) for part in parts or self.parts))
+
+    def commit(self, rows: DataFrame, notes: dict, keep: Sequence[str] = ()) -> None:
+        """Make the table consist of ``rows`` and the parts named in ``keep``."""
+        part = self._own.new_name("part")
+        rows.write.options(**self._write_options).parquet(join_path(self.path, part))
+        manifest = {"parts": [*keep, part], "notes": notes, "schema": rows.schema.jsonValue()}
+        write_json(self.spark, join_path(self.path, MANIFEST), manifest)
+        superseded, self._manifest = self.parts, manifest
+        self._own.remove_all_but([*superseded, *self.parts])
+
+    def tidy(self, keep_current: bool = True) -> None:
+        """Remove the superseded parts that this object wrote; for a scratch table, its current parts too."""
+        self._own.remove_all_but(self.parts if keep_current else ())
