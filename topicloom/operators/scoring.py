@@ -59,7 +59,8 @@ def with_mixtures(records: DataFrame, model: TopicModel) -> DataFrame:
 def with_two_pass_flags(records: DataFrame, model: TopicModel) -> DataFrame:
     """Add ``n_known``, ``topic_scores`` and ``flags`` by the two-pass rule.
 
-    The rule breaks down on long keyword lists; their scores are NaN and all their flags are set.
+    The rule is unfit for lists of hundreds of keywords. It is mostly undefined on them, which gives NaN scores and
+    sets all flags, and otherwise so sensitive that the last bit of a weight can change the flags.
     """
 
     def compute(batch, part):

@@ -55,9 +55,12 @@ def frequent_keywords(records: DataFrame, min_share: float) -> DataFrame:
     grouped = tokens.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(keyword, {counters}) AS sketch"), F.count(F.lit(1)).alias("n")
     )
-    merged = grouped.agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("n").alias("total_tokens"))
+    # Spark fails when it combines no sketches at all; with a constant key, empty input gives no group instead.
+    merged = grouped.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("n").alias("total_tokens")
+    )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")
-    estimates = merged.where("total_tokens > 0").select(F.inline(leaders).alias("keyword", "approx_n"), "total_tokens")
+    estimates = merged.select(F.inline(leaders).alias("keyword", "approx_n"), "total_tokens")
     return estimates.where(F.col("approx_n") >= cutoff * F.col("total_tokens"))
 
 

@@ -122,7 +122,8 @@ def train_daily_models(source: LogSource, start_path: str, root: str, settings:
         return path
 
     paths = side_by_side(spark, train_day, sorted(contents))
-    return spark.read.schema(f"{WEIGHTS_SCHEMA}, folder_day date").option("basePath", root).parquet(*paths)
+    reader = spark.read.schema(f"{WEIGHTS_SCHEMA}, folder_day date")
+    return (reader.option("basePath", root) if paths else reader).parquet(*paths)
 
 
 @dataclass(frozen=True)

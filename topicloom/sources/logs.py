@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -72,6 +73,17 @@ class LogSource:
     ) -> LogSource:
         return cls(spark.read.schema(schema).parquet(path), (path,), line_format, has_copies)
 
+    @classmethod
+    def open(cls, spark: SparkSession, address: str, line_format: LineFormat = LineFormat()) -> LogSource:
+        """A Parquet table if ``address`` ends in .parquet, else a comma-separated list of text paths or globs.
+
+        A table with a ``received_at`` column is taken to come from a queue, and so to have copies.
+        """
+        if address.rstrip("/").endswith(".parquet"):
+            lines = spark.read.parquet(address)
+            return cls(lines, (address,), line_format, has_copies="received_at" in lines.columns)
+        return cls.from_text(spark, re.split(r",(?![^{]*})", address), line_format)
+
     @property
     def spark(self) -> SparkSession:
         return self.lines.sparkSession

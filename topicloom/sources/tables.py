@@ -58,7 +58,7 @@ class Tables:
 
     def model(self, name: str) -> TopicModel:
         if name not in self.model_settings:
-            raise LookupError(f"no model {name!r} in {self.path('topic_models')}")
+            raise ValueError(f"no model {name!r} in {self.path('topic_models')}")
         weights = self.model_weights.where(F.col("model_name") == name).drop("model_name")
         return TopicModel(self.model_settings[name], weights)
 

@@ -95,10 +95,10 @@ class Stream:
 
     def without_copies(self, rows: DataFrame) -> DataFrame:
         """The first delivery of each id. Copies agree in ``received_at``, by which old ids can be forgotten."""
-        rows = thin_copies(rows)
+        rows = thin_copies(rows).withColumn("arrival", F.col("received_at").cast("timestamp"))
         if self.options.max_delay:
-            rows = rows.withWatermark("received_at", self.options.max_delay)
-        return rows.dropDuplicates(["record_id", "received_at"])
+            rows = rows.withWatermark("arrival", self.options.max_delay)
+        return rows.dropDuplicates(["record_id", "arrival"]).drop("arrival")
 
     def records(self, feed_path: str, *columns: str) -> DataFrame:
         """Each well-formed record of the feed once, with ``record_id``, ``received_at`` and ``columns``."""
