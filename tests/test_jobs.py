@@ -246,7 +246,7 @@ def test_retraining_resumes_from_the_last_saved_iteration(spark, run, refused, o
     caplog.clear()
     with caplog.at_level(logging.INFO, "topicloom"):
         run(*arguments)
-    assert caplog.messages[:2] == ["resuming after iteration 5", "finished iteration 6"]
+    assert caplog.messages[:2] == ["resuming after iteration 5", "running iteration 6"]
     assert_same_rows(saved_cells(spark, model), expected.retrain_from_model(odd))
     assert "overlaps input" in refused("retrain", source, model, model, *arguments[4:])
 

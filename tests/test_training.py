@@ -17,7 +17,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.expected import counted, grouped
 from topicloom.functions.topics import row_per_topic
 from topicloom.model import Settings, TopicModel
-from topicloom.operators import batches
+from topicloom.operators import batches, term_sums
 from topicloom.operators.alignment import recurring_topics
 from topicloom.operators.corpus import count_terms
 from topicloom.operators.records import with_terms
@@ -73,6 +73,7 @@ def test_a_fit_depends_on_its_seed_but_not_on_ids_partitions_or_the_form_of_the_
     corpus = planted_corpus(spark, seed=1)
     first = rows_of(cells(fit_model(corpus.coalesce(1), PLANTED, 3, start=7)))
     monkeypatch.setattr(batches, "TOKENS_PER_SLICE", 50)
+    monkeypatch.setattr(term_sums, "MAX_TASK_CELLS", 200)
     rearranged = count_terms(corpus.withColumn("record_id", 1000 - F.col("record_id")).repartition(5))
     assert_same_rows(cells(fit_model(rearranged, PLANTED, 3, start=7)), first)
     with pytest.raises(AssertionError):
@@ -93,6 +94,7 @@ def test_losing_the_cached_state_changes_nothing(spark):
     with Training(corpus, PLANTED, start=7) as run:
         for _ in range(13):
             run.step()
+            run.blocks.count()
             # What the loss of all executors does: cached blocks are gone and must come back from their lineage.
             for cached in spark.sparkContext._jsc.getPersistentRDDs():
                 spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(cached, True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,8 +26,25 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 def sum_by(group: np.ndarray, n_groups: int, values: np.ndarray) -> np.ndarray:
-    """Add up the columns of a topics x entries matrix by group, giving groups x topics."""
-    return np.stack([np.bincount(group, row, n_groups) for row in values], dtype=np.float64).T
+    """Add up the columns of a topics x entries matrix by group, giving topics x groups."""
+    sums = np.empty((len(values), n_groups))
+    for topic, row in enumerate(values):
+        sums[topic] = np.bincount(group, row, n_groups)
+    return sums
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Arrays as one binary value in NumPy's file format, which Spark moves without looking at each number."""
+    stream = io.BytesIO()
+    for array in arrays:
+        np.save(stream, np.ascontiguousarray(array))
+    return stream.getvalue()
+
+
+def unpack(packed: bytes) -> Iterator[np.ndarray]:
+    stream = io.BytesIO(packed)
+    while stream.tell() < len(packed):
+        yield np.load(stream)
 
 
 @dataclass(frozen=True)
@@ -67,34 +86,3 @@ class Bags:
     def sum_over_tokens(self, per_entry: np.ndarray | float = 1.0) -> np.ndarray:
         """Per record, the sum of a value over its tokens; by default their number."""
         return np.bincount(self.record, self.count * per_entry, self.n_records).astype(np.float64)
-
-
-class TermSums:
-    """Adds up per-term topic counts over the batches of one task, so a common term leaves the task only once."""
-
-    # Upper bound on the numbers held, 64 MiB; a task that reaches it emits its sums and starts anew.
-    MAX_CELLS = 1 << 23
-
-    def __init__(self) -> None:
-        self._terms: list[np.ndarray] = []
-        self._sums: list[np.ndarray] = []
-
-    def add(self, bags: Bags, shares: np.ndarray) -> list[dict]:
-        """Take in a topics x entries matrix. Returns what has to be emitted to stay within the bound."""
-        self._terms.append(bags.vocabulary)
-        self._sums.append(sum_by(bags.slot, len(bags.vocabulary), shares))
-        if sum(part.size for part in self._sums) <= self.MAX_CELLS:
-            return []
-        self._merge()
-        return self.drain() if self._sums[0].size > self.MAX_CELLS // 2 else []
-
-    def drain(self) -> list[dict]:
-        """Everything not yet emitted, as ``term`` and ``weights`` columns."""
-        self._merge()
-        return [{"term": self._terms.pop(), "weights": to_lists(self._sums.pop())}] if self._terms else []
-
-    def _merge(self) -> None:
-        if len(self._terms) > 1:
-            terms, slot = np.unique(np.concatenate(self._terms), return_inverse=True)
-            values = np.concatenate([part.T for part in self._sums], axis=1)
-            self._terms, self._sums = [terms], [sum_by(slot, len(terms), values)]

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,10 +93,15 @@ class TopicModel:
 
     @cached_property
     def _shipment(self) -> tuple[Broadcast, np.ndarray]:
-        table = self.weights.toArrow().sort_by("term")
-        matrix = to_matrix(table["weights"].combine_chunks(), self.settings.num_topics)
-        context = self.weights.sparkSession.sparkContext
-        return context.broadcast((table["term"].to_numpy(), matrix)), matrix.sum(axis=0)
+        terms, matrix = sorted_arrays(self.weights.toArrow(), self.settings.num_topics)
+        return self.weights.sparkSession.sparkContext.broadcast((terms, matrix)), matrix.sum(axis=0)
+
+
+def sorted_arrays(weights: pa.Table, num_topics: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of a model as ascending terms and their terms x topics matrix."""
+    terms = weights["term"].to_numpy()
+    order = terms.argsort()
+    return terms[order], to_matrix(weights["weights"].combine_chunks(), num_topics).take(order, axis=0)
 
 
 @dataclass(frozen=True)
@@ -113,7 +119,7 @@ class ModelPart:
             return np.zeros(len(terms), bool), np.zeros((len(terms), self.settings.num_topics))
         place = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         known = self.terms[place] == terms
-        weights = self.matrix[place]
+        weights = self.matrix.take(place, axis=0)
         weights[~known] = 0.0
         return known, weights
 

@@ -10,6 +10,7 @@ There are two routes, and the work that runs in the task cannot tell them apart:
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
@@ -20,8 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import topicloom
-from topicloom.functions.bags import to_matrix
-from topicloom.model import ModelPart, TopicModel
+from topicloom.model import ModelPart, TopicModel, sorted_arrays
 from topicloom.sources.scratch import computed_once
 
 # Tasks carry the few functions that they run, so executors don't need the package installed.
@@ -42,13 +42,17 @@ def map_batches(rows: DataFrame, work: Work, schema: StructType | str) -> DataFr
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):
+        _exempt_libraries_from_collection()
         return _to_batches(work(_sliced(batches)), arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
 def map_with_model(records: DataFrame, model: TopicModel, work: ModelWork, schema: StructType | str) -> DataFrame:
-    """Like ``map_batches`` for records with a ``terms`` array; ``work`` also gets the model rows for those terms."""
+    """Like ``map_batches`` for rows with a ``terms`` array; ``work`` also gets the model rows for those terms.
+
+    Stored rows may bring their own ``block`` numbers for the join route.
+    """
     if not model.fits_broadcast:
         return _map_joined(records, model, work, _as_struct(schema))
     settings, totals, shipped = model.settings, model.topic_totals, model.broadcast()
@@ -74,21 +78,27 @@ def with_model_columns(
 
 def _map_joined(records: DataFrame, model: TopicModel, work: ModelWork, schema: StructType) -> DataFrame:
     settings, totals, arrow_schema = model.settings, model.topic_totals, to_arrow_schema(schema)
-    # Block numbers follow the rows' positions, so they must be fixed before two branches of the plan read them.
-    blocks = computed_once(records.withColumn("block", F.expr(f"monotonically_increasing_id() div {RECORDS_PER_BLOCK}")))
+    blocks = records
+    if "block" not in records.columns:
+        # Block numbers follow the rows' positions, so they must be fixed before two branches of the plan read them.
+        blocks = computed_once(records.selectExpr("*", f"monotonically_increasing_id() div {RECORDS_PER_BLOCK} block"))
     wanted = blocks.select(F.col("block").alias("for_block"), F.explode("terms").alias("term")).distinct()
     supplied = wanted.join(model.weights, "term")
 
     def run(block, rows):
-        rows = rows.sort_by("term")
-        matrix = to_matrix(rows["weights"].combine_chunks(), settings.num_topics)
-        part = ModelPart(settings, totals, rows["term"].to_numpy(), matrix)
+        part = ModelPart(settings, totals, *sorted_arrays(rows, settings.num_topics))
         results = work(_sliced(block.drop_columns("block").to_batches()), part)
         return pa.Table.from_batches(_to_batches(results, arrow_schema), arrow_schema)
 
     return blocks.groupBy("block").cogroup(supplied.groupBy("for_block")).applyInArrow(run, schema)
 
 
+def _exempt_libraries_from_collection() -> None:
+    """A worker collects garbage after every task, and visiting all of pandas and Arrow outlasts a short task."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,8 +10,9 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.hashing import string_hash
 from topicloom.model import Settings, TopicModel, broadcast_budget
+from topicloom.operators.em_pass import Start
 from topicloom.operators.scoring import with_completion_score
-from topicloom.operators.training import Start, Training, check_iterations
+from topicloom.operators.training import Training, check_iterations
 from topicloom.operators.vocabulary import total
 from topicloom.session import small_table
 
@@ -80,13 +80,12 @@ def convergence_trace(
     with Training(corpus, settings, start) as training:
         training.step()
         min_gain = min_gain_per_token * training.model.topic_totals.sum()
-        _, log_prior = _objective_parts(training)
         for iteration in range(max_iterations + 1):
+            log_topics = _log_probability_sum(training.model)
             training.step()
-            log_likelihood, next_log_prior = _objective_parts(training)
+            log_likelihood, log_mixtures = training.blocks.agg(total("log_likelihood"), total("log_mixtures")).first()
             likelihoods.append(log_likelihood)
-            objectives.append(log_likelihood + log_prior)
-            log_prior = next_log_prior
+            objectives.append(log_likelihood + (settings.alpha - 1) * log_mixtures + (settings.beta - 1) * log_topics)
             if iteration > 0 and objectives[-1] - objectives[-2] <= min_gain:
                 break
     return small_table(
@@ -98,20 +97,12 @@ def convergence_trace(
     )
 
 
-def _objective_parts(training: Training) -> tuple[float, float]:
-    """The log likelihood of the previous state and the log prior of the current one."""
-    settings = training.settings
-    topics, extra_alpha, extra_beta = range(settings.num_topics), settings.alpha - 1, settings.beta - 1
-    smoothed = [f"(topic_counts[{topic}] + {extra_alpha!r}D)" for topic in topics]
-    log_mixture = f"{' + '.join(f'ln{count}' for count in smoothed)} - {len(topics)} * ln({' + '.join(smoothed)})"
-    # Relative to a bucket without weight, which lets the V - n unused buckets be accounted for in one term.
-    log_lift = " + ".join(f"log1p(weights[{topic}] / {extra_beta!r}D)" for topic in topics)
-    parts = [
-        training.records.selectExpr("log_likelihood", f"{log_mixture} AS log_mixture"),
-        training.model.weights.selectExpr(f"{log_lift} AS log_lift"),
-    ]
-    both = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
-    sums = both.agg(*(total(name).alias(name) for name in both.columns)).first()
-    log_unused = np.log(extra_beta / (training.model.topic_totals + settings.num_terms * extra_beta)).sum()
-    log_topics = sums.log_lift + settings.num_terms * log_unused
-    return sums.log_likelihood, extra_alpha * sums.log_mixture + extra_beta * log_topics
+def _log_probability_sum(model: TopicModel) -> float:
+    """The sum of ln p(term | k) over all V terms and K topics, as that of V unused terms plus what weights add."""
+    smoothing, num_terms = model.settings.beta - 1, model.settings.num_terms
+    if model.fits_broadcast:
+        gain = np.log1p(model.broadcast().value[1] / smoothing).sum()
+    else:
+        weights = model.weights.select(F.explode("weights").alias("weight"))
+        gain = weights.agg(total(F.log1p(F.col("weight") / smoothing))).first()[0]
+    return gain + num_terms * np.log(smoothing / (model.topic_totals + num_terms * smoothing)).sum()

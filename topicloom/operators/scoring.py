@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.bags import Bags, TermSums, flatten, to_lists
+from topicloom.functions.bags import Bags, flatten, sum_by, to_lists
 from topicloom.functions.inference import TWO_PASS_SLACK, converged_gammas, digamma, log_gamma, two_pass_gammas
-from topicloom.functions.topics import sum_per_topic, topic_flags
+from topicloom.functions.topics import topic_flags
 from topicloom.model import ModelPart, TopicModel
 from topicloom.operators.batches import map_with_model, with_model_columns
+from topicloom.operators.term_sums import SHARD_COLUMNS, TermSums, shard_count, summed_weights
 
 
 class _Posterior:
@@ -146,6 +147,7 @@ def keyword_topics(records: DataFrame, model: TopicModel) -> DataFrame:
 
 def expected_counts(records: DataFrame, model: TopicModel) -> DataFrame:
     """``term`` and ``weights``: every token, known or not, spread in proportion to p(term | k) times its mixture."""
+    n_shards = shard_count(records.sparkSession, model.settings)
 
     def work(batches, part):
         term_sums = TermSums()
@@ -153,11 +155,13 @@ def expected_counts(records: DataFrame, model: TopicModel) -> DataFrame:
             bags = Bags.of_batch(batch)
             posterior = _Posterior(bags, part)
             odds = posterior.probabilities.T[:, bags.slot] * posterior.mixtures().T[:, bags.record]
-            yield from term_sums.add(bags, odds * (bags.count / odds.sum(axis=0)))
-        yield from term_sums.drain()
+            shares = odds * (bags.count / odds.sum(axis=0))
+            term_sums.add(bags.vocabulary, sum_by(bags.slot, len(bags.vocabulary), shares))
+            if term_sums.is_full:
+                yield from term_sums.drain_shards(n_shards)
+        yield from term_sums.drain_shards(n_shards)
 
-    partial_sums = map_with_model(records, model, work, "term long, weights array<double>")
-    return partial_sums.groupBy("term").agg(sum_per_topic("weights", model.settings.num_topics).alias("weights"))
+    return summed_weights(map_with_model(records, model, work, SHARD_COLUMNS), n_shards)
 
 
 def pooled_mixtures(records: DataFrame, model: TopicModel, key: str) -> DataFrame:

@@ -1,31 +1,18 @@
-"""Fit latent Dirichlet allocation by MAP expectation-maximization (Asuncion et al., 2009).
-
-Every token has K shares that sum to 1. Summed by term they are the model's weights; summed by record they are
-the record's topic counts D. An iteration resets all shares at once, in proportion to p(term | k) (D_k + alpha - 1).
-
-Shares are never stored, since the two sums determine them. An iteration is one pass over the records: each task
-rewrites D for its own records and emits one row of partial sums per term that it met. Only those rows are
-shuffled, so a term in a third of all records weighs no more in the shuffle than any other common term.
-"""
+"""Fit a topic model: run the passes of ``em_pass``, and keep their states safe and their lineage short."""
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from topicloom.functions.bags import Bags, TermSums, sum_by, to_lists, to_matrix
-from topicloom.functions.topics import array_total, sum_per_topic, topic_flags
-from topicloom.model import ModelPart, Settings, TopicModel
-from topicloom.operators.batches import Columns, map_batches, map_with_model
+from topicloom.functions.topics import topic_flags
+from topicloom.model import Settings, TopicModel
+from topicloom.operators.em_pass import Start, block_rows, first_state, next_state, record_mixtures
+from topicloom.operators.term_sums import shard_count, summed_weights
 from topicloom.session import move_to, sibling_session
 from topicloom.sources.scratch import computed_once, scratch_path
 from topicloom.sources.stored_table import StoredTable
@@ -34,23 +21,21 @@ log = logging.getLogger(__name__)
 
 DEFAULT_SEED = 42
 # Below this size a task costs more to start than to run.
-MIN_TOKENS_PER_TASK = 100_000
-
-# One pass yields rows of two kinds. A record row fills the first five columns; its log_likelihood is that of its
-# tokens under the sums that the pass started from. A term row fills the last two with one task's partial sums.
-STATE = (
-    StructType()
-    .add("record_id", LongType())
-    .add("terms", ArrayType(LongType()))
-    .add("counts", ArrayType(LongType()))
-    .add("topic_counts", ArrayType(DoubleType()))
-    .add("log_likelihood", DoubleType())
-    .add("term", LongType())
-    .add("weights", ArrayType(DoubleType()))
-)
-
-# A seed for random starting shares, or a model whose p(term | k) they follow, which keeps its topic numbers.
-Start = int | TopicModel
+MIN_TOKENS_PER_TASK = 50_000
+
+# A row of a state takes megabytes and hardly compresses, so rows are buffered a few at a time and stored as they are.
+SESSION_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
+}
+STATE_FILE_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
 
 
 @dataclass(frozen=True)
@@ -71,27 +56,23 @@ class Fit:
 
 
 def fit_model(
-    corpus: DataFrame, settings: Settings, iterations: int, start: Start = DEFAULT_SEED, progress: Progress | None = None
+    corpus: DataFrame,
+    settings: Settings,
+    iterations: int,
+    start: Start = DEFAULT_SEED,
+    progress: Progress | None = None,
 ) -> TopicModel:
     """Train on ``corpus``, which has ``record_id``, ``terms`` and optionally ``counts``."""
     with Training(corpus, settings, start, progress) as training:
-        weights = computed_once(_summed_weights(training.final_state(iterations), settings))
-        return TopicModel(settings, move_to(corpus.sparkSession, weights))
+        training.run_to(iterations)
+        return training.lasting_model()
 
 
 def fit_with_mixtures(corpus: DataFrame, settings: Settings, iterations: int, start: Start = DEFAULT_SEED) -> Fit:
     """Like ``fit_model``, and keep each record's share of tokens per topic. Records without tokens have none."""
     with Training(corpus, settings, start) as training:
-        state = training.final_state(iterations).select("record_id", "topic_counts", "term", "weights")
-        state = move_to(corpus.sparkSession, computed_once(state))
-    mixtures = (
-        _record_rows(state)
-        .withColumn("n_tokens", F.rint(array_total(F.col("topic_counts"))).cast("long"))
-        .withColumn("topic_weights", F.transform("topic_counts", lambda count: count / F.col("n_tokens")))
-        .withColumn("flags", topic_flags(F.col("topic_weights"), settings.num_topics))
-        .select("record_id", "n_tokens", "topic_weights", "flags")
-    )
-    return Fit(TopicModel(settings, computed_once(_summed_weights(state, settings))), mixtures)
+        training.run_to(iterations)
+        return Fit(training.lasting_model(), training.lasting_mixtures())
 
 
 def check_iterations(iterations: int) -> None:
@@ -102,7 +83,7 @@ def check_iterations(iterations: int) -> None:
 class Training:
     """A fit in progress. Use it in a ``with`` block, which frees its caches and scratch data.
 
-    After ``step``, ``records`` and ``model`` hold the sums of ``iteration``, where 0 stands for the starting shares.
+    After ``step``, ``blocks`` and ``model`` hold the sums of ``iteration``, where 0 stands for the starting shares.
     States are cached, and written to shared storage every few iterations, so the loss of an executor costs at
     most that many passes over its partitions.
     """
@@ -112,170 +93,103 @@ class Training:
             _check_compatible(start.settings, settings)
         self.settings = settings
         self.iteration = -1
+        self.blocks: DataFrame | None = None
         self.model: TopicModel | None = None
-        self._spark = sibling_session(corpus.sparkSession, {})
-        self._start = start
-        self._lasting = progress is not None
+        self._corpus, self._start = corpus, start
+        self._spark = sibling_session(corpus.sparkSession, SESSION_SETTINGS)
+        self._n_shards = shard_count(self._spark, settings)
+        self._resumable = progress is not None
         self._progress = progress or Progress(scratch_path(self._spark, "training"), run_key="")
-        # Soft counts hardly ever repeat, so Parquet's dictionaries would only cost time.
-        self._saved = StoredTable(self._spark, self._progress.path, {"parquet.enable.dictionary": "false"})
-        self._cached: DataFrame | None = None
-        self._models_in_lineage: list[TopicModel] = []
-        columns = [name for name in ("record_id", "terms", "counts") if name in corpus.columns]
-        self.records = move_to(self._spark, corpus.select(columns))
+        self._saved = StoredTable(self._spark, self._progress.path, STATE_FILE_OPTIONS)
+        self._cached_states: list[DataFrame] = []
+        self._earlier_models: list[TopicModel] = []
         if self._saved.notes.get("run_key") == self._progress.run_key:
-            self.iteration = self._saved.notes["iteration"]
-            self._adopt(self._saved.read())
+            self._adopt(self._saved.read(), self._saved.notes["iteration"])
             log.info("resuming after iteration %d", self.iteration)
 
     def __enter__(self) -> Training:
         return self
 
     def __exit__(self, *error) -> None:
-        self._cache(None)
-        self._release_models()
-        self._saved.tidy(keep_current=self._lasting)
+        self._forget_lineage()
+        if self.model is not None:
+            self.model.release()
+        self._saved.tidy(keep_current=self._resumable)
 
-    def step(self) -> None:
-        """Run the next pass."""
-        state = self._next_state()
-        self.iteration += 1
-        # With a joined model a pass reads its predecessor twice, so the lineage has to be cut every time.
-        save = self.model is not None and (
-            self.iteration % self._progress.save_every == 0 or not self.model.fits_broadcast
-        )
-        if save:
-            self._saved.commit(state, {"run_key": self._progress.run_key, "iteration": self.iteration})
-            self._cache(None)
-            self._release_models()
-            self._saved.tidy()
-            self._adopt(self._saved.read())
-        else:
-            try:
-                self._adopt(state.persist())
-            finally:
-                self._cache(state)
-        log.info("finished iteration %d", self.iteration)
-
-    def final_state(self, iterations: int) -> DataFrame:
-        """Run all passes but the last, and return that one as a plan; the caller stores what it needs of it."""
+    def run_to(self, iterations: int) -> None:
         check_iterations(iterations)
-        if self.iteration >= iterations:
+        if self.iteration > iterations:
             raise ValueError(f"the saved progress has already reached iteration {self.iteration}")
-        while self.iteration < iterations - 1:
+        while self.iteration < iterations:
             self.step()
-        return self._next_state()
 
-    def _next_state(self) -> DataFrame:
-        if self.model is not None:
-            records = self.records.select("record_id", "terms", "counts", "topic_counts")
-            return map_with_model(records, self.model, partial(_share_out, _updated_odds), STATE)
-        if isinstance(self._start, TopicModel):
-            return map_with_model(self.records, self._start, partial(_share_out, _model_odds), STATE)
-        odds = partial(_random_odds, self._start, self.settings.num_topics)
-        return map_batches(self.records, partial(_share_out, odds), STATE)
-
-    def _adopt(self, state: DataFrame) -> None:
-        """Make ``state`` the current one. Summing its weights computes it, and so fills its cache."""
-        first = self.model is None
-        max_terms = None if first else self.model.max_terms
-        self.model = TopicModel(self.settings, _summed_weights(state, self.settings), max_terms)
-        self._models_in_lineage.append(self.model)
+    def step(self) -> None:
+        """Go on to the next state, which is computed when its model or its blocks are first used."""
+        if self.model is None:
+            state = first_state(move_to(self._spark, self._corpus), self.settings, self._start, self._n_shards)
+        else:
+            self._complete_state()
+            self._earlier_models.append(self.model)
+            state = next_state(self.blocks, self.model, self._n_shards)
+        self._cached_states.append(state.persist())
+        self._adopt(state, self.iteration + 1)
+        log.info("running iteration %d", self.iteration)
+
+    def lasting_model(self) -> TopicModel:
+        """The current model in a form that outlives this object."""
+        return TopicModel(self.settings, self._lasting(self.model.weights), self.model.max_terms)
+
+    def lasting_mixtures(self) -> DataFrame:
+        mixtures = self._lasting(record_mixtures(self.blocks))
+        return mixtures.withColumn("flags", topic_flags(F.col("topic_weights"), self.settings.num_topics))
+
+    def _lasting(self, rows: DataFrame) -> DataFrame:
+        return move_to(self._corpus.sparkSession, computed_once(rows))
+
+    def _adopt(self, state: DataFrame, iteration: int) -> None:
+        max_terms = None if self.model is None else self.model.max_terms
+        self.iteration, self.blocks = iteration, block_rows(state)
+        self.model = TopicModel(self.settings, summed_weights(state, self._n_shards), max_terms)
+
+    def _complete_state(self) -> None:
+        """Compute the current state by summing its weights, let go of its predecessor, and save it if that is due."""
         n_tokens = self.model.topic_totals.sum()
-        self.records = _record_rows(state)
-        if first:
-            self._size_tasks(n_tokens)
-
-    def _size_tasks(self, n_tokens: float) -> None:
-        tasks = max(1, math.ceil(n_tokens / MIN_TOKENS_PER_TASK))
-        if tasks < self._spark.sparkContext.defaultParallelism:
-            self.records = self.records.coalesce(tasks)
+        while len(self._cached_states) > 1:
+            self._cached_states.pop(0).unpersist()
         if self.model.fits_broadcast:
-            # Every further pass has the same plan and an even shuffle, so re-planning would only add latency.
-            partitions = min(tasks, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
-            self._spark.conf.set("spark.sql.adaptive.enabled", "false")
-            self._spark.conf.set("spark.sql.shuffle.partitions", partitions)
-
-    def _cache(self, state: DataFrame | None) -> None:
-        if self._cached is not None:
-            self._cached.unpersist()
-        self._cached = state
-
-    def _release_models(self) -> None:
-        while self._models_in_lineage:
-            self._models_in_lineage.pop().release()
+            is_due = self.iteration > 0 and self.iteration % self._progress.save_every == 0
+            self._tune_for(n_tokens)
+        else:
+            # A pass with a joined model reads its predecessor twice, so its plan would double with each iteration.
+            is_due = True
+        if is_due and self._cached_states:
+            self._save(self._cached_states[0])
+
+    def _tune_for(self, n_tokens: float) -> None:
+        # Every pass has the same plan and an even shuffle, so re-planning would only add latency.
+        self._spark.conf.set("spark.sql.adaptive.enabled", "false")
+        tasks = max(1, math.ceil(n_tokens / MIN_TOKENS_PER_TASK))
+        self._n_shards = min(self._n_shards, math.ceil(tasks / 2))
+        if self.iteration == 0 and tasks < self._spark.sparkContext.defaultParallelism:
+            self.blocks = self.blocks.coalesce(tasks)
+
+    def _save(self, state: DataFrame) -> None:
+        notes = {"run_key": self._progress.run_key, "iteration": self.iteration}
+        self._saved.commit(state.withColumn("block", F.monotonically_increasing_id()), notes)
+        saved = self._saved.read()
+        self.blocks, self.model.weights = block_rows(saved), summed_weights(saved, self._n_shards)
+        self._forget_lineage()
+        self._saved.tidy()
+
+    def _forget_lineage(self) -> None:
+        """Free what is only needed for recomputing states that have not been saved."""
+        while self._cached_states:
+            self._cached_states.pop().unpersist()
+        while self._earlier_models:
+            self._earlier_models.pop().release()
 
 
 def _check_compatible(start: Settings, wanted: Settings) -> None:
     for name in ("num_topics", "num_terms", "hashed"):
         if getattr(start, name) != getattr(wanted, name):
             raise ValueError(f"the starting model has {name}={getattr(start, name)}, not {getattr(wanted, name)}")
-
-
-def _record_rows(state: DataFrame) -> DataFrame:
-    return state.where("term IS NULL")
-
-
-def _summed_weights(state: DataFrame, settings: Settings) -> DataFrame:
-    total = sum_per_topic("weights", settings.num_topics)
-    return state.where("term IS NOT NULL").groupBy("term").agg(total.alias("weights"))
-
-
-def _share_out(
-    odds: Callable[..., np.ndarray], batches: Iterable[pa.RecordBatch], part: ModelPart | None = None
-) -> Iterator[Columns]:
-    """One task of a pass. ``odds`` gives a topics x entries matrix to which the new shares are proportional."""
-    term_sums = TermSums()
-    for batch in batches:
-        bags = Bags.of_batch(batch)
-        shares = odds(batch, bags, part)
-        evidence = shares.sum(axis=0)
-        shares *= bags.count / evidence
-        columns = {
-            "record_id": batch["record_id"],
-            "terms": bags.as_lists(bags.vocabulary[bags.slot]),
-            "counts": bags.as_lists(bags.count),
-            "topic_counts": to_lists(sum_by(bags.record, bags.n_records, shares)),
-            "log_likelihood": pa.array(bags.sum_over_tokens(np.log(evidence))),
-        }
-        has_tokens = np.diff(columns["terms"].offsets) > 0
-        yield columns if has_tokens.all() else {name: column.filter(has_tokens) for name, column in columns.items()}
-        yield from term_sums.add(bags, shares)
-    yield from term_sums.drain()
-
-
-def _model_odds(batch: pa.RecordBatch, bags: Bags, part: ModelPart) -> np.ndarray:
-    """p(term | k)."""
-    _, probabilities = part.probabilities(bags.vocabulary)
-    return np.ascontiguousarray(probabilities.T).take(bags.slot, axis=1)
-
-
-def _updated_odds(batch: pa.RecordBatch, bags: Bags, part: ModelPart) -> np.ndarray:
-    """p(term | k) p(k | record), where the latter is proportional to D_k + alpha - 1."""
-    smoothed = np.add(to_matrix(batch["topic_counts"], part.settings.num_topics).T, part.settings.alpha - 1, order="C")
-    smoothed /= smoothed.sum(axis=0)
-    odds = _model_odds(batch, bags, part)
-    for topic_odds, topic_weights in zip(odds, smoothed):
-        topic_odds *= topic_weights[bags.record]
-    return odds
-
-
-def _random_odds(seed: int, num_topics: int, batch: pa.RecordBatch, bags: Bags, part: None) -> np.ndarray:
-    """Uniform numbers that depend on the seed, the record's content and the term, but not on ids or partitioning."""
-    term_keys = _scramble(_scramble(bags.vocabulary.astype(np.uint64)) + np.uint64(seed % 2**64))[bags.slot]
-    record_keys = np.zeros(bags.n_records, np.uint64)
-    np.add.at(record_keys, bags.record, term_keys * bags.count.astype(np.uint64))
-    keys = _scramble(record_keys)[bags.record] + term_keys
-    odds = np.empty((num_topics, len(keys)))
-    for topic in range(num_topics):
-        keys = _scramble(keys)
-        odds[topic] = ((keys >> 11) + 1) * 2.0**-53
-    return odds
-
-
-def _scramble(keys: np.ndarray) -> np.ndarray:
-    """The SplitMix64 generator (Steele, Lea and Flood, 2014), used as a hash of 64-bit keys."""
-    keys = keys + np.uint64(0x9E3779B97F4A7C15)
-    keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    keys = (keys ^ (keys >> 27)) * np.uint64(0x94D049BB133111EB)
-    return keys ^ (keys >> 31)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.model import TopicModel
-from topicloom.operators.training import Start
+from topicloom.operators.em_pass import Start
 from topicloom.sources.models import saved_notes
 
 

@@ -18,16 +18,17 @@ from topicloom.functions.lines import required_folder_day
 from topicloom.model import Settings, TopicModel
 from topicloom.operators.alignment import recurring_topics
 from topicloom.operators.corpus import encode_records, numbered_dictionary
+from topicloom.operators.em_pass import Start
 from topicloom.operators.evaluation import perplexity
 from topicloom.operators.inspection import TOPIC, leading_keywords, stack_weights
 from topicloom.operators.records import with_terms
-from topicloom.operators.training import DEFAULT_SEED, Progress, Start, fit_model
+from topicloom.operators.training import DEFAULT_SEED, Progress, fit_model
 from topicloom.operators.vocabulary import bucket_labels
 from topicloom.plans.restarts import content_key, fingerprint, is_trained, model_key, run_key
 from topicloom.session import side_by_side, small_table
 from topicloom.sources.files import join_path
 from topicloom.sources.logs import LogSource
-from topicloom.sources.models import WEIGHTS_SCHEMA, load_model, model_files, save_model, saved_notes
+from topicloom.sources.models import WEIGHTS_SCHEMA, load_model, model_files, save_model
 from topicloom.sources.scratch import computed_once, scratch_table
 
 

@@ -21,6 +21,13 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def fixed_shuffle_width(spark: SparkSession) -> int:
+    """Partitions for a shuffle that Spark cannot merge later. One machine gains nothing from more than its cores."""
+    if is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster with the caller's SQL settings, overridden by ``settings``."""
     sibling = spark.newSession()

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from topicloom.functions.lines import LineFormat
 from topicloom.operators.batches import map_batches
 from topicloom.operators.records import parse_records
-from topicloom.session import is_single_machine, sibling_session
+from topicloom.session import fixed_shuffle_width, sibling_session
 from topicloom.sources.files import is_file, join_path, read_if_written, read_json
 from topicloom.sources.tables import SCHEMAS
 
@@ -73,11 +73,9 @@ class Stream:
     """One streaming job with its progress folder."""
 
     def __init__(self, spark: SparkSession, progress: str, options: StreamOptions):
-        settings = dict(STREAM_SETTINGS)
-        if is_single_machine(spark):
-            # Each shuffle partition is a state store for good, and one machine gains nothing from more than its cores.
-            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        self.spark = sibling_session(spark, settings)
+        # Each shuffle partition becomes a state store, and their number is kept for the life of the progress folder.
+        partitions = {"spark.sql.shuffle.partitions": str(fixed_shuffle_width(spark))}
+        self.spark = sibling_session(spark, STREAM_SETTINGS | partitions)
         self.progress = progress
         self.options = options
 
