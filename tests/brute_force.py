@@ -48,7 +48,8 @@ def digamma(x: float) -> float:
     while x < 20:
         shifted -= 1 / x
         x += 1
-    return shifted + math.log(x) - 1 / (2 * x) - 1 / (12 * x**2) + 1 / (120 * x**4) - 1 / (252 * x**6) + 1 / (240 * x**8)
+    series = 1 / (2 * x) + 1 / (12 * x**2) - 1 / (120 * x**4) + 1 / (252 * x**6) - 1 / (240 * x**8)
+    return shifted + math.log(x) - series
 
 
 def normalized(values: np.ndarray) -> np.ndarray:

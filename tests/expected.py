@@ -202,7 +202,8 @@ def tune_topic_model(data):
             model, _ = train([record.terms for record in data.trainable], start, alpha, beta, 10)
             mass, scores = sum(model.p(term) for term in model.weights), []
             for record in data.feed:
-                scores += [model.mixture(record.terms[::2]) @ (model.p(t) / mass) for t in model.known(record.terms[1::2])]
+                mixture = model.mixture(record.terms[::2])
+                scores += [mixture @ (model.p(term) / mass) for term in model.known(record.terms[1::2])]
             rows.append((start.k, priors, len(scores), _perplexity(scores)))
     best = min(rows, key=lambda row: (row[3] or math.inf, row))
     return [(*row, row is best) for row in rows]
@@ -430,5 +431,6 @@ def stream_topic_clicks(data):
         if _on_time(record.logged_at, record.received_at):
             waits = [(click.happened_at - record.logged_at).total_seconds() for click in clicks[record.record_id]]
             if any(0 <= wait <= 1800 for wait in waits):
-                counts.update((record.logged_at.date(), topic) for topic in np.flatnonzero(data.live.flags(record.terms)))
+                flagged = np.flatnonzero(data.live.flags(record.terms))
+                counts.update((record.logged_at.date(), topic) for topic in flagged)
     return [(*key, n) for key, n in counts.items()]

@@ -118,7 +118,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         delay = rng.choice([None, 0, 1, 1, 1, 120, 121, 1800, -90, -100_000])
         logged = None if delay is None else received - timedelta(minutes=delay)
         feed.append((2**41 + number, received, logged, _viewer(rng), text))
-    feed += rng.choices(feed, k=10) + [next(row for row in feed if row[2] and "film" in (row[4] or ""))] * (len(feed) // 2)
+    flooding = next(row for row in feed if row[2] and "film" in (row[4] or ""))
+    feed += rng.choices(feed, k=10) + [flooding] * (len(feed) // 2)
     rng.shuffle(feed)
 
     for record_id, logged in [(row[0], None) for row in log] + [(row[0], row[2]) for row in feed] + [(-1, None)]:

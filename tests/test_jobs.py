@@ -22,9 +22,10 @@ from topicloom.model import Settings
 from topicloom.operators.training import Training
 from topicloom.plans import backfill, clicks, enrichment, training, updating
 from topicloom.plans.dictionary import RunningDictionary
-from topicloom.sources import models, stored_table
+from topicloom.sources import models
 from topicloom.sources.models import ModelVersions, load_attachment, load_model
 from topicloom.sources.tables import Tables
+from topicloom.storage import stored_table
 
 
 class Stop(Exception):
@@ -97,7 +98,8 @@ def saved_cells(spark, path):
 def test_train_and_predict_on_text(spark, run, odd, text_logs, tmp_path):
     output, model = tmp_path / "out", tmp_path / "models" / "m"
     run("train", f"{text_logs}/*/*/log-*", output, model, 4, 3, 1.5, -1)
-    assert sorted(text.rpartition(STX)[0] for text in lines_in(output)) == sorted(r.line.strip(BLANKS) for r in odd.trainable)
+    stripped = sorted(record.line.strip(BLANKS) for record in odd.trainable)
+    assert sorted(text.rpartition(STX)[0] for text in lines_in(output)) == stripped
     assert spark.read.parquet(f"{output}-malformed").count() == 7
     saved = saved_model(spark, model)
     assert (saved.k, saved.alpha, saved.beta) == (4, 1.5, 1.1)
@@ -111,8 +113,8 @@ def test_train_and_predict_on_text(spark, run, odd, text_logs, tmp_path):
 
 def test_the_saved_model_and_the_enriched_rows_come_from_the_same_shares(spark, odd, tmp_path):
     paths = str(tmp_path / "out"), str(tmp_path / "model")
-    source = Tables(spark, odd.folder).log
-    rows = enrichment.train_and_enrich(source, *paths, Settings(20, 5, 5), 1, quarantine=str(tmp_path / "bad")).collect()
+    source, quarantine = Tables(spark, odd.folder).log, str(tmp_path / "bad")
+    rows = enrichment.train_and_enrich(source, *paths, Settings(20, 5, 5), 1, quarantine=quarantine).collect()
     model = saved_model(spark, tmp_path / "model")
     assert {term: row.sum() for term, row in model.weights.items()} == pytest.approx(expected.counted(odd.log, "terms"))
     assert model.totals == pytest.approx(sum(row.n_tokens * np.array(row.topic_weights) for row in rows))
@@ -177,7 +179,7 @@ def test_audit_quarantines_with_file_offset_and_reason(spark, run, odd, tmp_path
     assert_same_rows(spark.read.parquet(str(tmp_path / "report")), expected.audit_log_files(odd))
     rejected = spark.read.parquet(str(tmp_path / "bad"))
     malformed = [row for row in odd.rows("bid_log") if brute_force.keyword_field(row.line) is None]
-    assert_same_rows(rejected.select("file_path", "byte_offset"), [(row.file_path, row.byte_offset) for row in malformed])
+    assert_same_rows(rejected.select("file_path", "byte_offset"), [(r.file_path, r.byte_offset) for r in malformed])
     assert Counter(row.reason for row in rejected.collect()) == {"null": 1, "blank": 3, "short": 4}
 
 

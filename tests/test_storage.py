@@ -16,11 +16,11 @@ from tests.samples import line
 from topicloom.model import Settings, TopicModel
 from topicloom.operators.numbering import index_lines
 from topicloom.session import sibling_session, small_table
-from topicloom.sources.files import refuse_overlap
 from topicloom.sources.logs import LineCounts, LogSource, MalformedLinesError
 from topicloom.sources.models import InvalidModelError, catalog_address, load_attachment, load_model, save_model
-from topicloom.sources.scratch import shared_folder
-from topicloom.sources.stored_table import StoredTable
+from topicloom.storage.files import refuse_overlap
+from topicloom.storage.scratch import shared_folder
+from topicloom.storage.stored_table import StoredTable
 
 SETTINGS = Settings(num_topics=2, alpha=1 + 1 / 3, beta=1.1, num_terms=8)
 GOOD_ROWS = [(0, [0.1 + 0.2, 0.0]), (7, [1e-300, 1e300])]
@@ -51,7 +51,8 @@ def test_text_is_read_from_files_folders_globs_and_lists(spark, tmp_path):
 def test_text_lines_are_numbered_in_input_order_however_files_are_split(spark, tmp_path):
     for number in range(3):
         (tmp_path / f"log-{number}").write_text("".join(f"{200 * number + place}\n" for place in range(200)))
-    session = sibling_session(spark, {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "1"})
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "1"}
+    session = sibling_session(spark, tiny_splits)
     lines = LogSource.from_text(session, str(tmp_path)).pinned().lines
     numbered = index_lines(lines).join(lines, "record_id").select("record_index", "line")
     assert sorted(rows_of(numbered)) == [(number, str(number)) for number in range(600)]
@@ -63,7 +64,7 @@ def test_screening_replaces_the_quarantine_or_fails(spark, tmp_path):
     dirty, clean = (LogSource.from_text(spark, str(tmp_path / name)) for name in ("dirty", "clean"))
     quarantine = str(tmp_path / "quarantine")
     assert dirty.screen(quarantine) == LineCounts(n_lines=3, n_malformed=2)
-    assert sorted(rows_of(spark.read.parquet(quarantine).select("line", "reason"))) == [("", "blank"), ("short", "short")]
+    assert dict(rows_of(spark.read.parquet(quarantine).select("line", "reason"))) == {"": "blank", "short": "short"}
     assert clean.screen(quarantine) == clean.screen(None) == LineCounts(n_lines=1, n_malformed=0)
     assert spark.read.parquet(quarantine).isEmpty()
     with pytest.raises(MalformedLinesError, match="2 of 3 lines have no field 18.*dirty"):

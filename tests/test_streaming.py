@@ -15,7 +15,7 @@ from topicloom.functions.topics import row_per_topic
 from topicloom.queries import streams
 from topicloom.session import small_table
 from topicloom.sources.models import load_model
-from topicloom.sources.stored_table import StoredTable
+from topicloom.storage.stored_table import StoredTable
 from topicloom.streaming import totals
 from topicloom.streaming.clicks import clicks_per_topic, read_clicked_records, start_click_join
 from topicloom.streaming.enrichment import read_enriched_records, start_enrichment
@@ -84,7 +84,8 @@ def test_enrichment_writes_each_record_once(spark, odd, queue):
 
 
 def test_dictionary_counts_nothing_twice(spark, odd, queue):
-    queue.run_with_stops(lambda: StreamingDictionary(spark, queue.output).start(queue.feed, queue.progress, FILE_BY_FILE))
+    paths = queue.feed, queue.progress
+    queue.run_with_stops(lambda: StreamingDictionary(spark, queue.output).start(*paths, FILE_BY_FILE))
     assert_same_rows(StreamingDictionary(spark, queue.output).read(), expected.stream_dictionary(odd))
     with pytest.raises(StreamingQueryException, match="another progress folder"):
         StreamingDictionary(spark, queue.output).start(queue.feed, f"{queue.progress}-new").awaitTermination()
@@ -128,7 +129,7 @@ def test_clicks_are_matched_once_whichever_side_comes_first(spark, odd, queue):
 def test_the_join_forgets_by_arrival_time_and_ignores_clocks_that_run_ahead(spark, queue):
     def run(bids, clicks):
         queue.deliver("bid_feed", bids)
-        queue.deliver("ad_outcomes", [(record_id, "click", happened, received) for record_id, received, happened in clicks])
+        queue.deliver("ad_outcomes", [(key, "click", happened, received) for key, received, happened in clicks])
         paths = queue.feed, queue.outcomes, queue.output, queue.live, queue.progress
         query = start_click_join(spark, *paths, StreamOptions(max_delay="1 hour"))
         query.awaitTermination()

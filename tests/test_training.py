@@ -25,6 +25,7 @@ from topicloom.operators.scoring import with_mixtures
 from topicloom.operators.training import Training, fit_model, fit_with_mixtures
 from topicloom.queries import training
 from topicloom.session import small_table
+from topicloom.sources.models import WEIGHTS_SCHEMA
 from topicloom.sources.tables import Tables
 
 PLANTED = Settings(num_topics=3, alpha=1.1, beta=1.1, num_terms=4096)
@@ -109,7 +110,7 @@ def test_a_fit_leaves_no_cache_and_no_changed_setting_behind(spark):
 
 
 @pytest.mark.parametrize(
-    "arguments", [(0, 2, 2), (2.5, 2, 2), (3, 1, 2), (3, 2, 0.5), (3, float("nan"), 2), (3, 2, float("inf")), (3, 2, 2, 0)]
+    "arguments", [(0, 2, 2), (2.5, 2, 2), (3, 1, 2), (3, 2, 0.5), (3, np.nan, 2), (3, 2, np.inf), (3, 2, 2, 0)]
 )
 def test_impossible_settings_are_refused(arguments):
     with pytest.raises(ValueError):
@@ -129,7 +130,7 @@ def test_a_starting_model_must_have_the_same_shape(spark, odd):
         (training.fit_topics_on_dictionary, "tokens", 20, 3),
     ],
 )
-def test_fitted_topics_share_out_all_tokens_and_have_learned_something(spark, small, query, attribute, num_topics, min_lift):
+def test_topics_share_out_all_tokens_and_have_learned_something(spark, small, query, attribute, num_topics, min_lift):
     matrix = checked_matrix(query(spark, small.folder), counted(small.log, attribute), num_topics)
     assert neighbour_lift(matrix, [getattr(record, attribute) for record in small.log]) >= min_lift
 
@@ -167,7 +168,7 @@ def test_topics_of_whole_texts_separate_languages(spark, small):
 def test_recurring_topics_tells_shared_topics_from_accidents(spark):
     def model(*favourites):
         weights = [[float(term == favourite) for favourite in favourites] for term in range(6)]
-        return TopicModel(PLANTED, small_table(spark, "term long, weights array<double>", term=range(6), weights=weights))
+        return TopicModel(PLANTED, small_table(spark, WEIGHTS_SCHEMA, term=range(6), weights=weights))
 
     report = recurring_topics({"a": model(0, 1, 2), "b": model(1, 3, 0), "c": model(4, 0, 5)}, min_similarity=0.9)
     assert sorted(rows_of(report.select("model_name", "topic", "n_recurrences").where("n_recurrences > 0"))) == [
@@ -190,6 +191,8 @@ def test_stability_report_covers_every_topic_of_every_start(spark, odd):
         assert any(row.is_stable for row in rows)
 
 
-@pytest.mark.parametrize("query", [training.train_and_enrich, training.explore_topics, training.fit_topics_on_dictionary])
+@pytest.mark.parametrize(
+    "query", [training.train_and_enrich, training.explore_topics, training.fit_topics_on_dictionary]
+)
 def test_training_on_nothing_gives_nothing(spark, empty, query):
     assert query(spark, empty.folder).isEmpty()

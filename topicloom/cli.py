@@ -18,8 +18,8 @@ from topicloom.operators.training import DEFAULT_SEED
 from topicloom.operators.vocabulary import bucket_labels
 from topicloom.plans import audit, backfill, corpus, dictionary, enrichment, training, updating
 from topicloom.sources.logs import LogSource
-from topicloom.sources.scratch import scratch_path
 from topicloom.sources.tables import SCHEMAS
+from topicloom.storage.scratch import scratch_path
 from topicloom.streaming.clicks import start_click_join
 from topicloom.streaming.enrichment import start_enrichment
 from topicloom.streaming.keywords import StreamingDictionary, UnseenKeywords
@@ -79,7 +79,8 @@ def command(name: str, arguments: str) -> Callable[[Command], Command]:
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit a model, write the training lines with their topic flags, and save the model."""
     options = {"quarantine": _quarantine(spark, args), "seed": args.seed, "blank_lines": args.blank_lines}
-    enrichment.train_and_enrich(_logs(spark, args), args.output, args.model, _settings(args), args.iterations, **options)
+    source, settings = _logs(spark, args), _settings(args)
+    enrichment.train_and_enrich(source, args.output, args.model, settings, args.iterations, **options)
 
 
 @command("predict", f"input output model topics --rule --blank-lines {SCREENING}")
@@ -107,9 +108,9 @@ def _dictionary(spark: SparkSession, args: Namespace) -> None:
 @command("explore", f"input --matrix --buckets --seed {SCREENING}")
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Fit three topics with default priors and show their leading keywords."""
-    source = _logs(spark, args)
-    source.check_outputs(args.matrix)
-    model = training.explore_topics(source, quarantine=_quarantine(spark, args), num_buckets=args.buckets, seed=args.seed)
+    source, quarantine = _logs(spark, args), _quarantine(spark, args)
+    source.check_outputs(args.matrix, quarantine)
+    model = training.explore_topics(source, quarantine=quarantine, num_buckets=args.buckets, seed=args.seed)
     print(f"{model.settings.num_topics} topics over a vocabulary of {model.settings.num_terms} buckets")
     leaders = leading_keywords(stack_weights({"": model}), bucket_labels(source.records(), args.buckets), n_terms=10)
     _show(leaders.drop("model_name").orderBy("topic", "term_rank"))
@@ -236,8 +237,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("topicloom").setLevel(logging.INFO)
+    builder = SparkSession.builder.appName("topicloom").config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
     try:
-        args.run(SparkSession.builder.appName("topicloom").getOrCreate(), args)
+        args.run(SparkSession.getActiveSession() or builder.getOrCreate(), args)
     except (ValueError, FileExistsError, FileNotFoundError) as refusal:
         parser.exit(2, f"topicloom: {refusal}\n")
 

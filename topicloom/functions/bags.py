@@ -16,6 +16,14 @@ def flatten(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(lists)), lengths), lists.flatten().to_numpy()
 
 
+def distinct_per_row(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct value of each list: its row, its first place in the flattened column, and its count."""
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+    code = lists.flatten().dictionary_encode().indices.to_numpy()
+    _, first, count = np.unique(row * len(code) + code, return_index=True, return_counts=True)
+    return row[first], first, count
+
+
 def to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(-1, width)
 
@@ -83,6 +91,9 @@ class Bags:
     def as_lists(self, per_entry: np.ndarray) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets(), pa.int32()), per_entry)
 
-    def sum_over_tokens(self, per_entry: np.ndarray | float = 1.0) -> np.ndarray:
-        """Per record, the sum of a value over its tokens; by default their number."""
+    def sum_over_tokens(self, per_entry: np.ndarray | float) -> np.ndarray:
+        """Per record, the sum of a value over its tokens."""
         return np.bincount(self.record, self.count * per_entry, self.n_records).astype(np.float64)
+
+    def n_tokens(self) -> np.ndarray:
+        return self.sum_over_tokens(1.0).astype(np.int64)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -21,46 +22,54 @@ ABSENT_LOG_WEIGHT = -100.0
 LOWEST_GAMMA = -6.0
 TWO_PASS_SLACK = 1e-9
 
+# Records are solved in blocks small enough to stay in the processor's cache.
+RECORDS_PER_BLOCK = 1000
+
 log_gamma = np.vectorize(math.lgamma, otypes=[np.float64])
 
 
 def digamma(x: np.ndarray, at_least: float) -> np.ndarray:
     """Digamma of values known to be ``at_least`` some bound; a higher bound needs fewer recurrence steps."""
     steps = max(0, math.ceil(DIGAMMA_SERIES_START - at_least))
-    inverse = 1.0 / (x + steps)
-    square = inverse * inverse
-    tail = np.zeros_like(square)
-    for coefficient in reversed(DIGAMMA_SERIES):
-        tail += coefficient
-        tail *= square
-    result = -np.log(inverse) - 0.5 * inverse - tail
+    shifted = x + steps
+    square = 1.0 / (shifted * shifted)
+    excess = DIGAMMA_SERIES[-1] * square
+    for coefficient in reversed(DIGAMMA_SERIES[:-1]):
+        excess += coefficient
+        excess *= square
+    excess += 0.5 / shifted
     for step in reversed(range(steps)):
-        result -= 1.0 / (x + step)
-    return result
+        excess += 1.0 / (x + step)
+    return np.log(shifted) - excess
 
 
 def converged_gammas(bags: Bags, probabilities: np.ndarray, alpha: float) -> np.ndarray:
     """Each record's variational Dirichlet parameters (Blei, Ng and Jordan, 2003), as records x topics.
 
-    ``probabilities`` is p(term | topic) for the batch's vocabulary. Records of similar length are padded to one
-    width and solved together. Each stops on its own, so its result does not depend on the rest of the batch.
+    ``probabilities`` is p(term | topic) for the batch's vocabulary. Each record stops on its own, so its result
+    does not depend on the rest of the batch.
     """
     gammas = np.full((bags.n_records, probabilities.shape[1]), float(alpha))
+    for rows, slots, counts in _padded_blocks(bags):
+        gammas[rows] = _fixed_point(probabilities[slots], counts, alpha)
+    return gammas
+
+
+def _padded_blocks(bags: Bags) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Non-empty records of similar length, with their slots and counts as records x width; padding counts 0."""
     offsets = bags.offsets()
     lengths = np.diff(offsets)
     widths = np.where(lengths > 0, 2 ** np.ceil(np.log2(np.maximum(lengths, 1))), 0).astype(np.int64)
     for width in np.unique(widths[widths > 0]):
         alike = np.flatnonzero(widths == width)
-        # Blocks of a few thousand entries stay in the processor's cache while they are iterated.
-        for block in np.array_split(alike, min(len(alike), 1 + len(alike) * width // 4096)):
-            present = np.arange(width) < lengths[block, None]
-            entry = offsets[block, None] + np.arange(width) * present
-            gammas[block] = _fixed_point(probabilities[bags.slot[entry]], bags.count[entry] * (1.0 * present), alpha)
-    return gammas
+        for rows in np.array_split(alike, 1 + len(alike) // RECORDS_PER_BLOCK):
+            present = np.arange(width) < lengths[rows, None]
+            entries = offsets[rows, None] + np.arange(width) * present
+            yield rows, bags.slot[entries], np.where(present, bags.count[entries], 0.0)
 
 
 def _fixed_point(probabilities: np.ndarray, counts: np.ndarray, alpha: float) -> np.ndarray:
-    """Iterate from equal gammas, given records x terms x topics probabilities and records x terms counts."""
+    """Iterate one block from equal gammas. Settled records are dropped whenever they make up half of it."""
     n_records, _, num_topics = probabilities.shape
     totals = num_topics * alpha + counts.sum(axis=1)
     gamma = np.repeat(totals[:, None] / num_topics, num_topics, axis=1)
@@ -86,27 +95,34 @@ def two_pass_gammas(bags: Bags, weights: np.ndarray) -> np.ndarray:
 
     ``weights`` are the raw saved weights of the batch's vocabulary. Scores and shares start at 1/K. A record's
     terms are visited twice in ascending order, and each visit moves the scores by the change in that term's
-    shares. Scores sum to 1 but can be negative. All records of the batch make their n-th visit together.
+    shares. Scores sum to 1 but can be negative.
     """
-    num_topics = weights.shape[1]
     log_weights = np.log(weights, out=np.full(weights.shape, ABSENT_LOG_WEIGHT), where=weights > 0)
-    gammas = np.full((bags.n_records, num_topics), 1.0 / num_topics)
-    shares = np.full((len(bags.slot), num_topics), 1.0 / num_topics)
+    gammas = np.full((bags.n_records, weights.shape[1]), 1.0 / weights.shape[1])
+    shares = np.full((len(bags.slot), weights.shape[1]), 1.0 / weights.shape[1])
     offsets = bags.offsets()
     lengths = np.diff(offsets)
-    rows, visit = np.flatnonzero(lengths), 0
-    while len(rows):
-        entry = offsets[rows] + visit % lengths[rows]
-        gamma = gammas[rows]
-        undefined = gamma.min(axis=1) < LOWEST_GAMMA - TWO_PASS_SLACK
-        on_pole = (gamma <= TWO_PASS_SLACK) & (np.abs(gamma - np.rint(gamma)) <= TWO_PASS_SLACK)
-        usable = np.where(on_pole | undefined[:, None], 1.0, gamma)
-        log_odds = np.where(on_pole, -np.inf, digamma(usable, LOWEST_GAMMA) + log_weights[bags.slot[entry]])
-        odds = np.exp(log_odds - log_odds.max(axis=1, keepdims=True))
-        share = odds / odds.sum(axis=1, keepdims=True)
-        gammas[rows] = gamma + bags.count[entry, None] * (share - shares[entry])
-        gammas[rows[undefined]] = np.nan
-        shares[entry] = share
-        visit += 1
-        rows = rows[~undefined & (visit < 2 * lengths[rows])]
+    for rows in np.array_split(lengths.argsort(), 1 + bags.n_records // RECORDS_PER_BLOCK):
+        # All records of a block make their n-th visit together.
+        visit = 0
+        while len(rows := rows[(visit < 2 * lengths[rows]) & ~np.isnan(gammas[rows, 0])]):
+            entries, gamma = offsets[rows] + visit % lengths[rows], gammas[rows]
+            share = _visit_shares(gamma, log_weights[bags.slot[entries]])
+            gammas[rows] = gamma + bags.count[entries, None] * (share - shares[entries])
+            shares[entries] = share
+            visit += 1
     return gammas
+
+
+def _visit_shares(gamma: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
+    """Shares in proportion to weight times exp(digamma(gamma)); NaN for a record with too low a gamma."""
+    too_low = gamma < LOWEST_GAMMA - TWO_PASS_SLACK
+    on_pole = np.abs(gamma - np.rint(np.minimum(gamma, 0))) <= TWO_PASS_SLACK
+    log_odds = digamma(np.where(on_pole | too_low, 1.0, gamma), LOWEST_GAMMA) + log_weights
+    log_odds[on_pole] = -np.inf
+    log_odds -= log_odds.max(axis=1, keepdims=True)
+    # exp is ten times slower where it underflows, and odds this small vanish in every sum anyway.
+    odds = np.exp(np.maximum(log_odds, -600.0))
+    if too_low.any():
+        odds[too_low] = np.nan
+    return odds / odds.sum(axis=1, keepdims=True)

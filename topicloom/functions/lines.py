@@ -33,15 +33,19 @@ class LineFormat:
         if self.keyword_position < 0:
             raise ValueError("the position of the keyword field must not be negative")
 
-    def keyword_field_if_any(self, line: Column) -> Column:
-        """An array that holds just the keyword field, or nothing. Empty fields at the end of a line don't count."""
-        content = F.rtrim(line, F.lit(self.field_separator))
-        fields = F.split(content, re.escape(self.field_separator), self.keyword_position + 2)
-        return F.slice(fields, self.keyword_position + 1, 1)
-
-    def keyword_field(self, line: Column) -> Column:
-        """The keyword field, or null if the line is malformed."""
-        return F.get(self.keyword_field_if_any(line), 0)
+    def tail(self, line: Column) -> Column:
+        """The line from its keyword field on; empty if it has too few fields."""
+        if self.keyword_position == 0:
+            return line
+        # Cutting at a byte offset is twice as fast as splitting all fields.
+        head = F.substring_index(line, self.field_separator, self.keyword_position)
+        start = F.octet_length(head) + (len(self.field_separator.encode()) + 1)
+        return F.substr(line.cast("binary"), start).cast("string")
+
+    def keyword_field(self, tail: Column) -> Column:
+        """The first field of a ``tail``, or null for a malformed line. Empty fields at a line's end don't count."""
+        has_content = F.ltrim(tail, F.lit(self.field_separator)) != ""
+        return F.when(has_content, F.substring_index(tail, self.field_separator, 1))
 
     def raw_keywords(self, field: Column) -> Column:
         """The pieces of a field as it stands, without empty pieces at the end.

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 import topicloom
 from topicloom.model import ModelPart, TopicModel, sorted_arrays
-from topicloom.sources.scratch import computed_once
+from topicloom.storage.scratch import computed_once
 
 # Tasks carry the few functions that they run, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(topicloom)

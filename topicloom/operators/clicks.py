@@ -12,7 +12,7 @@ from topicloom.functions.bags import to_matrix
 from topicloom.functions.topics import row_per_topic, sum_per_topic
 from topicloom.operators.batches import map_batches
 from topicloom.operators.vocabulary import total
-from topicloom.sources.scratch import computed_once
+from topicloom.storage.scratch import computed_once
 
 MAX_NEWTON_STEPS = 100
 # Newton's method converges quadratically, so the error after a step this small is about its square.
@@ -21,15 +21,14 @@ STEP_TOLERANCE = 1e-6
 
 def shown_records(records: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The records with an impression, each once, with ``clicked``. Reports are reduced per record before the join."""
-    reports = outcomes.where(F.col("outcome").isin("impression", "click")).groupBy("record_id")
-    labels = reports.agg(
-        F.bool_or(F.col("outcome") == "impression").alias("shown"), F.bool_or(F.col("outcome") == "click").alias("clicked")
-    )
+    is_impression, is_click = F.col("outcome") == "impression", F.col("outcome") == "click"
+    reports = outcomes.where(is_impression | is_click).groupBy("record_id")
+    labels = reports.agg(F.bool_or(is_impression).alias("shown"), F.bool_or(is_click).alias("clicked"))
     return records.join(labels.where("shown").drop("shown"), "record_id")
 
 
 def click_rates(examples: DataFrame, num_topics: int) -> DataFrame:
-    """Per ``topic`` and ``flag`` value: ``n_shown``, ``n_clicked`` and ``click_rate``, from ``flags`` and ``clicked``."""
+    """Per ``topic`` and ``flag`` value: ``n_shown``, ``n_clicked`` and ``click_rate`` of the examples."""
     sums = examples.withColumn("clicked_flags", F.when(F.col("clicked"), F.col("flags"))).agg(
         F.count(F.lit(1)).alias("shown"),
         F.count_if("clicked").alias("clicked"),

@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.bags import flatten
 from topicloom.operators.batches import Columns, map_batches
-from topicloom.operators.corpus import look_up, number_keywords
-from topicloom.operators.records import row_per_keyword
+from topicloom.operators.corpus import encode_records, look_up, number_keywords
 from topicloom.operators.vocabulary import count_keywords
-from topicloom.sources.scratch import computed_once
+from topicloom.storage.scratch import computed_once
 
 STRIPES_PER_TASK = 1_000_000
 
@@ -51,20 +50,15 @@ def frequent_pairs(records: DataFrame, min_records: int) -> DataFrame:
 
 def _stripes(sets: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``anchor``, its record count, its partners (``terms``) and the ``weight`` of the stripe, sorted by anchor."""
-    members = look_up(row_per_keyword(sets, "record_id"), dictionary).select("record_id", "term_index", "n")
-    baskets = (
-        members.repartition("record_id")
-        .groupBy("record_id")
-        .agg(F.sort_array(F.collect_list(F.struct("term_index", "n"))).alias("basket"))
-        .groupBy(F.col("basket.term_index").alias("members"), F.col("basket.n").alias("sizes"))
-        .agg(F.count(F.lit(1)).alias("weight"))
-    )
+    baskets = encode_records(sets, dictionary).groupBy("terms").agg(F.count(F.lit(1)).alias("weight"))
     stripes = (
-        baskets.withColumn("salt", F.hash("members"))
-        .select("*", F.posexplode("members").alias("place", "anchor"))
+        baskets.withColumn("salt", F.hash("terms"))
+        .select("*", F.posexplode("terms").alias("place", "term_index"))
         .where("place > 0")
-        .selectExpr("anchor", "sizes[place] AS anchor_records", "slice(members, 1, place) AS terms", "weight", "salt")
+        .selectExpr("term_index", "slice(terms, 1, place) AS terms", "weight", "salt")
     )
+    stripes = look_up(stripes, dictionary, "term_index").drop("keyword")
+    stripes = stripes.withColumnsRenamed({"term_index": "anchor", "n": "anchor_records"})
     share = F.pmod("salt", F.ceil(F.col("anchor_records") / STRIPES_PER_TASK))
     return stripes.repartition("anchor", share).drop("salt").sortWithinPartitions("anchor")
 

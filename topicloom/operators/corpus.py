@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.bags import Bags
+from topicloom.functions.bags import Bags, distinct_per_row
 from topicloom.model import broadcast_budget
 from topicloom.operators.batches import map_batches
 from topicloom.operators.numbering import number_rows
@@ -29,7 +29,8 @@ def count_terms(corpus: DataFrame) -> DataFrame:
             terms, counts = bags.as_lists(bags.vocabulary[bags.slot]), bags.as_lists(bags.count)
             yield {"record_id": batch["record_id"], "terms": terms, "counts": counts}
 
-    return map_batches(corpus.select("record_id", "terms"), work, "record_id long, terms array<long>, counts array<long>")
+    schema = "record_id long, terms array<long>, counts array<long>"
+    return map_batches(corpus.select("record_id", "terms"), work, schema)
 
 
 def row_per_term(corpus: DataFrame) -> DataFrame:
@@ -66,9 +67,16 @@ def look_up(rows: DataFrame, dictionary: DataFrame, key: str = "keyword") -> Dat
 
 
 def term_frequencies(records: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """``record_id``, ``term_index``, ``keyword`` and ``tf`` for each distinct keyword of each record."""
-    tokens = look_up(row_per_keyword(records, "record_id"), dictionary)
-    return tokens.groupBy("record_id", "term_index", "keyword").agg(F.count(F.lit(1)).alias("tf"))
+    """``record_id``, ``term_index``, ``keyword`` and ``tf``. Each record's keywords are counted where it lies."""
+
+    def work(batches):
+        for batch in batches:
+            row, first, tf = distinct_per_row(batch["keywords"])
+            keywords = batch["keywords"].flatten().take(first)
+            yield {"record_id": batch["record_id"].take(row), "keyword": keywords, "tf": tf}
+
+    counted = map_batches(records.select("record_id", "keywords"), work, "record_id long, keyword string, tf long")
+    return look_up(counted, dictionary).select("record_id", "term_index", "keyword", "tf")
 
 
 def encode_records(records: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -82,8 +82,8 @@ def record_mixtures(blocks: DataFrame) -> DataFrame:
         for block in _rows(batches):
             ids, bags = _unpack_records(block)
             (counts,) = unpack(block["topic_counts"].as_py())
-            n_tokens = bags.sum_over_tokens()
-            yield {"record_id": ids, "n_tokens": n_tokens.astype(np.int64), "topic_weights": to_lists((counts / n_tokens).T)}
+            n_tokens = bags.n_tokens()
+            yield {"record_id": ids, "n_tokens": n_tokens, "topic_weights": to_lists((counts / n_tokens).T)}
 
     return map_batches(blocks, work, "record_id long, n_tokens long, topic_weights array<double>")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,13 +12,16 @@ from pyspark.sql import functions as F
 from topicloom.functions.hashing import string_hash
 from topicloom.model import Settings, TopicModel, broadcast_budget
 from topicloom.operators.em_pass import Start
+from topicloom.operators.records import with_terms
 from topicloom.operators.scoring import with_completion_score
 from topicloom.operators.training import Training, check_iterations
 from topicloom.operators.vocabulary import total
 from topicloom.session import small_table
+from topicloom.storage.scratch import computed_once
 
 # What one term id takes in a broadcast hash table.
 BROADCAST_TERM_BYTES = 64
+SALTS = 4096
 
 
 def perplexity(corpus: DataFrame, model: TopicModel, *keys: str, known_only: bool = False) -> DataFrame:
@@ -27,13 +31,29 @@ def perplexity(corpus: DataFrame, model: TopicModel, *keys: str, known_only: boo
     return scored.groupBy(*keys).agg(total("n_scored").alias("n_scored"), F.exp(-mean_score).alias("perplexity"))
 
 
+def compare_perplexity(records: DataFrame, models: Mapping[str, TopicModel], day: str) -> DataFrame:
+    """``perplexity`` per ``model_name`` and ``day``. The records are parsed and hashed once per bucket width."""
+    corpora, reports = {}, []
+    for name, model in models.items():
+        width = model.settings.num_terms
+        if width not in corpora:
+            corpora[width] = computed_once(with_terms(records, model.settings, day))
+        reports.append(perplexity(corpora[width], model, day).select(F.lit(name).alias("model_name"), "*"))
+    return reduce(DataFrame.union, reports)
+
+
 def mark_known(tokens: DataFrame, model: TopicModel, name: str) -> DataFrame:
-    """Add the boolean column ``name``: whether the model lists the bucket of the keyword with the given ``hash``."""
-    listed = model.weights.select(F.col("term").alias("_listed"))
+    """Add the column ``name`` to tokens with ``record_id`` and ``hash``: whether the model lists their bucket."""
+    tokens = tokens.withColumn("term", F.pmod("hash", F.lit(model.settings.num_terms)).cast("long"))
+    listed = model.weights.select("term", F.lit(True).alias(name))
     if model.max_terms * BROADCAST_TERM_BYTES <= broadcast_budget(tokens.sparkSession):
-        listed = F.broadcast(listed)
-    matched = tokens.join(listed, F.pmod("hash", F.lit(model.settings.num_terms)) == F.col("_listed"), "left")
-    return matched.withColumn(name, F.col("_listed").isNotNull()).drop("_listed")
+        marked = tokens.join(F.broadcast(listed), "term", "left")
+    else:
+        # The salt spreads a common bucket over many tasks. The model gets only the salts that occur.
+        salted = tokens.withColumn("salt", F.pmod(F.hash("record_id"), F.lit(SALTS)))
+        answers = salted.select("term", "salt").distinct().join(listed, "term")
+        marked = salted.join(answers, ["term", "salt"], "left")
+    return marked.fillna(False, [name]).drop("term", "salt")
 
 
 def coverage(records: DataFrame, models: Mapping[str, TopicModel], day: str) -> DataFrame:
@@ -47,9 +67,9 @@ def coverage(records: DataFrame, models: Mapping[str, TopicModel], day: str) ->
     # Both counts shrink to a few rows per day, one for each set of models, before they are repeated per model.
     by_record = tokens.groupBy("record_id", day).agg(*(F.bool_or(mark).alias(mark) for mark in marks))
     record_counts = by_record.groupBy(day, *marks).agg(F.count(F.lit(1)).alias("records"))
-    by_keyword = tokens.groupBy(day, "keyword", *marks).count()
+    by_keyword = tokens.groupBy(day, "keyword", *marks).agg(F.count("keyword").alias("n"))
     keyword_counts = by_keyword.groupBy(day, *marks).agg(
-        F.count("keyword").alias("keywords"), F.sum(F.when(F.col("keyword").isNotNull(), F.col("count"))).alias("tokens")
+        F.count("keyword").alias("keywords"), F.sum("n").alias("tokens")
     )
     per_model = F.explode(F.map_from_arrays(F.lit(list(models)).cast("array<string>"), F.array(*marks)))
     counts = record_counts.unionByName(keyword_counts, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.session import small_table
-from topicloom.sources.scratch import computed_once
+from topicloom.storage.scratch import computed_once
 
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
 PLACE_BITS = 33

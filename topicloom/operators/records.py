@@ -10,6 +10,13 @@ from topicloom.functions.lines import LineFormat, why_malformed
 from topicloom.model import Settings
 
 
+def with_keyword_field(lines: DataFrame, line_format: LineFormat = LineFormat()) -> DataFrame:
+    """Add ``keyword_field``, which is null if the ``line`` is malformed."""
+    # Spark copies a plain column's expression into every filter on it; as the output of a generator it runs once.
+    tails = lines.withColumn("_tail", F.explode(F.array(line_format.tail(F.col("line")))))
+    return tails.withColumn("keyword_field", line_format.keyword_field(F.col("_tail"))).drop("_tail")
+
+
 def parse_records(lines: DataFrame, line_format: LineFormat = LineFormat(), drop_copies: bool = False) -> DataFrame:
     """The rows whose ``line`` is well-formed, with three more columns.
 
@@ -17,18 +24,18 @@ def parse_records(lines: DataFrame, line_format: LineFormat = LineFormat(), drop
     ``keywords`` the pieces of the stripped field, which models see. With ``drop_copies`` one row is kept per
     ``record_id``; copies are combined before the shuffle, which carries only the columns that are used later.
     """
-    # A generator drops malformed lines while splitting each line once; a filter would split it a second time.
-    records = lines.select("*", F.explode(line_format.keyword_field_if_any(F.col("line"))).alias("keyword_field"))
+    records = with_keyword_field(lines, line_format).where("keyword_field IS NOT NULL")
     if drop_copies:
         records = records.dropDuplicates(["record_id"])
     field = F.col("keyword_field")
-    return records.withColumns({"keywords": line_format.keywords(field), "raw_keywords": line_format.raw_keywords(field)})
+    keywords, raw_keywords = line_format.keywords(field), line_format.raw_keywords(field)
+    return records.withColumns({"keywords": keywords, "raw_keywords": raw_keywords})
 
 
 def malformed_lines(lines: DataFrame, line_format: LineFormat = LineFormat()) -> DataFrame:
     """The rows that ``parse_records`` leaves out, each with its ``reason``."""
-    line = F.col("line")
-    return lines.where(line_format.keyword_field(line).isNull()).withColumn("reason", why_malformed(line))
+    malformed = with_keyword_field(lines, line_format).where("keyword_field IS NULL").drop("keyword_field")
+    return malformed.withColumn("reason", why_malformed(F.col("line")))
 
 
 def row_per_keyword(records: DataFrame, *keep: str | Column, of: str | Column = "keywords") -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.bags import Bags, flatten, sum_by, to_lists
+from topicloom.functions.bags import Bags, distinct_per_row, flatten, sum_by, to_lists
 from topicloom.functions.inference import TWO_PASS_SLACK, converged_gammas, digamma, log_gamma, two_pass_gammas
 from topicloom.functions.topics import topic_flags
 from topicloom.model import ModelPart, TopicModel
@@ -31,7 +31,7 @@ class _Posterior:
         self.alpha = part.settings.alpha
         self.known, self.probabilities = part.probabilities(bags.vocabulary)
         self.known_bags = bags.where(self.known[bags.slot])
-        self.n_known = self.known_bags.sum_over_tokens().astype(np.int64)
+        self.n_known = self.known_bags.n_tokens()
         self.gammas = converged_gammas(self.known_bags, self.probabilities, self.alpha)
 
     def mixtures(self) -> np.ndarray:
@@ -67,7 +67,7 @@ def with_two_pass_flags(records: DataFrame, model: TopicModel) -> DataFrame:
     def compute(batch, part):
         bags = Bags.of_batch(batch)
         known, weights = part.look_up(bags.vocabulary)
-        n_known = bags.sum_over_tokens(known[bags.slot]).astype(np.int64)
+        n_known = bags.where(known[bags.slot]).n_tokens()
         return {"n_known": n_known, "topic_scores": to_lists(two_pass_gammas(bags, weights))}
 
     scored = with_model_columns(records, model, compute, "n_known long, topic_scores array<double>")
@@ -111,7 +111,7 @@ def with_completion_score(records: DataFrame, model: TopicModel, known_only: boo
         if known_only:
             bags = bags.where(known[bags.slot])
         scores = np.einsum("ek,ek->e", (probabilities * rescale)[bags.slot], mixtures[bags.record])
-        return {"n_scored": bags.sum_over_tokens().astype(np.int64), "log_score": bags.sum_over_tokens(np.log(scores))}
+        return {"n_scored": bags.n_tokens(), "log_score": bags.sum_over_tokens(np.log(scores))}
 
     return with_model_columns(records, model, compute, "n_scored long, log_score double")
 
@@ -124,18 +124,15 @@ def keyword_topics(records: DataFrame, model: TopicModel) -> DataFrame:
 
     def work(batches, part):
         for batch in batches:
-            record, term = flatten(batch["terms"])
-            bags = Bags.of_tokens(len(batch), record, term)
+            bags = Bags.of_batch(batch)
             posterior = _Posterior(bags, part)
-            keywords = batch["keywords"].flatten()
-            spelling = keywords.dictionary_encode().indices.to_numpy()
-            _, first, n = np.unique(record * len(keywords) + spelling, return_index=True, return_counts=True)
-            row, slot = record[first], np.searchsorted(bags.vocabulary, term[first])
+            row, first, n = distinct_per_row(batch["keywords"])
+            slot = np.searchsorted(bags.vocabulary, batch["terms"].flatten().to_numpy()[first])
             odds = posterior.probabilities[slot] * np.exp(posterior.expected_log_mixtures())[row]
             unknown = ~posterior.known[slot]
             yield {
                 "record_id": batch["record_id"].take(row),
-                "keyword": keywords.take(first),
+                "keyword": batch["keywords"].flatten().take(first),
                 "n": n,
                 "topic": pa.array(odds.argmax(axis=1), pa.int32(), mask=unknown),
                 "topic_share": pa.array(odds.max(axis=1) / odds.sum(axis=1), mask=unknown),
@@ -172,7 +169,8 @@ def pooled_mixtures(records: DataFrame, model: TopicModel, key: str) -> DataFram
     """
     # One marker per record, which no model knows, gets the records counted in the same shuffle as the tokens.
     marker = -1
-    counted = records.select(key, F.explode(F.array_prepend("terms", marker)).alias("term")).groupBy(key, "term").count()
+    tokens = records.select(key, F.explode(F.array_prepend("terms", marker)).alias("term"))
+    counted = tokens.groupBy(key, "term").count()
     pooled = counted.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("term", "count"))).alias("bag"))
     bags = pooled.selectExpr(f"`{key}`", "bag[0].count AS n_records", "bag.term AS terms", "bag.count AS counts")
     return with_mixtures(bags, model).drop("terms", "counts")

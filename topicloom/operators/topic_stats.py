@@ -26,7 +26,8 @@ def topic_sums(scored: DataFrame, num_topics: int, *keys: str) -> DataFrame:
 def topic_means(sums: DataFrame, *keys: str) -> DataFrame:
     """Unfold ``topic_sums`` to the ``keys``, ``topic``, ``n_records``, ``n_flagged`` and ``mean_weight``."""
     cells = row_per_topic(sums, *keys, "n_records", n_flagged="flags", weight="topic_weights")
-    return cells.select(*keys, "topic", "n_records", "n_flagged", F.try_divide("weight", "n_records").alias("mean_weight"))
+    mean_weight = F.try_divide("weight", "n_records").alias("mean_weight")
+    return cells.select(*keys, "topic", "n_records", "n_flagged", mean_weight)
 
 
 def topic_drift(archived: DataFrame, new: DataFrame, num_topics: int) -> DataFrame:
@@ -38,7 +39,8 @@ def topic_drift(archived: DataFrame, new: DataFrame, num_topics: int) -> DataFra
         for side, scored in (("log", archived), ("feed", new))
     )
     ratio = F.try_divide("feed_weight", "log_weight").alias("weight_ratio")
-    return log.join(feed, "topic").select("topic", "log_weight", "feed_weight", ratio, "log_flag_rate", "feed_flag_rate")
+    both = log.join(feed, "topic")
+    return both.select("topic", "log_weight", "feed_weight", ratio, "log_flag_rate", "feed_flag_rate")
 
 
 def flag_overlaps(flagged: DataFrame, first: tuple[str, int], second: tuple[str, int]) -> DataFrame:
@@ -57,8 +59,13 @@ def flag_overlaps(flagged: DataFrame, first: tuple[str, int], second: tuple[str,
             a, b = (np.hstack([to_matrix(batch[column], size), ones]) for column, size in (first, second))
             counts += (a.T @ b).astype(np.int64)
         a, b = np.divmod(np.arange(size_a * size_b), size_b)
-        n_records = np.full(len(a), counts[-1, -1])
-        yield {"cell": a * size_b + b, "n_records": n_records, "n_a": counts[a, -1], "n_b": counts[-1, b], "n_both": counts[a, b]}
+        yield {
+            "cell": a * size_b + b,
+            "n_records": np.full(len(a), counts[-1, -1]),
+            "n_a": counts[a, -1],
+            "n_b": counts[-1, b],
+            "n_both": counts[a, b],
+        }
 
     names = ("n_records", "n_a", "n_b", "n_both")
     schema = ", ".join(f"{name} long" for name in ("cell", *names))
@@ -86,5 +93,5 @@ def strongest_records(mixtures: DataFrame, num_topics: int, n_records: int) -> D
     rows = mixtures.select("record_id", "n_known", "topic_weights")
     shortlist = map_batches(rows, contenders, "topic int, record_id long, weight double, n_known long")
     order = Window.partitionBy("topic").orderBy(F.round("weight", RANKING_DECIMALS).desc(), "record_id")
-    ranked = shortlist.withColumn("record_rank", F.row_number().over(order))
-    return ranked.where(F.col("record_rank") <= n_records).select("topic", "record_rank", "record_id", "weight", "n_known")
+    ranked = shortlist.withColumn("record_rank", F.row_number().over(order)).where(F.col("record_rank") <= n_records)
+    return ranked.select("topic", "record_rank", "record_id", "weight", "n_known")

@@ -14,8 +14,8 @@ from topicloom.model import Settings, TopicModel
 from topicloom.operators.em_pass import Start, block_rows, first_state, next_state, record_mixtures
 from topicloom.operators.term_sums import shard_count, summed_weights
 from topicloom.session import move_to, sibling_session
-from topicloom.sources.scratch import computed_once, scratch_path
-from topicloom.sources.stored_table import StoredTable
+from topicloom.storage.scratch import computed_once, scratch_path
+from topicloom.storage.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 

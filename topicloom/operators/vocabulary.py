@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.hashing import DEFAULT_BUCKETS, bucket, string_hash
 from topicloom.functions.lines import LineFormat
-from topicloom.operators.records import row_per_keyword
+from topicloom.operators.records import row_per_keyword, with_keyword_field
 from topicloom.session import small_table
-from topicloom.sources.scratch import computed_once
+from topicloom.storage.scratch import computed_once
 
 
 def count_keywords(records: DataFrame, *keys: str, of: str = "keywords") -> DataFrame:
@@ -32,15 +32,17 @@ def vocabulary_size(
     lines: DataFrame, line_format: LineFormat = LineFormat(), num_buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """One row with the numbers of lines, records, tokens, keywords, raw keywords and buckets, from one scan."""
-    field = F.col("field")
-    parsed = lines.select(F.explode_outer(line_format.keyword_field_if_any(F.col("line"))).alias("field")).select(
+    field = F.col("keyword_field")
+    parsed = with_keyword_field(lines, line_format).select(
         field.isNotNull().alias("is_record"),
         line_format.keywords(field).alias("tokens"),
         line_format.raw_keywords(field).alias("raw"),
     )
     # A line gives its tokens and then its raw keywords, or else one row without a keyword. Its first row counts it.
     pieces = parsed.select(
-        "is_record", F.size("tokens").alias("size"), F.posexplode_outer(F.concat("tokens", "raw")).alias("at", "keyword")
+        "is_record",
+        F.size("tokens").alias("size"),
+        F.posexplode_outer(F.concat("tokens", "raw")).alias("at", "keyword"),
     )
     is_first = F.coalesce("at", F.lit(0)) == 0
     by_keyword = pieces.groupBy("keyword").agg(

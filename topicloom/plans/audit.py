@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.lines import MALFORMED_STATUSES, STATUSES
+from topicloom.operators.records import with_keyword_field
 from topicloom.operators.vocabulary import total
 from topicloom.sources.logs import LogSource
-from topicloom.sources.scratch import computed_once
+from topicloom.storage.scratch import computed_once
 
 
 def audit_log_files(source: LogSource, quarantine: str) -> DataFrame:
@@ -17,12 +18,11 @@ def audit_log_files(source: LogSource, quarantine: str) -> DataFrame:
     The logs are scanned once: well-formed lines shrink to counts, while malformed ones keep all their columns.
     """
     source.check_outputs(quarantine)
-    line_format, line = source.line_format, F.col("line")
-    fields = source.spread_lines.withColumn("field", F.explode_outer(line_format.keyword_field_if_any(line)))
-    classed = fields.withColumn("status", line_format.status(line, F.col("field")))
+    status = source.line_format.status(F.col("line"), F.col("keyword_field"))
+    classed = with_keyword_field(source.spread_lines, source.line_format).withColumn("status", status)
     rejected = F.when(F.col("status").isin(*MALFORMED_STATUSES), F.struct(*source.lines.columns))
     tally = computed_once(classed.groupBy("file_path", "status", rejected.alias("rejected")).count())
     malformed = tally.where(F.col("rejected").isNotNull()).select("rejected.*", F.col("status").alias("reason"))
     malformed.write.mode("overwrite").parquet(quarantine)
-    by_status = (total(F.when(F.col("status") == status, F.col("count"))).alias(f"n_{status}") for status in STATUSES)
+    by_status = (total(F.when(F.col("status") == name, F.col("count"))).alias(f"n_{name}") for name in STATUSES)
     return tally.groupBy("file_path").agg(total("count").alias("n_lines"), *by_status)

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.lines import folder_day, required_folder_day
+from topicloom.model import TopicModel
 from topicloom.operators.enrichment import enrich
 from topicloom.operators.records import malformed_lines
 from topicloom.plans.restarts import model_key, run_key
-from topicloom.sources.files import exists, join_path, read_if_written, read_json, write_json
 from topicloom.sources.logs import LogSource
 from topicloom.sources.models import load_model, model_files
+from topicloom.storage.files import exists, join_path, read_if_written, read_json, write_json
 
 log = logging.getLogger(__name__)
 
@@ -51,20 +52,12 @@ def backfill_days(
     pending = sorted(day for day in wanted if redo or read_json(spark, _day_path(output, day, FINISHED)) != mark(day))
     for first in range(0, len(pending), days_per_pass):
         chosen = pending[first : first + days_per_pass]
-        day = folder_day(F.col("file_path"))
         # The range of paths is implied by the days, but unlike them it reaches the scan and skips files there.
-        paths = min(extents[each].first_path for each in chosen), max(extents[each].last_path for each in chosen)
-        part = source.where(F.col("file_path").between(*paths) & day.isin(chosen))
-        if quarantine is None:
-            part.screen(None)
-        else:
-            _replace_days(malformed_lines(part.lines, part.line_format).withColumn("folder_day", day), quarantine, chosen)
-        records = part.records().withColumn("folder_day", day)
-        enriched = enrich(records, model, "record_id", "folder_day", rule="converged", line_format=part.line_format)
-        _replace_days(enriched.select("record_id", "enriched_line", "folder_day"), output, chosen)
-        for each in chosen:
-            write_json(spark, _day_path(output, each, FINISHED), mark(each))
-            log.info("finished %s", each)
+        paths = min(extents[day].first_path for day in chosen), max(extents[day].last_path for day in chosen)
+        _write_days(source.where(F.col("file_path").between(*paths)), chosen, model, output, quarantine)
+        for day in chosen:
+            write_json(spark, _day_path(output, day, FINISHED), mark(day))
+            log.info("finished %s", day)
     return pending
 
 
@@ -87,6 +80,18 @@ def _day_extents(lines: DataFrame) -> dict:
     return {extent.day: extent for extent in extents.collect()}
 
 
+def _write_days(source: LogSource, days: list[date], model: TopicModel, output: str, quarantine: str | None) -> None:
+    day = folder_day(F.col("file_path"))
+    source = source.where(day.isin(days))
+    if quarantine is None:
+        source.screen(None)
+    else:
+        _replace_days(malformed_lines(source.lines, source.line_format).withColumn("folder_day", day), quarantine, days)
+    records = source.records().withColumn("folder_day", day)
+    enriched = enrich(records, model, "record_id", "folder_day", rule="converged", line_format=source.line_format)
+    _replace_days(enriched.select("record_id", "enriched_line", "folder_day"), output, days)
+
+
 def _replace_days(rows: DataFrame, root: str, days: list[date]) -> None:
     """Make ``rows`` the content of those days' folders."""
     # A dynamic overwrite would leave the old content of a day that has no rows any more, so days are emptied first.

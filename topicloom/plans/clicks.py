@@ -11,8 +11,8 @@ from topicloom.model import TopicModel
 from topicloom.operators.clicks import ClickModel, fit_click_model, shown_records
 from topicloom.operators.records import with_terms
 from topicloom.operators.scoring import with_mixtures
-from topicloom.sources.files import read_json, write_json
 from topicloom.sources.logs import LogSource
+from topicloom.storage.files import read_json, write_json
 
 
 def click_examples(source: LogSource, outcomes: DataFrame, model: TopicModel) -> DataFrame:

@@ -19,8 +19,8 @@ from topicloom.operators.batches import map_batches
 from topicloom.operators.corpus import numbered_dictionary, term_frequencies
 from topicloom.operators.records import with_buckets
 from topicloom.operators.sketches import daily_vocabulary_sketches, distinct_overall
-from topicloom.sources.files import join_path
 from topicloom.sources.logs import LogSource
+from topicloom.storage.files import join_path
 
 VECTORS = StructType().add("record_id", LongType()).add("features", VectorUDT())
 SKETCHES = "n_tokens long, sketch binary, folder_day date"
@@ -43,8 +43,8 @@ def build_corpus(source: LogSource, path: str, num_buckets: int = DEFAULT_BUCKET
                 "indices": bags.as_lists(bags.vocabulary[bags.slot].astype(np.int32)),
                 "values": bags.as_lists(bags.count.astype(np.float64)),
             }
-            vectors = pa.StructArray.from_arrays([parts[field.name].cast(field.type) for field in fields], fields=fields)
-            yield {"record_id": batch["record_id"], "features": vectors}
+            arrays = [parts[field.name].cast(field.type) for field in fields]
+            yield {"record_id": batch["record_id"], "features": pa.StructArray.from_arrays(arrays, fields=fields)}
 
     corpus = with_buckets(source.records(), "record_id", num_buckets=num_buckets)
     map_batches(corpus, work, VECTORS).write.mode("overwrite").parquet(path)

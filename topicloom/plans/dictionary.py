@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.operators.vocabulary import count_keywords
-from topicloom.sources.files import exists
 from topicloom.sources.logs import LogSource
-from topicloom.sources.scratch import scratch_table
-from topicloom.sources.stored_table import StoredTable
+from topicloom.storage.files import exists
+from topicloom.storage.scratch import scratch_table
+from topicloom.storage.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +38,9 @@ def write_entries(counts: DataFrame, path: str) -> int:
 
 def read_entries(spark: SparkSession, path: str) -> DataFrame:
     """A written dictionary as ``keyword``, ``n`` and the ``entry`` itself."""
-    digits = F.rtrim(F.substring_index("value", ",", -1), F.lit(")"))
-    keyword = F.substr("value", F.lit(2), F.length("value") - F.length(digits) - len("(,)"))
-    return spark.read.text(path).select(keyword.alias("keyword"), digits.cast("long").alias("n"), F.col("value").alias("entry"))
+    digits = F.rtrim(F.substring_index("entry", ",", -1), F.lit(")"))
+    keyword = F.substr("entry", F.lit(2), F.length("entry") - F.length(digits) - len("(,)"))
+    return spark.read.text(path).toDF("entry").select(keyword.alias("keyword"), digits.cast("long").alias("n"), "entry")
 
 
 def build_dictionary(source: LogSource, output: str, *, quarantine: str | None) -> DictionaryReport:

@@ -18,9 +18,9 @@ from topicloom.operators.enrichment import append_flags, enrich, join_mixtures
 from topicloom.operators.records import with_terms
 from topicloom.operators.training import DEFAULT_SEED, check_iterations, fit_with_mixtures
 from topicloom.plans.restarts import content_key, is_trained, run_key
-from topicloom.sources.files import join_path
 from topicloom.sources.logs import LogSource, write_lines
 from topicloom.sources.models import load_model, model_files, save_model
+from topicloom.storage.files import join_path
 
 log = logging.getLogger(__name__)
 
@@ -114,4 +114,4 @@ def train_then_predict(
     new.screen(quarantine and join_path(quarantine, "new"))
     enriched = enrich(new.records(), model, "record_id", line_format=new.line_format)
     write_lines(enriched, "enriched_line", join_path(output, "new"))
-    return enriched.select("record_id", F.size("terms").cast("long").alias("n_tokens"), "n_known", "flags", "enriched_line")
+    return enriched.selectExpr("record_id", "bigint(size(terms)) AS n_tokens", "n_known", "flags", "enriched_line")

@@ -26,10 +26,10 @@ from topicloom.operators.training import DEFAULT_SEED, Progress, fit_model
 from topicloom.operators.vocabulary import bucket_labels
 from topicloom.plans.restarts import content_key, fingerprint, is_trained, model_key, run_key
 from topicloom.session import side_by_side, small_table
-from topicloom.sources.files import join_path
 from topicloom.sources.logs import LogSource
 from topicloom.sources.models import WEIGHTS_SCHEMA, load_model, model_files, save_model
-from topicloom.sources.scratch import computed_once, scratch_table
+from topicloom.storage.files import join_path
+from topicloom.storage.scratch import computed_once, scratch_table
 
 
 def train_model(

@@ -11,7 +11,7 @@ from topicloom.operators.records import with_terms
 from topicloom.operators.updating import fold_in
 from topicloom.sources.logs import LogSource
 from topicloom.sources.models import ModelVersions, load_model, model_files, save_model
-from topicloom.sources.scratch import computed_once
+from topicloom.storage.scratch import computed_once
 
 log = logging.getLogger(__name__)
 
@@ -41,5 +41,6 @@ def update_model(feed: LogSource, base_path: str, root: str) -> str:
         return versions.path(latest)
     changes = computed_once(fold_in(model, corpus))
     updated = TopicModel(model.settings, changes.select("term", "weights"))
-    save_model(updated, versions.path(latest + 1), attachments={"records": corpus.select("record_id"), "changes": changes})
+    attachments = {"records": corpus.select("record_id"), "changes": changes}
+    save_model(updated, versions.path(latest + 1), attachments=attachments)
     return versions.path(latest + 1)

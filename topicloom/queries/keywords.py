@@ -10,8 +10,8 @@ from topicloom.operators.cooccurrence import frequent_pairs
 from topicloom.operators.records import row_per_keyword
 from topicloom.plans import dictionary
 from topicloom.plans.corpus import store_vocabulary_sketches
-from topicloom.sources.scratch import scratch_path
 from topicloom.sources.tables import Tables
+from topicloom.storage.scratch import scratch_path
 
 HASH_BITS = (12, 14, 16, 18, 20, 22, 24)
 MIN_RECORDS_PER_PAIR = 5
@@ -35,8 +35,8 @@ def vocabulary_size(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def write_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the keyword counts of the new records as ``(keyword,n)`` lines, and read them back."""
-    path = scratch_path(spark, "dictionary")
-    dictionary.write_entries(keyword_stats.count_keywords(Tables(spark, sf_dir).feed.records(), of="raw_keywords"), path)
+    records, path = Tables(spark, sf_dir).feed.records(), scratch_path(spark, "dictionary")
+    dictionary.write_entries(keyword_stats.count_keywords(records, of="raw_keywords"), path)
     return dictionary.read_entries(spark, path)
 
 

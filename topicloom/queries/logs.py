@@ -10,8 +10,8 @@ from topicloom.operators.numbering import index_lines
 from topicloom.operators.records import row_per_keyword, with_buckets
 from topicloom.plans import audit, corpus
 from topicloom.queries.common import term_bucket
-from topicloom.sources.scratch import scratch_path
 from topicloom.sources.tables import Tables
+from topicloom.storage.scratch import scratch_path
 
 
 def record_count(spark: SparkSession, sf_dir: str) -> DataFrame:

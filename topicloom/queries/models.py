@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topicloom.functions.topics import row_per_topic
 from topicloom.model import TopicModel
@@ -16,8 +13,8 @@ from topicloom.operators.vocabulary import bucket_labels
 from topicloom.queries.common import COARSE, LIVE, PREVIOUS, received_day, term_bucket
 from topicloom.session import side_by_side
 from topicloom.sources import models as store
-from topicloom.sources.scratch import computed_once, scratch_path
 from topicloom.sources.tables import Tables
+from topicloom.storage.scratch import scratch_path
 
 LEADING_TERMS = 10
 
@@ -36,8 +33,7 @@ def load_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def model_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each model's settings and size after it has been checked, saved and loaded again."""
     catalog = Tables(spark, sf_dir).models()
-    loaded = dict(zip(catalog, side_by_side(spark, _through_storage, catalog.values())))
-    return inspection.summarize(inspection.stack_weights(loaded), {name: model.settings for name, model in loaded.items()})
+    return inspection.summarize(dict(zip(catalog, side_by_side(spark, _through_storage, catalog.values()))))
 
 
 def topic_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,15 +70,8 @@ def align_model_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def heldout_perplexity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each model predicts each day's new records. A rise says that it is time to retrain."""
     tables = Tables(spark, sf_dir)
-    widths = {settings.num_terms for settings in tables.model_settings.values()}
-    corpora = {width: computed_once(with_buckets(tables.feed.records(), received_day(), num_buckets=width)) for width in widths}
-    reports = [
-        evaluation.perplexity(corpora[model.settings.num_terms], model, "received_day").select(
-            F.lit(name).alias("model_name"), "*"
-        )
-        for name, model in tables.models().items()
-    ]
-    return reduce(DataFrame.union, reports)
+    records = tables.feed.records().select("keywords", received_day())
+    return evaluation.compare_perplexity(records, tables.models(), "received_day")
 
 
 def model_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,11 +11,11 @@ from topicloom.operators.enrichment import enrich
 from topicloom.operators.records import with_terms
 from topicloom.plans import backfill, clicks, enrichment
 from topicloom.queries.common import LIVE, mixtures_of
-from topicloom.sources.files import join_path
 from topicloom.sources.logs import read_enriched, write_lines
 from topicloom.sources.models import catalog_address
-from topicloom.sources.scratch import scratch_path
 from topicloom.sources.tables import Tables
+from topicloom.storage.files import join_path
+from topicloom.storage.scratch import scratch_path
 
 
 def predict_and_enrich(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.queries.common import LIVE
 from topicloom.sources.models import catalog_address
-from topicloom.sources.scratch import scratch_path
 from topicloom.sources.tables import Tables
+from topicloom.storage.scratch import scratch_path
 from topicloom.streaming.clicks import clicks_per_topic, read_clicked_records, start_click_join
 from topicloom.streaming.enrichment import read_enriched_records, start_enrichment
 from topicloom.streaming.keywords import StreamingDictionary, UnseenKeywords

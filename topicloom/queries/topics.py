@@ -30,7 +30,8 @@ def topic_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each topic's mean weight and flag rate in the archive and in the new records."""
     tables = Tables(spark, sf_dir)
     model = tables.model(LIVE)
-    return topic_stats.topic_drift(mixtures_of(tables.log, model), mixtures_of(tables.feed, model), model.settings.num_topics)
+    archived, new = mixtures_of(tables.log, model), mixtures_of(tables.feed, model)
+    return topic_stats.topic_drift(archived, new, model.settings.num_topics)
 
 
 def topic_flag_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,8 +50,8 @@ def model_swap_flag_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     previous, live = tables.model(PREVIOUS), tables.model(LIVE)
     before = mixtures_of(tables.feed, previous, "keywords").withColumnRenamed("flags", "before")
     both = with_mixtures(with_terms(before, live.settings, "before"), live)
-    overlaps = topic_stats.flag_overlaps(both, ("before", previous.settings.num_topics), ("flags", live.settings.num_topics))
-    return overlaps.selectExpr(
+    old_flags, new_flags = ("before", previous.settings.num_topics), ("flags", live.settings.num_topics)
+    return topic_stats.flag_overlaps(both, old_flags, new_flags).selectExpr(
         "topic_a AS previous_topic",
         "topic_b AS live_topic",
         "n_both",
@@ -65,7 +66,7 @@ def scoring_rule_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     model = tables.model(LIVE)
     num_topics = model.settings.num_topics
-    both = with_two_pass_flags(mixtures_of(tables.feed, model).select("terms", F.col("flags").alias("converged")), model)
+    both = with_two_pass_flags(mixtures_of(tables.feed, model).selectExpr("terms", "flags AS converged"), model)
     overlaps = topic_stats.flag_overlaps(both, ("flags", num_topics), ("converged", num_topics))
     return overlaps.where("topic_a = topic_b").selectExpr(
         "topic_a AS topic",

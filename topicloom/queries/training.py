@@ -19,8 +19,8 @@ from topicloom.plans import enrichment, training, updating
 from topicloom.queries.common import COARSE, LIVE, term_bucket
 from topicloom.sources.logs import spread
 from topicloom.sources.models import catalog_address, load_attachment
-from topicloom.sources.scratch import scratch_path
 from topicloom.sources.tables import Tables
+from topicloom.storage.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -155,7 +155,8 @@ def topic_stability(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def update_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fold the new records into the live model, publish that as a new version, and return what changed."""
-    path = updating.update_model(Tables(spark, sf_dir).feed, catalog_address(sf_dir, LIVE), scratch_path(spark, "models"))
+    feed, base = Tables(spark, sf_dir).feed, catalog_address(sf_dir, LIVE)
+    path = updating.update_model(feed, base, scratch_path(spark, "models"))
     changes = row_per_topic(load_attachment(spark, path, "changes"), "term", "is_new", added="added", weight="weights")
     return changes.select(term_bucket(), "topic", "added", "weight", "is_new")
 

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.lines import LineFormat
-from topicloom.operators.records import malformed_lines, parse_records
-from topicloom.sources.files import refuse_overlap
-from topicloom.sources.scratch import scratch_table
+from topicloom.operators.records import malformed_lines, parse_records, with_keyword_field
+from topicloom.storage.files import refuse_overlap
+from topicloom.storage.scratch import scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +69,12 @@ class LogSource:
 
     @classmethod
     def from_parquet(
-        cls, spark: SparkSession, path: str, schema: str, line_format: LineFormat = LineFormat(), has_copies: bool = False
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        line_format: LineFormat = LineFormat(),
+        has_copies: bool = False,
     ) -> LogSource:
         return cls(spark.read.schema(schema).parquet(path), (path,), line_format, has_copies)
 
@@ -127,10 +132,10 @@ class LogSource:
         return counts
 
     def _require_well_formed(self) -> LineCounts:
-        malformed = self.line_format.keyword_field(F.col("line")).isNull()
         place = "file_path" if "file_path" in self.lines.columns else "record_id"
-        found = self.lines.select(F.when(malformed, F.col(place)).alias("place"))
-        n_lines, n_malformed, example = found.agg(F.count(F.lit(1)), F.count("place"), F.min("place")).first()
+        culprit = F.when(F.col("keyword_field").isNull(), F.col(place))
+        fields = with_keyword_field(self.lines, self.line_format)
+        n_lines, n_malformed, example = fields.agg(F.count(F.lit(1)), F.count(culprit), F.min(culprit)).first()
         if n_malformed:
             raise MalformedLinesError(
                 f"{n_malformed} of {n_lines} lines have no field {self.line_format.keyword_position}, "

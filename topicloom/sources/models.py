@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicloom.model import Settings, TopicModel
-from topicloom.sources.files import child_names, join_path, read_json, refuse_overlap, write_json
 from topicloom.sources.tables import Tables
+from topicloom.storage.files import child_names, join_path, read_json, refuse_overlap, write_json
 
 MANIFEST = "_model.json"
 WEIGHTS_SCHEMA = "term long, weights array<double>"

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.model import Settings, TopicModel
-from topicloom.sources.files import join_path
 from topicloom.sources.logs import LogSource
+from topicloom.storage.files import join_path
 
 SCHEMAS = {
-    "bid_log": "record_id long, file_path string, byte_offset long, logged_at timestamp_ntz, viewer_id long, line string",
+    "bid_log": (
+        "record_id long, file_path string, byte_offset long, logged_at timestamp_ntz, viewer_id long, line string"
+    ),
     "bid_feed": "record_id long, received_at timestamp_ntz, logged_at timestamp_ntz, viewer_id long, line string",
     "ad_outcomes": "record_id long, outcome string, happened_at timestamp_ntz, received_at timestamp_ntz",
     "topic_models": "model_name string, num_topics int, num_features int, alpha double, beta double",

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.session import is_single_machine
-from topicloom.sources.files import join_path
+from topicloom.storage.files import join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from topicloom.sources.files import OwnFolders, join_path, read_json, write_json
+from topicloom.storage.files import OwnFolders, join_path, read_json, write_json
 
 MANIFEST = "_table.json"
 

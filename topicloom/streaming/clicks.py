@@ -11,8 +11,8 @@ from topicloom.functions.topics import row_per_topic
 from topicloom.operators.batches import map_batches
 from topicloom.operators.records import parse_records, with_terms
 from topicloom.operators.scoring import with_mixtures
-from topicloom.sources.files import refuse_overlap
 from topicloom.sources.models import load_model, model_files
+from topicloom.storage.files import refuse_overlap
 from topicloom.streaming.runner import Batch, Stream, StreamOptions, read_batches, thin_copies
 from topicloom.streaming.topics import ALLOWED_LATENESS, is_on_time
 

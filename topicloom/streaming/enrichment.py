@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topicloom.operators.enrichment import enrich
 from topicloom.operators.records import malformed_lines, parse_records
-from topicloom.sources.files import refuse_overlap
 from topicloom.sources.models import load_model, model_files
+from topicloom.storage.files import refuse_overlap
 from topicloom.streaming.runner import Batch, Stream, StreamOptions, read_batches
 
 

@@ -10,8 +10,8 @@ from topicloom.functions.hashing import string_hash
 from topicloom.model import TopicModel
 from topicloom.operators.evaluation import mark_known
 from topicloom.operators.records import row_per_keyword
-from topicloom.sources.files import join_path, refuse_overlap
 from topicloom.sources.models import load_model, model_files
+from topicloom.storage.files import join_path, refuse_overlap
 from topicloom.streaming.runner import Batch, Stream, StreamOptions, read_batches
 from topicloom.streaming.totals import RunningTotals
 
@@ -62,7 +62,9 @@ class UnseenKeywords:
             {"n_records": F.sum("n_records"), "earliest": earliest},
         )
 
-    def start(self, feed: str, model_path: str, progress: str, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    def start(
+        self, feed: str, model_path: str, progress: str, options: StreamOptions = StreamOptions()
+    ) -> StreamingQuery:
         refuse_overlap(self._spark, [feed, *model_files(self._spark, model_path)], [self._path, progress])
         stream, model = Stream(self._spark, progress, options), load_model(self._spark, model_path)
         return stream.start(stream.records(feed, "keywords"), lambda batch: self._add(batch, model))
@@ -83,20 +85,23 @@ class UnseenKeywords:
     def _add(self, batch: Batch, model: TopicModel) -> None:
         if self._tally.includes(batch):
             return
-        day = F.col("received_at").cast("date")
-        before = self._tally.read().where(F.col("received_day").between(*batch.rows.agg(F.min(day), F.max(day)).first()))
-        changes = self._count_unseen(batch.rows.withColumn("received_day", day), model).persist()
+        records = batch.rows.withColumn("received_day", F.col("received_at").cast("date"))
+        first_day, last_day = records.agg(F.min("received_day"), F.max("received_day")).first()
+        before = self._tally.read().where(F.col("received_day").between(first_day, last_day))
+        changes = self._count_unseen(records, model).persist()
         try:
+            after = self._tally.merged(changes.unionByName(before))
+            alerts = self._over_threshold(after).join(self._over_threshold(before), SIGHTING, "left_anti")
             # Alerts go first: should the job stop in between, the tally is unchanged and yields the same alerts.
-            after = self._over_threshold(self._tally.merged(changes.unionByName(before)))
-            batch.write(after.join(self._over_threshold(before), SIGHTING, "left_anti"), join_path(self._path, "alerts"))
+            batch.write(alerts, join_path(self._path, "alerts"))
             self._tally.upsert(batch, changes)
         finally:
             changes.unpersist()
 
     def _count_unseen(self, records: DataFrame, model: TopicModel) -> DataFrame:
-        tokens = row_per_keyword(records, "received_day", "received_at", of=F.array_distinct("keywords"))
-        unseen = mark_known(tokens.withColumn("hash", string_hash(F.col("keyword"))), model, "known").where("NOT known")
+        tokens = row_per_keyword(records, "record_id", "received_day", "received_at", of=F.array_distinct("keywords"))
+        hashed = tokens.withColumn("hash", string_hash(F.col("keyword")))
+        unseen = mark_known(hashed, model, "known").where("NOT known")
         counts = unseen.groupBy(*SIGHTING).agg(F.count(F.lit(1)).alias("n_records"))
         # Spark applies the limit on the rank before the shuffle, so a flood of one keyword is not gathered.
         rank = F.row_number().over(Window.partitionBy(*SIGHTING).orderBy("received_at"))

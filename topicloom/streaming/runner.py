@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,8 +14,8 @@ from topicloom.functions.lines import LineFormat
 from topicloom.operators.batches import map_batches
 from topicloom.operators.records import parse_records
 from topicloom.session import fixed_shuffle_width, sibling_session
-from topicloom.sources.files import is_file, join_path, read_if_written, read_json
 from topicloom.sources.tables import SCHEMAS
+from topicloom.storage.files import is_file, join_path, read_if_written, read_json
 
 STREAM_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -25,7 +25,7 @@ STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-BATCH_BYTES_PER_CORE = 512 << 20
+BATCH_BYTES_PER_PARTITION = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,7 @@ class Stream:
         if self.options.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.options.max_files_per_batch)
         else:
-            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism)
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_PARTITION * fixed_shuffle_width(self.spark))
         if is_file(self.spark, path):
             # File streams accept folders and globs, so a single file is named by a glob with one alternative.
             folder, slash, name = str(path).rpartition("/")
@@ -99,7 +99,7 @@ class Stream:
             rows = rows.withWatermark("arrival", self.options.max_delay)
         return rows.dropDuplicates(["record_id", "arrival"]).drop("arrival")
 
-    def records(self, feed_path: str, *columns: str) -> DataFrame:
+    def records(self, feed_path: str, *columns: str | Column) -> DataFrame:
         """Each well-formed record of the feed once, with ``record_id``, ``received_at`` and ``columns``."""
         records = parse_records(self.read(feed_path, "bid_feed"), self.options.line_format)
         return self.without_copies(records.select("record_id", "received_at", *columns))

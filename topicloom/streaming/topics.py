@@ -10,8 +10,9 @@ from topicloom.functions.topics import sum_per_topic
 from topicloom.operators.records import with_terms
 from topicloom.operators.scoring import with_mixtures
 from topicloom.operators.topic_stats import topic_means, topic_sums
-from topicloom.sources.files import join_path, refuse_overlap
 from topicloom.sources.models import load_model, model_files
+from topicloom.sources.tables import SCHEMAS
+from topicloom.storage.files import join_path, refuse_overlap
 from topicloom.streaming.runner import Batch, Stream, StreamOptions, read_batches
 from topicloom.streaming.totals import RunningTotals
 
@@ -38,7 +39,11 @@ class _TopicTotals:
             join_path(path, "totals"),
             f"{key} {key_type}, n_records long, flags array<long>, topic_weights array<double>",
             [key],
-            {"n_records": F.sum("n_records")} | {name: sum_per_topic(name, num_topics) for name in ("flags", "topic_weights")},
+            {
+                "n_records": F.sum("n_records"),
+                "flags": sum_per_topic("flags", num_topics),
+                "topic_weights": sum_per_topic("topic_weights", num_topics),
+            },
         )
 
     def _open(self, feed: str, progress: str, options: StreamOptions) -> Stream:
@@ -63,18 +68,20 @@ class HourlyTopics(_TopicTotals):
 
     def start(self, feed: str, progress: str, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         stream = self._open(feed, progress, options)
-        return stream.start(stream.records(feed, "logged_at", "keywords"), self._add)
+        # Only the side output needs whole lines, so only the late ones go through the shuffle.
+        late_line = F.when(~is_on_time("logged_at"), F.col("line")).alias("line")
+        return stream.start(stream.records(feed, "logged_at", "viewer_id", late_line, "keywords"), self._add)
 
     def read(self) -> DataFrame:
         """``hour_start``, ``topic``, ``n_records``, ``n_flagged`` and ``mean_weight``, open hours included."""
         return self._means()
 
     def read_late(self) -> DataFrame:
-        schema = "record_id long, received_at timestamp_ntz, logged_at timestamp_ntz, keywords array<string>"
-        return read_batches(self._spark, join_path(self._path, "late"), schema)
+        """The records that were set aside, each once, with all columns of the feed."""
+        return read_batches(self._spark, join_path(self._path, "late"), SCHEMAS["bid_feed"])
 
     def _add(self, batch: Batch) -> None:
-        batch.write(batch.rows.where(~is_on_time("logged_at")), join_path(self._path, "late"))
+        batch.write(batch.rows.where(~is_on_time("logged_at")).drop("keywords"), join_path(self._path, "late"))
         hour = F.date_trunc("hour", "logged_at").cast("timestamp_ntz")
         self._upsert(batch, self._score(batch.rows.where(is_on_time("logged_at")).withColumn("hour_start", hour)))
 
@@ -94,7 +101,8 @@ class ViewerProfiles(_TopicTotals):
 
     def read(self) -> DataFrame:
         """``viewer_id``, ``topic``, ``n_flagged``, ``n_records`` and ``mean_weight`` of the topics ever flagged."""
-        return self._means().where("n_flagged > 0").select("viewer_id", "topic", "n_flagged", "n_records", "mean_weight")
+        flagged = self._means().where("n_flagged > 0")
+        return flagged.select("viewer_id", "topic", "n_flagged", "n_records", "mean_weight")
 
     def _add(self, batch: Batch) -> None:
         self._upsert(batch, self._score(batch.rows.where("viewer_id IS NOT NULL")).where("n_known > 0"))

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from topicloom.sources.stored_table import StoredTable
+from topicloom.storage.stored_table import StoredTable
 from topicloom.streaming.runner import Batch
 
 # Every so many parts of one size are merged into a part of the next size.

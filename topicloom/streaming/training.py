@@ -14,8 +14,8 @@ from topicloom.operators.evaluation import perplexity
 from topicloom.operators.records import with_terms
 from topicloom.operators.updating import fold_in
 from topicloom.session import small_table
-from topicloom.sources.files import refuse_overlap
 from topicloom.sources.models import ModelVersions, load_model, model_files, save_model
+from topicloom.storage.files import refuse_overlap
 from topicloom.streaming.runner import Batch, Stream, StreamOptions
 
 HISTORY = {
@@ -46,7 +46,9 @@ class OnlineTraining:
         self._model: TopicModel | None = None
         self._notes: dict = {}
 
-    def start(self, feed: str, base_path: str, progress: str, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    def start(
+        self, feed: str, base_path: str, progress: str, options: StreamOptions = StreamOptions()
+    ) -> StreamingQuery:
         """Continue from the newest version, or from the model at ``base_path`` if there is none."""
         refuse_overlap(self._spark, [feed, *model_files(self._spark, base_path)], [self.versions.root, progress])
         self._version = self.versions.latest()
