@@ -174,8 +174,9 @@ def test_a_restart_after_the_model_is_saved_does_not_train_again(spark, run, odd
 
 
 def test_audit_quarantines_with_file_offset_and_reason(spark, run, odd, tmp_path):
-    for _ in range(2):
-        run("audit", f"{odd.folder}/bid_log.parquet", tmp_path / "report", "--quarantine", tmp_path / "bad")
+    arguments = "audit", f"{odd.folder}/bid_log.parquet", tmp_path / "bad"
+    run(*arguments)
+    run(*arguments, "--report", tmp_path / "report")
     assert_same_rows(spark.read.parquet(str(tmp_path / "report")), expected.audit_log_files(odd))
     rejected = spark.read.parquet(str(tmp_path / "bad"))
     malformed = [row for row in odd.rows("bid_log") if brute_force.keyword_field(row.line) is None]

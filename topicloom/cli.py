@@ -48,6 +48,7 @@ ARGUMENTS = {
     "--blank-lines": {"action": "store_true", "help": "write a blank line after each line"},
     "--rule": {"choices": list(SCORING_RULES), "default": "two-pass", "help": "how records are scored"},
     "--matrix": {"help": "a new folder for the whole topic-term matrix"},
+    "--report": {"help": "a new folder for the counts of all files"},
     "--days": {"type": date.fromisoformat, "nargs": "+", "help": "the folder days to run (default: all)"},
     "--redo": {"action": "store_true", "help": "also replace the days that are finished"},
     "--through": {"type": date.fromisoformat, "help": "the last date to merge (default: all)"},
@@ -118,12 +119,15 @@ def _explore(spark: SparkSession, args: Namespace) -> None:
         weight_rows(model.weights, "term").write.parquet(args.matrix)
 
 
-@command("audit", "input output --quarantine")
+@command("audit", "input output --report")
 def _audit(spark: SparkSession, args: Namespace) -> None:
-    """Write a table of each file's line counts by status, and quarantine the malformed lines."""
-    source, quarantine = _logs(spark, args), _quarantine(spark, args)
-    source.check_outputs(args.output, quarantine)
-    audit.audit_log_files(source, quarantine).write.mode("overwrite").parquet(args.output)
+    """Count each file's lines by status, show the worst files, and replace the output with the malformed lines."""
+    source = _logs(spark, args)
+    source.check_outputs(args.output, args.report)
+    report = audit.audit_log_files(source, args.output)
+    _show(report.orderBy(report.n_usable - report.n_lines, "file_path"))
+    if args.report:
+        report.write.parquet(args.report)
 
 
 @command("corpus", "input output --buckets")

@@ -23,8 +23,11 @@ DEFAULT_SEED = 42
 # Below this size a task costs more to start than to run.
 MIN_TOKENS_PER_TASK = 50_000
 
-# A row of a state takes megabytes and hardly compresses, so rows are buffered a few at a time and stored as they are.
 SESSION_SETTINGS = {
+    # The partitions of the first state last for the whole fit, so tiny ones are merged before they are cached.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A row of a state takes megabytes, so rows are buffered a few at a time, here and in the files below.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.parquet.columnarReaderBatchSize": "64",
 }

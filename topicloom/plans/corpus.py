@@ -29,7 +29,7 @@ SKETCHES = "n_tokens long, sketch binary, folder_day date"
 def build_corpus(source: LogSource, path: str, num_buckets: int = DEFAULT_BUCKETS) -> None:
     """Store ``record_id`` and ``features``, a sparse vector of bucket counts that ``pyspark.ml`` can also read.
 
-    A record without tokens gets an empty vector. Nothing is shuffled.
+    A record without tokens gets an empty vector. Nothing is shuffled, and ``path`` must not exist yet.
     """
     source.check_outputs(path)
     fields = list(to_arrow_type(VectorUDT.sqlType()))
@@ -47,7 +47,7 @@ def build_corpus(source: LogSource, path: str, num_buckets: int = DEFAULT_BUCKET
             yield {"record_id": batch["record_id"], "features": pa.StructArray.from_arrays(arrays, fields=fields)}
 
     corpus = with_buckets(source.records(), "record_id", num_buckets=num_buckets)
-    map_batches(corpus, work, VECTORS).write.mode("overwrite").parquet(path)
+    map_batches(corpus, work, VECTORS).write.parquet(path)
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
@@ -58,13 +58,13 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
 
 
 def build_dictionary_corpus(source: LogSource, path: str) -> DataFrame:
-    """Write the numbered ``dictionary`` and the collision-free ``corpus`` below ``path``, and return the latter."""
+    """Write the numbered ``dictionary`` and the collision-free ``corpus`` to a new folder; return the latter."""
     source.check_outputs(path)
     records = source.pinned().records()
     dictionary = numbered_dictionary(records)
     corpus = term_frequencies(records, dictionary)
     for name, table in (("dictionary", dictionary), ("corpus", corpus)):
-        table.write.mode("overwrite").parquet(join_path(path, name))
+        table.write.parquet(join_path(path, name))
     return source.spark.read.schema(corpus.schema).parquet(join_path(path, "corpus"))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -39,12 +38,9 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
 
 def move_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """The same plan, to be run under the settings of the sibling session ``spark``."""
-    view = f"topicloom_{uuid.uuid4().hex}"
-    rows.createGlobalTempView(view)
-    try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+    # A global temporary view would do the same, but it starts the catalog, with its metastore and warehouse folder.
+    plan = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, rows._jdf.logicalPlan())
+    return DataFrame(plan, spark)
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
