@@ -47,12 +47,28 @@ def _refit(data: Data, iterations: int, records=None):
     return train([record.terms for record in records or data.trainable], data.live, 3.5, 1.1, iterations)
 
 
-def _click_examples(data: Data) -> list[tuple[list[int], bool]]:
+def _click_examples(data: Data, records) -> list[tuple[list[int], bool]]:
     reports = {(row.record_id, row.outcome) for row in data.rows("ad_outcomes")}
-    shown = [record for record in data.log if (record.record_id, "impression") in reports]
+    shown = [record for record in records if (record.record_id, "impression") in reports]
     return [(data.live.flags(record.terms), (record.record_id, "click") in reports) for record in shown]
 
 
+def _click_predictor(examples):
+    if len({label for _, label in examples}) < 2:
+        return lambda row: None
+    features, labels = np.array([[1, *row] for row, _ in examples]), np.array([label for _, label in examples])
+    penalty, point = np.diag([0] + [1] * 20), np.zeros(21)
+    # Steps under a fixed upper bound on the curvature: slow, but they cannot overshoot.
+    steepness = np.linalg.inv(features.T @ features / 4 + penalty)
+    for _ in range(3000):
+        point -= steepness @ ((1 / (1 + np.exp(-features @ point)) - labels) @ features + penalty @ point)
+    return lambda row: 1 / (1 + math.exp(-point @ [1, *row]))
+
+
+def _log_loss(chances, labels) -> float:
+    return -np.mean(np.log(np.where(labels, chances, 1 - np.array(chances))))
+
+
 def record_count(data):
     return [(len(data.rows("bid_log")),)]
 
@@ -338,16 +354,18 @@ def viewer_topics(data):
 
 
 def click_model(data):
-    examples = _click_examples(data)
-    if len({label for _, label in examples}) < 2:
-        return [(record.record_id, None) for record in data.feed]
-    features, labels = np.array([[1, *row] for row, _ in examples]), np.array([label for _, label in examples])
-    penalty, point = np.diag([0] + [1] * 20), np.zeros(21)
-    # Steps under a fixed upper bound on the curvature: slow, but they cannot overshoot.
-    steepness = np.linalg.inv(features.T @ features / 4 + penalty)
-    for _ in range(3000):
-        point -= steepness @ ((1 / (1 + np.exp(-features @ point)) - labels) @ features + penalty @ point)
-    return [(r.record_id, 1 / (1 + math.exp(-point @ [1, *data.live.flags(r.terms)]))) for r in data.feed]
+    predict = _click_predictor(_click_examples(data, data.log))
+    return [(record.record_id, predict(data.live.flags(record.terms))) for record in data.feed]
+
+
+def click_model_quality(data):
+    training = _click_examples(data, data.log)
+    predict = _click_predictor(training)
+    for day, records in grouped(data.feed, lambda record: record.day).items():
+        chances, labels = map(np.array, zip(*((predict(row), label) for row, label in _click_examples(data, records))))
+        baseline = _log_loss(np.mean([label for _, label in training]), labels)
+        auc = np.mean([(1 + np.sign(hit - miss)) / 2 for hit in chances[labels] for miss in chances[~labels]])
+        yield day, len(labels), labels.sum(), chances.sum(), _log_loss(chances, labels), baseline, auc
 
 
 def topic_top_records(data):
@@ -386,7 +404,7 @@ def scoring_rule_agreement(data):
 
 
 def topic_click_rates(data):
-    examples = _click_examples(data)
+    examples = _click_examples(data, data.log)
     for topic, flag in product(range(20), (0, 1)):
         labels = [label for row, label in examples if row[topic] == flag]
         yield topic, flag, len(labels), sum(labels), ratio(sum(labels), len(labels))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.functions.bags import to_matrix
@@ -17,6 +17,8 @@ from topicloom.storage.scratch import computed_once
 MAX_NEWTON_STEPS = 100
 # Newton's method converges quadratically, so the error after a step this small is about its square.
 STEP_TOLERANCE = 1e-6
+# Probabilities are ranked in this many bands, which bounds the rows of the running sum behind the AUC.
+PROBABILITY_BANDS = 100_000
 
 
 def shown_records(records: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -42,10 +44,11 @@ def click_rates(examples: DataFrame, num_topics: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class ClickModel:
-    """A logistic regression on topic flags."""
+    """A logistic regression on topic flags, with the click rate of all its training examples."""
 
     intercept: float
     coefficients: tuple[float, ...]
+    base_rate: float
 
     def probability(self, flags: Column) -> Column:
         margin = sum((flags[topic] * weight for topic, weight in enumerate(self.coefficients)), F.lit(self.intercept))
@@ -74,10 +77,43 @@ def fit_click_model(examples: DataFrame, num_topics: int) -> ClickModel | None:
         point, best_loss, step = point + step, loss, -np.linalg.solve(hessian, gradient)
         if np.abs(step).max() < STEP_TOLERANCE:
             intercept, *coefficients = (point + step).tolist()
-            return ClickModel(intercept, tuple(coefficients))
+            return ClickModel(intercept, tuple(coefficients), clicked / shown)
     raise ArithmeticError(f"the click model did not converge in {MAX_NEWTON_STEPS} steps")
 
 
+def prediction_quality(examples: DataFrame, model: ClickModel | None, *keys: str) -> DataFrame:
+    """Per value of ``keys``, how well the model predicts examples that it was not trained on.
+
+    The flags help if ``log_loss`` is below ``baseline_log_loss``, that of always predicting the training click
+    rate, and if ``auc``, the chance that a clicked example ranks above an unclicked one, is above 0.5.
+    """
+    unknown = F.lit(None).cast("double")
+    chance, base_rate = (model.probability(F.col("flags")), F.lit(model.base_rate)) if model else (unknown, unknown)
+
+    def loss(probability: Column) -> Column:
+        return F.sum(-F.log(F.when(F.col("clicked"), probability).otherwise(1 - probability)))
+
+    scored = examples.withColumn("chance", chance).withColumn("band", F.floor(F.col("chance") * PROBABILITY_BANDS))
+    bands = scored.groupBy(*keys, "band").agg(
+        F.count_if("clicked").alias("hits"),
+        F.count_if(~F.col("clicked")).alias("misses"),
+        F.sum("chance").alias("expected"),
+        loss(F.col("chance")).alias("loss"),
+        loss(base_rate).alias("baseline_loss"),
+    )
+    misses_below = F.sum("misses").over(Window.partitionBy(*keys).orderBy("band")) - F.col("misses") / 2
+    ranked = bands.withColumn("wins", F.when(F.col("band").isNotNull(), F.col("hits") * misses_below))
+    n_shown = F.sum("hits") + F.sum("misses")
+    return ranked.groupBy(*keys).agg(
+        n_shown.alias("n_shown"),
+        F.sum("hits").alias("n_clicked"),
+        F.sum("expected").alias("expected_clicks"),
+        (F.sum("loss") / n_shown).alias("log_loss"),
+        (F.sum("baseline_loss") / n_shown).alias("baseline_log_loss"),
+        F.try_divide(F.sum("wins"), F.sum("hits").cast("double") * F.sum("misses")).alias("auc"),
+    )
+
+
 def _penalized_loss(patterns: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The objective with its gradient and Hessian at ``point``, whose first entry is the unpenalized intercept."""
     size = len(point)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.model import TopicModel
@@ -15,10 +15,10 @@ from topicloom.sources.logs import LogSource
 from topicloom.storage.files import read_json, write_json
 
 
-def click_examples(source: LogSource, outcomes: DataFrame, model: TopicModel) -> DataFrame:
-    """``flags`` and ``clicked`` of every shown record. Records that were not shown are not scored at all."""
-    shown = shown_records(source.records().select("record_id", "keywords"), outcomes)
-    return with_mixtures(with_terms(shown, model.settings, "clicked"), model).select("flags", "clicked")
+def click_examples(source: LogSource, outcomes: DataFrame, model: TopicModel, *keep: str | Column) -> DataFrame:
+    """The ``keep`` columns, ``clicked`` and ``flags`` of every shown record. No other record is scored."""
+    shown = shown_records(source.records(), outcomes)
+    return with_mixtures(with_terms(shown, model.settings, *keep, "clicked"), model)
 
 
 def train_click_model(source: LogSource, outcomes: DataFrame, model: TopicModel, model_name: str, path: str) -> None:
@@ -28,15 +28,20 @@ def train_click_model(source: LogSource, outcomes: DataFrame, model: TopicModel,
     write_json(source.spark, path, {"topic_model": model_name, "click_model": fitted and asdict(fitted)})
 
 
-def score_clicks(source: LogSource, model: TopicModel, model_name: str, path: str) -> DataFrame:
-    """``record_id`` and ``click_probability``, which is null if the training examples lacked one of the labels."""
-    saved = read_json(source.spark, path)
+def load_click_model(spark: SparkSession, path: str, model_name: str) -> ClickModel | None:
+    """The click model for the flags of that topic model; None if its examples lacked one of the two labels."""
+    saved = read_json(spark, path)
     if saved is None:
         raise FileNotFoundError(f"no click model at {path}")
     if saved["topic_model"] != model_name:
         raise ValueError(f"the click model needs the flags of {saved['topic_model']!r}, not those of {model_name!r}")
-    if saved["click_model"] is None:
+    return saved["click_model"] and ClickModel(**saved["click_model"])
+
+
+def score_clicks(source: LogSource, model: TopicModel, model_name: str, path: str) -> DataFrame:
+    """``record_id`` and ``click_probability`` of every record, which is null without a click model."""
+    click_model = load_click_model(source.spark, path, model_name)
+    if click_model is None:
         return source.records().select("record_id", F.lit(None).cast("double").alias("click_probability"))
     flagged = with_mixtures(with_terms(source.records(), model.settings, "record_id"), model)
-    probability = ClickModel(**saved["click_model"]).probability(F.col("flags"))
-    return flagged.select("record_id", probability.alias("click_probability"))
+    return flagged.select("record_id", click_model.probability(F.col("flags")).alias("click_probability"))

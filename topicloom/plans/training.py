@@ -211,7 +211,7 @@ def topic_stability(
     settings: Settings,
     iterations: int,
     seeds: Sequence[int],
-    min_similarity: float = 0.7,
+    min_similarity: float = 0.5,
     n_keywords: int = 5,
 ) -> DataFrame:
     """Train once per seed and report for each ``seed`` and ``topic`` whether the other fits found it as well.

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.lines import required_folder_day
 from topicloom.operators import sketches, topic_stats
-from topicloom.operators.clicks import click_rates
+from topicloom.operators.clicks import click_rates, fit_click_model, prediction_quality
 from topicloom.operators.records import with_terms
 from topicloom.operators.scoring import with_mixtures, with_two_pass_flags
 from topicloom.plans.clicks import click_examples
-from topicloom.queries.common import LIVE, PREVIOUS, mixtures_of
+from topicloom.queries.common import LIVE, PREVIOUS, mixtures_of, received_day
 from topicloom.sources.tables import Tables
 
 TOP_RECORDS = 10
@@ -84,6 +84,14 @@ def topic_click_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return click_rates(click_examples(tables.log, tables.read("ad_outcomes"), model), model.settings.num_topics)
 
 
+def click_model_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether topic flags predict clicks: a click model trained on the archive, tested on each day's new bids."""
+    tables = Tables(spark, sf_dir)
+    model, outcomes = tables.model(LIVE), tables.read("ad_outcomes")
+    fitted = fit_click_model(click_examples(tables.log, outcomes, model), model.settings.num_topics)
+    return prediction_quality(click_examples(tables.feed, outcomes, model, received_day()), fitted, "received_day")
+
+
 def approx_topic_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The estimated number of viewers that each topic reaches, per archived day and up to that day."""
     tables = Tables(spark, sf_dir)

@@ -29,10 +29,14 @@ class LineCounts:
     n_malformed: int
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than the cluster has cores. A larger scan is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal out rows whose ``scan`` (by default the rows themselves) has too few splits to use half the cores.
+
+    Anything larger is left as it is, so this shuffles only small inputs.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if 2 * splits <= cores else rows
 
 
 @dataclass(frozen=True)
@@ -101,7 +105,7 @@ class LogSource:
     def records(self) -> DataFrame:
         """One row per id with a well-formed line; see ``parse_records`` for the added columns."""
         if self.has_copies:
-            return parse_records(self.lines, self.line_format, drop_copies=True)
+            return spread(parse_records(self.lines, self.line_format, drop_copies=True), self.lines)
         return self.records_with_copies()
 
     def records_with_copies(self) -> DataFrame:
