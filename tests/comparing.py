@@ -6,6 +6,7 @@ import inspect
 import math
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from topicloom.queries import keywords, logs, models, scoring, streams, topics, training
@@ -17,17 +18,20 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+Rows = DataFrame | pa.Table | Iterable[tuple]
 
-def rows_of(result: DataFrame) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
+def rows_of(rows: Rows) -> list[tuple]:
+    if isinstance(rows, DataFrame):
+        rows = rows.toArrow()
+    if isinstance(rows, pa.Table):
+        rows = zip(*(column.to_pylist() for column in rows.columns))
+    return list(map(tuple, rows))
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
+
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Equal as multisets, floats within a relative 1e-8. The other columns must tell rows apart."""
-    actual, expected = (
-        sorted(rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows), key=_exact_part)
-        for rows in (actual, expected)
-    )
+    actual, expected = (sorted(rows_of(rows), key=_exact_part) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert got == wanted or (len(got) == len(wanted) and all(map(_same_value, got, wanted))), f"{got} != {wanted}"
     assert len(actual) == len(expected)

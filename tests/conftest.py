@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests import samples
 from tests.brute_force import Data
+from tests.comparing import QUERIES
 from topicloom.model import BROADCAST_SETTING
 
 
@@ -49,6 +51,29 @@ def empty(tmp_path_factory) -> Data:
     return Data(samples.write_tables(tmp_path_factory.mktemp("empty"), samples.model_tables()))
 
 
+@pytest.fixture(scope="session")
+def medium(data_root) -> Data:
+    return Data(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """A query's result by the ``name`` and ``tables`` parameters of a test.
+
+    Queries on such small tables leave most cores idle, so those of a module's selected tests run a few at a time.
+    """
+
+    def compute(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
+
+    tests = [test for test in request.session.items if test.path == request.path and "result_of" in test.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        futures = {case: pool.submit(compute, case[0], request.getfixturevalue(case[1]).folder) for case in cases}
+        yield lambda name, tables: futures[name, tables].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def tiny_broadcast_budget(spark):
     """Makes models and dictionaries too large to broadcast, so that the join routes run."""

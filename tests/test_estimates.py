@@ -107,7 +107,7 @@ def test_no_exchange_of_partners_improves_the_alignment(spark, data):
 
 def test_pair_counts_stay_exact_when_anchors_are_split_over_tasks_and_batches(spark, monkeypatch):
     monkeypatch.setattr(cooccurrence, "STRIPES_PER_TASK", 4)
-    monkeypatch.setattr(batches, "TOKENS_PER_SLICE", 30)
+    monkeypatch.setattr(batches, "NUMBERS_PER_SLICE", 300)
     rng = random.Random(0)
     lists = [["hot", *(f"w{rng.randrange(40)}" for _ in range(rng.randrange(12)))] for _ in range(150)]
     records = small_table(spark, "record_id long, keywords array<string>", record_id=range(150), keywords=lists)

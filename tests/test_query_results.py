@@ -27,9 +27,8 @@ USING_BROADCASTS = [
 
 @pytest.mark.parametrize("name", FIXED)
 @pytest.mark.parametrize("tables", ["odd", "small", "empty"])
-def test_result_equals_brute_force(spark, request, tables, name):
-    data = request.getfixturevalue(tables)
-    assert_same_rows(QUERIES[name](spark, data.folder), getattr(expected, name)(data))
+def test_result_equals_brute_force(result_of, request, tables, name):
+    assert_same_rows(result_of(name, tables), getattr(expected, name)(request.getfixturevalue(tables)))
 
 
 @pytest.mark.parametrize("name", USING_BROADCASTS)

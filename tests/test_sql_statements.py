@@ -18,13 +18,12 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
-def test_result_equals_its_statement(spark, odd, data_root, tables, name):
-    folder = odd.folder if tables == "odd" else str(data_root / tables)
-    result = QUERIES[name](spark, folder)
+@pytest.mark.parametrize("tables", ["odd", "medium"])
+def test_result_equals_its_statement(result_of, request, tables, name):
+    folder, result = request.getfixturevalue(tables).folder, result_of(name, tables)
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         stated = database.execute(STATEMENTS[name])
-        assert result.columns == [column[0] for column in stated.description]
+        assert result.column_names == [column[0] for column in stated.description]
         assert_same_rows(result, stated.fetchall())

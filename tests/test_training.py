@@ -73,7 +73,7 @@ def test_planted_topics_are_found_and_carry_over_to_held_out_records(spark):
 def test_a_fit_depends_on_its_seed_but_not_on_ids_partitions_or_the_form_of_the_corpus(spark, monkeypatch):
     corpus = planted_corpus(spark, seed=1)
     first = rows_of(cells(fit_model(corpus.coalesce(1), PLANTED, 3, start=7)))
-    monkeypatch.setattr(batches, "TOKENS_PER_SLICE", 50)
+    monkeypatch.setattr(batches, "NUMBERS_PER_SLICE", 150)
     monkeypatch.setattr(term_sums, "MAX_TASK_CELLS", 200)
     rearranged = count_terms(corpus.withColumn("record_id", 1000 - F.col("record_id")).repartition(5))
     assert_same_rows(cells(fit_model(rearranged, PLANTED, 3, start=7)), first)

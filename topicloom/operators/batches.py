@@ -32,18 +32,18 @@ Work = Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]]
 ModelWork = Callable[[Iterable[pa.RecordBatch], ModelPart], Iterable[Columns]]
 
 RECORDS_PER_BLOCK = 10_000
-# Work needs K numbers per token, so batches of long records are handed over in slices of about this many tokens.
-TOKENS_PER_SLICE = 100_000
+# Batches of long records are handed over in slices whose tokens need about this many numbers (16 MB).
+NUMBERS_PER_SLICE = 2_000_000
 
 
-def map_batches(rows: DataFrame, work: Work, schema: StructType | str) -> DataFrame:
+def map_batches(rows: DataFrame, work: Work, schema: StructType | str, numbers_per_token: int = 10) -> DataFrame:
     """Run ``work`` once per partition. It yields arrays by column name; columns that it leaves out are null."""
     schema = _as_struct(schema)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):
         _exempt_libraries_from_collection()
-        return _to_batches(work(_sliced(batches)), arrow_schema)
+        return _to_batches(work(_sliced(batches, numbers_per_token)), arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
@@ -56,7 +56,11 @@ def map_with_model(records: DataFrame, model: TopicModel, work: ModelWork, schem
     if not model.fits_broadcast:
         return _map_joined(records, model, work, _as_struct(schema))
     settings, totals, shipped = model.settings, model.topic_totals, model.broadcast()
-    return map_batches(records, lambda batches: work(batches, ModelPart(settings, totals, *shipped.value)), schema)
+
+    def work_with_model(batches):
+        return work(batches, ModelPart(settings, totals, *shipped.value))
+
+    return map_batches(records, work_with_model, schema, settings.num_topics)
 
 
 def with_model_columns(
@@ -87,7 +91,7 @@ def _map_joined(records: DataFrame, model: TopicModel, work: ModelWork, schema:
 
     def run(block, rows):
         part = ModelPart(settings, totals, *sorted_arrays(rows, settings.num_topics))
-        results = work(_sliced(block.drop_columns("block").to_batches()), part)
+        results = work(_sliced(block.drop_columns("block").to_batches(), settings.num_topics), part)
         return pa.Table.from_batches(_to_batches(results, arrow_schema), arrow_schema)
 
     return blocks.groupBy("block").cogroup(supplied.groupBy("for_block")).applyInArrow(run, schema)
@@ -103,8 +107,9 @@ def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def _sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sliced(batches: Iterable[pa.RecordBatch], numbers_per_token: int) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches of bounded token count. A record is never split."""
+    max_tokens = 1 + NUMBERS_PER_SLICE // numbers_per_token
     for batch in batches:
         if "terms" not in batch.schema.names:
             yield batch
@@ -112,7 +117,7 @@ def _sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = batch["terms"].offsets.to_numpy().astype("int64")
         start = 0
         while start < len(batch):
-            end = min(len(batch), int(offsets.searchsorted(offsets[start] + TOKENS_PER_SLICE)))
+            end = min(len(batch), int(offsets.searchsorted(offsets[start] + max_tokens)))
             yield batch.slice(start, end - start)
             start = end
 

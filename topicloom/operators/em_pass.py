@@ -28,6 +28,9 @@ from topicloom.operators.term_sums import SHARD_COLUMNS, TermSums
 BLOCK_COLUMNS = "terms array<long>, records binary, topic_counts binary, log_likelihood double, log_mixtures double"
 STATE = f"{BLOCK_COLUMNS}, {SHARD_COLUMNS}"
 
+# By up to how much a random start favours a topic for all tokens of a term.
+TERM_LEANING = 0.1
+
 # A seed for random starting shares, or a model whose p(term | k) they follow, which keeps its topic numbers.
 Start = int | TopicModel
 
@@ -49,7 +52,9 @@ def first_state(corpus: DataFrame, settings: Settings, start: Start, n_shards: i
         return _share_out((weighed(batch, part) for batch in batches), n_shards)
 
     corpus = corpus.select([name for name in ("record_id", "terms", "counts") if name in corpus.columns])
-    return map_with_model(corpus, start, work, STATE) if seed is None else map_batches(corpus, work, STATE)
+    if seed is None:
+        return map_with_model(corpus, start, work, STATE)
+    return map_batches(corpus, work, STATE, settings.num_topics)
 
 
 def next_state(blocks: DataFrame, model: TopicModel, n_shards: int) -> DataFrame:
@@ -126,18 +131,27 @@ def _term_odds(bags: Bags, part: ModelPart) -> np.ndarray:
 
 
 def _random_odds(bags: Bags, seed: int, num_topics: int) -> np.ndarray:
-    """Uniform numbers that depend on the seed, the record's content and the term, but not on ids or partitioning."""
-    term_keys = _scramble(_scramble(bags.vocabulary.astype(np.uint64)) + np.uint64(seed % 2**64))[bags.slot]
+    """Random numbers that depend on the seed, the record's content and the term, but not on ids or partitioning.
+
+    Noise per token averages out in a large corpus, which would leave all topics nearly alike. Each term therefore
+    also leans a little towards some topics in all its records.
+    """
+    term_keys = _scramble(_scramble(bags.vocabulary.astype(np.uint64)) + np.uint64(seed % 2**64))
     record_keys = np.zeros(bags.n_records, np.uint64)
-    np.add.at(record_keys, bags.record, term_keys * bags.count.astype(np.uint64))
-    keys = _scramble(record_keys)[bags.record] + term_keys
+    np.add.at(record_keys, bags.record, term_keys[bags.slot] * bags.count.astype(np.uint64))
+    keys = _scramble(record_keys)[bags.record] + term_keys[bags.slot]
     odds = np.empty((num_topics, len(keys)))
     for topic in range(num_topics):
-        keys = _scramble(keys)
-        odds[topic] = ((keys >> 11) + 1) * 2.0**-53
+        keys, term_keys = _scramble(keys), _scramble(term_keys)
+        odds[topic] = _uniform(keys) * (1 + TERM_LEANING * _uniform(term_keys))[bags.slot]
     return odds
 
 
+def _uniform(keys: np.ndarray) -> np.ndarray:
+    """Numbers above 0 and up to 1."""
+    return ((keys >> 11) + 1) * 2.0**-53
+
+
 def _scramble(keys: np.ndarray) -> np.ndarray:
     """The SplitMix64 generator (Steele, Lea and Flood, 2014), used as a hash of 64-bit keys."""
     keys = keys + np.uint64(0x9E3779B97F4A7C15)

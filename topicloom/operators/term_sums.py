@@ -1,8 +1,8 @@
 """Add up topic counts per term over all tasks: the one shuffle of a training pass.
 
 Each task first adds up its own records, so that even a term in every record leaves it once. It then cuts its sums
-into shards by term, and each shard is added up by one task of the next stage. A shard travels as a single binary
-value, which spares Spark a row per term and task.
+into shards by term, and each shard is added up by one task of the next stage. A shard travels as raw bytes, which
+spares Spark a row per term and task.
 """
 
 from __future__ import annotations
@@ -14,12 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.functions.bags import pack, sum_by, to_lists, unpack
+from topicloom.functions.bags import sum_by, to_lists
 from topicloom.model import Settings
 from topicloom.operators.batches import Columns, map_batches
 from topicloom.session import fixed_shuffle_width
 
-SHARD_COLUMNS = "shard int, term_sums binary"
+# A shard's terms as 64-bit integers, and their sums as doubles, term by term.
+SHARD_COLUMNS = "shard int, shard_terms binary, shard_sums binary"
 
 # Bounds on the numbers that one task holds before the shuffle (64 MiB) and after it (256 MiB).
 MAX_TASK_CELLS = 1 << 23
@@ -40,10 +41,10 @@ class TermSums:
         self._sums: list[np.ndarray] = []
 
     def add(self, terms: np.ndarray, sums: np.ndarray) -> None:
-        """Take in distinct terms with their topics x terms matrix."""
+        """Take in terms with their topics x terms matrix."""
         self._terms.append(terms)
         self._sums.append(sums)
-        if len(self._sums) > 1000 or sum(part.size for part in self._sums[1:]) > MAX_TASK_CELLS // 2:
+        if sum(part.size for part in self._sums[1:]) > MAX_TASK_CELLS // 2:
             self._merge()
 
     @property
@@ -61,25 +62,30 @@ class TermSums:
         for terms, sums in self.drain():
             order = np.argsort(terms % n_shards, kind="stable")
             shards, starts = np.unique(terms[order] % n_shards, return_index=True)
-            packed = [pack(terms[own], sums.take(own, axis=1)) for own in np.split(order, starts)[1:]]
-            yield {"shard": shards.astype(np.int32), "term_sums": packed}
+            members = np.split(order, starts)[1:]
+            yield {
+                "shard": shards.astype(np.int32),
+                "shard_terms": [terms[own].astype(np.int64).tobytes() for own in members],
+                "shard_sums": [sums.take(own, axis=1).T.tobytes() for own in members],
+            }
 
     def _merge(self) -> None:
-        if len(self._terms) > 1:
+        if self._terms:
             terms, slot = np.unique(np.concatenate(self._terms), return_inverse=True)
             self._terms, self._sums = [terms], [sum_by(slot, len(terms), np.concatenate(self._sums, axis=1))]
 
 
 def summed_weights(shards: DataFrame, n_shards: int) -> DataFrame:
     """``term`` and ``weights`` from the rows that tasks drained. Rows of other kinds are ignored."""
-    gathered = shards.where("shard IS NOT NULL").select("shard", "term_sums").repartitionById(n_shards, "shard")
-    return map_batches(gathered, _add_shards, "term long, weights array<double>")
+    shards = shards.where("shard IS NOT NULL").selectExpr("shard", "shard_terms", "shard_sums")
+    return map_batches(shards.repartitionById(n_shards, "shard"), _add_shards, "term long, weights array<double>")
 
 
 def _add_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     total = TermSums()
     for batch in batches:
-        for packed in batch["term_sums"]:
-            total.add(*unpack(packed.as_py()))
+        terms = np.frombuffer(b"".join(batch["shard_terms"].to_pylist()), np.int64)
+        sums = np.frombuffer(b"".join(batch["shard_sums"].to_pylist()), np.float64)
+        total.add(terms, sums.reshape(len(terms), -1).T)
     for terms, sums in total.drain():
         yield {"term": terms, "weights": to_lists(sums.T)}

@@ -24,6 +24,8 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join keeps its state in one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 BATCH_BYTES_PER_PARTITION = 256 << 20
 
