@@ -19,6 +19,8 @@ from tests.comparing import assert_same_rows, rows_of
 from topicloom.cli import main
 from topicloom.functions.topics import row_per_topic
 from topicloom.model import Settings
+from topicloom.operators.corpus import encode_records
+from topicloom.operators.scoring import with_mixtures
 from topicloom.operators.training import Training
 from topicloom.plans import backfill, clicks, enrichment, training, updating
 from topicloom.plans.dictionary import RunningDictionary
@@ -237,7 +239,7 @@ def test_updates_add_no_record_twice_and_keep_older_versions(spark, run, odd, tm
     for _ in range(2):
         run(*arguments)
     assert versions.numbers() == [1, 2] and files_in(tmp_path / "version=1") == first
-    added = saved_model(spark, versions.path(2)).totals.sum() - odd.live.totals.sum()
+    added = saved_model(spark, tmp_path).totals.sum() - odd.live.totals.sum()
     assert added == pytest.approx(expected.counted(odd.feed).total())
 
 
@@ -292,6 +294,9 @@ def test_a_dictionary_model_keeps_its_dictionary_and_is_not_used_on_hashes(spark
     training.train_on_dictionary(Tables(spark, odd.folder).log, path, Settings(3, 1.1, 1.1), iterations=1)
     assert load_model(spark, path).settings.num_terms == len(counts)
     assert_same_rows(load_attachment(spark, path, "dictionary").select("keyword", "n"), counts.items())
+    encoded = encode_records(Tables(spark, odd.folder).feed.records(), load_attachment(spark, path, "dictionary"))
+    known = [(r.record_id, n) for r in odd.feed if (n := sum(token in counts for token in r.tokens))]
+    assert_same_rows(with_mixtures(encoded, load_model(spark, path)).select("record_id", "n_known"), known)
     assert "dictionary numbers" in refused("predict", text_logs, tmp_path / "out", path, 3)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import gzip
-import json
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -113,6 +112,8 @@ def test_a_model_comes_back_unchanged_and_replaces_an_older_one(spark, tmp_path)
         load_model(spark, path, num_topics=3)
     with pytest.raises(ValueError, match="overlaps"):
         save_model(loaded, path)
+    with pytest.raises(FileExistsError, match="not a model folder"):
+        save_model(model_of(spark, GOOD_ROWS), str(tmp_path / "new"))
 
 
 @pytest.mark.parametrize(
@@ -171,7 +172,16 @@ def test_a_failed_commit_leaves_the_last_table_and_old_parts_go_only_if_they_are
         table.commit(spark.range(size), {"step": size})
     table.tidy()
     assert {path.name for path in tmp_path.glob("part-*")} == {inherited, *table.parts}
-    assert json.loads((tmp_path / "_table.json").read_text())["notes"] == {"step": 4}
+    assert StoredTable(spark, str(tmp_path)).notes == {"step": 4}
+
+
+def test_a_writer_that_was_overtaken_fails_instead_of_overwriting(spark, tmp_path):
+    slow, fast = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+    fast.commit(spark.range(1), {})
+    with pytest.raises(FileExistsError, match="another writer"):
+        slow.commit(spark.range(2), {})
+    slow.tidy()
+    assert StoredTable(spark, str(tmp_path)).read().count() == 1
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():

@@ -33,7 +33,7 @@ ARGUMENTS = {
     "feed": {"help": "a folder of Parquet files with the columns of bid_feed"},
     "outcomes": {"help": "a folder of Parquet files with the columns of ad_outcomes"},
     "output": {"help": "the folder to write"},
-    "model": {"help": "a model folder; for reading also TABLES_FOLDER#NAME from the catalog"},
+    "model": {"help": "a model folder; for reading also a folder of versions, or TABLES_FOLDER#NAME from the catalog"},
     "start": {"help": "the model to start from: a model folder, or TABLES_FOLDER#NAME"},
     "progress": {"help": "the folder from which a stopped run resumes"},
     "topics": {"type": int, "help": "the number of topics, K"},

@@ -9,7 +9,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from topicloom.functions.bags import to_matrix
 from topicloom.functions.hashing import DEFAULT_BUCKETS
@@ -47,6 +48,13 @@ class Settings:
             if not (math.isfinite(prior) and prior > 1):
                 raise ValueError(f"{name} must be finite and exceed 1, not {prior!r}")
 
+    @property
+    def num_buckets(self) -> int:
+        """V, for callers that are about to hash keywords."""
+        if not self.hashed:
+            raise ValueError("the model's terms are dictionary numbers; encode the records with its dictionary instead")
+        return self.num_terms
+
     @classmethod
     def with_default_priors(cls, num_topics: int, num_terms: int = DEFAULT_BUCKETS) -> Settings:
         """The priors that Asuncion et al. (2009) recommend for EM: alpha = 50/K + 1 and beta = 1.1."""
@@ -69,15 +77,13 @@ class TopicModel:
         """Whether the weights are within the broadcast budget. They are counted only if the bound leaves doubt."""
         room = broadcast_budget(self.weights.sparkSession) // (8 * (self.settings.num_topics + 1))
         if self.max_terms > room:
-            self.max_terms = self.weights.count()
+            self.max_terms = self._measured.n_terms
         return self.max_terms <= room
 
     @cached_property
     def topic_totals(self) -> np.ndarray:
         """The total weight of each topic."""
-        if self.fits_broadcast:
-            return self._shipment[1]
-        return np.array(self.weights.agg(sum_per_topic("weights", self.settings.num_topics)).first()[0])
+        return self._shipment[1] if self.fits_broadcast else np.array(self._measured.topic_totals)
 
     def broadcast(self) -> Broadcast:
         """The ascending terms and their weight matrix, sent to the executors once per model."""
@@ -91,6 +97,11 @@ class TopicModel:
         if shipment is not None:
             shipment[0].destroy()
 
+    @cached_property
+    def _measured(self) -> Row:
+        totals = sum_per_topic("weights", self.settings.num_topics)
+        return self.weights.agg(F.count("term").alias("n_terms"), totals.alias("topic_totals")).first()
+
     @cached_property
     def _shipment(self) -> tuple[Broadcast, np.ndarray]:
         terms, matrix = sorted_arrays(self.weights.toArrow(), self.settings.num_topics)

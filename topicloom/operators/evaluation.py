@@ -35,34 +35,34 @@ def compare_perplexity(records: DataFrame, models: Mapping[str, TopicModel], day
     """``perplexity`` per ``model_name`` and ``day``. The records are parsed and hashed once per bucket width."""
     corpora, reports = {}, []
     for name, model in models.items():
-        width = model.settings.num_terms
+        width = model.settings.num_buckets
         if width not in corpora:
             corpora[width] = computed_once(with_terms(records, model.settings, day))
         reports.append(perplexity(corpora[width], model, day).select(F.lit(name).alias("model_name"), "*"))
     return reduce(DataFrame.union, reports)
 
 
-def mark_known(tokens: DataFrame, model: TopicModel, name: str) -> DataFrame:
-    """Add the column ``name`` to tokens with ``record_id`` and ``hash``: whether the model lists their bucket."""
-    tokens = tokens.withColumn("term", F.pmod("hash", F.lit(model.settings.num_terms)).cast("long"))
-    listed = model.weights.select("term", F.lit(True).alias(name))
-    if model.max_terms * BROADCAST_TERM_BYTES <= broadcast_budget(tokens.sparkSession):
-        marked = tokens.join(F.broadcast(listed), "term", "left")
-    else:
-        # The salt spreads a common bucket over many tasks. The model gets only the salts that occur.
-        salted = tokens.withColumn("salt", F.pmod(F.hash("record_id"), F.lit(SALTS)))
-        answers = salted.select("term", "salt").distinct().join(listed, "term")
-        marked = salted.join(answers, ["term", "salt"], "left")
-    return marked.fillna(False, [name]).drop("term", "salt")
+def mark_known(tokens: DataFrame, **models: TopicModel) -> DataFrame:
+    """Add a column per named model to tokens with ``record_id`` and ``keyword``: whether it lists their bucket."""
+    hashed = tokens.withColumn("hash", F.when(F.col("keyword").isNotNull(), string_hash(F.col("keyword"))))
+    marked = salted = hashed.withColumn("salt", F.pmod(F.hash("record_id"), F.lit(SALTS)))
+    for name, model in models.items():
+        term = F.pmod("hash", F.lit(model.settings.num_buckets)).cast("long")
+        listed, keys = model.weights.select("term", F.lit(True).alias(name)), ["term"]
+        if model.max_terms * BROADCAST_TERM_BYTES * len(models) <= broadcast_budget(tokens.sparkSession):
+            listed = F.broadcast(listed)
+        else:
+            # The salt spreads a common bucket over many tasks. The model gets only the salts that occur.
+            listed, keys = salted.select(term.alias("term"), "salt").distinct().join(listed, "term"), ["term", "salt"]
+        marked = marked.withColumn("term", term).join(listed, keys, "left")
+    return marked.fillna(False, list(models)).drop("hash", "salt", "term")
 
 
 def coverage(records: DataFrame, models: Mapping[str, TopicModel], day: str) -> DataFrame:
     """Per model and ``day``: records and tokens, unknown tokens and keywords, and records with no known token."""
     tokens = records.select("record_id", day, F.explode_outer("keywords").alias("keyword"))
-    tokens = tokens.withColumn("hash", F.when(F.col("keyword").isNotNull(), string_hash(F.col("keyword"))))
     marks = [f"known_{number}" for number in range(len(models))]
-    for mark, model in zip(marks, models.values()):
-        tokens = mark_known(tokens, model, mark)
+    tokens = mark_known(tokens, **dict(zip(marks, models.values())))
 
     # Both counts shrink to a few rows per day, one for each set of models, before they are repeated per model.
     by_record = tokens.groupBy("record_id", day).agg(*(F.bool_or(mark).alias(mark) for mark in marks))

@@ -53,6 +53,4 @@ def with_buckets(records: DataFrame, *keep: str | Column, num_buckets: int = DEF
 
 def with_terms(records: DataFrame, settings: Settings, *keep: str | Column) -> DataFrame:
     """``with_buckets`` at the width of a model, which must be one over hash buckets."""
-    if not settings.hashed:
-        raise ValueError("the model's terms are dictionary numbers; encode the records with its dictionary instead")
-    return with_buckets(records, *keep, num_buckets=settings.num_terms)
+    return with_buckets(records, *keep, num_buckets=settings.num_buckets)

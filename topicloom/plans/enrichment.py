@@ -19,7 +19,7 @@ from topicloom.operators.records import with_terms
 from topicloom.operators.training import DEFAULT_SEED, check_iterations, fit_with_mixtures
 from topicloom.plans.restarts import content_key, is_trained, run_key
 from topicloom.sources.logs import LogSource, write_lines
-from topicloom.sources.models import load_model, model_files, save_model
+from topicloom.sources.models import check_model_path, load_model, model_files, save_model
 from topicloom.storage.files import join_path
 
 log = logging.getLogger(__name__)
@@ -44,6 +44,7 @@ def train_and_enrich(
     """
     check_iterations(iterations)
     source.check_outputs(output, model_path, quarantine)
+    check_model_path(source.spark, model_path)
     source = source.pinned()
     source.screen(quarantine)
     fit = fit_with_mixtures(with_terms(source.records(), settings, "record_id"), settings, iterations, seed)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -122,7 +123,7 @@ def train_daily_models(source: LogSource, start_path: str, root: str, settings:
             save_model(model, path, {"iterations": iterations, "run_key": key})
         return path
 
-    paths = side_by_side(spark, train_day, sorted(contents))
+    paths = side_by_side(spark, train_day, sorted(contents), corpus.rdd.getNumPartitions() / max(len(contents), 1))
     reader = spark.read.schema(f"{WEIGHTS_SCHEMA}, folder_day date")
     return (reader.option("basePath", root) if paths else reader).parquet(*paths)
 
@@ -190,7 +191,7 @@ def tune(
         finally:
             model.release()
 
-    n_scored, perplexities = zip(*side_by_side(spark, rate, candidates))
+    n_scored, perplexities = zip(*side_by_side(spark, rate, candidates, corpus.rdd.getNumPartitions()))
     rating = dict(zip(candidates, perplexities))
     best = min(candidates, key=lambda each: (rating[each] or float("inf"), each.settings.num_topics, each.priors))
     notes = {"iterations": iterations, "priors": best.priors, "perplexity": rating[best]}
@@ -219,8 +220,8 @@ def topic_stability(
     See ``recurring_topics`` for the measures. ``top_keywords`` says what the topic is about.
     """
     corpus = computed_once(with_terms(source.records(), settings, "record_id"))
-    fitted = side_by_side(source.spark, lambda seed: fit_model(corpus, settings, iterations, seed), seeds)
-    models = dict(zip(map(str, seeds), fitted))
+    fit = partial(fit_model, corpus, settings, iterations)
+    models = dict(zip(map(str, seeds), side_by_side(source.spark, fit, seeds, corpus.rdd.getNumPartitions())))
     leaders = leading_keywords(stack_weights(models), bucket_labels(source.records(), settings.num_terms), n_keywords)
     in_order = F.sort_array(F.collect_list(F.struct("term_rank", "keyword")))["keyword"]
     labels = leaders.groupBy(*TOPIC).agg(F.array_join(in_order, ",").alias("top_keywords"))

@@ -43,9 +43,16 @@ def move_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return DataFrame(plan, spark)
 
 
-def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run an independent Spark job per item, a few at a time, so one fills the gaps between another's stages."""
-    with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
+def side_by_side(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], tasks_per_job: float = 1
+) -> list[Result]:
+    """Run an independent Spark job per item.
+
+    Small jobs run a few at a time, so that one fills the gaps between another's stages. Jobs with many times more
+    tasks than there are cores run one after another, since overlapping them would only multiply what they cache.
+    """
+    room = MAX_JOBS_AT_ONCE * spark.sparkContext.defaultParallelism / max(tasks_per_job, 1)
+    with ThreadPoolExecutor(max(1, min(MAX_JOBS_AT_ONCE, int(room)))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         try:
             return [future.result() for future in futures]

@@ -43,11 +43,18 @@ def model_files(spark: SparkSession, path: str) -> list[str]:
     return [entry[0].path("topic_models"), entry[0].path("model_terms")] if entry else [path]
 
 
+def check_model_path(spark: SparkSession, path: str) -> None:
+    """Raise if saving to ``path`` would replace anything other than a model, whole or half-written."""
+    if foreign := [name for name in child_names(spark, path) if not name.startswith(("part-", "_", "."))]:
+        raise FileExistsError(f"{path} is not a model folder: it holds {foreign[0]}")
+
+
 def save_model(
     model: TopicModel, path: str, notes: dict | None = None, attachments: Mapping[str, DataFrame] | None = None
 ) -> TopicModel:
-    """Check the model, write it in place of whatever is at ``path``, and return it as read from there."""
+    """Check the model, write it to ``path`` in place of any older one, and return it as read from there."""
     spark, attachments = model.weights.sparkSession, attachments or {}
+    check_model_path(spark, path)
     refuse_overlap(spark, {file.rpartition("/")[0] for file in model.weights.inputFiles()}, [path])
     n_terms = _checked_size(model, "the model to be saved")
     model.weights.selectExpr("CAST(term AS long) AS term", "weights").write.mode("overwrite").parquet(path)
@@ -64,11 +71,17 @@ def save_model(
 
 
 def load_model(spark: SparkSession, path: str, num_topics: int | None = None) -> TopicModel:
-    """Load and check the model at a folder or a ``catalog_address``. If ``num_topics`` is given, it must match."""
+    """Load and check a model. If ``num_topics`` is given, it must match.
+
+    ``path`` is a model folder, a ``catalog_address``, or a folder of ``ModelVersions``, which gives the newest.
+    """
     if entry := _catalog_entry(spark, path):
         tables, name = entry
         model, saved_terms = tables.model(name), None
     else:
+        versions = ModelVersions(spark, path)
+        if latest := versions.latest():
+            path = versions.path(latest)
         manifest = _manifest(spark, path)
         model, saved_terms = _open(spark, path, manifest), manifest["n_terms"]
     if num_topics not in (None, model.settings.num_topics):

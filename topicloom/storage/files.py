@@ -77,16 +77,18 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
     context.rename(draft, location, options)
 
 
-class OwnFolders:
-    """Hands out fresh folder names below ``parent``, and can remove those folders and no others."""
+class OwnFiles:
+    """Keeps track of the files and folders that this run creates in ``parent``, and can remove those and no others."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self._spark = spark
         self._parent = parent
         self._made: set[str] = set()
 
-    def new_name(self, label: str) -> str:
-        name = f"{label}-{uuid.uuid4().hex}"
+    def claim(self, name: str) -> str:
+        """Note that ``name``, which must not exist yet, is about to be written."""
+        if exists(self._spark, join_path(self._parent, name)):
+            raise FileExistsError(f"another writer has created {name} in {self._parent}")
         self._made.add(name)
         return name
 

@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from topicloom.storage.files import OwnFolders, join_path, read_json, write_json
+from topicloom.storage.files import OwnFiles, child_names, join_path, read_json, write_json
 
-MANIFEST = "_table.json"
+MANIFEST_NAME = re.compile(r"_commit-(\d+)\.json")
 
 
 class StoredTable:
-    """Folders of Parquet files ("parts") and a manifest that lists the current ones. One writer at a time.
+    """Folders of Parquet files ("parts") and numbered manifests, of which the highest lists the current parts.
 
-    A change writes a new part and then swaps the manifest, so a stop at any moment leaves the last complete
-    table readable. Parts that this object wrote are removed one change after they were superseded, which gives
-    readers time to finish. Parts from earlier runs are never removed.
+    A change writes a new part and then the next manifest. Nothing is overwritten, so a stop at any moment leaves
+    the last complete table readable. What this object wrote is removed one change after it was superseded, which
+    gives readers time to finish. Files from earlier runs are never removed. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, write_options: Mapping[str, str] | None = None):
         self.spark = spark
         self.path = path
         self._write_options = dict(write_options or {})
-        self._manifest = read_json(spark, join_path(path, MANIFEST)) or {"parts": [], "notes": {}}
-        self._own = OwnFolders(spark, path)
+        self._own = OwnFiles(spark, path)
+        self._manifest = {"number": 0, "parts": [], "notes": {}}
+        if numbers := [int(match[1]) for match in map(MANIFEST_NAME.fullmatch, child_names(spark, path)) if match]:
+            self._manifest = read_json(spark, join_path(path, _manifest_name(max(numbers))))
 
     @property
     def parts(self) -> list[str]:
@@ -46,13 +50,21 @@ class StoredTable:
 
     def commit(self, rows: DataFrame, notes: dict, keep: Sequence[str] = ()) -> None:
         """Make the table consist of ``rows`` and the parts named in ``keep``."""
-        part = self._own.new_name("part")
+        part, number = self._own.claim(f"part-{uuid.uuid4().hex}"), self._manifest["number"] + 1
         rows.write.options(**self._write_options).parquet(join_path(self.path, part))
-        manifest = {"parts": [*keep, part], "notes": notes, "schema": rows.schema.jsonValue()}
-        write_json(self.spark, join_path(self.path, MANIFEST), manifest)
-        superseded, self._manifest = self.parts, manifest
-        self._own.remove_all_but([*superseded, *self.parts])
+        manifest = {"number": number, "parts": [*keep, part], "notes": notes, "schema": rows.schema.jsonValue()}
+        write_json(self.spark, join_path(self.path, self._own.claim(_manifest_name(number))), manifest)
+        superseded, self._manifest = self._manifest, manifest
+        self._own.remove_all_but([*_files_of(superseded), *_files_of(manifest)])
 
     def tidy(self, keep_current: bool = True) -> None:
-        """Remove the superseded parts that this object wrote; for a scratch table, its current parts too."""
-        self._own.remove_all_but(self.parts if keep_current else ())
+        """Remove the superseded files that this object wrote; for a scratch table, its current ones too."""
+        self._own.remove_all_but(_files_of(self._manifest) if keep_current else ())
+
+
+def _manifest_name(number: int) -> str:
+    return f"_commit-{number}.json"
+
+
+def _files_of(manifest: dict) -> list[str]:
+    return [_manifest_name(manifest["number"]), *manifest["parts"]]

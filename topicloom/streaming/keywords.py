@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topicloom.functions.hashing import string_hash
 from topicloom.model import TopicModel
 from topicloom.operators.evaluation import mark_known
 from topicloom.operators.records import row_per_keyword
@@ -100,8 +99,7 @@ class UnseenKeywords:
 
     def _count_unseen(self, records: DataFrame, model: TopicModel) -> DataFrame:
         tokens = row_per_keyword(records, "record_id", "received_day", "received_at", of=F.array_distinct("keywords"))
-        hashed = tokens.withColumn("hash", string_hash(F.col("keyword")))
-        unseen = mark_known(hashed, model, "known").where("NOT known")
+        unseen = mark_known(tokens, known=model).where("NOT known")
         counts = unseen.groupBy(*SIGHTING).agg(F.count(F.lit(1)).alias("n_records"))
         # Spark applies the limit on the rank before the shuffle, so a flood of one keyword is not gathered.
         rank = F.row_number().over(Window.partitionBy(*SIGHTING).orderBy("received_at"))
