@@ -6,12 +6,12 @@ import duckdb
 import pytest
 
 from tests.comparing import QUERIES, assert_same_rows
-from topicloom.queries import keywords_sql, logs_sql, models_sql, streams_sql
+from topicloom.queries import keywords_sql, logs_sql, models_sql, scoring_sql, streams_sql, topics_sql
 from topicloom.sources.tables import SCHEMAS
 
 STATEMENTS = {
     name.lower(): statement
-    for module in (logs_sql, keywords_sql, models_sql, streams_sql)
+    for module in (logs_sql, keywords_sql, models_sql, scoring_sql, streams_sql, topics_sql)
     for name, statement in vars(module).items()
     if name.lower() in QUERIES
 }

@@ -1,6 +1,27 @@
-"""What the keyword streams have stored once they have caught up, as DuckDB SQL."""
+"""What streams have stored once they have caught up, as DuckDB SQL."""
 
-from topicloom.queries.common_sql import FEED, FEED_TOKENS
+from topicloom.queries.common_sql import FEED, FEED_TOKENS, converged_flags, two_pass_flags
+
+STREAM_PREDICT_AND_ENRICH = f"""
+WITH RECURSIVE {FEED_TOKENS}, {two_pass_flags("scored", "feed")}
+SELECT record_id, line || chr(2) || array_to_string(flags, ',') AS enriched_line FROM feed JOIN scored USING (record_id)
+"""
+
+STREAM_TOPIC_CLICKS = f"""
+WITH RECURSIVE {FEED_TOKENS}, {converged_flags("scored", "feed")},
+clicked AS (
+    SELECT DISTINCT record_id, logged_at::DATE AS logged_day
+    FROM feed JOIN ad_outcomes AS report USING (record_id)
+    WHERE outcome = 'click'
+      AND feed.received_at <= logged_at + INTERVAL 2 HOUR
+      AND report.received_at <= happened_at + INTERVAL 2 HOUR
+      AND happened_at BETWEEN logged_at AND logged_at + INTERVAL 30 MINUTE)
+SELECT logged_day, topic::INTEGER AS topic, count(*) AS n_clicked
+FROM (
+    SELECT logged_day, generate_subscripts(flags, 1) - 1 AS topic, unnest(flags) AS flag
+    FROM clicked JOIN scored USING (record_id))
+WHERE flag = 1 GROUP BY ALL
+"""
 
 STREAM_DICTIONARY = f"""
 WITH {FEED}
