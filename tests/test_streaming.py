@@ -154,6 +154,19 @@ def test_a_maximum_delay_bounds_the_ids_kept_and_old_copies_still_count_once(spa
     assert rows_of(job.read().select("keyword", "n")) == [("film1", 40)]
 
 
+def test_a_stream_runs_in_the_callers_session_and_leaves_its_settings_alone(spark, queue):
+    queue.deliver("bid_feed", [bid(1, NOON)])
+    before, job = dict(spark.conf.getAll), StreamingDictionary(spark, queue.output)
+    query = job.start(queue.feed, queue.progress, StreamOptions(trigger_interval="1 second"))
+    try:
+        assert query.id in [active.id for active in spark.streams.active] and dict(spark.conf.getAll) == before
+        query.processAllAvailable()
+        assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
+    finally:
+        query.stop()
+    assert rows_of(job.read()) == [("film1", 1, NOON, NOON)]
+
+
 def test_online_training_learns_each_record_once(spark, odd, queue):
     def job():
         return OnlineTraining(spark, queue.output, half_life_days=float("inf"))

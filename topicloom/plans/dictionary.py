@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.functions.times import received_day
 from topicloom.operators.vocabulary import count_keywords
 from topicloom.sources.logs import LogSource
 from topicloom.storage.files import exists
@@ -83,7 +84,7 @@ class RunningDictionary:
         A date is merged only once, so name the last complete date in ``through`` if the feed is still growing.
         """
         feed.check_outputs(self._table.path)
-        day = F.col("received_at").cast("date")
+        day = received_day()
         pending = feed.where(~day.isin(self.merged_days) & (F.lit(True) if through is None else day <= through))
         counts = count_keywords(pending.records().withColumn("day", day), "day", of="raw_keywords")
         counts = scratch_table(counts, "daily-counts", "day")

@@ -21,7 +21,3 @@ def mixtures_of(source: LogSource, model: TopicModel, *keep: str | Column) -> Da
 
 def term_bucket() -> Column:
     return F.col("term").cast("int").alias("term_bucket")
-
-
-def received_day() -> Column:
-    return F.col("received_at").cast("date").alias("received_day")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicloom.functions.times import received_day
 from topicloom.functions.topics import row_per_topic
 from topicloom.model import TopicModel
 from topicloom.operators import evaluation, inspection
 from topicloom.operators.alignment import match_topics
 from topicloom.operators.records import with_buckets
 from topicloom.operators.vocabulary import bucket_labels
-from topicloom.queries.common import COARSE, LIVE, PREVIOUS, received_day, term_bucket
+from topicloom.queries.common import COARSE, LIVE, PREVIOUS, term_bucket
 from topicloom.session import side_by_side
 from topicloom.sources import models as store
 from topicloom.sources.tables import Tables

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.lines import required_folder_day
+from topicloom.functions.times import received_day
 from topicloom.operators import sketches, topic_stats
 from topicloom.operators.clicks import click_rates, fit_click_model, prediction_quality
 from topicloom.operators.records import with_terms
 from topicloom.operators.scoring import with_mixtures, with_two_pass_flags
 from topicloom.plans.clicks import click_examples
-from topicloom.queries.common import LIVE, PREVIOUS, mixtures_of, received_day
+from topicloom.queries.common import LIVE, PREVIOUS, mixtures_of
 from topicloom.sources.tables import Tables
 
 TOP_RECORDS = 10

@@ -1,9 +1,11 @@
-"""Sessions with settings of their own, so that a job never changes the session of its caller."""
+"""Helpers around the Spark session. No job leaves its caller's session changed."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,6 +17,8 @@ Result = TypeVar("Result")
 
 MAX_JOBS_AT_ONCE = 6
 
+_settings_lock = Lock()
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -29,13 +33,26 @@ def fixed_shuffle_width(spark: SparkSession) -> int:
 
 def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster with the caller's SQL settings, overridden by ``settings``."""
-    sibling = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
-    for key, value in {**inherited, **settings}.items():
+    sibling = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
         sibling.conf.set(key, value)
     return sibling
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a short block, apply those of ``settings`` that the user has not chosen themselves."""
+    with _settings_lock:
+        missing = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in missing:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)
+
+
 def move_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """The same plan, to be run under the settings of the sibling session ``spark``."""
     # A global temporary view would do the same, but it starts the catalog, with its metastore and warehouse folder.

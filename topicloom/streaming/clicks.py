@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from topicloom.functions.times import ALLOWED_LATENESS, is_on_time, utc_instant
 from topicloom.functions.topics import row_per_topic
 from topicloom.operators.batches import map_batches
 from topicloom.operators.records import parse_records, with_terms
@@ -14,7 +15,6 @@ from topicloom.operators.scoring import with_mixtures
 from topicloom.sources.models import load_model, model_files
 from topicloom.storage.files import refuse_overlap
 from topicloom.streaming.runner import Batch, Stream, StreamOptions, read_batches, thin_copies
-from topicloom.streaming.topics import ALLOWED_LATENESS, is_on_time
 
 CLICK_WINDOW_MINUTES = 30
 # A join has to forget, so it assumes this ``max_delay`` if the options give none.
@@ -40,7 +40,8 @@ def start_click_join(
 
     lines = stream.read(feed, "bid_feed")
     bids = parse_records(lines.where(is_on_time("logged_at")), options.line_format)
-    bids = _watermarked(thin_copies(bids.select("record_id", "logged_at", "keywords")), "logged_at", lines, patience)
+    bids = bids.select("record_id", "logged_at", F.col("logged_at").cast("date").alias("logged_day"), "keywords")
+    bids = _watermarked(thin_copies(bids), "logged_at", lines, patience)
 
     reports = stream.read(outcomes, "ad_outcomes")
     clicks = reports.where((F.col("outcome") == "click") & is_on_time("happened_at")).select("record_id", "happened_at")
@@ -48,11 +49,10 @@ def start_click_join(
 
     in_window = f"happened_at >= logged_at AND happened_at <= logged_at + INTERVAL {CLICK_WINDOW_MINUTES} MINUTES"
     matches = bids.dropDuplicates(["record_id", "logged_at"]).join(clicks, F.expr(f"record_id = bid AND {in_window}"))
-    clicked = matches.select("record_id", "logged_at", "keywords").dropDuplicates(["record_id", "logged_at"])
+    clicked = matches.select(bids.columns).dropDuplicates(["record_id", "logged_at"])
 
     def handle(batch: Batch) -> None:
-        day = F.col("logged_at").cast("date").alias("logged_day")
-        flagged = with_mixtures(with_terms(batch.rows, model.settings, "record_id", day), model)
+        flagged = with_mixtures(with_terms(batch.rows, model.settings, "record_id", "logged_day"), model)
         batch.write(flagged.select("record_id", "logged_day", "flags"), output)
 
     return stream.start(clicked, handle)
@@ -75,8 +75,8 @@ def _watermarked(rows: DataFrame, own_time: str, source: DataFrame, patience: st
     Spark uses the lowest of a query's watermarks, so a branch that tracks ``received_at`` and passes on no rows
     holds it back.
     """
-    timed = rows.withColumn(own_time, F.col(own_time).cast("timestamp")).withWatermark(own_time, patience)
-    arrivals = source.select("record_id", F.col("received_at").cast("timestamp").alias(own_time))
+    timed = rows.withColumn(own_time, utc_instant(own_time)).withWatermark(own_time, patience)
+    arrivals = source.select("record_id", utc_instant("received_at").alias(own_time))
     # A condition on the time itself, unlike a constant, is not moved below the watermark by the optimizer.
     clock = arrivals.withWatermark(own_time, patience).where(F.month(own_time) < 0)
     return timed.unionByName(clock, allowMissingColumns=True)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from topicloom.functions.times import received_day
 from topicloom.model import TopicModel
 from topicloom.operators.evaluation import mark_known
 from topicloom.operators.records import row_per_keyword
@@ -84,7 +85,7 @@ class UnseenKeywords:
     def _add(self, batch: Batch, model: TopicModel) -> None:
         if self._tally.includes(batch):
             return
-        records = batch.rows.withColumn("received_day", F.col("received_at").cast("date"))
+        records = batch.rows.withColumn("received_day", received_day())
         first_day, last_day = records.agg(F.min("received_day"), F.max("received_day")).first()
         before = self._tally.read().where(F.col("received_day").between(first_day, last_day))
         changes = self._count_unseen(records, model).persist()

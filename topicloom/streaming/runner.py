@@ -7,18 +7,17 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicloom.functions.lines import LineFormat
+from topicloom.functions.times import utc_instant
 from topicloom.operators.batches import map_batches
 from topicloom.operators.records import parse_records
-from topicloom.session import fixed_shuffle_width, sibling_session
+from topicloom.session import default_settings, fixed_shuffle_width
 from topicloom.sources.tables import SCHEMAS
 from topicloom.storage.files import is_file, join_path, read_if_written, read_json
 
-STREAM_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+STATE_SETTINGS = {
     # State lies on disk rather than in the heap, and a batch uploads only its own changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -75,9 +74,7 @@ class Stream:
     """One streaming job with its progress folder."""
 
     def __init__(self, spark: SparkSession, progress: str, options: StreamOptions):
-        # Each shuffle partition becomes a state store, and their number is kept for the life of the progress folder.
-        partitions = {"spark.sql.shuffle.partitions": str(fixed_shuffle_width(spark))}
-        self.spark = sibling_session(spark, STREAM_SETTINGS | partitions)
+        self.spark = spark
         self.progress = progress
         self.options = options
 
@@ -96,7 +93,7 @@ class Stream:
 
     def without_copies(self, rows: DataFrame) -> DataFrame:
         """The first delivery of each id. Copies agree in ``received_at``, by which old ids can be forgotten."""
-        rows = thin_copies(rows).withColumn("arrival", F.col("received_at").cast("timestamp"))
+        rows = thin_copies(rows).withColumn("arrival", utc_instant("received_at"))
         if self.options.max_delay:
             rows = rows.withWatermark("arrival", self.options.max_delay)
         return rows.dropDuplicates(["record_id", "arrival"]).drop("arrival")
@@ -119,7 +116,11 @@ class Stream:
 
         interval = self.options.trigger_interval
         writer = rows.writeStream.foreachBatch(run).option("checkpointLocation", self.progress)
-        return writer.trigger(**({"processingTime": interval} if interval else {"availableNow": True})).start()
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        # Each shuffle partition becomes a state store, and their number is kept for the life of the progress folder.
+        partitions = {"spark.sql.shuffle.partitions": str(fixed_shuffle_width(self.spark))}
+        with default_settings(self.spark, STATE_SETTINGS | partitions):
+            return writer.start()
 
 
 def thin_copies(rows: DataFrame) -> DataFrame:

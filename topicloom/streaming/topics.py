@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from topicloom.functions.times import hour_start, is_on_time
 from topicloom.functions.topics import sum_per_topic
 from topicloom.operators.records import with_terms
 from topicloom.operators.scoring import with_mixtures
@@ -16,16 +17,6 @@ from topicloom.storage.files import join_path, refuse_overlap
 from topicloom.streaming.runner import Batch, Stream, StreamOptions, read_batches
 from topicloom.streaming.totals import RunningTotals
 
-ALLOWED_LATENESS = "2 hours"
-
-
-def is_on_time(own_time: str) -> Column:
-    """Whether a row has a time of its own and was received within the allowed lateness of it.
-
-    Unlike a watermark, this looks at the row alone, so the answer does not depend on how rows are batched.
-    """
-    return F.expr(f"coalesce(received_at - INTERVAL {ALLOWED_LATENESS} <= {own_time}, false)")
-
 
 class _TopicTotals:
     """A stored table of ``topic_sums`` per key under one model."""
@@ -82,8 +73,8 @@ class HourlyTopics(_TopicTotals):
 
     def _add(self, batch: Batch) -> None:
         batch.write(batch.rows.where(~is_on_time("logged_at")).drop("keywords"), join_path(self._path, "late"))
-        hour = F.date_trunc("hour", "logged_at").cast("timestamp_ntz")
-        self._upsert(batch, self._score(batch.rows.where(is_on_time("logged_at")).withColumn("hour_start", hour)))
+        punctual = batch.rows.where(is_on_time("logged_at"))
+        self._upsert(batch, self._score(punctual.withColumn("hour_start", hour_start("logged_at"))))
 
 
 class ViewerProfiles(_TopicTotals):

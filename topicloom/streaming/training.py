@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from topicloom.functions.times import received_day
 from topicloom.functions.topics import row_per_topic, sum_per_topic
 from topicloom.model import TopicModel
 from topicloom.operators.evaluation import perplexity
@@ -55,7 +56,7 @@ class OnlineTraining:
         self._notes = self.versions.notes(self._version) or {}
         self._model = load_model(self._spark, self.versions.path(self._version) if self._version else base_path)
         stream = Stream(self._spark, progress, options)
-        day = F.col("received_at").cast("date").alias("day")
+        day = received_day().alias("day")
         return stream.start(with_terms(stream.records(feed, "keywords"), self._model.settings, day), self._learn)
 
     def history(self) -> DataFrame:
