@@ -113,14 +113,13 @@ def test_train_and_predict_on_text(spark, run, odd, text_logs, tmp_path):
     assert sorted(written(output).split("\n\n")[:-1]) == sorted(text for text, _ in expected.predict_and_enrich(odd))
 
 
-def test_the_saved_model_and_the_enriched_rows_come_from_the_same_shares(spark, odd, tmp_path):
-    paths = str(tmp_path / "out"), str(tmp_path / "model")
-    source, quarantine = Tables(spark, odd.folder).log, str(tmp_path / "bad")
-    rows = enrichment.train_and_enrich(source, *paths, Settings(20, 5, 5), 1, quarantine=quarantine).collect()
+def test_the_saved_model_and_the_enriched_rows_come_from_the_same_shares(spark, run, odd, text_logs, tmp_path):
+    run("train", text_logs, tmp_path / "out", tmp_path / "model", 20, 1, 5, 5, "--weights", tmp_path / "rows")
+    rows = spark.read.parquet(str(tmp_path / "rows")).collect()
     model = saved_model(spark, tmp_path / "model")
     assert {term: row.sum() for term, row in model.weights.items()} == pytest.approx(expected.counted(odd.log, "terms"))
     assert model.totals == pytest.approx(sum(row.n_tokens * np.array(row.topic_weights) for row in rows))
-    assert lines_in(tmp_path / "out") == sorted(row.enriched_line for row in rows)
+    assert lines_in(tmp_path / "out") == sorted(row.line + STX + joined(row.flags) for row in rows)
 
 
 def test_refusals_change_nothing(refused, odd, text_logs, tmp_path):

@@ -102,7 +102,7 @@ def test_flags_are_set_from_the_even_share_upwards(spark):
         ([1.5, -0.5, 0.0, 0.0], "1,0,0,0"),
     ]
     weights = small_table(spark, "weights array<double>", weights=[row for row, _ in cases])
-    assert rows_of(weights.select(flag_text(topic_flags(F.col("weights"), 4)))) == [(text,) for _, text in cases]
+    assert rows_of(weights.select(flag_text(topic_flags("weights", 4)))) == [(text,) for _, text in cases]
 
 
 def test_folder_day_is_the_last_date_among_the_folders(spark):

@@ -46,6 +46,7 @@ ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail on malformed lines instead of quarantining them"},
     "--quarantine": {"help": "where malformed lines go (default: OUTPUT-malformed)"},
     "--blank-lines": {"action": "store_true", "help": "write a blank line after each line"},
+    "--weights": {"help": "also write each line with its topic weights to this folder, as Parquet"},
     "--rule": {"choices": list(SCORING_RULES), "default": "two-pass", "help": "how records are scored"},
     "--matrix": {"help": "a new folder for the whole topic-term matrix"},
     "--report": {"help": "a new folder for the counts of all files"},
@@ -76,12 +77,20 @@ def command(name: str, arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("train", f"input output model {MODEL_SHAPE} --seed --blank-lines {SCREENING}")
+@command("train", f"input output model {MODEL_SHAPE} --seed --blank-lines --weights {SCREENING}")
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit a model, write the training lines with their topic flags, and save the model."""
-    options = {"quarantine": _quarantine(spark, args), "seed": args.seed, "blank_lines": args.blank_lines}
-    source, settings = _logs(spark, args), _settings(args)
-    enrichment.train_and_enrich(source, args.output, args.model, settings, args.iterations, **options)
+    enrichment.train_and_enrich(
+        _logs(spark, args),
+        args.output,
+        args.model,
+        _settings(args),
+        args.iterations,
+        quarantine=_quarantine(spark, args),
+        seed=args.seed,
+        blank_lines=args.blank_lines,
+        weights_output=args.weights,
+    )
 
 
 @command("predict", f"input output model topics --rule --blank-lines {SCREENING}")

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def topic_flags(weights: Column, num_topics: int, slack: float = 0.0) -> Column:
+def topic_flags(weights: str, num_topics: int, slack: float = 0.0) -> Column:
     """Per topic 0 if its weight is below the even share 1/K (less ``slack``), else 1. Ties and NaN give 1."""
     threshold = 1.0 / num_topics - slack
-    return F.transform(weights, lambda weight: F.when(weight < threshold, 0).otherwise(1))
+    # Spelled out per topic, because Spark generates no code for a lambda over an array.
+    flags = ", ".join(f"if(`{weights}`[{topic}] < {threshold!r}D, 0, 1)" for topic in range(num_topics))
+    return F.expr(f"array({flags})")
 
 
 def flag_text(flags: Column) -> Column:

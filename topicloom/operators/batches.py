@@ -36,6 +36,10 @@ RECORDS_PER_BLOCK = 10_000
 NUMBERS_PER_SLICE = 2_000_000
 
 
+def columns_of(batch: pa.RecordBatch) -> Columns:
+    return dict(zip(batch.schema.names, batch.columns))
+
+
 def map_batches(rows: DataFrame, work: Work, schema: StructType | str, numbers_per_token: int = 10) -> DataFrame:
     """Run ``work`` once per partition. It yields arrays by column name; columns that it leaves out are null."""
     schema = _as_struct(schema)
@@ -75,7 +79,7 @@ def with_model_columns(
 
     def work(batches, part):
         for batch in batches:
-            yield {**dict(zip(batch.schema.names, batch.columns)), **compute(batch, part)}
+            yield {**columns_of(batch), **compute(batch, part)}
 
     return map_with_model(records, model, work, StructType([*kept, *new]))
 

@@ -1,6 +1,6 @@
 """Records as sparse term frequencies, over hash buckets or over an exact dictionary.
 
-A corpus has ``record_id`` and ``terms``. With a ``counts`` column the terms are distinct and ascending;
+A corpus has one row per record, with ``terms``. With a ``counts`` column the terms are distinct and ascending;
 without one they are tokens, repeats included. Training and scoring accept both forms.
 """
 

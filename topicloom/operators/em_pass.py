@@ -17,16 +17,20 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from topicloom.functions.bags import Bags, pack, sum_by, to_lists, unpack
 from topicloom.model import ModelPart, Settings, TopicModel
-from topicloom.operators.batches import Columns, map_batches, map_with_model
+from topicloom.operators.batches import Columns, columns_of, map_batches, map_with_model
 from topicloom.operators.term_sums import SHARD_COLUMNS, TermSums
 
-# Per block: its distinct terms, its records and their topic counts, and two sums under the state that the pass
-# started from: of ln p(token) over its tokens, and of ln p(k | record) over its records and topics.
-BLOCK_COLUMNS = "terms array<long>, records binary, topic_counts binary, log_likelihood double, log_mixtures double"
-STATE = f"{BLOCK_COLUMNS}, {SHARD_COLUMNS}"
+# Per block: its distinct terms, its records' term counts, their other columns and their topic counts. Then two sums
+# under the state that the pass started from: of ln p(token) over tokens, and of ln p(k | record) over records and k.
+STATE = (
+    "terms array<long>, entries binary, carried binary, topic_counts binary, "
+    f"log_likelihood double, log_mixtures double, {SHARD_COLUMNS}"
+)
+TERM_COLUMNS = ("terms", "counts")
 
 # By up to how much a random start favours a topic for all tokens of a term.
 TERM_LEANING = 0.1
@@ -39,19 +43,18 @@ Weighed = tuple[Bags, np.ndarray, dict]
 
 
 def first_state(corpus: DataFrame, settings: Settings, start: Start, n_shards: int) -> DataFrame:
-    """The sums of the starting shares, from ``record_id``, ``terms`` and optionally ``counts``."""
+    """The sums of the starting shares, from ``terms`` and optionally ``counts``. Other columns are carried along."""
     seed = None if isinstance(start, TopicModel) else start
 
     def weighed(batch: pa.RecordBatch, part: ModelPart | None) -> Weighed:
         batch = batch.filter(batch["terms"].value_lengths().fill_null(0).to_numpy() > 0)
         bags = Bags.of_batch(batch)
         odds = _random_odds(bags, seed, settings.num_topics) if part is None else _term_odds(bags, part)
-        return bags, odds, {"records": _pack_records(batch["record_id"].to_numpy(), bags)}
+        return bags, odds, {"entries": _pack_bags(bags), "carried": _pack_other_columns(batch)}
 
     def work(batches, part=None):
         return _share_out((weighed(batch, part) for batch in batches), n_shards)
 
-    corpus = corpus.select([name for name in ("record_id", "terms", "counts") if name in corpus.columns])
     if seed is None:
         return map_with_model(corpus, start, work, STATE)
     return map_batches(corpus, work, STATE, settings.num_topics)
@@ -61,14 +64,15 @@ def next_state(blocks: DataFrame, model: TopicModel, n_shards: int) -> DataFrame
     """One iteration, from the block rows of a state and the model that its shard rows add up to."""
 
     def weighed(block: pa.StructScalar, part: ModelPart) -> Weighed:
-        _, bags = _unpack_records(block)
+        bags = _unpack_bags(block)
         (mixtures,) = unpack(block["topic_counts"].as_py())
         mixtures += part.settings.alpha - 1
         mixtures /= mixtures.sum(axis=0)
         odds = _term_odds(bags, part)
         for topic_odds, topic_weights in zip(odds, mixtures):
             topic_odds *= topic_weights[bags.record]
-        return bags, odds, {"records": block["records"].as_py(), "log_mixtures": np.log(mixtures).sum()}
+        unchanged = {name: block[name].as_py() for name in ("entries", "carried")}
+        return bags, odds, {**unchanged, "log_mixtures": np.log(mixtures).sum()}
 
     def work(batches, part):
         return _share_out((weighed(block, part) for block in _rows(batches)), n_shards)
@@ -80,17 +84,19 @@ def block_rows(state: DataFrame) -> DataFrame:
     return state.where("shard IS NULL")
 
 
-def record_mixtures(blocks: DataFrame) -> DataFrame:
-    """``record_id``, ``n_tokens`` and ``topic_weights``, the record's share of tokens per topic, without a prior."""
+def record_mixtures(blocks: DataFrame, corpus_schema: StructType) -> DataFrame:
+    """Each record's carried columns, its ``n_tokens``, and ``topic_weights``: its share of tokens per topic."""
 
     def work(batches):
         for block in _rows(batches):
-            ids, bags = _unpack_records(block)
+            carried = pa.ipc.open_stream(block["carried"].as_buffer()).read_next_batch()
             (counts,) = unpack(block["topic_counts"].as_py())
-            n_tokens = bags.n_tokens()
-            yield {"record_id": ids, "n_tokens": n_tokens, "topic_weights": to_lists((counts / n_tokens).T)}
+            n_tokens = _unpack_bags(block).n_tokens()
+            yield {**columns_of(carried), "n_tokens": n_tokens, "topic_weights": to_lists((counts / n_tokens).T)}
 
-    return map_batches(blocks, work, "record_id long, n_tokens long, topic_weights array<double>")
+    carried_fields = [field for field in corpus_schema if field.name not in TERM_COLUMNS]
+    added_fields = StructType.fromDDL("n_tokens long, topic_weights array<double>")
+    return map_batches(blocks, work, StructType([*carried_fields, *added_fields]))
 
 
 def _share_out(blocks: Iterable[Weighed], n_shards: int) -> Iterator[Columns]:
@@ -114,14 +120,24 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
         yield from batch.to_struct_array()
 
 
-def _pack_records(ids: np.ndarray, bags: Bags) -> bytes:
-    entries = (bags.record, bags.slot, bags.count)
-    return pack(ids.astype(np.int64), *(part.astype(np.min_scalar_type(part.max(initial=0))) for part in entries))
+def _pack_bags(bags: Bags) -> bytes:
+    parts = (np.diff(bags.offsets()), bags.slot, bags.count)
+    return pack(*(part.astype(np.min_scalar_type(part.max(initial=0))) for part in parts))
 
 
-def _unpack_records(block: pa.StructScalar) -> tuple[np.ndarray, Bags]:
-    ids, *entries = unpack(block["records"].as_py())
-    return ids, Bags(len(ids), block["terms"].values.to_numpy(), *(part.astype(np.int64) for part in entries))
+def _unpack_bags(block: pa.StructScalar) -> Bags:
+    lengths, slot, count = (part.astype(np.int64) for part in unpack(block["entries"].as_py()))
+    record = np.repeat(np.arange(len(lengths)), lengths)
+    return Bags(len(lengths), block["terms"].values.to_numpy(), record, slot, count)
+
+
+def _pack_other_columns(batch: pa.RecordBatch) -> bytes:
+    other = batch.select([name for name in batch.schema.names if name not in TERM_COLUMNS])
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, other.schema, options=options) as writer:
+        writer.write(other)
+    return sink.getvalue().to_pybytes()
 
 
 def _term_odds(bags: Bags, part: ModelPart) -> np.ndarray:

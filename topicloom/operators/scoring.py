@@ -54,7 +54,7 @@ def with_mixtures(records: DataFrame, model: TopicModel) -> DataFrame:
         return {"n_known": posterior.n_known, "topic_weights": to_lists(posterior.mixtures())}
 
     scored = with_model_columns(records, model, compute, "n_known long, topic_weights array<double>")
-    return scored.withColumn("flags", topic_flags(F.col("topic_weights"), model.settings.num_topics))
+    return scored.withColumn("flags", topic_flags("topic_weights", model.settings.num_topics))
 
 
 def with_two_pass_flags(records: DataFrame, model: TopicModel) -> DataFrame:
@@ -71,7 +71,7 @@ def with_two_pass_flags(records: DataFrame, model: TopicModel) -> DataFrame:
         return {"n_known": n_known, "topic_scores": to_lists(two_pass_gammas(bags, weights))}
 
     scored = with_model_columns(records, model, compute, "n_known long, topic_scores array<double>")
-    return scored.withColumn("flags", topic_flags(F.col("topic_scores"), model.settings.num_topics, TWO_PASS_SLACK))
+    return scored.withColumn("flags", topic_flags("topic_scores", model.settings.num_topics, TWO_PASS_SLACK))
 
 
 def with_likelihood_bound(records: DataFrame, model: TopicModel) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.topics import topic_flags
 from topicloom.model import Settings, TopicModel
-from topicloom.operators.em_pass import Start, block_rows, first_state, next_state, record_mixtures
+from topicloom.operators.em_pass import TERM_COLUMNS, Start, block_rows, first_state, next_state, record_mixtures
 from topicloom.operators.term_sums import shard_count, summed_weights
 from topicloom.session import move_to, sibling_session
 from topicloom.storage.scratch import computed_once, scratch_path
@@ -52,7 +52,7 @@ class Progress:
 
 @dataclass(frozen=True)
 class Fit:
-    """A model, and per training record its ``record_id``, ``n_tokens``, ``topic_weights`` and ``flags``."""
+    """A model, and its training records with ``n_tokens``, ``topic_weights`` and ``flags`` in place of their terms."""
 
     model: TopicModel
     mixtures: DataFrame
@@ -65,17 +65,21 @@ def fit_model(
     start: Start = DEFAULT_SEED,
     progress: Progress | None = None,
 ) -> TopicModel:
-    """Train on ``corpus``, which has ``record_id``, ``terms`` and optionally ``counts``."""
+    """Train on ``corpus``, which has one row per record with ``terms`` and optionally ``counts``."""
+    corpus = corpus.select([name for name in TERM_COLUMNS if name in corpus.columns])
     with Training(corpus, settings, start, progress) as training:
         training.run_to(iterations)
         return training.lasting_model()
 
 
 def fit_with_mixtures(corpus: DataFrame, settings: Settings, iterations: int, start: Start = DEFAULT_SEED) -> Fit:
-    """Like ``fit_model``, and keep each record's share of tokens per topic. Records without tokens have none."""
+    """Like ``fit_model``, and keep each record's share of tokens per topic. Records without tokens drop out.
+
+    The corpus's other columns travel with it, compressed, so the result does not have to be joined back.
+    """
     with Training(corpus, settings, start) as training:
         training.run_to(iterations)
-        return Fit(training.lasting_model(), training.lasting_mixtures())
+        return Fit(training.lasting_model(), training.lasting(training.mixtures()))
 
 
 def check_iterations(iterations: int) -> None:
@@ -138,17 +142,18 @@ class Training:
         self._adopt(state, self.iteration + 1)
         log.info("running iteration %d", self.iteration)
 
-    def lasting_model(self) -> TopicModel:
-        """The current model in a form that outlives this object."""
-        return TopicModel(self.settings, self._lasting(self.model.weights), self.model.max_terms)
-
-    def lasting_mixtures(self) -> DataFrame:
-        mixtures = self._lasting(record_mixtures(self.blocks))
-        return mixtures.withColumn("flags", topic_flags(F.col("topic_weights"), self.settings.num_topics))
+    def mixtures(self) -> DataFrame:
+        """The records as in ``Fit``. Like ``model``, they can be used only inside the ``with`` block."""
+        mixtures = record_mixtures(self.blocks, self._corpus.schema)
+        return mixtures.withColumn("flags", topic_flags("topic_weights", self.settings.num_topics))
 
-    def _lasting(self, rows: DataFrame) -> DataFrame:
+    def lasting(self, rows: DataFrame) -> DataFrame:
+        """Rows derived from the current state, in a form that outlives this object."""
         return move_to(self._corpus.sparkSession, computed_once(rows))
 
+    def lasting_model(self) -> TopicModel:
+        return TopicModel(self.settings, self.lasting(self.model.weights), self.model.max_terms)
+
     def _adopt(self, state: DataFrame, iteration: int) -> None:
         max_terms = None if self.model is None else self.model.max_terms
         self.iteration, self.blocks = iteration, block_rows(state)

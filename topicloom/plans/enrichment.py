@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.lines import strip_blanks
 from topicloom.model import Settings
-from topicloom.operators.enrichment import append_flags, enrich, join_mixtures
+from topicloom.operators.enrichment import append_flags, enrich
 from topicloom.operators.records import with_terms
-from topicloom.operators.training import DEFAULT_SEED, check_iterations, fit_with_mixtures
+from topicloom.operators.training import DEFAULT_SEED, Training, check_iterations
 from topicloom.plans.restarts import content_key, is_trained, run_key
 from topicloom.sources.logs import LogSource, write_lines
 from topicloom.sources.models import check_model_path, load_model, model_files, save_model
@@ -35,26 +35,26 @@ def train_and_enrich(
     quarantine: str | None,
     seed: int = DEFAULT_SEED,
     blank_lines: bool = False,
+    weights_output: str | None = None,
     notes: dict | None = None,
-) -> DataFrame:
-    """Fit a model, write each training line with its flags as text, and save the model.
+) -> None:
+    """Fit a model, write each training line with its flags as text, and save the model. No line is shuffled.
 
-    Lines are stripped of blanks at both ends, and records without tokens are left out. Returns the rows behind
-    the text: ``record_id``, the stripped ``line``, ``n_tokens``, ``topic_weights``, ``flags`` and ``enriched_line``.
+    Lines are stripped of blanks at both ends, and records without tokens are left out. ``weights_output`` gets the
+    rows behind the text as Parquet: the stripped ``line``, ``n_tokens``, ``topic_weights`` and ``flags``.
     """
     check_iterations(iterations)
-    source.check_outputs(output, model_path, quarantine)
+    source.check_outputs(output, model_path, quarantine, weights_output)
     check_model_path(source.spark, model_path)
-    source = source.pinned()
     source.screen(quarantine)
-    fit = fit_with_mixtures(with_terms(source.records(), settings, "record_id"), settings, iterations, seed)
-    lines = source.lines.select("record_id", strip_blanks(F.col("line")).alias("line"))
-    if source.has_copies:
-        lines = lines.distinct()
-    enriched = append_flags(join_mixtures(lines, fit.mixtures), source.line_format)
-    write_lines(enriched, "enriched_line", output, blank_lines)
-    save_model(fit.model, model_path, {"iterations": iterations, "seed": seed, **(notes or {})})
-    return enriched
+    corpus = with_terms(source.records(), settings, strip_blanks(F.col("line")).alias("line"))
+    with Training(corpus, settings, seed) as training:
+        training.run_to(iterations)
+        model, mixtures = training.lasting_model(), training.mixtures()
+        write_lines(append_flags(mixtures, source.line_format), "enriched_line", output, blank_lines)
+        if weights_output:
+            mixtures.write.mode("overwrite").parquet(weights_output)
+    save_model(model, model_path, {"iterations": iterations, "seed": seed, **(notes or {})})
 
 
 def predict_and_enrich(

@@ -38,7 +38,7 @@ def train_model(
 ) -> TopicModel:
     """Fit a model over hash buckets from a random start and save it. The same seed gives the same model."""
     source.check_outputs(model_path)
-    model = fit_model(with_terms(source.records(), settings, "record_id"), settings, iterations, seed)
+    model = fit_model(with_terms(source.records(), settings), settings, iterations, seed)
     return save_model(model, model_path, {"iterations": iterations, "seed": seed})
 
 
@@ -55,7 +55,7 @@ def explore_topics(
     settings = Settings.with_default_priors(num_topics, num_buckets)
     source.check_outputs(quarantine)
     source.screen(quarantine)
-    return fit_model(with_terms(source.records(), settings, "record_id"), settings, iterations, seed)
+    return fit_model(with_terms(source.records(), settings), settings, iterations, seed)
 
 
 def train_on_dictionary(
@@ -89,7 +89,7 @@ def retrain(
     spark = source.spark
     source.check_outputs(model_path, progress_path, other_inputs=model_files(spark, start_path))
     start = load_model(spark, start_path, settings.num_topics)
-    corpus = with_terms(source.records(), settings, "record_id")
+    corpus = with_terms(source.records(), settings)
     key = run_key(settings, iterations, model_key(start), content_key(corpus, "terms"))
     if is_trained(spark, model_path, key):
         return load_model(spark, model_path)
@@ -112,7 +112,7 @@ def train_daily_models(source: LogSource, start_path: str, root: str, settings:
     start = load_model(spark, start_path, settings.num_topics)
     start_key = model_key(start)
     day = required_folder_day(F.col("file_path")).alias("folder_day")
-    corpus = with_terms(source.records(), settings, "record_id", day).where("size(terms) > 0")
+    corpus = with_terms(source.records(), settings, day).where("size(terms) > 0")
     corpus = scratch_table(corpus, "daily-corpus", "folder_day")
     contents = dict(corpus.groupBy("folder_day").agg(fingerprint("terms")).collect())
 
@@ -172,7 +172,7 @@ def tune(
     training.check_outputs(root, other_inputs=[*held_out.paths, *start_files])
     starts: dict[str | None, Start] = {None: seed} | {path: load_model(spark, path) for path in start_paths}
     start_keys = {path: model_key(start) for path, start in starts.items()}
-    corpus = computed_once(with_terms(training.records(), candidates[0].settings, "record_id"))
+    corpus = computed_once(with_terms(training.records(), candidates[0].settings))
     test_corpus = computed_once(with_terms(held_out.records(), candidates[0].settings))
     content = content_key(corpus, "terms")
 
@@ -219,7 +219,7 @@ def topic_stability(
 
     See ``recurring_topics`` for the measures. ``top_keywords`` says what the topic is about.
     """
-    corpus = computed_once(with_terms(source.records(), settings, "record_id"))
+    corpus = computed_once(with_terms(source.records(), settings))
     fit = partial(fit_model, corpus, settings, iterations)
     models = dict(zip(map(str, seeds), side_by_side(source.spark, fit, seeds, corpus.rdd.getNumPartitions())))
     leaders = leading_keywords(stack_weights(models), bucket_labels(source.records(), settings.num_terms), n_keywords)

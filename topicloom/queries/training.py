@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.lines import lowercase_words
 from topicloom.functions.topics import flag_text, row_per_topic
 from topicloom.model import Settings
-from topicloom.operators.enrichment import join_mixtures
+from topicloom.operators.enrichment import append_flags, join_mixtures
 from topicloom.operators.evaluation import convergence_trace
 from topicloom.operators.inspection import weight_rows
 from topicloom.operators.records import with_terms
@@ -33,14 +33,17 @@ COLD_ITERATIONS, WARM_ITERATIONS = 30, 10
 
 def train_and_enrich(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the training job on the archive for one iteration, and return each line with its weights and flags."""
-    enriched = enrichment.train_and_enrich(
+    rows = scratch_path(spark, "weights")
+    enrichment.train_and_enrich(
         Tables(spark, sf_dir).log,
         scratch_path(spark, "enriched"),
         scratch_path(spark, "model"),
         STRONG_PRIORS,
         iterations=1,
         quarantine=scratch_path(spark, "quarantine"),
+        weights_output=rows,
     )
+    enriched = append_flags(spark.read.parquet(rows))
     return enriched.select(F.col("line").alias("record_line"), "n_tokens", "topic_weights", "enriched_line")
 
 
@@ -90,10 +93,9 @@ def fit_text_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def training_mixtures(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each archived record's weight and flag per topic from the fit itself, joined back to its viewer."""
-    tables = Tables(spark, sf_dir)
-    joined = join_mixtures(tables.log.lines.select("record_id", "viewer_id"), _refit(tables, WARM_ITERATIONS).mixtures)
-    topics = row_per_topic(joined, "record_id", "viewer_id", weight="topic_weights", flag="flags")
+    """Each archived record's weight and flag per topic from the fit itself, together with its viewer."""
+    mixtures = _refit(Tables(spark, sf_dir), WARM_ITERATIONS, "viewer_id").mixtures
+    topics = row_per_topic(mixtures, "record_id", "viewer_id", weight="topic_weights", flag="flags")
     return topics.select("record_id", "topic", "viewer_id", "weight", "flag")
 
 
@@ -126,7 +128,7 @@ def retrain_from_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def training_convergence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The objective after each iteration from the live model, until one gains at most 0.001 per token."""
     tables = Tables(spark, sf_dir)
-    corpus = with_terms(tables.log.records(), DEFAULT_PRIORS, "record_id")
+    corpus = with_terms(tables.log.records(), DEFAULT_PRIORS)
     trace = convergence_trace(corpus, DEFAULT_PRIORS, tables.model(LIVE), max_iterations=30, min_gain_per_token=0.001)
     return trace.withColumnRenamed("iteration", "round_no")
 
@@ -161,6 +163,6 @@ def update_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return changes.select(term_bucket(), "topic", "added", "weight", "is_new")
 
 
-def _refit(tables: Tables, iterations: int) -> Fit:
-    corpus = with_terms(tables.log.records(), DEFAULT_PRIORS, "record_id")
+def _refit(tables: Tables, iterations: int, *keep: str) -> Fit:
+    corpus = with_terms(tables.log.records(), DEFAULT_PRIORS, "record_id", *keep)
     return fit_with_mixtures(corpus, DEFAULT_PRIORS, iterations, tables.model(LIVE))

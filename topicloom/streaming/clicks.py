@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topicloom.functions.times import ALLOWED_LATENESS, is_on_time, utc_instant
 from topicloom.functions.topics import row_per_topic
-from topicloom.operators.batches import map_batches
+from topicloom.operators.batches import columns_of, map_batches
 from topicloom.operators.records import parse_records, with_terms
 from topicloom.operators.scoring import with_mixtures
 from topicloom.sources.models import load_model, model_files
@@ -97,6 +97,6 @@ def _thin_clicks(clicks: DataFrame) -> DataFrame:
             stretch = (time[order] - np.datetime64(0, "us")) // stretch_length
             edge = np.ones(len(order) + 1, bool)
             edge[1:-1] = (np.diff(record[order]) != 0) | (np.diff(stretch) != 0)
-            yield dict(zip(batch.schema.names, batch.take(order[edge[:-1] | edge[1:]]).columns))
+            yield columns_of(batch.take(order[edge[:-1] | edge[1:]]))
 
     return map_batches(clicks, work, clicks.schema)

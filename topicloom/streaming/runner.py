@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topicloom.functions.lines import LineFormat
 from topicloom.functions.times import utc_instant
-from topicloom.operators.batches import map_batches
+from topicloom.operators.batches import columns_of, map_batches
 from topicloom.operators.records import parse_records
 from topicloom.session import default_settings, fixed_shuffle_width
 from topicloom.sources.tables import SCHEMAS
@@ -133,6 +133,6 @@ def thin_copies(rows: DataFrame) -> DataFrame:
     def work(batches):
         for batch in batches:
             _, first = np.unique(batch["record_id"].to_numpy(), return_index=True)
-            yield dict(zip(batch.schema.names, batch.take(first).columns))
+            yield columns_of(batch.take(first))
 
     return map_batches(rows, work, rows.schema)
