@@ -103,6 +103,14 @@ def test_losing_the_cached_state_changes_nothing(spark):
     assert_same_rows(survived, cells(fit_model(corpus, PLANTED, 12, start=7)))
 
 
+def test_a_corpus_that_arrives_in_one_partition_is_spread_after_the_first_pass(spark):
+    corpus = spark.range(0, 300_000, 1, 1).selectExpr("sequence(id % 500, id % 500 + 7) AS terms")
+    with Training(corpus, Settings(20, 1.1, 1.1), start=7) as run:
+        run.run_to(1)
+        assert run.blocks.select(F.spark_partition_id()).distinct().count() > 1
+        assert run.mixtures().agg(F.sum("n_tokens")).first()[0] == 2_400_000
+
+
 def test_a_fit_leaves_no_cache_and_no_changed_setting_behind(spark):
     before = dict(spark.conf.getAll), spark.sparkContext._jsc.getPersistentRDDs().size()
     fit_model(planted_corpus(spark, seed=1), PLANTED, 2)

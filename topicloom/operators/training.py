@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 DEFAULT_SEED = 42
 # Below this size a task costs more to start than to run.
 MIN_TOKENS_PER_TASK = 50_000
+# A smaller corpus is not worth checking for uneven tasks.
+MIN_TOKENS_TO_BALANCE = 2_000_000
 
 SESSION_SETTINGS = {
     # The partitions of the first state last for the whole fit, so tiny ones are merged before they are cached.
@@ -165,7 +167,7 @@ class Training:
         while len(self._cached_states) > 1:
             self._cached_states.pop(0).unpersist()
         if self.model.fits_broadcast:
-            is_due = self.iteration > 0 and self.iteration % self._progress.save_every == 0
+            is_due = self.iteration % self._progress.save_every == 0 if self.iteration else self._is_uneven(n_tokens)
             self._tune_for(n_tokens)
         else:
             # A pass with a joined model reads its predecessor twice, so its plan would double with each iteration.
@@ -173,6 +175,17 @@ class Training:
         if is_due and self._cached_states:
             self._save(self._cached_states[0])
 
+    def _is_uneven(self, n_tokens: float) -> bool:
+        """Whether one task has over twice its share of the blocks, as with one huge compressed file.
+
+        Saving the state cures that, because its files are read back in splits of equal size.
+        """
+        if n_tokens < MIN_TOKENS_TO_BALANCE:
+            return False
+        sizes = self.blocks.groupBy(F.spark_partition_id()).count()
+        largest, n_blocks, n_tasks = sizes.agg(F.max("count"), F.sum("count"), F.count("count")).first()
+        return largest > 2 * math.ceil(n_blocks / max(n_tasks, self._spark.sparkContext.defaultParallelism))
+
     def _tune_for(self, n_tokens: float) -> None:
         # Every pass has the same plan and an even shuffle, so re-planning would only add latency.
         self._spark.conf.set("spark.sql.adaptive.enabled", "false")

@@ -85,7 +85,8 @@ def fit_topics_on_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fit_text_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Topic weights and flags for a table of whole texts, which needs none of the log parsing."""
-    texts = spread(Tables(spark, sf_dir).read("documents"))
+    # A few long texts fill many splits but few row groups, and a row group is read by one task.
+    texts = spread(Tables(spark, sf_dir).read("documents"), max_splits_per_core=4)
     records = texts.select(F.col("doc_id").alias("record_id"), lowercase_words(F.col("text")).alias("keywords"))
     fit = fit_with_mixtures(with_terms(records, DEFAULT_PRIORS, "record_id"), DEFAULT_PRIORS, iterations=20)
     topics = row_per_topic(fit.mixtures, "record_id", "n_tokens", weight="topic_weights", flag="flags")

@@ -29,14 +29,14 @@ class LineCounts:
     n_malformed: int
 
 
-def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Deal out rows whose ``scan`` (by default the rows themselves) has too few splits to use half the cores.
+def spread(rows: DataFrame, scan: DataFrame | None = None, max_splits_per_core: float = 0.5) -> DataFrame:
+    """Deal out rows evenly if their ``scan`` (by default the rows themselves) has so few splits that cores would idle.
 
     Anything larger is left as it is, so this shuffles only small inputs.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores) if 2 * splits <= cores else rows
+    return rows.repartition(max(cores, splits)) if splits <= max_splits_per_core * cores else rows
 
 
 @dataclass(frozen=True)
