@@ -111,6 +111,14 @@ def test_a_corpus_that_arrives_in_one_partition_is_spread_after_the_first_pass(s
         assert run.mixtures().agg(F.sum("n_tokens")).first()[0] == 2_400_000
 
 
+def test_other_columns_are_carried_through_a_fit_even_past_blocks_without_tokens(spark):
+    columns = "id", "TIMESTAMP_NTZ '2024-03-10 02:30:00' AS at", "array(nullif(string(id), '2')) AS notes"
+    corpus = spark.range(0, 4, 1, 4).selectExpr(*columns, "if(id = 1, NULL, array_repeat(id, int(id))) AS terms")
+    carried = fit_with_mixtures(corpus, PLANTED, iterations=1).mixtures.select("id", "at", "notes", "n_tokens")
+    assert_same_rows(carried, corpus.where("id > 1").selectExpr(*columns, "id AS n_tokens"))
+    assert fit_with_mixtures(corpus.select("terms"), PLANTED, iterations=1).mixtures.count() == 2
+
+
 def test_a_fit_leaves_no_cache_and_no_changed_setting_behind(spark):
     before = dict(spark.conf.getAll), spark.sparkContext._jsc.getPersistentRDDs().size()
     fit_model(planted_corpus(spark, seed=1), PLANTED, 2)

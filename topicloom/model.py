@@ -72,14 +72,18 @@ class TopicModel:
         self.weights = weights
         self.max_terms = settings.num_terms if max_terms is None else max_terms
 
-    @cached_property
-    def fits_broadcast(self) -> bool:
-        """Whether the weights are within the broadcast budget. They are counted only if the bound leaves doubt."""
-        room = broadcast_budget(self.weights.sparkSession) // (8 * (self.settings.num_topics + 1))
+    def fits_budget(self, bytes_per_term: int) -> bool:
+        """Whether that much per term is within the broadcast budget. Terms are counted only if the bound is not."""
+        room = broadcast_budget(self.weights.sparkSession) // bytes_per_term
         if self.max_terms > room:
             self.max_terms = self._measured.n_terms
         return self.max_terms <= room
 
+    @cached_property
+    def fits_broadcast(self) -> bool:
+        """Whether the terms and all their weights may be broadcast."""
+        return self.fits_budget(8 * (self.settings.num_topics + 1))
+
     @cached_property
     def topic_totals(self) -> np.ndarray:
         """The total weight of each topic."""

@@ -6,7 +6,7 @@ the record's topic counts D. An iteration resets all shares at once, in proporti
 Shares are never stored, since the two sums determine them. A pass maps one state to the next. Each task rewrites
 D for its own records, which never move, and emits its partial sums per term, which alone are shuffled.
 
-A state has rows of two kinds. A block row holds some thousand records in packed form, because a row per record
+A state has rows of two kinds. A block row holds thousands of records in packed form, because a row per record
 makes a pass spend most of its time on converting rows. A shard row holds partial sums; see ``term_sums``.
 """
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.hashing import string_hash
-from topicloom.model import Settings, TopicModel, broadcast_budget
+from topicloom.model import Settings, TopicModel
 from topicloom.operators.em_pass import Start
 from topicloom.operators.records import with_terms
 from topicloom.operators.scoring import with_completion_score
@@ -49,7 +49,7 @@ def mark_known(tokens: DataFrame, **models: TopicModel) -> DataFrame:
     for name, model in models.items():
         term = F.pmod("hash", F.lit(model.settings.num_buckets)).cast("long")
         listed, keys = model.weights.select("term", F.lit(True).alias(name)), ["term"]
-        if model.max_terms * BROADCAST_TERM_BYTES * len(models) <= broadcast_budget(tokens.sparkSession):
+        if model.fits_budget(BROADCAST_TERM_BYTES * len(models)):
             listed = F.broadcast(listed)
         else:
             # The salt spreads a common bucket over many tasks. The model gets only the salts that occur.

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: their session, their sources, the removal of copies, and their trigger."""
+"""What all streaming jobs share: their sources, the removal of copies, their state settings and their trigger."""
 
 from __future__ import annotations
 
