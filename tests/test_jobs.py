@@ -22,9 +22,10 @@ from topicloom.model import Settings
 from topicloom.operators.corpus import encode_records
 from topicloom.operators.scoring import with_mixtures
 from topicloom.operators.training import Training
-from topicloom.plans import backfill, clicks, enrichment, training, updating
+from topicloom.plans import backfill, clicks, enrichment, selection, training, updating
 from topicloom.plans.dictionary import RunningDictionary
 from topicloom.sources import models
+from topicloom.sources.logs import LogSource
 from topicloom.sources.models import ModelVersions, load_attachment, load_model
 from topicloom.sources.tables import Tables
 from topicloom.storage import stored_table
@@ -210,6 +211,15 @@ def test_backfill_gives_the_same_rows_however_it_is_stopped_and_rerun(spark, run
     assert spark.read.parquet(f"{output}-malformed").count() == 8
 
 
+def test_backfill_reads_text_and_a_filter_on_paths_skips_files(spark, run, odd, text_logs, tmp_path):
+    day = date(2024, 2, 27)
+    run("backfill", text_logs, tmp_path / "out", f"{odd.folder}#live", "--days", day)
+    wanted = [row[1:] for row in expected.backfill_enriched_days(odd) if row[1] == day]
+    assert_same_rows(backfill.read_backfill(spark, str(tmp_path / "out")).drop("record_id"), wanted)
+    one_file = LogSource.from_text(spark, str(text_logs)).where(F.col("file_path").contains("2024-02-20"))
+    assert one_file.lines.rdd.getNumPartitions() == 1
+
+
 def test_merging_survives_a_stop_and_counts_each_date_once(spark, run, odd, tmp_path):
     arguments = "merge-dictionary", f"{odd.folder}/bid_log.parquet", f"{odd.folder}/bid_feed.parquet", tmp_path
     first, second = sorted({record.day for record in odd.feed})
@@ -279,7 +289,7 @@ def test_daily_training_keeps_the_models_of_finished_days(spark, run, odd, text_
 def test_tuning_keeps_finished_candidates_and_saves_the_best(spark, run, odd, text_logs, tmp_path, capsys):
     root = tmp_path / "tuning"
     arguments = "tune", text_logs, f"{odd.folder}/bid_feed.parquet", root, 2, 3, "--buckets", 4096
-    with stopping(training, "save_model", lambda model, path, notes: path.endswith("strong")):
+    with stopping(selection, "save_model", lambda model, path, notes: path.endswith("strong")):
         run(*arguments)
     finished = files_in(root)
     run(*arguments)

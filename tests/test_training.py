@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -103,6 +104,7 @@ def test_losing_the_cached_state_changes_nothing(spark):
     assert_same_rows(survived, cells(fit_model(corpus, PLANTED, 12, start=7)))
 
 
+@pytest.mark.skipif(os.cpu_count() < 3, reason="on two cores no task can hold over twice its share")
 def test_a_corpus_that_arrives_in_one_partition_is_spread_after_the_first_pass(spark):
     corpus = spark.range(0, 300_000, 1, 1).selectExpr("sequence(id % 500, id % 500 + 7) AS terms")
     with Training(corpus, Settings(20, 1.1, 1.1), start=7) as run:

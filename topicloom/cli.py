@@ -16,7 +16,7 @@ from topicloom.operators.enrichment import SCORING_RULES
 from topicloom.operators.inspection import leading_keywords, stack_weights, weight_rows
 from topicloom.operators.training import DEFAULT_SEED
 from topicloom.operators.vocabulary import bucket_labels
-from topicloom.plans import audit, backfill, corpus, dictionary, enrichment, training, updating
+from topicloom.plans import audit, backfill, corpus, dictionary, enrichment, selection, training, updating
 from topicloom.sources.logs import LogSource
 from topicloom.sources.tables import SCHEMAS
 from topicloom.storage.scratch import scratch_path
@@ -181,9 +181,9 @@ def _train_daily(spark: SparkSession, args: Namespace) -> None:
 @command("tune", "input new output iterations topic_counts --buckets --seed")
 def _tune(spark: SparkSession, args: Namespace) -> None:
     """Compare topic counts and priors on the new lines, and save the best model as OUTPUT/best."""
-    candidates = training.prior_grid(dict.fromkeys(args.topic_counts), args.buckets)
+    candidates = selection.prior_grid(dict.fromkeys(args.topic_counts), args.buckets)
     sources = _logs(spark, args), _logs(spark, args, args.new)
-    _show(training.tune(*sources, args.output, candidates, args.iterations, args.seed))
+    _show(selection.tune(*sources, args.output, candidates, args.iterations, args.seed))
 
 
 @command("stream-predict", f"feed output model {STREAMING} --quarantine")

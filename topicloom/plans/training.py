@@ -1,15 +1,13 @@
 """Jobs that train and save models.
 
-A saved model carries a key made of everything that determined it. A restarted job skips the models whose key
-matches and trains the others, so it never keeps a model of other input or other settings by mistake.
+The restartable ones save each model with a key made of everything that determined it. A restart skips the models
+whose key matches and trains the others, so it never keeps a model of other input or other settings by mistake.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +15,15 @@ from pyspark.sql import functions as F
 from topicloom.functions.hashing import DEFAULT_BUCKETS
 from topicloom.functions.lines import required_folder_day
 from topicloom.model import Settings, TopicModel
-from topicloom.operators.alignment import recurring_topics
 from topicloom.operators.corpus import encode_records, numbered_dictionary
-from topicloom.operators.em_pass import Start
-from topicloom.operators.evaluation import perplexity
-from topicloom.operators.inspection import TOPIC, leading_keywords, stack_weights
 from topicloom.operators.records import with_terms
 from topicloom.operators.training import DEFAULT_SEED, Progress, fit_model
-from topicloom.operators.vocabulary import bucket_labels
 from topicloom.plans.restarts import content_key, fingerprint, is_trained, model_key, run_key
-from topicloom.session import side_by_side, small_table
+from topicloom.session import side_by_side
 from topicloom.sources.logs import LogSource
-from topicloom.sources.models import WEIGHTS_SCHEMA, load_model, model_files, save_model
+from topicloom.sources.models import WEIGHTS_SCHEMA, check_model_path, load_model, model_files, save_model
 from topicloom.storage.files import join_path
-from topicloom.storage.scratch import computed_once, scratch_table
+from topicloom.storage.scratch import scratch_table
 
 
 def train_model(
@@ -38,6 +31,7 @@ def train_model(
 ) -> TopicModel:
     """Fit a model over hash buckets from a random start and save it. The same seed gives the same model."""
     source.check_outputs(model_path)
+    check_model_path(source.spark, model_path)
     model = fit_model(with_terms(source.records(), settings), settings, iterations, seed)
     return save_model(model, model_path, {"iterations": iterations, "seed": seed})
 
@@ -66,6 +60,7 @@ def train_on_dictionary(
     The number of terms in ``settings`` is replaced by the size of the dictionary.
     """
     source.check_outputs(model_path)
+    check_model_path(source.spark, model_path)
     records = source.pinned().records()
     dictionary = numbered_dictionary(records)
     settings = replace(settings, num_terms=max(dictionary.count(), 1), hashed=False)
@@ -88,6 +83,7 @@ def retrain(
     """
     spark = source.spark
     source.check_outputs(model_path, progress_path, other_inputs=model_files(spark, start_path))
+    check_model_path(spark, model_path)
     start = load_model(spark, start_path, settings.num_topics)
     corpus = with_terms(source.records(), settings)
     key = run_key(settings, iterations, model_key(start), content_key(corpus, "terms"))
@@ -126,104 +122,3 @@ def train_daily_models(source: LogSource, start_path: str, root: str, settings:
     paths = side_by_side(spark, train_day, sorted(contents), corpus.rdd.getNumPartitions() / max(len(contents), 1))
     reader = spark.read.schema(f"{WEIGHTS_SCHEMA}, folder_day date")
     return (reader.option("basePath", root) if paths else reader).parquet(*paths)
-
-
-@dataclass(frozen=True)
-class Candidate:
-    """Settings to try, a name for their priors, and the model to start from (a random start if None)."""
-
-    priors: str
-    settings: Settings
-    start_path: str | None = None
-
-
-def prior_grid(starts: Mapping[int, str | None], num_buckets: int = DEFAULT_BUCKETS) -> list[Candidate]:
-    """Weak, default and strong priors for each number of topics, given with the path of its starting model."""
-    return [
-        Candidate(priors, settings, start_path)
-        for num_topics, start_path in starts.items()
-        for priors, settings in (
-            ("weak", Settings(num_topics, 1.1, 1.1, num_buckets)),
-            ("default", Settings.with_default_priors(num_topics, num_buckets)),
-            ("strong", Settings(num_topics, 5.0, 5.0, num_buckets)),
-        )
-    ]
-
-
-def tune(
-    training: LogSource,
-    held_out: LogSource,
-    root: str,
-    candidates: Sequence[Candidate],
-    iterations: int,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Train every candidate, rate it by its perplexity on held-out records, and save the winner at ``root``/best.
-
-    Candidates are kept below ``root``/candidates. Ties go to fewer topics, then to the name of the priors.
-    """
-    spark = training.spark
-    if len({candidate.settings.num_terms for candidate in candidates}) != 1:
-        raise ValueError("there must be candidates, and all must have the same number of buckets")
-    if len({(candidate.settings.num_topics, candidate.priors) for candidate in candidates}) != len(candidates):
-        raise ValueError("candidates with the same number of topics need different names for their priors")
-    start_paths = sorted({candidate.start_path for candidate in candidates} - {None})
-    start_files = [file for path in start_paths for file in model_files(spark, path)]
-    training.check_outputs(root, other_inputs=[*held_out.paths, *start_files])
-    starts: dict[str | None, Start] = {None: seed} | {path: load_model(spark, path) for path in start_paths}
-    start_keys = {path: model_key(start) for path, start in starts.items()}
-    corpus = computed_once(with_terms(training.records(), candidates[0].settings))
-    test_corpus = computed_once(with_terms(held_out.records(), candidates[0].settings))
-    content = content_key(corpus, "terms")
-
-    def path_of(candidate: Candidate) -> str:
-        return join_path(root, "candidates", f"{candidate.settings.num_topics}-{candidate.priors}")
-
-    def rate(candidate: Candidate) -> tuple[int, float | None]:
-        key = run_key(candidate.settings, iterations, start_keys[candidate.start_path], content)
-        if is_trained(spark, path_of(candidate), key):
-            model = load_model(spark, path_of(candidate))
-        else:
-            model = fit_model(corpus, candidate.settings, iterations, starts[candidate.start_path])
-            model = save_model(model, path_of(candidate), {"iterations": iterations, "run_key": key})
-        try:
-            return perplexity(test_corpus, model, known_only=True).first()
-        finally:
-            model.release()
-
-    n_scored, perplexities = zip(*side_by_side(spark, rate, candidates, corpus.rdd.getNumPartitions()))
-    rating = dict(zip(candidates, perplexities))
-    best = min(candidates, key=lambda each: (rating[each] or float("inf"), each.settings.num_topics, each.priors))
-    notes = {"iterations": iterations, "priors": best.priors, "perplexity": rating[best]}
-    save_model(load_model(spark, path_of(best)), join_path(root, "best"), notes)
-    return small_table(
-        spark,
-        "num_topics int, priors string, n_scored long, perplexity double, is_best boolean",
-        num_topics=[candidate.settings.num_topics for candidate in candidates],
-        priors=[candidate.priors for candidate in candidates],
-        n_scored=n_scored,
-        perplexity=perplexities,
-        is_best=[candidate is best for candidate in candidates],
-    )
-
-
-def topic_stability(
-    source: LogSource,
-    settings: Settings,
-    iterations: int,
-    seeds: Sequence[int],
-    min_similarity: float = 0.5,
-    n_keywords: int = 5,
-) -> DataFrame:
-    """Train once per seed and report for each ``seed`` and ``topic`` whether the other fits found it as well.
-
-    See ``recurring_topics`` for the measures. ``top_keywords`` says what the topic is about.
-    """
-    corpus = computed_once(with_terms(source.records(), settings))
-    fit = partial(fit_model, corpus, settings, iterations)
-    models = dict(zip(map(str, seeds), side_by_side(source.spark, fit, seeds, corpus.rdd.getNumPartitions())))
-    leaders = leading_keywords(stack_weights(models), bucket_labels(source.records(), settings.num_terms), n_keywords)
-    in_order = F.sort_array(F.collect_list(F.struct("term_rank", "keyword")))["keyword"]
-    labels = leaders.groupBy(*TOPIC).agg(F.array_join(in_order, ",").alias("top_keywords"))
-    report = recurring_topics(models, min_similarity).join(labels, list(TOPIC), "left")
-    return report.select(F.col("model_name").cast("long").alias("seed"), *report.columns[1:])

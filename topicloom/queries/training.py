@@ -15,7 +15,7 @@ from topicloom.operators.evaluation import convergence_trace
 from topicloom.operators.inspection import weight_rows
 from topicloom.operators.records import with_terms
 from topicloom.operators.training import Fit, fit_with_mixtures
-from topicloom.plans import enrichment, training, updating
+from topicloom.plans import enrichment, selection, training, updating
 from topicloom.queries.common import COARSE, LIVE, term_bucket
 from topicloom.sources.logs import spread
 from topicloom.sources.models import catalog_address, load_attachment
@@ -147,13 +147,13 @@ def train_daily_models(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tune_topic_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare 3 and 20 topics under three sets of priors by their perplexity on new records; the best is saved."""
     tables = Tables(spark, sf_dir)
-    candidates = training.prior_grid({3: catalog_address(sf_dir, COARSE), 20: catalog_address(sf_dir, LIVE)})
-    return training.tune(tables.log, tables.feed, scratch_path(spark, "tuning"), candidates, WARM_ITERATIONS)
+    candidates = selection.prior_grid({3: catalog_address(sf_dir, COARSE), 20: catalog_address(sf_dir, LIVE)})
+    return selection.tune(tables.log, tables.feed, scratch_path(spark, "tuning"), candidates, WARM_ITERATIONS)
 
 
 def topic_stability(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train from three random starts and report which topics all of them find."""
-    return training.topic_stability(Tables(spark, sf_dir).log, WEAK_PRIORS, COLD_ITERATIONS, seeds=(1, 2, 3))
+    return selection.topic_stability(Tables(spark, sf_dir).log, WEAK_PRIORS, COLD_ITERATIONS, seeds=(1, 2, 3))
 
 
 def update_model(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -64,12 +64,11 @@ class LogSource:
         """
         paths = (paths,) if isinstance(paths, str) else tuple(paths)
         lines = spark.read.text(list(paths), recursiveFileLookup=True).select(
-            F.monotonically_increasing_id().alias("record_id"),
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.make_valid_utf8("value").alias("line"),
         )
-        return cls(lines, paths, line_format, stable_ids=False)
+        return cls(_with_scan_ids(lines), paths, line_format, stable_ids=False)
 
     @classmethod
     def from_parquet(
@@ -113,7 +112,10 @@ class LogSource:
         return parse_records(self.spread_lines, self.line_format)
 
     def where(self, condition: Column) -> LogSource:
-        return replace(self, lines=self.lines.where(condition))
+        if self.stable_ids:
+            return replace(self, lines=self.lines.where(condition))
+        # No filter moves past the handing out of ids, so they are handed out anew, and the scan can skip files.
+        return replace(self, lines=_with_scan_ids(self.lines.drop("record_id").where(condition)))
 
     def pinned(self) -> LogSource:
         """The same lines with ids that are safe to join on. Ids of text lines change with the splits of a scan."""
@@ -148,6 +150,10 @@ class LogSource:
         return LineCounts(n_lines, 0)
 
 
+def _with_scan_ids(lines: DataFrame) -> DataFrame:
+    return lines.select(F.monotonically_increasing_id().alias("record_id"), "*")
+
+
 def write_lines(rows: DataFrame, column: str, path: str, blank_lines: bool = False) -> None:
     """Replace the folder ``path`` with the text in ``column``, optionally with a blank line after each line."""
     rows.select(column).write.mode("overwrite").text(path, lineSep="\n\n" if blank_lines else "\n")
