@@ -126,32 +126,28 @@ def test_clicks_are_matched_once_whichever_side_comes_first(spark, odd, queue):
     assert_same_rows(clicks_per_topic(clicked), expected.stream_topic_clicks(odd))
 
 
-def test_the_join_forgets_by_arrival_time_and_ignores_clocks_that_run_ahead(spark, queue):
-    def run(bids, clicks):
-        queue.deliver("bid_feed", bids)
-        queue.deliver("ad_outcomes", [(key, "click", happened, received) for key, received, happened in clicks])
+@pytest.mark.parametrize("arrival", ["one batch", "many batches", "restarts"])
+def test_bids_and_clicks_a_month_out_of_order_are_all_matched(spark, queue, arrival):
+    def catch_up():
         paths = queue.feed, queue.outcomes, queue.output, queue.live, queue.progress
-        query = start_click_join(spark, *paths, StreamOptions(max_delay="1 hour"))
-        query.awaitTermination()
-        return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
-
-    soon, next_year, much_later = NOON + timedelta(minutes=5), NOON + timedelta(days=365), NOON + timedelta(days=999)
-    held = run([bid(1, NOON, next_year), *(bid(number, NOON) for number in range(2, 30))], [(99, NOON, next_year)])
-    run([bid(30, soon)], [(2, soon, soon), (30, soon, soon)])
-    run([bid(99, next_year)], [(1, next_year, next_year)])
-    assert run([bid(31, much_later)], [(32, much_later, much_later)]) < held / 4
-    assert sorted(rows_of(read_clicked_records(spark, queue.output).select("record_id"))) == [(1,), (2,), (30,), (99,)]
-
-
-def test_a_maximum_delay_bounds_the_ids_kept_and_old_copies_still_count_once(spark, queue):
-    days = [[bid(100 * day + number, NOON + timedelta(days=day)) for number in range(10)] for day in range(4)]
-    for rows in (*days, days[0]):
-        queue.deliver("bid_feed", rows)
-        job = StreamingDictionary(spark, queue.output)
-        query = job.start(queue.feed, queue.progress, StreamOptions(max_delay="2 hours"))
-        query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 10
-    assert rows_of(job.read().select("keyword", "n")) == [("film1", 40)]
+        start_click_join(spark, *paths, StreamOptions() if arrival == "one batch" else FILE_BY_FILE).awaitTermination()
+
+    times = [NOON - timedelta(days=30 * number) for number in range(3)]
+    for number, clicked in zip(range(3), (1, 2, 0)):
+        queue.deliver("bid_feed", [bid(number, times[number])])
+        queue.deliver("ad_outcomes", [(clicked, "click", times[clicked], times[clicked])])
+        if arrival == "restarts" or number == 2:
+            catch_up()
+    assert sorted(rows_of(read_clicked_records(spark, queue.output).select("record_id"))) == [(0,), (1,), (2,)]
+
+
+def test_a_very_late_first_delivery_counts_and_a_very_late_copy_does_not(spark, queue):
+    first = bid(1, NOON)
+    for row in (first, bid(2, NOON + timedelta(days=30)), first, bid(3, NOON - timedelta(days=30))):
+        queue.deliver("bid_feed", [row])
+    job = StreamingDictionary(spark, queue.output)
+    job.start(queue.feed, queue.progress, FILE_BY_FILE).awaitTermination()
+    assert rows_of(job.read().select("keyword", "n")) == [("film1", 3)]
 
 
 def test_a_stream_runs_in_the_callers_session_and_leaves_its_settings_alone(spark, queue):

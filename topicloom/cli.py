@@ -55,13 +55,12 @@ ARGUMENTS = {
     "--through": {"type": date.fromisoformat, "help": "the last date to merge (default: all)"},
     "--half-life-days": {"type": float, "default": 7.0, "help": "after how long old traffic counts half"},
     "--every": {"help": "keep running with this trigger interval, such as '1 minute' (default: catch up and stop)"},
-    "--max-delay": {"help": "forget ids older than this, such as '2 days' (default: remember all)"},
     "--field": {"type": int, "default": LineFormat.keyword_position, "help": "the keyword field, counted from 0"},
     "--field-separator": {"default": LineFormat.field_separator, "help": "the character between fields (default: STX)"},
 }
 MODEL_SHAPE = "topics iterations alpha beta --buckets"
 SCREENING = "--strict --quarantine"
-STREAMING = "progress --every --max-delay"
+STREAMING = "progress --every"
 
 Command = Callable[[SparkSession, Namespace], None]
 COMMANDS: dict[str, tuple[Command, list[str]]] = {}
@@ -283,7 +282,7 @@ def _quarantine(spark: SparkSession, args: Namespace) -> str | None:
 
 
 def _stream_options(args: Namespace) -> StreamOptions:
-    return StreamOptions(trigger_interval=args.every, max_delay=args.max_delay, line_format=_line_format(args))
+    return StreamOptions(trigger_interval=args.every, line_format=_line_format(args))
 
 
 def _listed(days: list[date]) -> str:

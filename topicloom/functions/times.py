@@ -16,12 +16,6 @@ def hour_start(time: str) -> Column:
     return F.col(time).cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
-def utc_instant(time: str) -> Column:
-    """The time as a zoned timestamp, which watermarks need. A cast would read it in the session's zone."""
-    since_epoch = F.col(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))
-
-
 def is_on_time(own_time: str) -> Column:
     """Whether a row has a time of its own and was received within the allowed lateness of it.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topicloom.functions.times import ALLOWED_LATENESS, is_on_time, utc_instant
+from topicloom.functions.times import is_on_time
 from topicloom.functions.topics import row_per_topic
 from topicloom.operators.batches import columns_of, map_batches
 from topicloom.operators.records import parse_records, with_terms
@@ -17,8 +17,6 @@ from topicloom.storage.files import refuse_overlap
 from topicloom.streaming.runner import Batch, Stream, StreamOptions, read_batches, thin_copies
 
 CLICK_WINDOW_MINUTES = 30
-# A join has to forget, so it assumes this ``max_delay`` if the options give none.
-DEFAULT_MAX_DELAY = "7 days"
 
 
 def start_click_join(
@@ -32,24 +30,20 @@ def start_click_join(
 ) -> StreamingQuery:
     """Write each record once that has a click within 30 minutes of its request, whichever of the two came first.
 
-    Bids and clicks that are not on time are left out. Only clicked records are scored.
+    Bids and clicks that are not on time are left out. Only clicked records are scored. The join has no watermark,
+    so a match is found however far apart its two sides are delivered.
     """
     refuse_overlap(spark, [feed, outcomes, *model_files(spark, model_path)], [output, progress])
     stream, model = Stream(spark, progress, options), load_model(spark, model_path)
-    patience = f"{options.max_delay or DEFAULT_MAX_DELAY} {ALLOWED_LATENESS} 1 second"
 
-    lines = stream.read(feed, "bid_feed")
-    bids = parse_records(lines.where(is_on_time("logged_at")), options.line_format)
+    bids = parse_records(stream.read(feed, "bid_feed").where(is_on_time("logged_at")), options.line_format)
     bids = bids.select("record_id", "logged_at", F.col("logged_at").cast("date").alias("logged_day"), "keywords")
-    bids = _watermarked(thin_copies(bids), "logged_at", lines, patience)
-
-    reports = stream.read(outcomes, "ad_outcomes")
-    clicks = reports.where((F.col("outcome") == "click") & is_on_time("happened_at")).select("record_id", "happened_at")
-    clicks = _watermarked(_thin_clicks(clicks), "happened_at", reports, patience).withColumnRenamed("record_id", "bid")
+    clicks = stream.read(outcomes, "ad_outcomes").where((F.col("outcome") == "click") & is_on_time("happened_at"))
+    clicks = _thin_clicks(clicks.select("record_id", "happened_at")).withColumnRenamed("record_id", "bid")
 
     in_window = f"happened_at >= logged_at AND happened_at <= logged_at + INTERVAL {CLICK_WINDOW_MINUTES} MINUTES"
-    matches = bids.dropDuplicates(["record_id", "logged_at"]).join(clicks, F.expr(f"record_id = bid AND {in_window}"))
-    clicked = matches.select(bids.columns).dropDuplicates(["record_id", "logged_at"])
+    matches = stream.without_copies(bids).join(clicks, F.expr(f"record_id = bid AND {in_window}"))
+    clicked = matches.select(bids.columns).dropDuplicates(["record_id"])
 
     def handle(batch: Batch) -> None:
         flagged = with_mixtures(with_terms(batch.rows, model.settings, "record_id", "logged_day"), model)
@@ -68,20 +62,6 @@ def clicks_per_topic(clicked: DataFrame) -> DataFrame:
     return hits.groupBy("logged_day", "topic").agg(F.count(F.lit(1)).alias("n_clicked"))
 
 
-def _watermarked(rows: DataFrame, own_time: str, source: DataFrame, patience: str) -> DataFrame:
-    """Put a watermark on ``own_time`` that cannot run ahead of the time at which ``source`` receives its rows.
-
-    Senders' clocks can lie far in the future, and one such row would otherwise make Spark drop all punctual ones.
-    Spark uses the lowest of a query's watermarks, so a branch that tracks ``received_at`` and passes on no rows
-    holds it back.
-    """
-    timed = rows.withColumn(own_time, utc_instant(own_time)).withWatermark(own_time, patience)
-    arrivals = source.select("record_id", utc_instant("received_at").alias(own_time))
-    # A condition on the time itself, unlike a constant, is not moved below the watermark by the optimizer.
-    clock = arrivals.withWatermark(own_time, patience).where(F.month(own_time) < 0)
-    return timed.unionByName(clock, allowMissingColumns=True)
-
-
 def _thin_clicks(clicks: DataFrame) -> DataFrame:
     """Of clicks that lie close together, keep a record's first and last in each stretch of one window's length.
 

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from topicloom.functions.lines import LineFormat
-from topicloom.functions.times import utc_instant
 from topicloom.operators.batches import columns_of, map_batches
 from topicloom.operators.records import parse_records
 from topicloom.session import default_settings, fixed_shuffle_width
@@ -35,15 +34,10 @@ class StreamOptions:
 
     Without a ``trigger_interval`` such as "1 minute", the job works off the files that are there and stops.
     A backlog is taken in batches of bounded size, or of ``max_files_per_batch`` files.
-
-    ``max_delay`` is a promise that no row is first delivered more than that long, such as "2 days", behind the
-    newest ``received_at``. It lets the job forget older ids; a row that breaks the promise is dropped as a copy.
-    Without it every id is remembered, on disk, and rows may arrive in any order.
     """
 
     trigger_interval: str | None = None
     max_files_per_batch: int | None = None
-    max_delay: str | None = None
     line_format: LineFormat = LineFormat()
 
 
@@ -92,11 +86,8 @@ class Stream:
         return reader.parquet(path)
 
     def without_copies(self, rows: DataFrame) -> DataFrame:
-        """The first delivery of each id. Copies agree in ``received_at``, by which old ids can be forgotten."""
-        rows = thin_copies(rows).withColumn("arrival", utc_instant("received_at"))
-        if self.options.max_delay:
-            rows = rows.withWatermark("arrival", self.options.max_delay)
-        return rows.dropDuplicates(["record_id", "arrival"]).drop("arrival")
+        """The first delivery of each id. All ids are remembered, on disk, so rows may arrive in any order."""
+        return thin_copies(rows).dropDuplicates(["record_id"])
 
     def records(self, feed_path: str, *columns: str | Column) -> DataFrame:
         """Each well-formed record of the feed once, with ``record_id``, ``received_at`` and ``columns``."""
