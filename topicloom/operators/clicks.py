@@ -5,28 +5,32 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.bags import to_matrix
 from topicloom.functions.topics import row_per_topic, sum_per_topic
 from topicloom.operators.batches import map_batches
+from topicloom.operators.numbering import sum_before
 from topicloom.operators.vocabulary import total
 from topicloom.storage.scratch import computed_once
 
 MAX_NEWTON_STEPS = 100
 # Newton's method converges quadratically, so the error after a step this small is about its square.
 STEP_TOLERANCE = 1e-6
-# Probabilities are ranked in this many bands, which bounds the rows of the running sum behind the AUC.
-PROBABILITY_BANDS = 100_000
 
 
-def shown_records(records: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The records with an impression, each once, with ``clicked``. Reports are reduced per record before the join."""
+def click_labels(outcomes: DataFrame) -> DataFrame:
+    """Each ``record_id`` with an impression, once, and whether it was ``clicked``."""
     is_impression, is_click = F.col("outcome") == "impression", F.col("outcome") == "click"
     reports = outcomes.where(is_impression | is_click).groupBy("record_id")
     labels = reports.agg(F.bool_or(is_impression).alias("shown"), F.bool_or(is_click).alias("clicked"))
-    return records.join(labels.where("shown").drop("shown"), "record_id")
+    return labels.where("shown").drop("shown")
+
+
+def shown_records(records: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The records with an impression, each once, with ``clicked``. Reports are reduced per record before the join."""
+    return records.join(click_labels(outcomes), "record_id")
 
 
 def click_rates(examples: DataFrame, num_topics: int) -> DataFrame:
@@ -93,16 +97,17 @@ def prediction_quality(examples: DataFrame, model: ClickModel | None, *keys: str
     def loss(probability: Column) -> Column:
         return F.sum(-F.log(F.when(F.col("clicked"), probability).otherwise(1 - probability)))
 
-    scored = examples.withColumn("chance", chance).withColumn("band", F.floor(F.col("chance") * PROBABILITY_BANDS))
-    bands = scored.groupBy(*keys, "band").agg(
+    scored = examples.withColumn("chance", chance)
+    levels = scored.groupBy(*keys, "chance").agg(
         F.count_if("clicked").alias("hits"),
         F.count_if(~F.col("clicked")).alias("misses"),
         F.sum("chance").alias("expected"),
         loss(F.col("chance")).alias("loss"),
         loss(base_rate).alias("baseline_loss"),
     )
-    misses_below = F.sum("misses").over(Window.partitionBy(*keys).orderBy("band")) - F.col("misses") / 2
-    ranked = bands.withColumn("wins", F.when(F.col("band").isNotNull(), F.col("hits") * misses_below))
+    ranked = sum_before(levels, [*keys, "chance"], "misses", "below")
+    # A tie is half a win. The running sum also holds the misses of earlier keys, which its lowest value gives away.
+    wins = F.expr("sum(hits * (below + misses / 2)) - sum(hits) * double(min(below))") if model else unknown
     n_shown = F.sum("hits") + F.sum("misses")
     return ranked.groupBy(*keys).agg(
         n_shown.alias("n_shown"),
@@ -110,7 +115,7 @@ def prediction_quality(examples: DataFrame, model: ClickModel | None, *keys: str
         F.sum("expected").alias("expected_clicks"),
         (F.sum("loss") / n_shown).alias("log_loss"),
         (F.sum("baseline_loss") / n_shown).alias("baseline_log_loss"),
-        F.try_divide(F.sum("wins"), F.sum("hits").cast("double") * F.sum("misses")).alias("auc"),
+        F.try_divide(wins, F.sum("hits").cast("double") * F.sum("misses")).alias("auc"),
     )
 
 

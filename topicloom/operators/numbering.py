@@ -1,11 +1,15 @@
-"""Dense row numbers in a global order, without moving the rows through one task."""
+"""Row numbers and running sums in a global order, without moving the rows through one task.
+
+Rows are sorted into ranges of the whole sort key, so a huge file or a huge group of equal counts is split like
+anything else. A row's value is that within its range plus the totals of the ranges before it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.session import small_table
@@ -16,16 +20,32 @@ PLACE_BITS = 33
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
-    """Add the column ``name`` with 0 to n - 1 in the given order, which must have no ties.
+    """Add the column ``name`` with 0 to n - 1 in the given order, which must have no ties."""
+    number = F.col("_start") + F.col("_id").bitwiseAND((1 << PLACE_BITS) - 1)
+    return _in_ranges(rows, order, F.lit(1)).select(*rows.columns, number.alias(name))
+
+
+def sum_before(rows: DataFrame, order: Sequence[str | Column], counts: str, name: str) -> DataFrame:
+    """Add the column ``name`` with the sum of ``counts`` over all earlier rows. The order must have no ties."""
+    so_far = Window.partitionBy("_range").orderBy("_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.col("_start") + F.sum(counts).over(so_far) - F.col(counts)
+    return _in_ranges(rows, order, F.col(counts)).select(*rows.columns, before.alias(name))
+
+
+def index_lines(lines: DataFrame) -> DataFrame:
+    """``record_id`` and ``record_index``: each line's place in the input, by file and then within its file."""
+    places = [name for name in ("byte_offset", "line_number", "split_start") if name in lines.columns]
+    order = ["file_path", *places, "record_id"]
+    return number_rows(lines.select(order), order, "record_index").select("record_id", "record_index")
+
 
-    Rows are sorted into ranges of the whole sort key, so a huge file or a huge group of equal counts is split
-    like anything else. A row's number is its place in its range plus the sizes of the ranges before it.
-    """
+def _in_ranges(rows: DataFrame, order: Sequence[str | Column], counts: Column) -> DataFrame:
+    """Add each row's ``_range``, its ascending ``_id``, and ``_start``, the sum of ``counts`` in earlier ranges."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # Range boundaries come from a sample, so they must be fixed before the rows are both counted and numbered.
     placed = computed_once(ranges.withColumn("_id", F.monotonically_increasing_id()))
     placed = placed.withColumn("_range", F.shiftright("_id", PLACE_BITS))
-    sizes = sorted(placed.groupBy("_range").count().collect())
+    sizes = sorted(placed.groupBy("_range").agg(F.sum(counts)).collect())
     starts = small_table(
         rows.sparkSession,
         "_range long, _start long",
@@ -33,11 +53,4 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
         _start=list(accumulate((size for _, size in sizes), initial=0))[:-1],
     )
     # The broadcast has one row per shuffle partition.
-    number = F.col("_start") + F.col("_id").bitwiseAND((1 << PLACE_BITS) - 1)
-    return placed.join(F.broadcast(starts), "_range").select(*rows.columns, number.alias(name))
-
-
-def index_lines(lines: DataFrame) -> DataFrame:
-    """``record_id`` and ``record_index``: each line's place in the input, by file and then within its file."""
-    order = ["file_path", "byte_offset" if "byte_offset" in lines.columns else "split_start", "record_id"]
-    return number_rows(lines.select(order), order, "record_index").select("record_id", "record_index")
+    return placed.join(F.broadcast(starts), "_range")
