@@ -21,12 +21,13 @@ from topicloom.model import Settings, TopicModel
 from topicloom.operators import batches, term_sums
 from topicloom.operators.alignment import recurring_topics
 from topicloom.operators.corpus import count_terms
+from topicloom.operators.inspection import weight_rows
 from topicloom.operators.records import with_terms
 from topicloom.operators.scoring import with_mixtures
 from topicloom.operators.training import Training, fit_model, fit_with_mixtures
 from topicloom.queries import training
 from topicloom.session import small_table
-from topicloom.sources.models import WEIGHTS_SCHEMA
+from topicloom.sources.models import WEIGHTS_SCHEMA, load_model
 from topicloom.sources.tables import Tables
 
 PLANTED = Settings(num_topics=3, alpha=1.1, beta=1.1, num_terms=4096)
@@ -113,6 +114,29 @@ def test_a_corpus_that_arrives_in_one_partition_is_spread_after_the_first_pass(s
         assert run.mixtures().agg(F.sum("n_tokens")).first()[0] == 2_400_000
 
 
+def test_a_pass_caches_neither_lines_nor_partial_sums(spark):
+    def cached_bytes():
+        return {info.id(): info.memSize() + info.diskSize() for info in spark._jsc.sc().getRDDStorageInfo()}
+
+    # Each record has 20 terms of its own and a made-up line of 2 KB that does not compress well.
+    line = "array_join(transform(sequence(1, 16), part -> sha2(concat(id, '/', part), 512)), '') AS line"
+    corpus, before = spark.range(3000).selectExpr("sequence(20 * id, 20 * id + 19) AS terms", line), cached_bytes()
+    with Training(corpus, Settings(20, 1.1, 1.1), start=7) as run:
+        run.run_to(3)
+        sizes = [size for key, size in cached_bytes().items() if key not in before]
+        assert len(sizes) == 1 and sizes[0] < 3000 * 500
+        assert run.mixtures().select("line").distinct().count() == 3000
+
+
+def test_tasks_and_reducers_grow_with_the_tokens(spark, monkeypatch):
+    monkeypatch.setattr("topicloom.operators.training.MAX_TOKENS_PER_TASK", 100)
+    for n_records, n_tasks in ((200, 4), (1200, 24)):
+        with Training(spark.range(n_records).selectExpr("array(id, id) AS terms"), PLANTED, start=7) as run:
+            run.step()
+            widths = run.blocks.rdd.getNumPartitions(), run.model.weights.rdd.getNumPartitions()
+            assert widths == (n_tasks, n_tasks // 2)
+
+
 def test_other_columns_are_carried_through_a_fit_even_past_blocks_without_tokens(spark):
     columns = "id", "TIMESTAMP_NTZ '2024-03-10 02:30:00' AS at", "array(nullif(string(id), '2')) AS notes"
     corpus = spark.range(0, 4, 1, 4).selectExpr(*columns, "if(id = 1, NULL, array_repeat(id, int(id))) AS terms")
@@ -168,6 +192,14 @@ def test_new_records_are_flagged_by_the_model_just_trained(spark, odd):
     assert all("1" in text and (n_known > 0 or "0" not in text) for _, _, n_known, text in rows)
 
 
+def test_the_model_that_flags_new_records_has_learned_something(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "scratch_path", lambda _, label: str(tmp_path / label))
+    training.train_then_predict(spark, small.folder)
+    saved = weight_rows(load_model(spark, str(tmp_path / "model")).weights, "term")
+    matrix = checked_matrix(saved, counted(small.log, "terms"), 20)
+    assert neighbour_lift(matrix, [record.terms for record in small.log]) >= 2
+
+
 def test_topics_of_whole_texts_separate_languages(spark, small):
     documents = {row.doc_id: row for row in small.rows("documents")}
     lengths = {key: n for key, row in documents.items() if (n := len(re.findall("[a-z]{4,}", row.text or "")))}

@@ -84,6 +84,11 @@ class TopicModel:
         """Whether the terms and all their weights may be broadcast."""
         return self.fits_budget(8 * (self.settings.num_topics + 1))
 
+    @property
+    def surely_fits_broadcast(self) -> bool:
+        """Whether that follows from ``max_terms`` alone, without computing the weights."""
+        return self.max_terms * 8 * (self.settings.num_topics + 1) <= broadcast_budget(self.weights.sparkSession)
+
     @cached_property
     def topic_totals(self) -> np.ndarray:
         """The total weight of each topic."""
@@ -95,6 +100,11 @@ class TopicModel:
             raise ValueError(f"a model of {self.max_terms} terms exceeds {BROADCAST_SETTING}")
         return self._shipment[0]
 
+    def evict(self) -> None:
+        """Free the executors' copies of the broadcast. They fetch it again should a lost task need it."""
+        if "_shipment" in self.__dict__:
+            self._shipment[0].unpersist()
+
     def release(self) -> None:
         """Free the broadcast. DataFrames that were built on it can no longer be computed."""
         shipment = self.__dict__.pop("_shipment", None)

@@ -3,32 +3,35 @@
 Every token has K shares that sum to 1. Summed by term they are the model's weights; summed by record they are
 the record's topic counts D. An iteration resets all shares at once, in proportion to p(term | k) (D_k + alpha - 1).
 
-Shares are never stored, since the two sums determine them. A pass maps one state to the next. Each task rewrites
-D for its own records, which never move, and emits its partial sums per term, which alone are shuffled.
+Shares are never stored, since the two sums determine them. Each sum has its own walk over the records. That for D
+leaves them where they are and is kept for the next pass. That for the weights streams each task's partial sums
+straight into a shuffle, because over a wide vocabulary they are far larger than the records themselves.
 
-A state has rows of two kinds. A block row holds thousands of records in packed form, because a row per record
-makes a pass spend most of its time on converting rows. A shard row holds partial sums; see ``term_sums``.
+A row holds a block of thousands of records in packed form, because a row per record makes a pass spend most of
+its time on converting rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicloom.functions.bags import Bags, pack, sum_by, to_lists, unpack
-from topicloom.model import ModelPart, Settings, TopicModel
+from topicloom.model import ModelPart, TopicModel
 from topicloom.operators.batches import Columns, columns_of, map_batches, map_with_model
-from topicloom.operators.term_sums import SHARD_COLUMNS, TermSums
+from topicloom.operators.term_sums import SHARD_COLUMNS, TermSums, summed_weights
 
-# Per block: its distinct terms, its records' term counts, their other columns and their topic counts. Then two sums
-# under the state that the pass started from: of ln p(token) over tokens, and of ln p(k | record) over records and k.
+# A block's id, its distinct terms and its records' term counts.
+BLOCK_COLUMNS = ("block_id", "terms", "entries")
+# Those, the records' topic counts, and two sums under the state that the pass started from: of ln p(token) over
+# tokens, and of ln p(k | record) over records and k.
 STATE = (
-    "terms array<long>, entries binary, carried binary, topic_counts binary, "
-    f"log_likelihood double, log_mixtures double, {SHARD_COLUMNS}"
+    "block_id long, terms array<long>, entries binary, topic_counts binary, log_likelihood double, log_mixtures double"
 )
 TERM_COLUMNS = ("terms", "counts")
 
@@ -38,50 +41,61 @@ TERM_LEANING = 0.1
 # A seed for random starting shares, or a model whose p(term | k) they follow, which keeps its topic numbers.
 Start = int | TopicModel
 
-# A block, the topics x entries matrix to which its new shares are proportional, and the values for its row.
-Weighed = tuple[Bags, np.ndarray, dict]
+# A block's row and its bags, the topics x entries matrix to which the new shares are proportional, and the topics x
+# records matrix p(k | record) that went into it, if the block has topic counts yet.
+Weighed = tuple[pa.RecordBatch, Bags, np.ndarray, np.ndarray | None]
 
 
-def first_state(corpus: DataFrame, settings: Settings, start: Start, n_shards: int) -> DataFrame:
-    """The sums of the starting shares, from ``terms`` and optionally ``counts``. Other columns are carried along."""
-    seed = None if isinstance(start, TopicModel) else start
+def packed_blocks(corpus: DataFrame, num_topics: int) -> DataFrame:
+    """The records with tokens as ``BLOCK_COLUMNS``, with each block's ``n_tokens`` and ``carried`` other columns.
 
-    def weighed(batch: pa.RecordBatch, part: ModelPart | None) -> Weighed:
-        batch = batch.filter(batch["terms"].value_lengths().fill_null(0).to_numpy() > 0)
-        bags = Bags.of_batch(batch)
-        odds = _random_odds(bags, seed, settings.num_topics) if part is None else _term_odds(bags, part)
-        return bags, odds, {"entries": _pack_bags(bags), "carried": _pack_other_columns(batch)}
+    Block ids follow the rows' positions, so the result must be stored before it is used twice.
+    """
 
-    def work(batches, part=None):
-        return _share_out((weighed(batch, part) for batch in batches), n_shards)
+    def work(batches):
+        for batch in batches:
+            batch = batch.filter(batch["terms"].value_lengths().fill_null(0).to_numpy() > 0)
+            bags = Bags.of_batch(batch)
+            yield {
+                "terms": [bags.vocabulary],
+                "entries": [_pack_bags(bags)],
+                "n_tokens": [bags.count.sum()],
+                "carried": [_pack_other_columns(batch)],
+            }
+
+    blocks = map_batches(corpus, work, "terms array<long>, entries binary, n_tokens long, carried binary", num_topics)
+    return blocks.withColumn("block_id", F.monotonically_increasing_id())
 
-    if seed is None:
-        return map_with_model(corpus, start, work, STATE)
-    return map_batches(corpus, work, STATE, settings.num_topics)
 
+def next_state(blocks: DataFrame, model: Start, num_topics: int) -> DataFrame:
+    """The blocks with the topic counts that one pass under ``model`` gives them."""
 
-def next_state(blocks: DataFrame, model: TopicModel, n_shards: int) -> DataFrame:
-    """One iteration, from the block rows of a state and the model that its shard rows add up to."""
+    def sum_by_record(weighed):
+        for row, bags, shares, mixtures in weighed:
+            evidence = _share_out(bags, shares)
+            yield {
+                **{name: row[name] for name in BLOCK_COLUMNS},
+                "topic_counts": [pack(np.add.reduceat(shares, bags.offsets()[:-1], axis=1))],
+                "log_likelihood": [np.log(evidence) @ bags.count],
+                "log_mixtures": [None if mixtures is None else np.log(mixtures).sum()],
+            }
 
-    def weighed(block: pa.StructScalar, part: ModelPart) -> Weighed:
-        bags = _unpack_bags(block)
-        (mixtures,) = unpack(block["topic_counts"].as_py())
-        mixtures += part.settings.alpha - 1
-        mixtures /= mixtures.sum(axis=0)
-        odds = _term_odds(bags, part)
-        for topic_odds, topic_weights in zip(odds, mixtures):
-            topic_odds *= topic_weights[bags.record]
-        unchanged = {name: block[name].as_py() for name in ("entries", "carried")}
-        return bags, odds, {**unchanged, "log_mixtures": np.log(mixtures).sum()}
+    return _walk(blocks, model, num_topics, sum_by_record, STATE)
 
-    def work(batches, part):
-        return _share_out((weighed(block, part) for block in _rows(batches)), n_shards)
 
-    return map_with_model(blocks, model, work, STATE)
+def next_weights(blocks: DataFrame, model: Start, num_topics: int, n_shards: int) -> DataFrame:
+    """The ``term`` and ``weights`` that the same pass gives."""
 
+    def sum_by_term(weighed):
+        term_sums = TermSums()
+        for _, bags, shares, _ in weighed:
+            _share_out(bags, shares)
+            term_sums.add(bags.vocabulary, sum_by(bags.slot, len(bags.vocabulary), shares))
+            if term_sums.is_full:
+                yield from term_sums.drain_shards(n_shards)
+        yield from term_sums.drain_shards(n_shards)
 
-def block_rows(state: DataFrame) -> DataFrame:
-    return state.where("shard IS NULL")
+    return summed_weights(_walk(blocks, model, num_topics, sum_by_term, SHARD_COLUMNS), n_shards)
 
 
 def record_mixtures(blocks: DataFrame, corpus_schema: StructType) -> DataFrame:
@@ -89,35 +103,54 @@ def record_mixtures(blocks: DataFrame, corpus_schema: StructType) -> DataFrame:
 
     def work(batches):
         for block in _rows(batches):
-            carried = pa.ipc.open_stream(block["carried"].as_buffer()).read_next_batch()
-            (counts,) = unpack(block["topic_counts"].as_py())
-            n_tokens = _unpack_bags(block).n_tokens()
+            carried = pa.ipc.open_stream(block["carried"][0].as_buffer()).read_next_batch()
+            (counts,) = unpack(block["topic_counts"][0].as_py())
+            n_tokens = np.rint(counts.sum(axis=0)).astype(np.int64)
             yield {**columns_of(carried), "n_tokens": n_tokens, "topic_weights": to_lists((counts / n_tokens).T)}
 
     carried_fields = [field for field in corpus_schema if field.name not in TERM_COLUMNS]
     added_fields = StructType.fromDDL("n_tokens long, topic_weights array<double>")
-    return map_batches(blocks, work, StructType([*carried_fields, *added_fields]))
+    return map_batches(blocks.select("carried", "topic_counts"), work, StructType([*carried_fields, *added_fields]))
+
+
+def _walk(
+    blocks: DataFrame,
+    model: Start,
+    num_topics: int,
+    summarize: Callable[[Iterable[Weighed]], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    seed = None if isinstance(model, TopicModel) else model
+
+    def weighed(block: pa.RecordBatch, part: ModelPart | None) -> Weighed:
+        bags, mixtures = _unpack_bags(block), None
+        odds = _random_odds(bags, seed, num_topics) if part is None else _term_odds(bags, part)
+        if "topic_counts" in block.schema.names:
+            (mixtures,) = unpack(block["topic_counts"][0].as_py())
+            mixtures += part.settings.alpha - 1
+            mixtures /= mixtures.sum(axis=0)
+            for topic_odds, topic_weights in zip(odds, mixtures):
+                topic_odds *= topic_weights[bags.record]
+        return block, bags, odds, mixtures
+
+    def work(batches, part=None):
+        return summarize(weighed(block, part) for block in _rows(batches))
+
+    if seed is not None:
+        return map_batches(blocks, work, schema)
+    numbered = blocks if model.fits_broadcast else blocks.withColumn("block", F.col("block_id"))
+    return map_with_model(numbered, model, work, schema)
 
 
-def _share_out(blocks: Iterable[Weighed], n_shards: int) -> Iterator[Columns]:
-    """Turn odds into shares, and sum those by record and by term."""
-    term_sums = TermSums()
-    for bags, shares, row in blocks:
-        evidence = shares.sum(axis=0)
-        shares *= bags.count / evidence
-        row["terms"] = bags.vocabulary
-        row["topic_counts"] = pack(sum_by(bags.record, bags.n_records, shares))
-        row["log_likelihood"] = np.log(evidence) @ bags.count
-        yield {name: [value] for name, value in row.items()}
-        term_sums.add(bags.vocabulary, sum_by(bags.slot, len(bags.vocabulary), shares))
-        if term_sums.is_full:
-            yield from term_sums.drain_shards(n_shards)
-    yield from term_sums.drain_shards(n_shards)
+def _share_out(bags: Bags, odds: np.ndarray) -> np.ndarray:
+    """Turn odds into shares in place, and return what each entry's odds added up to."""
+    evidence = odds.sum(axis=0)
+    odds *= bags.count / evidence
+    return evidence
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
-    for batch in batches:
-        yield from batch.to_struct_array()
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
 def _pack_bags(bags: Bags) -> bytes:
@@ -125,10 +158,10 @@ def _pack_bags(bags: Bags) -> bytes:
     return pack(*(part.astype(np.min_scalar_type(part.max(initial=0))) for part in parts))
 
 
-def _unpack_bags(block: pa.StructScalar) -> Bags:
-    lengths, slot, count = (part.astype(np.int64) for part in unpack(block["entries"].as_py()))
+def _unpack_bags(block: pa.RecordBatch) -> Bags:
+    lengths, slot, count = (part.astype(np.int64) for part in unpack(block["entries"][0].as_py()))
     record = np.repeat(np.arange(len(lengths)), lengths)
-    return Bags(len(lengths), block["terms"].values.to_numpy(), record, slot, count)
+    return Bags(len(lengths), block["terms"].flatten().to_numpy(), record, slot, count)
 
 
 def _pack_other_columns(batch: pa.RecordBatch) -> bytes:

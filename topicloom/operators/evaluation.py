@@ -61,13 +61,14 @@ def mark_known(tokens: DataFrame, **models: TopicModel) -> DataFrame:
 def coverage(records: DataFrame, models: Mapping[str, TopicModel], day: str) -> DataFrame:
     """Per model and ``day``: records and tokens, unknown tokens and keywords, and records with no known token."""
     tokens = records.select("record_id", day, F.explode_outer("keywords").alias("keyword"))
-    marks = [f"known_{number}" for number in range(len(models))]
-    tokens = mark_known(tokens, **dict(zip(marks, models.values())))
+    marks = {f"known_{number}": model for number, model in enumerate(models.values())}
 
     # Both counts shrink to a few rows per day, one for each set of models, before they are repeated per model.
-    by_record = tokens.groupBy("record_id", day).agg(*(F.bool_or(mark).alias(mark) for mark in marks))
+    marked = mark_known(tokens, **marks)
+    by_record = marked.groupBy("record_id", day).agg(*(F.bool_or(mark).alias(mark) for mark in marks))
     record_counts = by_record.groupBy(day, *marks).agg(F.count(F.lit(1)).alias("records"))
-    by_keyword = tokens.groupBy(day, "keyword", *marks).agg(F.count("keyword").alias("n"))
+    distinct = tokens.groupBy(day, "keyword").agg(F.count("keyword").alias("n"), F.min("record_id").alias("record_id"))
+    by_keyword = mark_known(distinct, **marks)
     keyword_counts = by_keyword.groupBy(day, *marks).agg(
         F.count("keyword").alias("keywords"), F.sum("n").alias("tokens")
     )
@@ -103,7 +104,8 @@ def convergence_trace(
         for iteration in range(max_iterations + 1):
             log_topics = _log_probability_sum(training.model)
             training.step()
-            log_likelihood, log_mixtures = training.blocks.agg(total("log_likelihood"), total("log_mixtures")).first()
+            sums = training.cache_blocks().agg(total("log_likelihood"), total("log_mixtures"))
+            log_likelihood, log_mixtures = sums.first()
             likelihoods.append(log_likelihood)
             objectives.append(log_likelihood + (settings.alpha - 1) * log_mixtures + (settings.beta - 1) * log_topics)
             if iteration > 0 and objectives[-1] - objectives[-2] <= min_gain:

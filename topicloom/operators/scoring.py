@@ -58,9 +58,9 @@ def with_mixtures(records: DataFrame, model: TopicModel) -> DataFrame:
 
 
 def with_two_pass_flags(records: DataFrame, model: TopicModel) -> DataFrame:
-    """Add ``n_known``, ``topic_scores`` and ``flags`` by the two-pass rule.
+    """Add ``n_known``, ``is_defined``, ``topic_scores`` and ``flags`` by the two-pass rule.
 
-    The rule is unfit for lists of hundreds of keywords. It is mostly undefined on them, which gives NaN scores and
+    The rule is unfit for lists of hundreds of keywords. It is mostly undefined on them, which gives null scores and
     sets all flags, and otherwise so sensitive that the last bit of a weight can change the flags.
     """
 
@@ -68,9 +68,12 @@ def with_two_pass_flags(records: DataFrame, model: TopicModel) -> DataFrame:
         bags = Bags.of_batch(batch)
         known, weights = part.look_up(bags.vocabulary)
         n_known = bags.where(known[bags.slot]).n_tokens()
-        return {"n_known": n_known, "topic_scores": to_lists(two_pass_gammas(bags, weights))}
+        scores = two_pass_gammas(bags, weights)
+        return {"n_known": n_known, "is_defined": ~np.isnan(scores[:, 0]), "topic_scores": to_lists(scores)}
 
-    scored = with_model_columns(records, model, compute, "n_known long, topic_scores array<double>")
+    scored = with_model_columns(records, model, compute, "n_known long, is_defined boolean, topic_scores array<double>")
+    nulls = F.array_repeat(F.lit(None).cast("double"), model.settings.num_topics)
+    scored = scored.withColumn("topic_scores", F.when(F.col("is_defined"), F.col("topic_scores")).otherwise(nulls))
     return scored.withColumn("flags", topic_flags("topic_scores", model.settings.num_topics, TWO_PASS_SLACK))
 
 
@@ -144,7 +147,7 @@ def keyword_topics(records: DataFrame, model: TopicModel) -> DataFrame:
 
 def expected_counts(records: DataFrame, model: TopicModel) -> DataFrame:
     """``term`` and ``weights``: every token, known or not, spread in proportion to p(term | k) times its mixture."""
-    n_shards = shard_count(records.sparkSession, model.settings)
+    n_shards = shard_count(model.settings, records.rdd.getNumPartitions())
 
     def work(batches, part):
         term_sums = TermSums()

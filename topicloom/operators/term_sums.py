@@ -12,12 +12,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from topicloom.functions.bags import sum_by, to_lists
 from topicloom.model import Settings
 from topicloom.operators.batches import Columns, map_batches
-from topicloom.session import fixed_shuffle_width
 
 # A shard's terms as 64-bit integers, and their sums as doubles, term by term.
 SHARD_COLUMNS = "shard int, shard_terms binary, shard_sums binary"
@@ -25,12 +24,14 @@ SHARD_COLUMNS = "shard int, shard_terms binary, shard_sums binary"
 # Bounds on the numbers that one task holds before the shuffle (64 MiB) and after it (256 MiB).
 MAX_TASK_CELLS = 1 << 23
 MAX_SHARD_CELLS = 1 << 25
+# More shards than one per this many terms would only cut a task's sums into crumbs.
+MIN_SHARD_TERMS = 256
 
 
-def shard_count(spark: SparkSession, settings: Settings) -> int:
-    """The session's shuffle partitions, or more if a shard of the whole vocabulary could otherwise be too large."""
-    needed = math.ceil(settings.num_terms * settings.num_topics / MAX_SHARD_CELLS)
-    return max(fixed_shuffle_width(spark), needed)
+def shard_count(settings: Settings, n_tasks: int) -> int:
+    """One shard for every two tasks that send sums, or more if a shard of the whole vocabulary could be too large."""
+    wanted = min(math.ceil(n_tasks / 2), math.ceil(settings.num_terms / MIN_SHARD_TERMS))
+    return max(wanted, math.ceil(settings.num_terms * settings.num_topics / MAX_SHARD_CELLS))
 
 
 class TermSums:
@@ -76,8 +77,7 @@ class TermSums:
 
 
 def summed_weights(shards: DataFrame, n_shards: int) -> DataFrame:
-    """``term`` and ``weights`` from the rows that tasks drained. Rows of other kinds are ignored."""
-    shards = shards.where("shard IS NOT NULL").selectExpr("shard", "shard_terms", "shard_sums")
+    """``term`` and ``weights`` from the rows that tasks drained."""
     return map_batches(shards.repartitionById(n_shards, "shard"), _add_shards, "term long, weights array<double>")
 
 

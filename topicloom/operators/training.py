@@ -6,12 +6,14 @@ import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from topicloom.functions.topics import topic_flags
 from topicloom.model import Settings, TopicModel
-from topicloom.operators.em_pass import TERM_COLUMNS, Start, block_rows, first_state, next_state, record_mixtures
+from topicloom.operators import em_pass
+from topicloom.operators.em_pass import BLOCK_COLUMNS, TERM_COLUMNS, Start
+from topicloom.operators.numbering import PLACE_BITS
 from topicloom.operators.term_sums import shard_count, summed_weights
 from topicloom.session import move_to, sibling_session
 from topicloom.storage.scratch import computed_once, scratch_path
@@ -22,18 +24,16 @@ log = logging.getLogger(__name__)
 DEFAULT_SEED = 42
 # Below this size a task costs more to start than to run.
 MIN_TOKENS_PER_TASK = 50_000
-# A smaller corpus is not worth checking for uneven tasks.
-MIN_TOKENS_TO_BALANCE = 2_000_000
+# Tasks are otherwise kept large, since each one sends a sum for every term that it has seen.
+MAX_TOKENS_PER_TASK = 8_000_000
 
 SESSION_SETTINGS = {
-    # The partitions of the first state last for the whole fit, so tiny ones are merged before they are cached.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A row of a state takes megabytes, so rows are buffered a few at a time, here and in the files below.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.parquet.columnarReaderBatchSize": "64",
 }
 STATE_FILE_OPTIONS = {
+    # The bulk is doubles and columns that are compressed already, neither of which a codec would shrink.
     "compression": "none",
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
@@ -77,7 +77,7 @@ def fit_model(
 def fit_with_mixtures(corpus: DataFrame, settings: Settings, iterations: int, start: Start = DEFAULT_SEED) -> Fit:
     """Like ``fit_model``, and keep each record's share of tokens per topic. Records without tokens drop out.
 
-    The corpus's other columns travel with it, compressed, so the result does not have to be joined back.
+    The corpus's other columns wait in storage, compressed, and are attached block by block after the last pass.
     """
     with Training(corpus, settings, start) as training:
         training.run_to(iterations)
@@ -93,8 +93,9 @@ class Training:
     """A fit in progress. Use it in a ``with`` block, which frees its caches and scratch data.
 
     After ``step``, ``blocks`` and ``model`` hold the sums of ``iteration``, where 0 stands for the starting shares.
-    States are cached, and written to shared storage every few iterations, so the loss of an executor costs at
-    most that many passes over its partitions.
+    The corpus is packed and stored once. Between passes only term counts and topic counts are cached. They are
+    written to shared storage every few iterations, so the loss of an executor costs at most that many passes over
+    its partitions.
     """
 
     def __init__(self, corpus: DataFrame, settings: Settings, start: Start, progress: Progress | None = None):
@@ -102,18 +103,20 @@ class Training:
             _check_compatible(start.settings, settings)
         self.settings = settings
         self.iteration = -1
+        self.n_tasks = 1
         self.blocks: DataFrame | None = None
         self.model: TopicModel | None = None
         self._corpus, self._start = corpus, start
         self._spark = sibling_session(corpus.sparkSession, SESSION_SETTINGS)
-        self._n_shards = shard_count(self._spark, settings)
         self._resumable = progress is not None
         self._progress = progress or Progress(scratch_path(self._spark, "training"), run_key="")
+        self._packed = StoredTable(self._spark, scratch_path(self._spark, "blocks"), STATE_FILE_OPTIONS)
         self._saved = StoredTable(self._spark, self._progress.path, STATE_FILE_OPTIONS)
         self._cached_states: list[DataFrame] = []
         self._earlier_models: list[TopicModel] = []
         if self._saved.notes.get("run_key") == self._progress.run_key:
-            self._adopt(self._saved.read(), self._saved.notes["iteration"])
+            self.iteration, self.n_tasks = self._saved.notes["iteration"], self._saved.notes["n_tasks"]
+            self._load()
             log.info("resuming after iteration %d", self.iteration)
 
     def __enter__(self) -> Training:
@@ -121,8 +124,7 @@ class Training:
 
     def __exit__(self, *error) -> None:
         self._forget_lineage()
-        if self.model is not None:
-            self.model.release()
+        self._packed.tidy(keep_current=False)
         self._saved.tidy(keep_current=self._resumable)
 
     def run_to(self, iterations: int) -> None:
@@ -133,20 +135,38 @@ class Training:
             self.step()
 
     def step(self) -> None:
-        """Go on to the next state, which is computed when its model or its blocks are first used."""
+        """Go on to the next state, which is computed when it is saved or its model or blocks are first used."""
         if self.model is None:
-            state = first_state(move_to(self._spark, self._corpus), self.settings, self._start, self._n_shards)
+            self.blocks, model = self._pack(), self._start
         else:
-            self._complete_state()
-            self._earlier_models.append(self.model)
-            state = next_state(self.blocks, self.model, self._n_shards)
-        self._cached_states.append(state.persist())
-        self._adopt(state, self.iteration + 1)
+            model = self._complete_model()
+        is_joined = isinstance(model, TopicModel) and not model.fits_broadcast
+        # Without a join, tasks and shards are sized here, so re-planning each pass would only add latency.
+        self._spark.conf.set("spark.sql.adaptive.enabled", is_joined)
+        self.cache_blocks()
+        num_topics = self.settings.num_topics
+        self._adopt(
+            em_pass.next_state(self.blocks, model, num_topics),
+            em_pass.next_weights(self.blocks, model, num_topics, shard_count(self.settings, self.n_tasks)),
+        )
+        self.iteration += 1
         log.info("running iteration %d", self.iteration)
+        # A pass with a joined model reads its predecessor twice, so its plan would double with each iteration.
+        is_due = self.iteration > 0 and self.iteration % self._progress.save_every == 0
+        if is_due or is_joined or not self.model.surely_fits_broadcast:
+            self._save()
+
+    def cache_blocks(self) -> DataFrame:
+        """The current ``blocks``, kept for the next pass once they have been computed."""
+        if not self.blocks.is_cached:
+            self._cached_states.append(self.blocks.persist())
+        return self.blocks
 
     def mixtures(self) -> DataFrame:
         """The records as in ``Fit``. Like ``model``, they can be used only inside the ``with`` block."""
-        mixtures = record_mixtures(self.blocks, self._corpus.schema)
+        sides = self.blocks.select("block_id", "topic_counts"), self._packed.read().select("block_id", "carried")
+        counts, carried = (self._dealt(side, max(self.n_tasks, sides[1].rdd.getNumPartitions())) for side in sides)
+        mixtures = em_pass.record_mixtures(counts.join(carried, ["task", "block_id"]), self._corpus.schema)
         return mixtures.withColumn("flags", topic_flags("topic_weights", self.settings.num_topics))
 
     def lasting(self, rows: DataFrame) -> DataFrame:
@@ -156,58 +176,55 @@ class Training:
     def lasting_model(self) -> TopicModel:
         return TopicModel(self.settings, self.lasting(self.model.weights), self.model.max_terms)
 
-    def _adopt(self, state: DataFrame, iteration: int) -> None:
+    def _pack(self) -> DataFrame:
+        """Store the corpus as blocks, and deal their term counts out to tasks of equal size, however it was split."""
+        size = Observation()
+        blocks = em_pass.packed_blocks(move_to(self._spark, self._corpus), self.settings.num_topics)
+        self._packed.commit(blocks.observe(size, F.sum("n_tokens").alias("n_tokens")), {})
+        n_tokens, cores = size.get["n_tokens"] or 1, self._spark.sparkContext.defaultParallelism
+        self.n_tasks = math.ceil(max(n_tokens / MAX_TOKENS_PER_TASK, min(n_tokens / MIN_TOKENS_PER_TASK, cores)))
+        return self._dealt(self._packed.read().select(*BLOCK_COLUMNS), self.n_tasks).drop("task")
+
+    @staticmethod
+    def _dealt(blocks: DataFrame, n_tasks: int) -> DataFrame:
+        """Give each block a ``task`` and move it there. The blocks of one split go to consecutive tasks."""
+        turn = F.shiftright("block_id", PLACE_BITS) + F.col("block_id").bitwiseAND((1 << PLACE_BITS) - 1)
+        return blocks.withColumn("task", (turn % n_tasks).cast("int")).repartitionById(n_tasks, "task")
+
+    def _adopt(self, blocks: DataFrame, weights: DataFrame) -> None:
         max_terms = None if self.model is None else self.model.max_terms
-        self.iteration, self.blocks = iteration, block_rows(state)
-        self.model = TopicModel(self.settings, summed_weights(state, self._n_shards), max_terms)
+        self.blocks, self.model = blocks, TopicModel(self.settings, weights, max_terms)
 
-    def _complete_state(self) -> None:
-        """Compute the current state by summing its weights, let go of its predecessor, and save it if that is due."""
-        n_tokens = self.model.topic_totals.sum()
-        while len(self._cached_states) > 1:
-            self._cached_states.pop(0).unpersist()
+    def _complete_model(self) -> TopicModel:
+        """Sum the current weights, which computes the last cached state, and let go of what came before that."""
         if self.model.fits_broadcast:
-            is_due = self.iteration % self._progress.save_every == 0 if self.iteration else self._is_uneven(n_tokens)
-            self._tune_for(n_tokens)
-        else:
-            # A pass with a joined model reads its predecessor twice, so its plan would double with each iteration.
-            is_due = True
-        if is_due and self._cached_states:
-            self._save(self._cached_states[0])
-
-    def _is_uneven(self, n_tokens: float) -> bool:
-        """Whether one task has over twice its share of the blocks, as with one huge compressed file.
-
-        Saving the state cures that, because its files are read back in splits of equal size.
-        """
-        if n_tokens < MIN_TOKENS_TO_BALANCE:
-            return False
-        sizes = self.blocks.groupBy(F.spark_partition_id()).count()
-        largest, n_blocks, n_tasks = sizes.agg(F.max("count"), F.sum("count"), F.count("count")).first()
-        return largest > 2 * math.ceil(n_blocks / max(n_tasks, self._spark.sparkContext.defaultParallelism))
-
-    def _tune_for(self, n_tokens: float) -> None:
-        # Every pass has the same plan and an even shuffle, so re-planning would only add latency.
-        self._spark.conf.set("spark.sql.adaptive.enabled", "false")
-        tasks = max(1, math.ceil(n_tokens / MIN_TOKENS_PER_TASK))
-        self._n_shards = min(self._n_shards, math.ceil(tasks / 2))
-        if self.iteration == 0 and tasks < self._spark.sparkContext.defaultParallelism:
-            self.blocks = self.blocks.coalesce(tasks)
-
-    def _save(self, state: DataFrame) -> None:
-        notes = {"run_key": self._progress.run_key, "iteration": self.iteration}
-        self._saved.commit(state.withColumn("block", F.monotonically_increasing_id()), notes)
-        saved = self._saved.read()
-        self.blocks, self.model.weights = block_rows(saved), summed_weights(saved, self._n_shards)
+            self.model.broadcast()
+        while len(self._cached_states) > 1 + self.blocks.is_cached:
+            self._cached_states.pop(0).unpersist()
+        if len(self._earlier_models) > 1:
+            self._earlier_models[-2].evict()
+        self._earlier_models.append(self.model)
+        return self.model
+
+    def _save(self) -> None:
+        notes = {"run_key": self._progress.run_key, "iteration": self.iteration, "n_tasks": self.n_tasks}
+        self._saved.commit(self.blocks.unionByName(self.model.weights, allowMissingColumns=True), notes)
         self._forget_lineage()
+        self._load()
         self._saved.tidy()
 
+    def _load(self) -> None:
+        saved = self._saved.read()
+        blocks = saved.where("block_id IS NOT NULL").drop("term", "weights")
+        self._adopt(blocks, saved.where("term IS NOT NULL").select("term", "weights"))
+
     def _forget_lineage(self) -> None:
         """Free what is only needed for recomputing states that have not been saved."""
         while self._cached_states:
             self._cached_states.pop().unpersist()
-        while self._earlier_models:
-            self._earlier_models.pop().release()
+        for model in filter(None, [*self._earlier_models, self.model]):
+            model.release()
+        self._earlier_models.clear()
 
 
 def _check_compatible(start: Settings, wanted: Settings) -> None:
