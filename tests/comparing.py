@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import inspect
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +23,16 @@ QUERIES = {
 Rows = DataFrame | pa.Table | Iterable[tuple]
 
 
+class Roughly(float):
+    """An expected number that need only be met to four decimals."""
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def rows_of(rows: Rows) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
@@ -43,5 +55,5 @@ def _exact_part(row: tuple) -> list[str]:
 
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and wanted is not None:
-        return math.isclose(got, wanted, rel_tol=1e-8, abs_tol=1e-12)
+        return math.isclose(got, wanted, rel_tol=1e-8, abs_tol=1e-4 if isinstance(wanted, Roughly) else 1e-12)
     return got == wanted

@@ -11,10 +11,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.expected import counted, grouped
 from topicloom.operators import batches, cooccurrence
-from topicloom.operators.sketches import frequent_keywords
+from topicloom.operators.clicks import ClickModel, prediction_quality
+from topicloom.operators.sketches import frequent_keywords, weight_percentiles
 from topicloom.plans.corpus import estimate_vocabulary, store_vocabulary_sketches
 from topicloom.queries import keywords, models, topics
 from topicloom.session import small_table
@@ -114,3 +115,27 @@ def test_pair_counts_stay_exact_when_anchors_are_split_over_tasks_and_batches(sp
     both = Counter(pair for words in lists for pair in combinations(sorted(set(words)), 2))
     pairs = cooccurrence.frequent_pairs(records, min_records=5).drop("lift")
     assert_same_rows(pairs, [(*pair, n) for pair, n in both.items() if n >= 5])
+
+
+def test_stripes_are_counted_once_beyond_the_broadcast_budget(spark, odd, tiny_broadcast_budget):
+    assert plan_of(keywords.keyword_cooccurrence(spark, odd.folder)).count("MapInArrow") == 1
+
+
+def test_percentiles_keep_their_rank_error_when_many_sketches_are_merged(spark):
+    mixtures = spark.range(0, 400_000, 1, 40).selectExpr("array(id / 400000D) AS topic_weights")
+    estimates = weight_percentiles(mixtures, (10, 50, 99))
+    assert plan_of(estimates).count("Exchange") == 2
+    assert sorted(rows_of(estimates)) == [(0, pct, pytest.approx(pct / 100, abs=0.001)) for pct in (10, 50, 99)]
+
+
+def test_the_auc_is_exact_however_rare_clicks_are(spark):
+    rng = random.Random(0)
+    patterns = [[rng.randrange(2) for _ in range(3)] for _ in range(400)]
+    clicked, days = [rng.random() < 0.1 + 0.5 * flags[2] for flags in patterns], [1, 2] * 200
+    schema = "day int, flags array<int>, clicked boolean"
+    examples = small_table(spark, schema, day=days, flags=patterns, clicked=clicked)
+    model = ClickModel(math.log(1e-4), (0.001, 0.002, 0.004), 1e-4)
+    for day, auc in rows_of(prediction_quality(examples, model, "day").select("day", "auc")):
+        ranks = np.array(patterns) @ [1, 2, 4]
+        hits, misses = (ranks[(np.array(days) == day) & (np.array(clicked) == label)] for label in (True, False))
+        assert auc == pytest.approx((1 + np.sign(hits[:, None] - misses)).mean() / 2)

@@ -48,8 +48,8 @@ def numbered_dictionary(records: DataFrame) -> DataFrame:
     return number_keywords(count_keywords(records))
 
 
-def look_up(rows: DataFrame, dictionary: DataFrame, key: str = "keyword") -> DataFrame:
-    """Join rows with their entry of a numbered dictionary, by ``keyword`` or by ``term_index``.
+def look_up(rows: DataFrame, dictionary: DataFrame, key: str = "keyword", keep_unlisted: bool = False) -> DataFrame:
+    """Join rows with their entry of a numbered dictionary, by ``keyword`` or by ``term_index``. Rows are read once.
 
     A dictionary grows with the logs, and its commonest keywords would swamp single tasks of a shuffle join. So a
     keyword is broadcast if its share of all counts is at least its share of the broadcast budget. Shares sum to
@@ -59,11 +59,17 @@ def look_up(rows: DataFrame, dictionary: DataFrame, key: str = "keyword") -> Dat
     size = 2 * F.octet_length("keyword").cast("long") + BROADCAST_ROW_BYTES
     n_total, n_bytes = dictionary.agg(total("n"), total(size)).first()
     if n_bytes <= budget:
-        return rows.join(F.broadcast(dictionary), key)
+        return rows.join(F.broadcast(dictionary), key, "left" if keep_unlisted else "inner")
     is_common = F.col("n") / n_total * budget >= size
-    common = F.broadcast(dictionary.where(is_common))
-    rare_rows = rows.join(common, key, "left_anti")
-    return rows.join(common, key).unionByName(rare_rows.join(dictionary.where(~is_common), key))
+    entry = F.struct(*(name for name in dictionary.columns if name != key))
+    common = dictionary.where(is_common).select(key, entry.alias("_common"))
+    # Rows that have their entry already get a salt that scatters them. That of the others is 0, computed from a
+    # column because Spark would take a constant out of the join key.
+    rare = dictionary.where(~is_common).select(key, (F.col("n") * 0).alias("_salt"), entry.alias("_rare"))
+    salt = F.when(F.col("_common").isNull(), 0).otherwise(F.xxhash64(*rows.columns))
+    joined = rows.join(F.broadcast(common), key, "left").withColumn("_salt", salt).join(rare, [key, "_salt"], "left")
+    found = joined.withColumn("_entry", F.coalesce("_common", "_rare"))
+    return found.where(F.col("_entry").isNotNull() | keep_unlisted).select(*rows.columns, "_entry.*")
 
 
 def term_frequencies(records: DataFrame, dictionary: DataFrame) -> DataFrame:

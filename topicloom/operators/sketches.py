@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from topicloom.functions.topics import row_per_topic
@@ -20,15 +20,13 @@ MERGE_GROUPS = 256
 def daily_vocabulary_sketches(records: DataFrame, day: str) -> DataFrame:
     """Per value of the column ``day``: the exact ``n_tokens`` and a ``sketch`` of the distinct keywords."""
     # The sketch skips empty strings, but the empty keyword counts, so it is given hashes.
-    sketch = F.hll_sketch_agg(F.xxhash64("keyword"), HLL_BITS)
-    return row_per_keyword(records, day).groupBy(day).agg(F.count(F.lit(1)).alias("n_tokens"), sketch.alias("sketch"))
+    return _distinct_sketches(row_per_keyword(records, day), [day], F.xxhash64("keyword"), "n_tokens")
 
 
 def daily_reach_sketches(flagged: DataFrame, day: str) -> DataFrame:
     """Per topic and ``day``: the exact ``n_flagged`` records and a ``sketch`` of their distinct viewers."""
     hits = row_per_topic(flagged, day, "viewer_id", flag="flags").where("flag = 1")
-    sketch = F.hll_sketch_agg("viewer_id", HLL_BITS)
-    return hits.groupBy("topic", day).agg(F.count(F.lit(1)).alias("n_flagged"), sketch.alias("sketch"))
+    return _distinct_sketches(hits, ["topic", day], F.col("viewer_id"), "n_flagged")
 
 
 def distinct_overall() -> Column:
@@ -51,8 +49,7 @@ def frequent_keywords(records: DataFrame, min_share: float) -> DataFrame:
     # A frequent-items sketch with m counters is off by at most 3.5 / m of the total.
     counters = math.ceil(3.5 * 8 / min_share)
     cutoff = 0.75 * min_share
-    tokens = row_per_keyword(records, (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
-    grouped = tokens.groupBy("merge_group").agg(
+    grouped = _by_merge_group(row_per_keyword(records)).agg(
         F.expr(f"approx_top_k_accumulate(keyword, {counters}) AS sketch"), F.count(F.lit(1)).alias("n")
     )
     # Spark fails when it combines no sketches at all; with a constant key, empty input gives no group instead.
@@ -66,6 +63,20 @@ def frequent_keywords(records: DataFrame, min_share: float) -> DataFrame:
 
 def weight_percentiles(mixtures: DataFrame, percents: Sequence[int], rank_error: float = 0.0005) -> DataFrame:
     """``topic``, ``pct`` and that percentile of the topic's ``weight``, within ``rank_error`` of the true rank."""
-    estimate = F.percentile_approx("weight", [percent / 100 for percent in percents], math.ceil(1 / rank_error))
-    by_topic = row_per_topic(mixtures, weight="topic_weights").groupBy("topic").agg(estimate.alias("weights"))
+    # A KLL sketch of size k is off by less than 3 / k in 99 of 100 cases, and hardly ever by twice as much.
+    sketch = F.kll_sketch_agg_double("weight", math.ceil(3 / rank_error))
+    grouped = _by_merge_group(row_per_topic(mixtures, weight="topic_weights"), "topic").agg(sketch.alias("sketch"))
+    shares = F.lit([percent / 100 for percent in percents])
+    estimate = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), shares)
+    by_topic = grouped.groupBy("topic").agg(estimate.alias("weights"))
     return by_topic.select("topic", F.inline(F.arrays_zip(F.lit(list(percents)), "weights")).alias("pct", "weight"))
+
+
+def _by_merge_group(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy(*keys, "merge_group")
+
+
+def _distinct_sketches(rows: DataFrame, keys: Sequence[str], value: Column, count: str) -> DataFrame:
+    sketch = F.hll_sketch_agg(value, HLL_BITS)
+    grouped = _by_merge_group(rows, *keys).agg(F.count(F.lit(1)).alias("n"), sketch.alias("sketch"))
+    return grouped.groupBy(*keys).agg(F.sum("n").alias(count), F.hll_union_agg("sketch").alias("sketch"))

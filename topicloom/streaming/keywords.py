@@ -88,7 +88,9 @@ class UnseenKeywords:
         records = batch.rows.withColumn("received_day", received_day())
         first_day, last_day = records.agg(F.min("received_day"), F.max("received_day")).first()
         before = self._tally.read().where(F.col("received_day").between(first_day, last_day))
-        changes = self._count_unseen(records, model).persist()
+        tokens = row_per_keyword(records, "record_id", "received_day", "received_at", of=F.array_distinct("keywords"))
+        unseen = mark_known(tokens, known=model).where("NOT known").select(*SIGHTING, "received_at").persist()
+        changes = self._count_sightings(unseen).persist()
         try:
             after = self._tally.merged(changes.unionByName(before))
             alerts = self._over_threshold(after).join(self._over_threshold(before), SIGHTING, "left_anti")
@@ -97,10 +99,9 @@ class UnseenKeywords:
             self._tally.upsert(batch, changes)
         finally:
             changes.unpersist()
+            unseen.unpersist()
 
-    def _count_unseen(self, records: DataFrame, model: TopicModel) -> DataFrame:
-        tokens = row_per_keyword(records, "record_id", "received_day", "received_at", of=F.array_distinct("keywords"))
-        unseen = mark_known(tokens, known=model).where("NOT known")
+    def _count_sightings(self, unseen: DataFrame) -> DataFrame:
         counts = unseen.groupBy(*SIGHTING).agg(F.count(F.lit(1)).alias("n_records"))
         # Spark applies the limit on the rank before the shuffle, so a flood of one keyword is not gathered.
         rank = F.row_number().over(Window.partitionBy(*SIGHTING).orderBy("received_at"))
