@@ -1,13 +1,14 @@
 """Saving and loading topic models.
 
-A model is a folder of Parquet files with ``term`` and ``weights``, plus ``_model.json`` with its settings. That
-file is written last, so a folder without it is a half-written model. Tables that belong to the model, such as its
-dictionary, lie below ``_attached``, where readers of the weights don't look.
+A model is a ``StoredTable`` of ``term`` and ``weights``, whose notes hold its settings. A save writes everything
+beside the older model and switches over last, so after a stop at any point the old or the new model loads. Nothing
+is deleted. Tables that belong to the model, such as its dictionary, are written before that switch as well.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Mapping
 from dataclasses import asdict
 
@@ -17,9 +18,11 @@ from pyspark.sql.types import StructType
 
 from topicloom.model import Settings, TopicModel
 from topicloom.sources.tables import Tables
-from topicloom.storage.files import child_names, join_path, read_json, refuse_overlap, write_json
+from topicloom.storage.files import child_names, join_path, refuse_overlap, write_json
+from topicloom.storage.stored_table import StoredTable
 
-MANIFEST = "_model.json"
+# The first file of every model folder, by which even a half-written one is recognised.
+MARKER = "_topic_model.json"
 WEIGHTS_SCHEMA = "term long, weights array<double>"
 
 
@@ -45,29 +48,34 @@ def model_files(spark: SparkSession, path: str) -> list[str]:
 
 def check_model_path(spark: SparkSession, path: str) -> None:
     """Raise if saving to ``path`` would replace anything other than a model, whole or half-written."""
-    if foreign := [name for name in child_names(spark, path) if not name.startswith(("part-", "_", "."))]:
-        raise FileExistsError(f"{path} is not a model folder: it holds {foreign[0]}")
+    names = child_names(spark, path)
+    if names and not any(name.startswith(MARKER) for name in names):
+        raise FileExistsError(f"{path} is not a model folder: it holds {names[-1]}")
 
 
 def save_model(
     model: TopicModel, path: str, notes: dict | None = None, attachments: Mapping[str, DataFrame] | None = None
 ) -> TopicModel:
-    """Check the model, write it to ``path`` in place of any older one, and return it as read from there."""
+    """Check the model, make it the one at ``path``, and return it as read from there.
+
+    A model without terms never takes the place of one that has some.
+    """
     spark, attachments = model.weights.sparkSession, attachments or {}
     check_model_path(spark, path)
     refuse_overlap(spark, {file.rpartition("/")[0] for file in model.weights.inputFiles()}, [path])
     n_terms = _checked_size(model, "the model to be saved")
-    model.weights.selectExpr("CAST(term AS long) AS term", "weights").write.mode("overwrite").parquet(path)
-    for name, table in attachments.items():
-        table.write.parquet(_attachment_path(path, name))
-    manifest = {
-        "settings": asdict(model.settings),
-        "n_terms": n_terms,
-        "notes": notes or {},
-        "attachments": {name: table.schema.jsonValue() for name, table in attachments.items()},
-    }
-    write_json(spark, join_path(path, MANIFEST), manifest)
-    return _open(spark, path, manifest)
+    table = StoredTable(spark, path)
+    if not n_terms and table.notes.get("n_terms"):
+        raise InvalidModelError(f"the model to be saved has no terms, so the one at {path} is kept")
+    if not table.parts:
+        write_json(spark, join_path(path, MARKER), {"format": 2})
+    attached = {}
+    for name, rows in attachments.items():
+        attached[name] = {"folder": f"{name}-{uuid.uuid4().hex}", "schema": rows.schema.jsonValue()}
+        rows.write.parquet(join_path(path, attached[name]["folder"]))
+    about = {"settings": asdict(model.settings), "n_terms": n_terms, "notes": notes or {}, "attachments": attached}
+    table.commit(model.weights.selectExpr("CAST(term AS long) AS term", "weights"), about)
+    return _open(table)
 
 
 def load_model(spark: SparkSession, path: str, num_topics: int | None = None) -> TopicModel:
@@ -82,8 +90,8 @@ def load_model(spark: SparkSession, path: str, num_topics: int | None = None) ->
         versions = ModelVersions(spark, path)
         if latest := versions.latest():
             path = versions.path(latest)
-        manifest = _manifest(spark, path)
-        model, saved_terms = _open(spark, path, manifest), manifest["n_terms"]
+        model = _open(_complete_table(spark, path))
+        saved_terms = model.max_terms
     if num_topics not in (None, model.settings.num_topics):
         raise ValueError(f"the model at {path} has {model.settings.num_topics} topics, not {num_topics}")
     n_terms = _checked_size(model, f"the model at {path}")
@@ -94,16 +102,18 @@ def load_model(spark: SparkSession, path: str, num_topics: int | None = None) ->
 
 def load_attachment(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A table that was saved together with the model."""
-    schemas = _manifest(spark, path)["attachments"]
-    if name not in schemas:
-        raise InvalidModelError(f"the model at {path} has no {name}")
-    return spark.read.schema(StructType.fromJson(schemas[name])).parquet(_attachment_path(path, name))
+    folder, schema = _attachment(spark, path, name)
+    return spark.read.schema(schema).parquet(folder)
+
+
+def weights_folder(spark: SparkSession, path: str) -> str:
+    """Where the current weights of the model at ``path`` lie, as plain Parquet files."""
+    return join_path(path, *_complete_table(spark, path).parts)
 
 
 def saved_notes(spark: SparkSession, path: str) -> dict | None:
     """The notes of the complete model at ``path``, or None if there is none."""
-    manifest = read_json(spark, join_path(path, MANIFEST))
-    return None if manifest is None else manifest["notes"]
+    return StoredTable(spark, path).notes.get("notes")
 
 
 class ModelVersions:
@@ -131,25 +141,26 @@ class ModelVersions:
 
     def attachments(self, name: str) -> DataFrame:
         """The tables of that name of all complete versions, as one."""
-        paths = [self.path(version) for version in self.numbers()]
-        schema = load_attachment(self.spark, paths[-1], name).schema
-        return self.spark.read.schema(schema).parquet(*(_attachment_path(path, name) for path in paths))
+        folders, schemas = zip(*(_attachment(self.spark, self.path(version), name) for version in self.numbers()))
+        return self.spark.read.schema(schemas[-1]).parquet(*folders)
 
 
-def _attachment_path(path: str, name: str) -> str:
-    return join_path(path, "_attached", name)
+def _attachment(spark: SparkSession, path: str, name: str) -> tuple[str, StructType]:
+    attached = _complete_table(spark, path).notes["attachments"]
+    if name not in attached:
+        raise InvalidModelError(f"the model at {path} has no {name}")
+    return join_path(path, attached[name]["folder"]), StructType.fromJson(attached[name]["schema"])
 
 
-def _manifest(spark: SparkSession, path: str) -> dict:
-    manifest = read_json(spark, join_path(path, MANIFEST))
-    if manifest is None:
-        raise InvalidModelError(f"no complete model at {path}: {MANIFEST} is missing")
-    return manifest
+def _complete_table(spark: SparkSession, path: str) -> StoredTable:
+    table = StoredTable(spark, path)
+    if "settings" not in table.notes:
+        raise InvalidModelError(f"no complete model at {path}")
+    return table
 
 
-def _open(spark: SparkSession, path: str, manifest: dict) -> TopicModel:
-    weights = spark.read.schema(WEIGHTS_SCHEMA).parquet(path)
-    return TopicModel(Settings(**manifest["settings"]), weights, manifest["n_terms"])
+def _open(table: StoredTable) -> TopicModel:
+    return TopicModel(Settings(**table.notes["settings"]), table.read(), table.notes["n_terms"])
 
 
 def _checked_size(model: TopicModel, description: str) -> int:
