@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import STX
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.samples import line
 from topicloom.functions.hashing import bucket
 from topicloom.functions.lines import LineFormat, folder_day, required_folder_day
 from topicloom.functions.topics import flag_text, topic_flags
 from topicloom.operators.records import malformed_lines, parse_records
+from topicloom.queries import logs
 from topicloom.session import small_table
 
 
@@ -116,3 +117,8 @@ def test_folder_day_is_the_last_date_among_the_folders(spark):
     assert dict(rows_of(paths.select("path", folder_day(F.col("path"))))) == days
     with pytest.raises(SparkRuntimeException, match="no date in the folders"):
         paths.select(required_folder_day(F.col("path"))).collect()
+
+
+@pytest.mark.parametrize("query", [logs.extract_field, logs.tokenize_keywords])
+def test_parsing_shuffles_nothing(spark, odd, query):
+    assert "Exchange" not in plan_of(query(spark, odd.folder))

@@ -3,20 +3,31 @@
 from __future__ import annotations
 
 import gzip
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.samples import line
+from tests.test_jobs import files_in, stopping
 from topicloom.model import Settings, TopicModel
 from topicloom.operators.numbering import index_lines
 from topicloom.session import sibling_session, small_table
 from topicloom.sources.logs import LineCounts, LogSource, MalformedLinesError
-from topicloom.sources.models import InvalidModelError, catalog_address, load_attachment, load_model, save_model
+from topicloom.sources.models import (
+    InvalidModelError,
+    catalog_address,
+    load_attachment,
+    load_model,
+    save_model,
+    weights_folder,
+)
+from topicloom.storage import stored_table
 from topicloom.storage.files import refuse_overlap
 from topicloom.storage.scratch import shared_folder
 from topicloom.storage.stored_table import StoredTable
@@ -55,6 +66,12 @@ def test_text_lines_are_numbered_in_input_order_however_files_are_split(spark, t
     lines = LogSource.from_text(session, str(tmp_path)).pinned().lines
     numbered = index_lines(lines).join(lines, "record_id").select("record_index", "line")
     assert sorted(rows_of(numbered)) == [(number, str(number)) for number in range(600)]
+    assert sorted(rows_of(lines.drop("file_path"))) == [(n, n % 200 + 1, str(n)) for n in range(600)]
+
+
+def test_a_folder_of_parquet_files_is_a_table_whatever_its_name(spark, tmp_path):
+    pq.write_table(pa.table({"record_id": [7], "line": [line("a")]}), tmp_path / "part-0.snappy.parquet")
+    assert rows_of(LogSource.open(spark, str(tmp_path)).records().select("record_id", "keywords")) == [(7, ["a"])]
 
 
 def test_screening_replaces_the_quarantine_or_fails(spark, tmp_path):
@@ -66,7 +83,7 @@ def test_screening_replaces_the_quarantine_or_fails(spark, tmp_path):
     assert dict(rows_of(spark.read.parquet(quarantine).select("line", "reason"))) == {"": "blank", "short": "short"}
     assert clean.screen(quarantine) == clean.screen(None) == LineCounts(n_lines=1, n_malformed=0)
     assert spark.read.parquet(quarantine).isEmpty()
-    with pytest.raises(MalformedLinesError, match="2 of 3 lines have no field 18.*dirty"):
+    with pytest.raises(MalformedLinesError, match="2 lines have no field 18.*dirty"):
         dirty.screen(None)
 
 
@@ -137,23 +154,53 @@ def test_bad_weights_are_neither_saved_nor_loaded(spark, tmp_path, row, problem)
         save_model(model_of(spark, rows), str(tmp_path / "refused"))
     assert not (tmp_path / "refused").exists()
     save_model(TopicModel(SETTINGS, model_of(spark, GOOD_ROWS).weights.coalesce(1)), str(tmp_path / "model"))
-    pq.write_table(model_of(spark, [GOOD_ROWS[0], row]).weights.toArrow().slice(1), tmp_path / "model" / "more.parquet")
+    folder = weights_folder(spark, str(tmp_path / "model"))
+    pq.write_table(model_of(spark, [GOOD_ROWS[0], row]).weights.toArrow().slice(1), f"{folder}/more.parquet")
     with pytest.raises(InvalidModelError, match=problem):
         load_model(spark, str(tmp_path / "model"))
 
 
 def test_half_written_models_are_not_loaded(spark, tmp_path):
-    save_model(model_of(spark, GOOD_ROWS), str(tmp_path / "whole"))
-    half = tmp_path / "half"
-    half.mkdir()
-    pq.write_table(pa.table({"term": [0], "weights": [[1.0, 1.0]]}), half / "part-0.parquet")
+    whole, half = tmp_path / "whole", tmp_path / "half"
+    save_model(model_of(spark, GOOD_ROWS), str(whole))
+    weights = half / Path(weights_folder(spark, str(whole))).name
+    weights.mkdir(parents=True)
+    pq.write_table(pa.table({"term": [0], "weights": [[1.0, 1.0]]}), weights / "part-0.parquet")
     with pytest.raises(InvalidModelError, match="no complete model"):
         load_model(spark, str(half))
-    (half / "_model.json").write_text((tmp_path / "whole" / "_model.json").read_text())
+    for manifest in whole.glob("*.json"):
+        (half / manifest.name).write_text(manifest.read_text())
     with pytest.raises(InvalidModelError, match="saved with 2 terms but has 1"):
         load_model(spark, str(half))
 
 
+def test_a_folder_of_log_parts_is_not_taken_for_a_model(spark, tmp_path):
+    (tmp_path / "part-00000").write_text(line("a"))
+    (tmp_path / "_SUCCESS").touch()
+    before = files_in(tmp_path)
+    with pytest.raises(FileExistsError, match="not a model folder"):
+        save_model(model_of(spark, GOOD_ROWS), str(tmp_path))
+    assert files_in(tmp_path) == before
+
+
+def test_a_stopped_or_empty_save_leaves_the_old_model(spark, tmp_path):
+    path, new = str(tmp_path), model_of(spark, GOOD_ROWS[:1])
+    save_model(model_of(spark, GOOD_ROWS), path, attachments={"extra": spark.range(2)})
+    for stop in (
+        stopping(DataFrameWriter, "parquet", lambda _, folder: "/extra-" in folder),
+        stopping(DataFrameWriter, "parquet", lambda _, folder: "/part-" in folder),
+        stopping(stored_table, "write_json"),
+    ):
+        with stop:
+            save_model(new, path, attachments={"extra": spark.range(3)})
+    with pytest.raises(InvalidModelError, match="has no terms"):
+        save_model(TopicModel(SETTINGS, new.weights.limit(0)), path)
+    assert sorted(rows_of(load_model(spark, path).weights)) == GOOD_ROWS
+    assert load_attachment(spark, path, "extra").count() == 2
+    save_model(new, path)
+    assert rows_of(load_model(spark, path).weights) == GOOD_ROWS[:1]
+
+
 def test_models_load_from_the_catalog(spark, odd):
     assert load_model(spark, catalog_address(odd.folder, "coarse")).settings == Settings.with_default_priors(3)
     with pytest.raises(ValueError, match="no model 'other'"):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.lines import MALFORMED_STATUSES, STATUSES
 from topicloom.operators.records import with_keyword_field
 from topicloom.operators.vocabulary import total
-from topicloom.sources.logs import LogSource
+from topicloom.sources.logs import LogSource, located
 from topicloom.storage.scratch import computed_once
 
 
@@ -16,13 +16,16 @@ def audit_log_files(source: LogSource, quarantine: str) -> DataFrame:
     """Count each file's lines by status, and replace ``quarantine`` with the malformed lines and their reasons.
 
     The logs are scanned once: well-formed lines shrink to counts, while malformed ones keep all their columns.
+    A malformed line of a text file is given with its ``line_number``.
     """
     source.check_outputs(quarantine)
     status = source.line_format.status(F.col("line"), F.col("keyword_field"))
-    classed = with_keyword_field(source.spread_lines, source.line_format).withColumn("status", status)
+    classed = with_keyword_field(source.lines, source.line_format).withColumn("status", status)
     rejected = F.when(F.col("status").isin(*MALFORMED_STATUSES), F.struct(*source.lines.columns))
-    tally = computed_once(classed.groupBy("file_path", "status", rejected.alias("rejected")).count())
+    place = ["file_path"] if source.stable_ids else ["file_path", "split_start"]
+    groups = classed.groupBy(*place, "status", rejected.alias("rejected"))
+    tally = computed_once(groups.agg(F.count(F.lit(1)).alias("n"), F.min("record_id").alias("first_id")))
     malformed = tally.where(F.col("rejected").isNotNull()).select("rejected.*", F.col("status").alias("reason"))
-    malformed.write.mode("overwrite").parquet(quarantine)
-    by_status = (total(F.when(F.col("status") == name, F.col("count"))).alias(f"n_{name}") for name in STATUSES)
-    return tally.groupBy("file_path").agg(total("count").alias("n_lines"), *by_status)
+    (malformed if source.stable_ids else located(malformed, tally)).write.mode("overwrite").parquet(quarantine)
+    by_status = (total(F.when(F.col("status") == name, F.col("n"))).alias(f"n_{name}") for name in STATUSES)
+    return tally.groupBy("file_path").agg(total("n").alias("n_lines"), *by_status)

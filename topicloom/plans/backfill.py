@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.functions.hashing import fingerprint
 from topicloom.functions.lines import folder_day, required_folder_day
 from topicloom.model import TopicModel
 from topicloom.operators.enrichment import enrich
@@ -36,25 +37,25 @@ def backfill_days(
     """Write the records of ``days`` (by default all) with their converged flags to ``output``/folder_day=DAY.
 
     A day is marked once its records and its malformed lines are written. Marked days are skipped unless ``redo``
-    is set, the model has changed, or the day has gained or lost lines. Other days' folders are never touched.
+    is set, or the model or the day's files have changed. Other days' folders and text files are never touched.
     Days are taken ``days_per_pass`` at a time, which bounds the work that a stop can cost. Returns the days written.
     """
     spark = source.spark
     source.check_outputs(output, quarantine, other_inputs=model_files(spark, model_path))
     model = load_model(spark, model_path)
     key = run_key(model_key(model), source.line_format)
-    extents = _day_extents(source.lines)
+    extents = _day_extents(source, days)
 
     def mark(day: date) -> dict:
-        return {"run_key": key, "n_lines": extents[day].n_lines}
+        return {"run_key": key, "files": extents[day].files}
 
-    wanted = extents.keys() if days is None else extents.keys() & set(days)
-    pending = sorted(day for day in wanted if redo or read_json(spark, _day_path(output, day, FINISHED)) != mark(day))
+    pending = sorted(day for day in extents if redo or read_json(spark, _day_path(output, day, FINISHED)) != mark(day))
     for first in range(0, len(pending), days_per_pass):
         chosen = pending[first : first + days_per_pass]
-        # The range of paths is implied by the days, but unlike them it reaches the scan and skips files there.
+        # The range of paths is implied by the days, but unlike them it lets the scan of a table skip row groups.
         paths = min(extents[day].first_path for day in chosen), max(extents[day].last_path for day in chosen)
-        _write_days(source.where(F.col("file_path").between(*paths)), chosen, model, output, quarantine)
+        in_range = source.where(F.col("file_path").between(*paths)) if source.stable_ids else source
+        _write_days(in_range, chosen, model, output, quarantine)
         for day in chosen:
             write_json(spark, _day_path(output, day, FINISHED), mark(day))
             log.info("finished %s", day)
@@ -71,18 +72,20 @@ def _day_path(root: str, day: date, *names: str) -> str:
     return join_path(root, f"folder_day={day}", *names)
 
 
-def _day_extents(lines: DataFrame) -> dict:
-    """Per folder day its number of lines and its first and last file."""
-    files = lines.groupBy("file_path").count()
+def _day_extents(source: LogSource, days: Iterable[date] | None) -> dict:
+    """Per wanted folder day, a fingerprint of its files, and the first and the last of them."""
+    files = source.files() if days is None else source.files().where(folder_day(F.col("file_path")).isin(list(days)))
     extents = files.groupBy(required_folder_day(F.col("file_path")).alias("day")).agg(
-        F.sum("count").alias("n_lines"), F.min("file_path").alias("first_path"), F.max("file_path").alias("last_path")
+        fingerprint("file_path", "version").alias("files"),
+        F.min("file_path").alias("first_path"),
+        F.max("file_path").alias("last_path"),
     )
     return {extent.day: extent for extent in extents.collect()}
 
 
 def _write_days(source: LogSource, days: list[date], model: TopicModel, output: str, quarantine: str | None) -> None:
     day = folder_day(F.col("file_path"))
-    source = source.where(day.isin(days))
+    source = source.where(day.isin(days)).pinned()
     if quarantine is None:
         source.screen(None)
     else:

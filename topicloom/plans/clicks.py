@@ -43,5 +43,5 @@ def score_clicks(source: LogSource, model: TopicModel, model_name: str, path: st
     click_model = load_click_model(source.spark, path, model_name)
     if click_model is None:
         return source.records().select("record_id", F.lit(None).cast("double").alias("click_probability"))
-    flagged = with_mixtures(with_terms(source.records(), model.settings, "record_id"), model)
+    flagged = with_mixtures(with_terms(source.spread_records(), model.settings, "record_id"), model)
     return flagged.select("record_id", click_model.probability(F.col("flags")).alias("click_probability"))

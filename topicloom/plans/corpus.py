@@ -46,7 +46,7 @@ def build_corpus(source: LogSource, path: str, num_buckets: int = DEFAULT_BUCKET
             arrays = [parts[field.name].cast(field.type) for field in fields]
             yield {"record_id": batch["record_id"], "features": pa.StructArray.from_arrays(arrays, fields=fields)}
 
-    corpus = with_buckets(source.records(), "record_id", num_buckets=num_buckets)
+    corpus = with_buckets(source.spread_records(), "record_id", num_buckets=num_buckets)
     map_batches(corpus, work, VECTORS).write.parquet(path)
 
 

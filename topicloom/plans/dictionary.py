@@ -7,13 +7,13 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.times import received_day
-from topicloom.operators.vocabulary import count_keywords
+from topicloom.operators.vocabulary import count_keywords, total
 from topicloom.sources.logs import LogSource
 from topicloom.storage.files import exists
 from topicloom.storage.scratch import scratch_table
@@ -45,14 +45,25 @@ def read_entries(spark: SparkSession, path: str) -> DataFrame:
 
 
 def build_dictionary(source: LogSource, output: str, *, quarantine: str | None) -> DictionaryReport:
-    """Count every keyword and write the entries as text. If ``output`` exists, fail before changing anything."""
+    """Count every keyword and write the entries as text. If ``output`` exists, fail before changing anything.
+
+    The logs are scanned once: malformed lines pass through the count as keys of their own.
+    """
     source.check_outputs(output, quarantine)
     if exists(source.spark, output):
         raise FileExistsError(f"{output} already exists")
-    lines = source.screen(quarantine)
-    n_keywords = write_entries(count_keywords(source.records(), of="raw_keywords"), output)
-    log.info("%d lines hold %d distinct keywords", lines.n_lines, n_keywords)
-    return DictionaryReport(lines.n_lines, lines.n_malformed, n_keywords)
+    lines = source.parsed_lines().select("record_id", "keyword_field", "rejected")
+    lines = lines.groupBy(lines.columns).count() if source.has_copies else lines.withColumn("count", F.lit(1))
+    keywords = F.posexplode_outer(source.line_format.raw_keywords(F.col("keyword_field"))).alias("place", "keyword")
+    pieces = lines.select("rejected", "count", keywords).groupBy("keyword", "rejected")
+    # A line is counted with its first piece.
+    counts = pieces.agg(F.count(F.lit(1)).alias("n"), F.expr("sum(if(place > 0, 0, count)) AS n_lines"))
+    tally = scratch_table(counts, "tally")
+    n_malformed = source.set_aside(tally, quarantine)
+    n_keywords = write_entries(tally.where("keyword IS NOT NULL"), output)
+    n_lines = tally.agg(total("n_lines")).first()[0]
+    log.info("%d lines hold %d distinct keywords", n_lines, n_keywords)
+    return DictionaryReport(n_lines, n_malformed, n_keywords)
 
 
 class RunningDictionary:
@@ -78,15 +89,14 @@ class RunningDictionary:
             counts = count_keywords(archive.records(), of="raw_keywords")
             self._table.commit(counts.selectExpr("*", "0L AS n_added", "date(NULL) AS added_on"), {"merged_days": []})
 
-    def merge(self, feed: LogSource, through: date | None = None) -> list[date]:
-        """Merge each date of ``received_at`` that is not merged yet, oldest first, and return those dates.
+    def merge(self, feed: LogSource, through: date) -> list[date]:
+        """Merge each date of ``received_at`` up to ``through`` that is not merged yet, oldest first; return them.
 
-        A date is merged only once, so name the last complete date in ``through`` if the feed is still growing.
+        A date is merged only once, so ``through`` must be a date that the feed has delivered completely.
         """
         feed.check_outputs(self._table.path)
-        day = received_day()
-        pending = feed.where(~day.isin(self.merged_days) & (F.lit(True) if through is None else day <= through))
-        counts = count_keywords(pending.records().withColumn("day", day), "day", of="raw_keywords")
+        pending = feed.where(_unmerged(self.merged_days, through))
+        counts = count_keywords(pending.records().withColumn("day", received_day()), "day", of="raw_keywords")
         counts = scratch_table(counts, "daily-counts", "day")
         days = sorted(row.day for row in counts.select("day").distinct().collect())
         for each in days:
@@ -105,3 +115,17 @@ class RunningDictionary:
         )
         self._table.commit(merged, {"merged_days": sorted(map(str, [*self.merged_days, day]))})
         log.info("merged %s", day)
+
+
+def _unmerged(merged: list[date], through: date) -> Column:
+    """Whether a row is still to be merged, as plain comparisons of ``received_at``, which reach the scan."""
+    received, one_day = F.col("received_at"), timedelta(days=1)
+
+    def start_of(day: date) -> Column:
+        return F.lit(day).cast("timestamp_ntz")
+
+    firsts, lasts = ([day for day in merged if day + step not in merged] for step in (-one_day, one_day))
+    condition = received < start_of(through + one_day)
+    for first, last in zip(firsts, lasts):
+        condition &= (received < start_of(first)) | (received >= start_of(last + one_day))
+    return condition

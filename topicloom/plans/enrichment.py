@@ -2,7 +2,7 @@
 
 In every job, ``quarantine`` is the table that receives the malformed lines; None makes them an error instead.
 Paths are checked before anything is written. Outputs are replaced whole and fits are seeded, so running a job
-again after a stop leaves one complete and consistent set of results.
+again after a stop leaves one complete and consistent set of results. Input without a usable record replaces nothing.
 """
 
 from __future__ import annotations
@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.lines import strip_blanks
-from topicloom.model import Settings
+from topicloom.model import Settings, TopicModel
 from topicloom.operators.enrichment import append_flags, enrich
 from topicloom.operators.records import with_terms
 from topicloom.operators.training import DEFAULT_SEED, Training, check_iterations
-from topicloom.plans.restarts import content_key, is_trained, run_key
-from topicloom.sources.logs import LogSource, write_lines
+from topicloom.plans.restarts import is_trained, run_key
+from topicloom.sources.logs import LogSource, spread, write_lines
 from topicloom.sources.models import check_model_path, load_model, model_files, save_model
 from topicloom.storage.files import join_path
+from topicloom.storage.scratch import scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -36,9 +37,8 @@ def train_and_enrich(
     seed: int = DEFAULT_SEED,
     blank_lines: bool = False,
     weights_output: str | None = None,
-    notes: dict | None = None,
 ) -> None:
-    """Fit a model, write each training line with its flags as text, and save the model. No line is shuffled.
+    """Fit a model, write each training line with its flags as text, and save the model.
 
     Lines are stripped of blanks at both ends, and records without tokens are left out. ``weights_output`` gets the
     rows behind the text as Parquet: the stripped ``line``, ``n_tokens``, ``topic_weights`` and ``flags``.
@@ -46,15 +46,10 @@ def train_and_enrich(
     check_iterations(iterations)
     source.check_outputs(output, model_path, quarantine, weights_output)
     check_model_path(source.spark, model_path)
+    source.check_worth_replacing(model_path, output, weights_output)
     source.screen(quarantine)
-    corpus = with_terms(source.records(), settings, strip_blanks(F.col("line")).alias("line"))
-    with Training(corpus, settings, seed) as training:
-        training.run_to(iterations)
-        model, mixtures = training.lasting_model(), training.mixtures()
-        write_lines(append_flags(mixtures, source.line_format), "enriched_line", output, blank_lines)
-        if weights_output:
-            mixtures.write.mode("overwrite").parquet(weights_output)
-    save_model(model, model_path, {"iterations": iterations, "seed": seed, **(notes or {})})
+    model = _fit_and_write(source, output, settings, iterations, seed, blank_lines, weights_output)
+    save_model(model, model_path, {"iterations": iterations, "seed": seed})
 
 
 def predict_and_enrich(
@@ -66,16 +61,24 @@ def predict_and_enrich(
     quarantine: str | None,
     rule: str = "two-pass",
     blank_lines: bool = False,
+    weights_output: str | None = None,
 ) -> None:
     """Write every well-formed line, unchanged and copies included, with the flags that a saved model gives it.
 
     ``num_topics`` is the number of flags that the readers of the output expect; another in the model is an error.
+    ``weights_output`` gets the rows behind the text as Parquet: a stored ``record_id``, the ``line``, and the columns
+    that the rule adds (see ``operators.scoring``). The input is read and scored once.
     """
-    source.check_outputs(output, quarantine, other_inputs=model_files(source.spark, model_path))
+    source.check_outputs(output, quarantine, weights_output, other_inputs=model_files(source.spark, model_path))
     model = load_model(source.spark, model_path, num_topics)
-    enriched = enrich(source.records_with_copies(), model, rule=rule, line_format=source.line_format)
-    source.screen(quarantine)
-    write_lines(enriched, "enriched_line", output, blank_lines)
+    scored = _scored_lines(source, source.parsed_lines(), model, rule)
+    source.check_worth_replacing(output, weights_output)
+    if weights_output:
+        scored = scratch_table(scored, "scores")
+    source.write_screened(append_flags(scored, source.line_format), "enriched_line", output, quarantine, blank_lines)
+    if weights_output:
+        unwanted = ["rejected"] if source.stable_ids else ["rejected", "record_id"]
+        scored.where("rejected IS NULL").drop(*unwanted).write.mode("overwrite").parquet(weights_output)
 
 
 def train_then_predict(
@@ -95,24 +98,53 @@ def train_then_predict(
     training lines, so a restart that finds the model of this very input and these settings goes straight to
     scoring. Returns the new records with ``record_id``, ``n_tokens``, ``n_known``, ``flags`` and ``enriched_line``.
     """
+    training_output, new_output = join_path(output, "training"), join_path(output, "new")
+    check_iterations(iterations)
     archived.check_outputs(output, model_path, quarantine, other_inputs=new.paths)
+    check_model_path(archived.spark, model_path)
+    archived.check_worth_replacing(model_path, training_output)
+    new.check_worth_replacing(new_output)
     # The enriched training lines are kept along with the model, so the whole lines have to be the same.
-    key = run_key(settings, iterations, seed, content_key(archived.lines, "line"), str(output))
+    screened = archived.screen(quarantine and join_path(quarantine, "training"))
+    key = run_key(settings, iterations, seed, archived.line_format, screened.fingerprint, str(output))
     if is_trained(archived.spark, model_path, key):
         log.info("the model at %s is already trained", model_path)
     else:
-        train_and_enrich(
-            archived,
-            join_path(output, "training"),
-            model_path,
-            settings,
-            iterations,
-            quarantine=quarantine and join_path(quarantine, "training"),
-            seed=seed,
-            notes={"run_key": key},
-        )
+        model = _fit_and_write(archived, training_output, settings, iterations, seed)
+        save_model(model, model_path, {"iterations": iterations, "seed": seed, "run_key": key})
+
     model = load_model(new.spark, model_path, settings.num_topics)
-    new.screen(quarantine and join_path(quarantine, "new"))
-    enriched = enrich(new.records(), model, "record_id", line_format=new.line_format)
-    write_lines(enriched, "enriched_line", join_path(output, "new"))
-    return enriched.selectExpr("record_id", "bigint(size(terms)) AS n_tokens", "n_known", "flags", "enriched_line")
+    lines = new.parsed_lines().dropDuplicates(["record_id"]) if new.has_copies else new.parsed_lines()
+    scored = scratch_table(_scored_lines(new, lines, model, "two-pass").drop("topic_scores"), "flags")
+    enriched = append_flags(scored, new.line_format)
+    new.set_aside(scored, quarantine and join_path(quarantine, "new"))
+    enriched = enriched.where("rejected IS NULL").select("record_id", "n_tokens", "n_known", "flags", "enriched_line")
+    write_lines(enriched, "enriched_line", new_output)
+    return enriched
+
+
+def _fit_and_write(
+    source: LogSource,
+    output: str,
+    settings: Settings,
+    iterations: int,
+    seed: int,
+    blank_lines: bool = False,
+    weights_output: str | None = None,
+) -> TopicModel:
+    corpus = with_terms(source.spread_records(), settings, strip_blanks(F.col("line")).alias("line"))
+    with Training(corpus, settings, seed) as training:
+        training.run_to(iterations)
+        model, mixtures = training.lasting_model(), training.mixtures()
+        if weights_output:
+            mixtures.write.mode("overwrite").parquet(weights_output)
+            mixtures = source.spark.read.schema(mixtures.schema).parquet(weights_output)
+        write_lines(append_flags(mixtures, source.line_format), "enriched_line", output, blank_lines)
+    return model
+
+
+def _scored_lines(source: LogSource, lines: DataFrame, model: TopicModel, rule: str) -> DataFrame:
+    """Score ``parsed_lines``. Rejected ones pass through like records without tokens."""
+    keywords = lines.withColumn("keywords", source.line_format.keywords(F.col("keyword_field")))
+    enriched = enrich(spread(keywords, source.lines), model, "record_id", "rejected", rule=rule)
+    return enriched.withColumn("n_tokens", F.size("terms").cast("long")).drop("terms", "enriched_line")

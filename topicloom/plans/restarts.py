@@ -4,19 +4,14 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from topicloom.functions.hashing import fingerprint
 from topicloom.model import TopicModel
 from topicloom.operators.em_pass import Start
 from topicloom.sources.models import saved_notes
 
 
-def fingerprint(*columns: str) -> Column:
-    """Aggregate: text that identifies the values in ``columns``, whatever the order of the rows."""
-    return F.concat_ws(":", F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(28, 0)")))
-
-
 def content_key(rows: DataFrame, *columns: str) -> str:
     return rows.agg(fingerprint(*columns)).first()[0]
 

@@ -12,16 +12,23 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.hashing import DEFAULT_BUCKETS
+from topicloom.functions.hashing import DEFAULT_BUCKETS, fingerprint
 from topicloom.functions.lines import required_folder_day
 from topicloom.model import Settings, TopicModel
 from topicloom.operators.corpus import encode_records, numbered_dictionary
 from topicloom.operators.records import with_terms
 from topicloom.operators.training import DEFAULT_SEED, Progress, fit_model
-from topicloom.plans.restarts import content_key, fingerprint, is_trained, model_key, run_key
+from topicloom.plans.restarts import content_key, is_trained, model_key, run_key
 from topicloom.session import side_by_side
 from topicloom.sources.logs import LogSource
-from topicloom.sources.models import WEIGHTS_SCHEMA, check_model_path, load_model, model_files, save_model
+from topicloom.sources.models import (
+    WEIGHTS_SCHEMA,
+    check_model_path,
+    load_model,
+    model_files,
+    save_model,
+    weights_folder,
+)
 from topicloom.storage.files import join_path
 from topicloom.storage.scratch import scratch_table
 
@@ -32,7 +39,7 @@ def train_model(
     """Fit a model over hash buckets from a random start and save it. The same seed gives the same model."""
     source.check_outputs(model_path)
     check_model_path(source.spark, model_path)
-    model = fit_model(with_terms(source.records(), settings), settings, iterations, seed)
+    model = fit_model(with_terms(source.spread_records(), settings), settings, iterations, seed)
     return save_model(model, model_path, {"iterations": iterations, "seed": seed})
 
 
@@ -49,7 +56,7 @@ def explore_topics(
     settings = Settings.with_default_priors(num_topics, num_buckets)
     source.check_outputs(quarantine)
     source.screen(quarantine)
-    return fit_model(with_terms(source.records(), settings), settings, iterations, seed)
+    return fit_model(with_terms(source.spread_records(), settings), settings, iterations, seed)
 
 
 def train_on_dictionary(
@@ -85,7 +92,7 @@ def retrain(
     source.check_outputs(model_path, progress_path, other_inputs=model_files(spark, start_path))
     check_model_path(spark, model_path)
     start = load_model(spark, start_path, settings.num_topics)
-    corpus = with_terms(source.records(), settings)
+    corpus = with_terms(source.spread_records(), settings)
     key = run_key(settings, iterations, model_key(start), content_key(corpus, "terms"))
     if is_trained(spark, model_path, key):
         return load_model(spark, model_path)
@@ -108,7 +115,7 @@ def train_daily_models(source: LogSource, start_path: str, root: str, settings:
     start = load_model(spark, start_path, settings.num_topics)
     start_key = model_key(start)
     day = required_folder_day(F.col("file_path")).alias("folder_day")
-    corpus = with_terms(source.records(), settings, day).where("size(terms) > 0")
+    corpus = with_terms(source.spread_records(), settings, day).where("size(terms) > 0")
     corpus = scratch_table(corpus, "daily-corpus", "folder_day")
     contents = dict(corpus.groupBy("folder_day").agg(fingerprint("terms")).collect())
 
@@ -117,7 +124,7 @@ def train_daily_models(source: LogSource, start_path: str, root: str, settings:
         if not is_trained(spark, path, key):
             model = fit_model(corpus.where(F.col("folder_day") == day), settings, iterations, start)
             save_model(model, path, {"iterations": iterations, "run_key": key})
-        return path
+        return weights_folder(spark, path)
 
     paths = side_by_side(spark, train_day, sorted(contents), corpus.rdd.getNumPartitions() / max(len(contents), 1))
     reader = spark.read.schema(f"{WEIGHTS_SCHEMA}, folder_day date")

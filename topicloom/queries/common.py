@@ -16,7 +16,7 @@ LIVE, PREVIOUS, COARSE = "live", "previous", "coarse"
 
 def mixtures_of(source: LogSource, model: TopicModel, *keep: str | Column) -> DataFrame:
     """The ``keep`` columns of every record, with its converged mixture and flags."""
-    return with_mixtures(with_terms(source.records(), model.settings, *keep), model)
+    return with_mixtures(with_terms(source.spread_records(), model.settings, *keep), model)
 
 
 def term_bucket() -> Column:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from topicloom.functions.times import received_day
 from topicloom.operators import sketches
 from topicloom.operators import vocabulary as keyword_stats
 from topicloom.operators.cooccurrence import frequent_pairs
@@ -30,7 +32,7 @@ def vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def vocabulary_size(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact numbers of lines, records, tokens, keywords and buckets, for sizing a model before training."""
-    return keyword_stats.vocabulary_size(Tables(spark, sf_dir).log.spread_lines)
+    return keyword_stats.vocabulary_size(Tables(spark, sf_dir).log.lines)
 
 
 def write_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,7 +53,8 @@ def merge_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the archive's dictionary, merge each day of new records into it, and return the stored table."""
     tables, stored = Tables(spark, sf_dir), dictionary.RunningDictionary(spark, scratch_path(spark, "dictionary"))
     stored.start_from(tables.log)
-    stored.merge(tables.feed)
+    if last_day := tables.feed.lines.agg(F.max(received_day())).first()[0]:
+        stored.merge(tables.feed, through=last_day)
     return stored.read()
 
 

@@ -46,7 +46,7 @@ def explode_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def hashed_tf(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many tokens each new record has in each hash bucket."""
-    counted = count_terms(with_buckets(Tables(spark, sf_dir).feed.records(), "record_id"))
+    counted = count_terms(with_buckets(Tables(spark, sf_dir).feed.spread_records(), "record_id"))
     return row_per_term(counted).select("record_id", term_bucket(), "tf")
 
 

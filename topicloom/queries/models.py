@@ -59,7 +59,7 @@ def topic_top_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
 def topic_coherence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each topic's ten leading terms meet in archived records; nearer to 0 is more coherent."""
     tables = Tables(spark, sf_dir)
-    return inspection.coherence(tables.model_weights, with_buckets(tables.log.records()), LEADING_TERMS)
+    return inspection.coherence(tables.model_weights, with_buckets(tables.log.spread_records()), LEADING_TERMS)
 
 
 def align_model_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def align_model_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def heldout_perplexity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each model predicts each day's new records. A rise says that it is time to retrain."""
     tables = Tables(spark, sf_dir)
-    records = tables.feed.records().select("keywords", received_day())
+    records = tables.feed.spread_records().select("keywords", received_day())
     return evaluation.compare_perplexity(records, tables.models(), "received_day")
 
 

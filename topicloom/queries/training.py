@@ -129,7 +129,7 @@ def retrain_from_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def training_convergence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The objective after each iteration from the live model, until one gains at most 0.001 per token."""
     tables = Tables(spark, sf_dir)
-    corpus = with_terms(tables.log.records(), DEFAULT_PRIORS)
+    corpus = with_terms(tables.log.spread_records(), DEFAULT_PRIORS)
     trace = convergence_trace(corpus, DEFAULT_PRIORS, tables.model(LIVE), max_iterations=30, min_gain_per_token=0.001)
     return trace.withColumnRenamed("iteration", "round_no")
 
@@ -165,5 +165,5 @@ def update_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _refit(tables: Tables, iterations: int, *keep: str) -> Fit:
-    corpus = with_terms(tables.log.records(), DEFAULT_PRIORS, "record_id", *keep)
+    corpus = with_terms(tables.log.spread_records(), DEFAULT_PRIORS, "record_id", *keep)
     return fit_with_mixtures(corpus, DEFAULT_PRIORS, iterations, tables.model(LIVE))

@@ -4,20 +4,29 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicloom.functions.lines import LineFormat
-from topicloom.operators.records import malformed_lines, parse_records, with_keyword_field
-from topicloom.storage.files import refuse_overlap
+from topicloom.functions.hashing import fingerprint
+from topicloom.functions.lines import LineFormat, folder_day, why_malformed
+from topicloom.operators.records import parse_records, with_keyword_field
+from topicloom.session import move_to, sibling_session
+from topicloom.storage.files import OwnFiles, child_names, join_path, move_into, parent_folder, refuse_overlap
 from topicloom.storage.scratch import scratch_table
 
 log = logging.getLogger(__name__)
 
+# An input of more splits than this is never spread, however large the cluster is.
+MAX_SPLITS_TO_SPREAD = 16
+# The id of a text line is its folder day's number, followed by this many bits for its place among that day's lines.
+DAY_PLACE_BITS = 41
+
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 class MalformedLinesError(ValueError):
     """The input has lines without a keyword field, and no quarantine was given for them."""
@@ -25,8 +34,11 @@ class MalformedLinesError(ValueError):
 
 @dataclass(frozen=True)
 class LineCounts:
+    """``fingerprint`` identifies the lines, whatever their order."""
+
     n_lines: int
     n_malformed: int
+    fingerprint: str = field(default="", compare=False)
 
 
 def spread(rows: DataFrame, scan: DataFrame | None = None, max_splits_per_core: float = 0.5) -> DataFrame:
@@ -36,7 +48,8 @@ def spread(rows: DataFrame, scan: DataFrame | None = None, max_splits_per_core:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(max(cores, splits)) if splits <= max_splits_per_core * cores else rows
+    is_small = splits <= min(max_splits_per_core * cores, MAX_SPLITS_TO_SPREAD)
+    return rows.repartition(max(cores, splits)) if is_small else rows
 
 
 @dataclass(frozen=True)
@@ -45,6 +58,7 @@ class LogSource:
 
     ``paths`` are the places that outputs must stay clear of. ``has_copies`` says that rows may repeat an id, as
     after an at-least-once queue. ``stable_ids`` says that ids are stored rather than handed out during the scan.
+    ``whole_files`` says that the rows are all lines of the text files under ``paths``.
     """
 
     lines: DataFrame
@@ -52,6 +66,7 @@ class LogSource:
     line_format: LineFormat = LineFormat()
     has_copies: bool = False
     stable_ids: bool = True
+    whole_files: bool = False
 
     @classmethod
     def from_text(
@@ -68,7 +83,7 @@ class LogSource:
             F.col("_metadata.file_block_start").alias("split_start"),
             F.make_valid_utf8("value").alias("line"),
         )
-        return cls(_with_scan_ids(lines), paths, line_format, stable_ids=False)
+        return cls(_with_scan_ids(lines), paths, line_format, stable_ids=False, whole_files=True)
 
     @classmethod
     def from_parquet(
@@ -83,80 +98,158 @@ class LogSource:
 
     @classmethod
     def open(cls, spark: SparkSession, address: str, line_format: LineFormat = LineFormat()) -> LogSource:
-        """A Parquet table if ``address`` ends in .parquet, else a comma-separated list of text paths or globs.
+        """A comma-separated list of paths or globs: Parquet if it or all its files end in .parquet, else text.
 
         A table with a ``received_at`` column is taken to come from a queue, and so to have copies.
         """
-        if address.rstrip("/").endswith(".parquet"):
-            lines = spark.read.parquet(address)
-            return cls(lines, (address,), line_format, has_copies="received_at" in lines.columns)
-        return cls.from_text(spark, re.split(r",(?![^{]*})", address), line_format)
+        paths = re.split(r",(?![^{]*})", address)
+        if not address.rstrip("/").endswith(".parquet"):
+            text = cls.from_text(spark, paths, line_format)
+            if {name.rpartition(".")[2] for name in text.lines.inputFiles()} != {"parquet"}:
+                return text
+        lines = spark.read.parquet(*paths)
+        return cls(lines, tuple(paths), line_format, has_copies="received_at" in lines.columns)
 
     @property
     def spark(self) -> SparkSession:
         return self.lines.sparkSession
 
-    @cached_property
-    def spread_lines(self) -> DataFrame:
-        """The lines, partitioned for heavy work per row."""
-        return spread(self.lines)
-
     def records(self) -> DataFrame:
         """One row per id with a well-formed line; see ``parse_records`` for the added columns."""
-        if self.has_copies:
-            return spread(parse_records(self.lines, self.line_format, drop_copies=True), self.lines)
-        return self.records_with_copies()
+        return parse_records(self.lines, self.line_format, drop_copies=self.has_copies)
+
+    def spread_records(self) -> DataFrame:
+        """The records, partitioned for heavy work such as training or scoring."""
+        return spread(self.records(), self.lines)
+
+    def parsed_lines(self) -> DataFrame:
+        """Every line with its ``keyword_field``, for jobs that find the malformed ones in their only scan.
+
+        ``rejected`` is null for a well-formed line. For any other it holds the row as JSON, for ``set_aside``.
+        """
+        row = F.when(F.col("keyword_field").isNull(), F.to_json(F.struct(*self.lines.columns), _EXACT_TIMES))
+        return with_keyword_field(self.lines, self.line_format).withColumn("rejected", row)
 
-    def records_with_copies(self) -> DataFrame:
-        """One row per well-formed line."""
-        return parse_records(self.spread_lines, self.line_format)
+    def files(self) -> DataFrame:
+        """Each ``file_path`` with a ``version`` that changes with it. Text files are only listed, not read."""
+        if not self.whole_files:
+            return self.lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("version"))
+        listing = self.spark.read.load(list(self.paths), "binaryFile", recursiveFileLookup=True)
+        return listing.selectExpr("path AS file_path", "xxhash64(length, modificationTime) AS version")
 
     def where(self, condition: Column) -> LogSource:
         if self.stable_ids:
-            return replace(self, lines=self.lines.where(condition))
+            return replace(self, lines=self.lines.where(condition), whole_files=False)
         # No filter moves past the handing out of ids, so they are handed out anew, and the scan can skip files.
-        return replace(self, lines=_with_scan_ids(self.lines.drop("record_id").where(condition)))
+        return replace(self, lines=_with_scan_ids(self.lines.drop("record_id").where(condition)), whole_files=False)
 
     def pinned(self) -> LogSource:
-        """The same lines with ids that are safe to join on. Ids of text lines change with the splits of a scan."""
-        return self if self.stable_ids else replace(self, lines=scratch_table(self.lines, "lines"), stable_ids=True)
+        """The same lines with ids that are safe to join on and to write. Text lines are stored and ``located``."""
+        if self.stable_ids:
+            return self
+        lines = scratch_table(self.lines, "lines")
+        counts = lines.selectExpr("file_path", "split_start", "record_id AS first_id", "1 AS n")
+        return replace(self, lines=located(lines, counts), stable_ids=True)
 
     def check_outputs(self, *outputs: str | None, other_inputs: Sequence[str] = ()) -> None:
         """Raise if writing any of ``outputs`` could damage an input or another output."""
         refuse_overlap(self.spark, [*self.paths, *other_inputs], outputs)
 
+    def check_worth_replacing(self, *outputs: str | None) -> None:
+        """Raise if any of ``outputs`` holds something while no line has a token, as with a wrong separator."""
+        filled = [path for path in outputs if path is not None and child_names(self.spark, path)]
+        if filled and parse_records(self.lines, self.line_format).where("size(keywords) > 0").isEmpty():
+            raise ValueError(f"the input has no usable record, so {filled[0]} is left as it is")
+
     def screen(self, quarantine: str | None) -> LineCounts:
-        """Replace the ``quarantine`` table with the malformed lines or, in strict mode (None), fail on any."""
+        """Scan the lines only in order to ``set_aside`` the malformed ones, and to count and fingerprint all."""
+        seen = Observation()
+        observed = self.lines.observe(seen, F.count(F.lit(1)).alias("n"), fingerprint("line").alias("fingerprint"))
+        n_malformed = self.set_aside(replace(self, lines=observed).parsed_lines(), quarantine)
+        return LineCounts(seen.get["n"], n_malformed, seen.get["fingerprint"])
+
+    def set_aside(self, rows: DataFrame, quarantine: str | None) -> int:
+        """Replace ``quarantine`` with the ``rejected`` lines and count them or, in strict mode (None), fail on any."""
+        row = F.from_json("rejected", self.lines.schema, _EXACT_TIMES)
+        malformed = rows.where("rejected IS NOT NULL").select(F.inline(F.array(row)))
         if quarantine is None:
-            return self._require_well_formed()
-        seen, rejected, count = Observation(), Observation(), F.count(F.lit(1)).alias("n")
-        malformed = malformed_lines(self.lines.observe(seen, count), self.line_format)
-        malformed.observe(rejected, count).write.mode("overwrite").parquet(quarantine)
-        counts = LineCounts(seen.get["n"], rejected.get["n"])
-        if counts.n_malformed:
-            log.info("%d of %d lines are malformed; see %s", counts.n_malformed, counts.n_lines, quarantine)
-        return counts
-
-    def _require_well_formed(self) -> LineCounts:
-        place = "file_path" if "file_path" in self.lines.columns else "record_id"
-        culprit = F.when(F.col("keyword_field").isNull(), F.col(place))
-        fields = with_keyword_field(self.lines, self.line_format)
-        n_lines, n_malformed, example = fields.agg(F.count(F.lit(1)), F.count(culprit), F.min(culprit)).first()
-        if n_malformed:
-            raise MalformedLinesError(
-                f"{n_malformed} of {n_lines} lines have no field {self.line_format.keyword_position}, "
-                f"for example at {place} {example}"
-            )
-        return LineCounts(n_lines, 0)
+            place = "file_path" if "file_path" in malformed.columns else "record_id"
+            n_malformed, example = malformed.agg(F.count(F.lit(1)), F.min(place)).first()
+            if n_malformed:
+                raise MalformedLinesError(
+                    f"{n_malformed} lines have no field {self.line_format.keyword_position}, "
+                    f"for example at {place} {example}"
+                )
+            return 0
+        written = Observation()
+        malformed = malformed.withColumn("reason", why_malformed(F.col("line")))
+        malformed = malformed if self.stable_ids else malformed.drop("record_id", "split_start")
+        malformed.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(quarantine)
+        if n_malformed := written.get["n"]:
+            log.info("%d lines are malformed; see %s", n_malformed, quarantine)
+        return n_malformed
+
+    def write_screened(
+        self, rows: DataFrame, column: str, path: str, quarantine: str | None, blank_lines: bool = False
+    ) -> None:
+        """``write_lines`` and ``set_aside`` in one pass over rows that come from ``parsed_lines``.
+
+        Both kinds are written to a draft beside ``path``. The text is moved in only once the others are dealt with.
+        """
+        # With a writer per kind, Spark does not have to sort each task's rows by kind.
+        spark = sibling_session(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"})
+        parent = parent_folder(spark, path)
+        own = OwnFiles(spark, parent)
+        draft = join_path(parent, own.claim(f"_draft-{uuid.uuid4().hex}"))
+        kinds = rows.select(F.coalesce("rejected", column), F.isnull("rejected").alias("accepted"))
+        accepted, rejected = (join_path(draft, f"accepted={kind}") for kind in ("true", "false"))
+        try:
+            move_to(spark, kinds).write.partitionBy("accepted").text(draft, lineSep=_line_end(blank_lines))
+            folders = [rejected] if child_names(spark, rejected) else []
+            self.set_aside(self.spark.read.text(folders).selectExpr("nullif(value, '') AS rejected"), quarantine)
+            nothing = rows.select(column).limit(0).write.mode("overwrite")
+            nothing.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).text(path)
+            move_into(spark, accepted, child_names(spark, accepted), path)
+            move_into(spark, draft, {"_SUCCESS"}.intersection(child_names(spark, draft)), path)
+        finally:
+            own.remove_all_but()
+
+
+def located(lines: DataFrame, counts: DataFrame) -> DataFrame:
+    """Give text lines a ``line_number`` from 1 and a ``record_id`` that do not depend on how files were split.
+
+    ``counts`` covers all lines of the same scan, with the number ``n`` and the ``first_id`` of any groups of lines
+    that share ``file_path`` and ``split_start``. A line's id depends only on the files of its own folder day.
+    """
+    split = ["file_path", "split_start"]
+    splits = counts.groupBy(split).agg(F.sum("n").alias("n"), F.min("first_id").alias("first_id"))
+    splits = splits.withColumn("day", F.coalesce(F.unix_date(folder_day(F.col("file_path"))), F.lit(0)).cast("long"))
+
+    def shift_within(key: str) -> Column:
+        return F.sum("n").over(Window.partitionBy(key).orderBy(split)) - F.col("n") - F.col("first_id")
+
+    shifts = splits.select(
+        *split,
+        (shift_within("file_path") + 1).alias("to_number"),
+        (shift_within("day") + F.shiftleft("day", DAY_PLACE_BITS)).alias("to_id"),
+    )
+    # The broadcast has one row per split, like the scan's own plan.
+    shifted = lines.join(F.broadcast(shifts), split)
+    others = [name for name in lines.columns if name not in ("record_id", *split)]
+    return shifted.selectExpr("record_id + to_id record_id", "file_path", "record_id + to_number line_number", *others)
 
 
 def _with_scan_ids(lines: DataFrame) -> DataFrame:
     return lines.select(F.monotonically_increasing_id().alias("record_id"), "*")
 
 
+def _line_end(blank_lines: bool) -> str:
+    return "\n\n" if blank_lines else "\n"
+
+
 def write_lines(rows: DataFrame, column: str, path: str, blank_lines: bool = False) -> None:
     """Replace the folder ``path`` with the text in ``column``, optionally with a blank line after each line."""
-    rows.select(column).write.mode("overwrite").text(path, lineSep="\n\n" if blank_lines else "\n")
+    rows.select(column).write.mode("overwrite").text(path, lineSep=_line_end(blank_lines))
 
 
 def read_enriched(spark: SparkSession, path: str, line_format: LineFormat = LineFormat()) -> DataFrame:

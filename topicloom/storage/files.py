@@ -36,6 +36,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def parent_folder(spark: SparkSession, path: str) -> str:
+    return _locate(spark, path)[1].getParent().toString()
+
+
+def move_into(spark: SparkSession, folder: str, names: Iterable[str], target: str) -> None:
+    """Move the named files of ``folder`` into the folder ``target`` on the same file system."""
+    (file_system, source), destination = _locate(spark, folder), _locate(spark, target)[1]
+    for name in names:
+        if not file_system.rename(source.suffix(f"/{name}"), destination.suffix(f"/{name}")):
+            raise OSError(f"could not move {name} from {folder} to {target}")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     file_system, location = _locate(spark, folder)
