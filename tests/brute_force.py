@@ -101,17 +101,21 @@ class Model:
         return flags(self.mixture(terms))
 
     def two_pass_flags(self, terms) -> list[int]:
+        scores = self.two_pass_scores(terms)
+        return [1] * self.k if scores is None else flags(scores, 1e-9)
+
+    def two_pass_scores(self, terms) -> np.ndarray | None:
         counts = Counter(terms)
         gamma = np.full(self.k, 1 / self.k)
         phi = dict.fromkeys(counts, gamma)
         for term in sorted(counts) * 2:
             if gamma.min() < -6 - 1e-9:
-                return [1] * self.k
+                return None
             psi = [-math.inf if round(x) <= 0 and abs(x - round(x)) <= 1e-9 else digamma.pyfunc(x) for x in gamma]
             logs = np.add(psi, [math.log(w) if w > 0 else -100 for w in self.weights.get(term, [0] * self.k)])
             updated = normalized(np.exp(logs - logs.max()))
             gamma, phi[term] = gamma + counts[term] * (updated - phi[term]), updated
-        return flags(gamma, 1e-9)
+        return gamma
 
     def log_bound(self, terms) -> float:
         if not self.known(terms):

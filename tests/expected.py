@@ -10,6 +10,7 @@ from itertools import combinations, product
 import numpy as np
 
 from tests.brute_force import BLANKS, STX, Data, V, bucket, digamma, em_states, flags, joined, normalized, train
+from tests.comparing import Roughly
 
 
 def grouped(items, key) -> dict:
@@ -305,6 +306,31 @@ def predict_and_enrich(data):
         yield row.line + STX + text, text
 
 
+def predict_topic_scores(data):
+    for record in data.feed:
+        scores = data.live.two_pass_scores(record.terms)
+        for topic, flag in enumerate(data.live.two_pass_flags(record.terms)):
+            # Rounding errors grow near the poles of digamma, so these scores get a tolerance of their own.
+            score = None if scores is None else Roughly(scores[topic])
+            yield record.record_id, topic, score, flag, scores is not None
+
+
+def extract_bid_features(data):
+    def pairs(record):
+        return [(field, text) for field, text in enumerate(record.line.split(STX)) if text and field != 18]
+
+    reported = {(row.record_id, row.outcome) for row in data.rows("ad_outcomes")}
+    labels = {key: int((key, "click") in reported) for key, outcome in reported if outcome == "impression"}
+    counts = Counter(pair for record in data.log if record.record_id in labels for pair in pairs(record))
+    index = {pair: 20 + place for place, pair in enumerate(sorted(pair for pair in counts if counts[pair] >= 5))}
+    for source, records in (("log", data.log), ("feed", data.feed)):
+        for record in records:
+            topics = [topic for topic, flag in enumerate(data.live.flags(record.terms)) if flag]
+            known = [index[pair] for pair in pairs(record) if pair in index]
+            n_unindexed = len(pairs(record)) - len(known)
+            yield source, record.record_id, labels.get(record.record_id), topics + known, n_unindexed
+
+
 def backfill_enriched_days(data):
     return [(r.record_id, r.day, r.line + STX + joined(data.live.flags(r.terms))) for r in data.log]
 

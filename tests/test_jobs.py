@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from contextlib import contextmanager
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
@@ -13,18 +14,18 @@ import pytest
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
-from tests import brute_force, expected
+from tests import brute_force, expected, samples
 from tests.brute_force import BLANKS, STX, joined
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from topicloom.cli import main
 from topicloom.functions.topics import row_per_topic
 from topicloom.model import Settings
 from topicloom.operators.corpus import encode_records
 from topicloom.operators.scoring import with_mixtures
 from topicloom.operators.training import Training
-from topicloom.plans import backfill, clicks, enrichment, selection, training, updating
-from topicloom.plans.dictionary import RunningDictionary
-from topicloom.sources import models
+from topicloom.plans import audit, backfill, clicks, dictionary, enrichment, selection, training, updating
+from topicloom.plans.dictionary import RunningDictionary, build_dictionary
+from topicloom.session import sibling_session
 from topicloom.sources.logs import LogSource
 from topicloom.sources.models import ModelVersions, load_attachment, load_model
 from topicloom.sources.tables import Tables
@@ -211,13 +212,103 @@ def test_backfill_gives_the_same_rows_however_it_is_stopped_and_rerun(spark, run
     assert spark.read.parquet(f"{output}-malformed").count() == 8
 
 
-def test_backfill_reads_text_and_a_filter_on_paths_skips_files(spark, run, odd, text_logs, tmp_path):
-    day = date(2024, 2, 27)
-    run("backfill", text_logs, tmp_path / "out", f"{odd.folder}#live", "--days", day)
-    wanted = [row[1:] for row in expected.backfill_enriched_days(odd) if row[1] == day]
-    assert_same_rows(backfill.read_backfill(spark, str(tmp_path / "out")).drop("record_id"), wanted)
-    one_file = LogSource.from_text(spark, str(text_logs)).where(F.col("file_path").contains("2024-02-20"))
-    assert one_file.lines.rdd.getNumPartitions() == 1
+def test_text_days_get_the_same_rows_and_ids_singly_and_together(spark, run, odd, text_logs, tmp_path):
+    days, live = [date(2024, 2, 26), date(2024, 2, 27)], f"{odd.folder}#live"
+    # A made-up broken archive on another day, which would fail any job that opened it.
+    (text_logs / "2024-02-28" / "broken.gz").write_text("not gzip")
+    run("backfill", text_logs, tmp_path / "together", live, "--days", *days)
+    for day in days:
+        run("backfill", text_logs, tmp_path / "singly", live, "--days", day)
+    together, singly = (backfill.read_backfill(spark, str(tmp_path / name)) for name in ("together", "singly"))
+    wanted = [row[1:] for row in expected.backfill_enriched_days(odd) if row[1] in days]
+    assert_same_rows(together, singly)
+    assert_same_rows(together.drop("record_id"), wanted)
+    assert together.select("record_id").distinct().count() == len(wanted)
+
+    (text_logs / "2024-02-27" / "late").write_text(samples.line("a"))
+    source, quarantine = LogSource.from_text(spark, str(text_logs)), str(tmp_path / "bad")
+    assert backfill.backfill_days(source, str(tmp_path / "singly"), live, quarantine=quarantine, days=days) == days[1:]
+
+
+def test_audit_locates_each_malformed_text_line(spark, text_logs, tmp_path):
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}
+    source = LogSource.from_text(sibling_session(spark, tiny_splits), str(text_logs))
+    audit.audit_log_files(source, str(tmp_path / "bad"))
+    wanted = [
+        (f"file:{path}", number, text)
+        for path in files_in(text_logs)
+        for number, text in enumerate(path.read_text().split("\n")[:-1], start=1)
+        if brute_force.keyword_field(text) is None
+    ]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "bad")).select("file_path", "line_number", "line"), wanted)
+
+
+def test_prediction_and_dictionary_read_their_input_once(spark, odd, tmp_path):
+    tables, n_read = Tables(spark, odd.folder), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    feed = replace(tables.feed, lines=tables.feed.lines.mapInArrow(count, tables.feed.lines.schema))
+    malformed = [vars(row).values() for row in odd.rows("bid_feed") if brute_force.keyword_field(row.line) is None]
+    options, model = {"quarantine": str(tmp_path / "bad")}, str(tmp_path / "model")
+    enrichment.predict_and_enrich(feed, str(tmp_path / "a"), f"{odd.folder}#live", 20, **options)
+    assert_same_rows(spark.read.parquet(options["quarantine"]).drop("reason"), malformed)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["a", "bad"] and (tmp_path / "a" / "_SUCCESS").exists()
+    assert build_dictionary(feed, str(tmp_path / "b"), **options).n_lines == len(odd.rows("bid_feed"))
+    assert lines_in(tmp_path / "b") == sorted(entry for _, _, entry in expected.write_dictionary(odd))
+    enrichment.train_then_predict(tables.log, feed, str(tmp_path / "c"), model, Settings(3, 2, 2), 0, **options).count()
+    assert n_read.value == 3 * len(odd.rows("bid_feed"))
+
+
+def test_prediction_can_write_the_scores_behind_its_flags(spark, run, odd, tmp_path):
+    feed, live = f"{odd.folder}/bid_feed.parquet", f"{odd.folder}#live"
+    run("predict", feed, tmp_path / "out", live, 20, "--weights", tmp_path / "scores")
+    rows = spark.read.parquet(str(tmp_path / "scores"))
+    assert lines_in(tmp_path / "out") == sorted(row.line + STX + joined(row.flags) for row in rows.collect())
+    cells = row_per_topic(rows.distinct(), "record_id", "is_defined", score="topic_scores", flag="flags")
+    wanted = list(expected.predict_topic_scores(odd))
+    assert_same_rows(cells.select("record_id", "topic", "score", "flag", "is_defined"), wanted)
+    assert not all(row[-1] for row in wanted)
+
+
+def test_input_without_a_usable_record_replaces_nothing(run, refused, text_logs, tmp_path):
+    output, model, wrong = tmp_path / "out", tmp_path / "model", ("--field-separator", ";")
+    run("train", text_logs, output, model, 3, 0, 2, 2)
+    before = files_in(tmp_path)
+    assert "no usable record" in refused("train", text_logs, output, model, 3, 0, 2, 2, *wrong)
+    assert "no usable record" in refused("train-then-predict", text_logs, text_logs, output, model, 3, 0, 2, 2, *wrong)
+    assert "no usable record" in refused("predict", text_logs, output, model, 3, *wrong)
+    assert files_in(tmp_path) == before
+
+
+def test_new_bids_are_encoded_from_the_saved_numbering_alone(spark, run, refused, odd, tmp_path):
+    archive, feed, outcomes = (f"{odd.folder}/{name}.parquet" for name in ("bid_log", "bid_feed", "ad_outcomes"))
+    numbering, output = tmp_path / "numbering", tmp_path / "out"
+    run("number-features", archive, outcomes, f"{odd.folder}#live", numbering)
+    run("features", feed, outcomes, f"{odd.folder}#live", numbering, output)
+    wanted = [row[1:] for row in expected.extract_bid_features(odd) if row[0] == "feed"]
+    assert_same_rows(spark.read.parquet(str(output)), wanted)
+    assert "was made for" in refused("features", feed, outcomes, f"{odd.folder}#previous", numbering, output)
+
+
+def test_a_date_delivered_in_two_parts_is_counted_in_full(spark, refused, tmp_path, monkeypatch):
+    feed, stored, plans = tmp_path / "feed", RunningDictionary(spark, str(tmp_path / "dictionary")), []
+    store = dictionary.scratch_table
+    monkeypatch.setattr(dictionary, "scratch_table", lambda rows, *rest: plans.append(rows) or store(rows, *rest))
+
+    def deliver_and_merge(day, hour, keyword):
+        row = 100 * day + hour, datetime(2024, 3, day, hour), None, None, samples.line(keyword)
+        samples.write_table(feed / f"{keyword}.parquet", "bid_feed", [row])
+        return stored.merge(LogSource.open(spark, str(feed)), through=date(2024, 3, day - 1))
+
+    assert deliver_and_merge(5, 0, "morning") == deliver_and_merge(5, 23, "evening") == []
+    assert deliver_and_merge(6, 0, "tomorrow") == [date(2024, 3, 5)]
+    assert sorted(rows_of(stored.read().select("keyword", "n"))) == [("evening", 1), ("morning", 1)]
+    assert "PushedFilters: [IsNotNull(received_at), LessThan(received_at" in plan_of(plans[-1])
+    assert "required: --through" in refused("merge-dictionary", tmp_path / "logs", feed, tmp_path / "dictionary")
 
 
 def test_merging_survives_a_stop_and_counts_each_date_once(spark, run, odd, tmp_path):
@@ -225,13 +316,13 @@ def test_merging_survives_a_stop_and_counts_each_date_once(spark, run, odd, tmp_
     first, second = sorted({record.day for record in odd.feed})
     run(*arguments, "--through", first)
     with stopping(stored_table, "write_json"):
-        run(*arguments)
+        run(*arguments, "--through", second)
     stored = RunningDictionary(spark, str(tmp_path))
     so_far = expected.counted([*odd.log, *(record for record in odd.feed if record.day == first)], "raw")
     assert stored.merged_days == [first]
     assert_same_rows(stored.read().select("keyword", "n"), so_far.items())
     for _ in range(2):
-        run(*arguments)
+        run(*arguments, "--through", second)
     stored = RunningDictionary(spark, str(tmp_path))
     assert stored.merged_days == [first, second]
     assert_same_rows(stored.read(), expected.merge_dictionary(odd))
@@ -242,7 +333,7 @@ def test_updates_add_no_record_twice_and_keep_older_versions(spark, run, odd, tm
     arguments = "update-model", f"{odd.folder}/bid_feed.parquet", live, tmp_path
     updating.update_model(Tables(spark, odd.folder).feed.where(F.col("viewer_id") == 0), live, str(tmp_path))
     first = files_in(tmp_path / "version=1")
-    with stopping(models, "write_json"):
+    with stopping(stored_table, "write_json"):
         run(*arguments)
     assert versions.numbers() == [1]
     for _ in range(2):

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.functions.hashing import DEFAULT_BUCKETS
 from topicloom.functions.lines import LineFormat
-from topicloom.model import Settings
+from topicloom.model import Settings, TopicModel
 from topicloom.operators.enrichment import SCORING_RULES
 from topicloom.operators.inspection import leading_keywords, stack_weights, weight_rows
 from topicloom.operators.training import DEFAULT_SEED
 from topicloom.operators.vocabulary import bucket_labels
-from topicloom.plans import audit, backfill, corpus, dictionary, enrichment, selection, training, updating
+from topicloom.plans import audit, backfill, corpus, dictionary, enrichment, features, selection, training, updating
 from topicloom.sources.logs import LogSource
+from topicloom.sources.models import load_model, model_files
 from topicloom.sources.tables import SCHEMAS
 from topicloom.storage.scratch import scratch_path
 from topicloom.streaming.clicks import start_click_join
@@ -28,13 +29,14 @@ from topicloom.streaming.topics import HourlyTopics, ViewerProfiles
 from topicloom.streaming.training import OnlineTraining
 
 ARGUMENTS = {
-    "input": {"help": "log lines: text files, folders or globs, separated by commas; or a table ending in .parquet"},
+    "input": {"help": "log lines: text files, folders or globs, separated by commas; or a Parquet table"},
     "new": {"help": "newer log lines, given like the input"},
     "feed": {"help": "a folder of Parquet files with the columns of bid_feed"},
     "outcomes": {"help": "a folder of Parquet files with the columns of ad_outcomes"},
     "output": {"help": "the folder to write"},
     "model": {"help": "a model folder; for reading also a folder of versions, or TABLES_FOLDER#NAME from the catalog"},
     "start": {"help": "the model to start from: a model folder, or TABLES_FOLDER#NAME"},
+    "numbering": {"help": "the folder that number-features wrote"},
     "progress": {"help": "the folder from which a stopped run resumes"},
     "topics": {"type": int, "help": "the number of topics, K"},
     "iterations": {"type": int, "help": "the number of EM iterations"},
@@ -46,13 +48,13 @@ ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail on malformed lines instead of quarantining them"},
     "--quarantine": {"help": "where malformed lines go (default: OUTPUT-malformed)"},
     "--blank-lines": {"action": "store_true", "help": "write a blank line after each line"},
-    "--weights": {"help": "also write each line with its topic weights to this folder, as Parquet"},
+    "--weights": {"help": "also write each line with the numbers behind its flags to this folder, as Parquet"},
     "--rule": {"choices": list(SCORING_RULES), "default": "two-pass", "help": "how records are scored"},
     "--matrix": {"help": "a new folder for the whole topic-term matrix"},
     "--report": {"help": "a new folder for the counts of all files"},
     "--days": {"type": date.fromisoformat, "nargs": "+", "help": "the folder days to run (default: all)"},
     "--redo": {"action": "store_true", "help": "also replace the days that are finished"},
-    "--through": {"type": date.fromisoformat, "help": "the last date to merge (default: all)"},
+    "--through": {"type": date.fromisoformat, "required": True, "help": "the last date that the feed holds in full"},
     "--half-life-days": {"type": float, "default": 7.0, "help": "after how long old traffic counts half"},
     "--every": {"help": "keep running with this trigger interval, such as '1 minute' (default: catch up and stop)"},
     "--field": {"type": int, "default": LineFormat.keyword_position, "help": "the keyword field, counted from 0"},
@@ -92,11 +94,19 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@command("predict", f"input output model topics --rule --blank-lines {SCREENING}")
+@command("predict", f"input output model topics --rule --blank-lines --weights {SCREENING}")
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Append the topic flags of a saved model to each line."""
-    options = {"quarantine": _quarantine(spark, args), "rule": args.rule, "blank_lines": args.blank_lines}
-    enrichment.predict_and_enrich(_logs(spark, args), args.output, args.model, args.topics, **options)
+    enrichment.predict_and_enrich(
+        _logs(spark, args),
+        args.output,
+        args.model,
+        args.topics,
+        quarantine=_quarantine(spark, args),
+        rule=args.rule,
+        blank_lines=args.blank_lines,
+        weights_output=args.weights,
+    )
 
 
 @command("train-then-predict", f"input new output model {MODEL_SHAPE} --seed {SCREENING}")
@@ -129,11 +139,12 @@ def _explore(spark: SparkSession, args: Namespace) -> None:
 
 @command("audit", "input output --report")
 def _audit(spark: SparkSession, args: Namespace) -> None:
-    """Count each file's lines by status, show the worst files, and replace the output with the malformed lines."""
+    """Count each file's lines by status, show the worst files and the totals, and write the malformed lines."""
     source = _logs(spark, args)
     source.check_outputs(args.output, args.report)
     report = audit.audit_log_files(source, args.output)
     _show(report.orderBy(report.n_usable - report.n_lines, "file_path"))
+    _show(report.selectExpr("count(*) AS n_files", *(f"sum({name}) AS {name}" for name in report.columns[1:])))
     if args.report:
         report.write.parquet(args.report)
 
@@ -185,6 +196,18 @@ def _tune(spark: SparkSession, args: Namespace) -> None:
     _show(selection.tune(*sources, args.output, candidates, args.iterations, args.seed))
 
 
+@command("number-features", "input outcomes model output")
+def _number_features(spark: SparkSession, args: Namespace) -> None:
+    """Number the field values that are frequent among shown bids, to follow the model's topics as features."""
+    features.save_numbering(*_feature_inputs(spark, args), args.output)
+
+
+@command("features", "input outcomes model numbering output")
+def _features(spark: SparkSession, args: Namespace) -> None:
+    """Encode bids as labelled sparse features, from their topic flags and a saved numbering."""
+    features.write_features(*_feature_inputs(spark, args), args.numbering, args.output)
+
+
 @command("stream-predict", f"feed output model {STREAMING} --quarantine")
 def _stream_predict(spark: SparkSession, args: Namespace) -> None:
     """Append topic flags to bids as they arrive, writing each record once."""
@@ -268,6 +291,13 @@ def _feed(spark: SparkSession, args: Namespace) -> LogSource:
     return LogSource.from_parquet(spark, args.feed, SCHEMAS["bid_feed"], _line_format(args), has_copies=True)
 
 
+def _feature_inputs(spark: SparkSession, args: Namespace) -> tuple[LogSource, DataFrame, TopicModel, str]:
+    source = _logs(spark, args)
+    source.check_outputs(args.output, other_inputs=[args.outcomes, *model_files(spark, args.model)])
+    outcomes = spark.read.schema(SCHEMAS["ad_outcomes"]).parquet(args.outcomes)
+    return source, outcomes, load_model(spark, args.model), args.model
+
+
 def _settings(args: Namespace) -> Settings:
     default = Settings.with_default_priors(args.topics, args.buckets)
     alpha = default.alpha if args.alpha == -1 else args.alpha

@@ -9,7 +9,7 @@ from topicloom.functions.topics import flag_text, row_per_topic
 from topicloom.operators import scoring
 from topicloom.operators.enrichment import enrich
 from topicloom.operators.records import with_terms
-from topicloom.plans import backfill, clicks, enrichment
+from topicloom.plans import backfill, clicks, enrichment, features
 from topicloom.queries.common import LIVE, mixtures_of
 from topicloom.sources.logs import read_enriched, write_lines
 from topicloom.sources.models import catalog_address
@@ -31,6 +31,15 @@ def predict_and_enrich(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_enriched(spark, output)
 
 
+def predict_topic_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The two-pass score behind each flag of each new record; null where that rule is undefined."""
+    tables = Tables(spark, sf_dir)
+    model = tables.model(LIVE)
+    scored = scoring.with_two_pass_flags(with_terms(tables.feed.spread_records(), model.settings, "record_id"), model)
+    topics = row_per_topic(scored, "record_id", "is_defined", score="topic_scores", flag="flags")
+    return topics.select("record_id", "topic", "score", "flag", "is_defined")
+
+
 def backfill_enriched_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Enrich every archived day with converged flags, one folder per day, and return what was written."""
     source, output = Tables(spark, sf_dir).log, scratch_path(spark, "enriched")
@@ -48,7 +57,7 @@ def topic_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
 def append_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each new record's line with its converged flags as one more field."""
     tables = Tables(spark, sf_dir)
-    enriched = enrich(tables.feed.records(), tables.model(LIVE), "record_id", rule="converged")
+    enriched = enrich(tables.feed.spread_records(), tables.model(LIVE), "record_id", rule="converged")
     return enriched.select("record_id", "enriched_line")
 
 
@@ -69,21 +78,22 @@ def infer_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def record_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well the model explains each new record, as a likelihood bound in total and per known token."""
     tables = Tables(spark, sf_dir)
-    bounds = _likelihood_bounds(tables, tables.feed.records())
+    bounds = _likelihood_bounds(tables, tables.feed.spread_records())
     return bounds.withColumn("bound_per_token", F.try_divide("log_bound", "n_known"))
 
 
 def doc_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The likelihood bound of each archived record, the baseline for those of new records."""
     tables = Tables(spark, sf_dir)
-    return _likelihood_bounds(tables, tables.log.records())
+    return _likelihood_bounds(tables, tables.log.spread_records())
 
 
 def keyword_topics_in_context(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which topic each keyword of a new record stands for in that record."""
     tables = Tables(spark, sf_dir)
     model = tables.model(LIVE)
-    return scoring.keyword_topics(with_terms(tables.feed.records(), model.settings, "record_id", "keywords"), model)
+    records = with_terms(tables.feed.spread_records(), model.settings, "record_id", "keywords")
+    return scoring.keyword_topics(records, model)
 
 
 def viewer_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -103,6 +113,18 @@ def click_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return clicks.score_clicks(tables.feed, model, LIVE, path)
 
 
+def extract_bid_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode archived and new bids as sparse click features: flagged topics, then frequent values of other fields."""
+    tables, folder = Tables(spark, sf_dir), scratch_path(spark, "features")
+    shared = tables.read("ad_outcomes"), tables.model(LIVE), LIVE, join_path(folder, "numbering")
+    features.save_numbering(tables.log, *shared)
+    archived, new = (
+        features.write_features(source, *shared, join_path(folder, name)).select(F.lit(name).alias("source"), "*")
+        for name, source in (("log", tables.log), ("feed", tables.feed))
+    )
+    return archived.union(new)
+
+
 def _likelihood_bounds(tables: Tables, records: DataFrame) -> DataFrame:
     model = tables.model(LIVE)
     scored = scoring.with_likelihood_bound(with_terms(records, model.settings, "record_id"), model)
