@@ -31,6 +31,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -67,7 +69,7 @@ def result_of(spark, request):
         return QUERIES[name](spark, folder).toArrow()
 
     tests = [test for test in request.session.items if test.path == request.path and "result_of" in test.fixturenames]
-    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    cases = dict.fromkeys((test.callspec.params["name"], test.callspec.params["tables"]) for test in tests)
     with ThreadPoolExecutor(4) as pool:
         futures = {case: pool.submit(compute, case[0], request.getfixturevalue(case[1]).folder) for case in cases}
         yield lambda name, tables: futures[name, tables].result()

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tests import expected
+from tests.columns import COLUMNS
 from tests.comparing import QUERIES, assert_same_rows
 
 FIXED = [name for name in QUERIES if hasattr(expected, name)]
 USING_BROADCASTS = [
     "dictionary_corpus",
     "keyword_cooccurrence",
+    "extract_bid_features",
     "doc_topics",
     "update_model",
     "heldout_perplexity",
@@ -31,6 +34,13 @@ def test_result_equals_brute_force(result_of, request, tables, name):
     assert_same_rows(result_of(name, tables), getattr(expected, name)(request.getfixturevalue(tables)))
 
 
+@pytest.mark.parametrize("name", COLUMNS)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_columns_and_their_types(result_of, tables, name):
+    types = {field.name: from_arrow_type(field.type).simpleString() for field in result_of(name, tables).schema}
+    assert ", ".join(f"{column} {kind}" for column, kind in types.items()) == COLUMNS[name]
+
+
 @pytest.mark.parametrize("name", USING_BROADCASTS)
 def test_result_is_the_same_beyond_the_broadcast_budget(spark, odd, tiny_broadcast_budget, name):
     assert_same_rows(QUERIES[name](spark, odd.folder), getattr(expected, name)(odd))
