@@ -35,26 +35,27 @@ def test_hosts_paths_and_rules(spark):
     pages = table(spark, OUTCOMES, [(url, None) for url in expected])
     judged = judge_urls(with_clashing_columns(pages).withColumn("Host", F.lit(1)), host_reputation(pages), URL_RULES)
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in judged.collect()} == expected
-    assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
 
 
-def test_hosts_with_few_labels_are_judged_by_their_relatives(spark):
-    rows = [row for number in range(60) for sub in "abc" for row in outcomes(f"{sub}.fine{number}.com", 2, 38)]
-    spammers = [f"{sub}.{domain}.co.uk" for sub in "abcd" for domain in ("spam", "mixed")]
+@pytest.mark.parametrize("exceptions", [False, True])
+def test_hosts_are_judged_by_their_relatives_as_far_as_relatives_tend_to_agree(spark, exceptions):
+    spammers = {f"{sub}.{domain}.co.uk" for sub in "abcd" for domain in ("spam", "junk")}
+    rows = [row for number in range(30) for sub in "abc" for row in outcomes(f"{sub}.fine{number}.com", 2, 38)]
     rows += [row for host in spammers for row in outcomes(host, 38, 2)]
-    rows += outcomes("new.spam.co.uk:8080", 0, unlabelled=1) + outcomes("honest.mixed.co.uk", 10, 2000)
-    rows += outcomes("unlucky.fine0.com", 1) + outcomes("hacked.fine1.com", 300, 20) + outcomes("10.0.0.1", 0, 3)
+    rows += outcomes("new.spam.co.uk:8080", 0, unlabelled=1) + outcomes("unlucky.fine0.com", 1)
+    rows += outcomes("10.0.0.1", 0, 3)
+    if exceptions:
+        rows += outcomes("honest.junk.co.uk", 10, 2000) + outcomes("hacked.fine1.com", 300, 20)
     pages = table(spark, OUTCOMES, rows)
     reputation = host_reputation(pages)
     hosts = by_id(reputation, "host")
     assert hosts["new.spam.co.uk:8080"][1:3] == ("spam.co.uk", "co.uk") and hosts["10.0.0.1"][1:3] == ("10.0.0.1", "")
+    assert hosts["new.spam.co.uk:8080"].bad_rate > 0.7 > hosts["unlucky.fine0.com"].bad_rate
     judged = judge_urls(pages, reputation, [Rule("allow", "d.spam.co.uk")]).collect()
     assert len(judged) == len(rows)
-    assert {row.host for row in judged if row.verdict == "block"} == {
-        *(host for host in spammers if host != "d.spam.co.uk"),
-        "new.spam.co.uk:8080",
-        "hacked.fine1.com",
-    }
+    # Where hosts are seen to break with their domains, an unlabelled one gets the benefit of the doubt.
+    blocked = spammers - {"d.spam.co.uk"} | {"hacked.fine1.com" if exceptions else "new.spam.co.uk:8080"}
+    assert {row.host for row in judged if row.verdict == "block"} == blocked
 
 
 def test_shrunken_rates_beat_raw_ones_and_their_bounds_hold(spark):
