@@ -16,7 +16,8 @@ from topicloom.llm.frames import map_slices, stored, summary_by, texts_of
 from topicloom.llm.ragged import row_numbers
 from topicloom.llm.segment_index import Similarity, candidate_pairs, pivot_pairs
 
-# Private shingles are sought in a part of the universe that is this many times the share that rules a set out.
+# Over the whole corpus, private shingles are sought only in a part of the universe: this many times the share that
+# rules a set out. That suffices for most sets, and the others are examined in full later.
 _SCREEN_MARGIN = 1.4
 
 
@@ -83,19 +84,18 @@ def _with_digest(texts: DataFrame) -> DataFrame:
 def _sets_worth_joining(docs: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct texts that may have a partner, each as a ``component`` of its own."""
     texts = texts_of(docs)
-    holders = _screened_shingles(texts, similarity).groupBy("shingle")
+    holders = _shingles(texts, similarity, _SCREEN_MARGIN * (1 - similarity.threshold)).groupBy("shingle")
     holders = holders.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"))
     originals = copies.where("doc_id = original_id AND n_shingles > 0")
     sizes = originals.selectExpr("doc_id", "digest", "doc_id AS component", "n_shingles AS size")
     hopeful = stored(_not_ruled_out(sizes, holders.where("doc_id = last_id"), similarity), "hopeful")
-    sets = _with_digest(texts).join(hopeful, ["doc_id", "digest"]).drop("digest")
-    return stored(sets.distinct(), "sets")
+    return stored(_with_digest(texts).join(hopeful, ["doc_id", "digest"]).distinct().drop("digest"), "sets")
 
 
-def _screened_shingles(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's id columns with each of its ``shingle`` hashes that lies in a fixed part of the universe."""
+def _shingles(rows: DataFrame, similarity: Similarity, share: float = 1) -> DataFrame:
+    """Each row's id columns with each of its ``shingle`` hashes that lies in the lowest ``share`` of them."""
     ids = [name for name in rows.columns if name != "text"]
-    highest = np.uint64(min(2**64 - 1, int(_SCREEN_MARGIN * (1 - similarity.threshold) * 2**64)))
+    highest = np.uint64(min(2**64 - 1, int(share * 2**64)))
 
     def explode(batch):
         shingles, sizes = similarity.hashed_sets(batch["text"])
@@ -107,8 +107,8 @@ def _screened_shingles(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _private_to_component(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """A ``doc_id`` for each of its screened shingles that no set of another component has."""
-    shingles = stored(_screened_shingles(sets.select("doc_id", "component", "text"), similarity), "shingles")
+    """A ``doc_id`` for each of its shingles that no set of another component has."""
+    shingles = _shingles(sets.select("doc_id", "component", "text"), similarity)
     spread = summary_by(shingles, "shingle", (F.min("component") < F.max("component")).alias("shared"))
     return shingles.join(spread.where("shared"), "shingle", "left_anti")
 

@@ -6,7 +6,9 @@ these differences, and one in which they are not even equal after one deletion h
 rules out H + 1 differences by looking up segments has found all its partners (Deng et al., 2015). There are at
 least twice as many look-ups to choose from as that takes, and each set picks those with the shortest lists.
 
-Each set is indexed in its own band, and looks for partners no larger than itself.
+Each set is indexed in its own band, and looks for partners no larger than itself. In a crowd of sets that just miss
+each other, no choice of look-ups has short lists. Pairs are therefore tested inside the join on bitmaps whose
+distance is at most that of the sets (Sandes et al., 2020), so that nearly only true links become rows.
 """
 
 from __future__ import annotations
@@ -17,9 +19,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicloom.functions.bags import to_lists
 from topicloom.llm import ragged
 from topicloom.llm.frames import map_slices, stored, summary_by
 from topicloom.llm.words import Words, mix
@@ -27,10 +30,14 @@ from topicloom.operators.batches import Columns
 
 # How many of a set's segments per band lead it to a pivot.
 PIVOT_SEGMENTS = 8
+# With this many segments, even a tiny set hardly ever has to look up an empty one.
+MIN_SEGMENTS = 8
+# The 64-bit words of a set's bitmap.
+BITMAP_WORDS = 16
 
 _ENTRIES = (
     "key long, deleted boolean, doc_id long, component long, size long, band int, segment int, "
-    "indexed boolean, spare int"
+    "indexed boolean, levels byte, spare int"
 )
 
 
@@ -77,7 +84,7 @@ class _Segments(NamedTuple):
     row: np.ndarray
     band: np.ndarray
     number: np.ndarray
-    indexed: np.ndarray
+    own_band: np.ndarray
     spare: np.ndarray
     key: np.ndarray
     shingles: np.ndarray
@@ -110,22 +117,25 @@ def pivot_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def candidate_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id`` and ``other_id`` of a superset of the similar pairs whose ``component`` values differ."""
-    rows = sets.select("doc_id", "component", "size", "text")
-    entries = stored(map_slices(rows, lambda batch: _entries(batch, similarity), _ENTRIES), "segments")
-    postings = entries.where("indexed")
-    counts = F.count_if(~F.col("deleted")).alias("subsets"), F.count_if("deleted").alias("deletions")
-    lists = stored(postings.groupBy("key", "component").agg(*counts), "lists")
-    probes = _allocate(_priced(entries, lists))
-
-    # A probe meets a list one component at a time, so the members of its own component are never enumerated.
-    hits = probes.join(lists.selectExpr("key", "component AS other_component"), "key")
-    members = postings.selectExpr(
-        "key", "component AS other_component", "deleted", "doc_id AS other_id", "size AS other_size"
-    )
-    pairs = hits.where("component != other_component").join(members, ["key", "other_component", "deleted"])
-    smaller = F.expr("other_size < size OR other_size = size AND other_id < doc_id")
-    large_enough = similarity.reached(F.col("other_size"), F.col("size"))
-    return pairs.where(smaller & large_enough).select("doc_id", "other_id").distinct()
+    # As the smaller of two partners, a set must share as much as it would with one of its own size.
+    can_be_smaller = similarity.reached(F.col("size") - F.col("private"), F.col("size") + F.col("private"))
+    rows = sets.select("doc_id", "component", "size", "text", can_be_smaller.alias("indexed"))
+    entries = _with_own_share(_contested(map_slices(rows, lambda batch: _entries(batch, similarity), _ENTRIES)))
+    bitmaps = map_slices(rows, lambda batch: _bitmaps(batch, similarity), "doc_id long, bitmap array<long>")
+
+    # The largest component of a list is kept apart from the rest, so that its members never meet each other.
+    halves = F.explode(F.expr("IF(dominant, array(false), array(false, true))"))
+    probes = _allocate(entries).join(bitmaps, "doc_id").withColumn("dominant", halves)
+    keys, described = ["key", "deleted", "dominant"], ["doc_id", "component", "size", "bitmap"]
+    members = entries.where("indexed").join(bitmaps, "doc_id").select(*keys, F.struct(*described).alias("other"))
+
+    smaller = F.expr("other.size < size OR other.size = size AND other.doc_id < doc_id")
+    large_enough = similarity.reached(F.col("other.size"), F.col("size"))
+    distance = F.expr(" + ".join(f"bit_count(bitmap[{word}] ^ other.bitmap[{word}])" for word in range(BITMAP_WORDS)))
+    both = F.col("size") + F.col("other.size")
+    near = similarity.reached(both - distance, both + distance)
+    pairs = probes.join(members, keys).where(F.expr("component != other.component") & smaller & large_enough & near)
+    return pairs.selectExpr("doc_id", "other.doc_id AS other_id").distinct()
 
 
 def _segments(texts: pa.Array, similarity: Similarity) -> _Segments:
@@ -138,7 +148,7 @@ def _segments(texts: pa.Array, similarity: Similarity) -> _Segments:
     row, band = ragged.row_numbers(visited), ragged.ranges(lowest_band, visited)
 
     size, largest = sizes[row], 2 ** (band + 1) - 1
-    width = largest * (below - above) // above + 1
+    width = np.maximum(largest * (below - above) // above + 1, MIN_SEGMENTS)
     differences = (size + np.minimum(size, largest)) * (below - above) // (below + above)
     spare = 2 * width - (differences + 1)
 
@@ -153,61 +163,79 @@ def _segments(texts: pa.Array, similarity: Similarity) -> _Segments:
 
 
 def _entries(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
-    """One row per segment subset, and one per subset with one shingle deleted."""
+    """One row per segment subset, and one per subset with one shingle deleted.
+
+    ``levels`` is the number of look-ups that the row's segment offers, or 0 if the row serves none of them. The
+    lists of empty subsets hold a good part of all sets, so a set that can spare their look-ups does not offer them.
+    """
     segments = _segments(batch["text"], similarity)
+    levels = np.minimum(np.bincount(segments.places, minlength=len(segments.key)), 2)
+    is_first = segments.number == 0
+    forgone = np.add.reduceat(2 - levels, np.flatnonzero(is_first))[np.cumsum(is_first) - 1]
+    affordable = forgone <= segments.spare
+    levels, spare = np.where(affordable, levels, 2), segments.spare - forgone * affordable
+
     which = np.concatenate([np.arange(len(segments.key)), segments.places])
     keys = np.concatenate([segments.key, segments.key[segments.places] - segments.shingles])
+    levels = np.concatenate([levels, np.where(levels == 2, 2, 0)[segments.places]])
+    indexed = segments.own_band & batch["indexed"].to_numpy(zero_copy_only=False)[segments.row]
+    useful = np.flatnonzero(indexed[which] | (levels > 0))
+    which = which[useful]
     return {
-        "key": keys.view(np.int64),
-        "deleted": np.arange(len(keys)) >= len(segments.key),
+        "key": keys[useful].view(np.int64),
+        "deleted": useful >= len(segments.key),
         **{name: batch[name].take(segments.row[which]) for name in ("doc_id", "component", "size")},
         "band": segments.band[which],
         "segment": segments.number[which],
-        "indexed": segments.indexed[which],
-        "spare": segments.spare[which],
+        "indexed": indexed[which],
+        "levels": levels[useful],
+        "spare": spare[which],
     }
 
 
-def _priced(entries: DataFrame, lists: DataFrame) -> DataFrame:
-    """The entries that meet sets of other components, with the number of ``subsets`` and ``deletions`` they meet."""
-    totals = summary_by(
-        lists,
-        "key",
-        F.sum("subsets").alias("all_subsets"),
-        F.sum("deletions").alias("all_deletions"),
-        F.min("component").alias("lowest"),
-        F.max("component").alias("highest"),
-    )
-    contested = entries.join(totals, "key").where("lowest != component OR highest != component")
-    foreign = {
-        "subsets": F.expr("all_subsets - coalesce(subsets, 0)"),
+def _bitmaps(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
+    """Each shingle flips one bit, so the shingles that two sets share leave no difference between their bitmaps."""
+    shingles, sizes = similarity.hashed_sets(batch["text"])
+    words, bits = np.divmod(mix(shingles) % np.uint64(64 * BITMAP_WORDS), np.uint64(64))
+    bitmaps = np.zeros(len(batch) * BITMAP_WORDS, np.uint64)
+    np.bitwise_xor.at(bitmaps, ragged.row_numbers(sizes) * BITMAP_WORDS + words.astype(np.int64), np.uint64(1) << bits)
+    return {"doc_id": batch["doc_id"], "bitmap": to_lists(bitmaps.view(np.int64).reshape(-1, BITMAP_WORDS))}
+
+
+def _contested(entries: DataFrame) -> DataFrame:
+    """The few entries whose key can bring two components together, with the lengths of its two lists."""
+    keys = entries.groupBy("key").agg(
+        F.expr("count_if(indexed AND NOT deleted) AS subsets"),
+        F.expr("count_if(indexed AND deleted) AS deletions"),
         # Two subsets that are equal only after a deletion from each differ by two, which no look-up asks for.
-        "deletions": F.expr("IF(deleted, 0, all_deletions - coalesce(deletions, 0))"),
-    }
-    return contested.join(lists, ["key", "component"], "left").withColumns(foreign).where("subsets + deletions > 0")
+        F.expr("min(component) < max(component) AND max(levels) > 0 AND NOT every(deleted) AS contested"),
+    )
+    keys = stored(keys.where("contested AND subsets + deletions > 0").drop("contested"), "keys")
+    return stored(entries.join(keys, "key"), "segments")
 
 
-def _allocate(priced: DataFrame) -> DataFrame:
-    """The ``key`` and ``deleted`` values that each set looks up, after leaving out its ``spare`` dearest look-ups.
+def _with_own_share(entries: DataFrame) -> DataFrame:
+    """Count only other components in the lengths of an entry's lists, and say whether its own is ``dominant`` there."""
+    counts = F.count_if(~F.col("deleted")).alias("own_subsets"), F.count_if("deleted").alias("own_deletions")
+    shares = entries.where("indexed").groupBy("key", "component").agg(*counts)
+    largest = summary_by(shares, "key", F.expr("max((own_subsets + own_deletions, component)).component AS largest"))
+    joined = entries.join(shares.join(largest, "key"), ["key", "component"], "left")
+    foreign = {name: F.expr(f"{name} - coalesce(own_{name}, 0)") for name in ("subsets", "deletions")}
+    marked = joined.withColumns(foreign).selectExpr(*entries.columns, "component <=> largest AS dominant")
+    return stored(marked, "priced-segments")
 
-    A segment offers two: level 1 finds equal subsets, and level 2 those with one shingle more or less. Level 2
-    proves nothing without level 1, so it is never priced lower. Segments that meet no other set cost nothing.
-    """
 
-    def probes(condition: str, deleted: str) -> Column:
-        return F.collect_list(F.when(F.expr(condition), F.struct("key", F.expr(deleted).alias("deleted"))))
+def _allocate(entries: DataFrame) -> DataFrame:
+    """The ``key`` and ``deleted`` values that each set looks up, after leaving out its ``spare`` dearest look-ups.
 
-    segments = priced.groupBy("doc_id", "band", "segment", "component", "size", "spare").agg(
-        F.expr("sum(IF(deleted, 0, subsets))").alias("equal_cost"),
-        F.expr("sum(IF(deleted, subsets, deletions))").alias("near_cost"),
-        probes("NOT deleted AND subsets > 0", "false").alias("equal"),
-        probes("deleted OR deletions > 0", "NOT deleted").alias("near"),
-    )
-    levels = F.array(
-        F.expr("named_struct('level', 1, 'cost', equal_cost, 'probes', equal)"),
-        F.expr("named_struct('level', 2, 'cost', greatest(equal_cost, near_cost), 'probes', near)"),
-    )
-    offers = segments.select("doc_id", "band", "segment", "component", "size", "spare", F.inline(levels))
+    A look-up costs the entries of other components that it meets. Level 1 finds equal subsets, and level 2 those
+    with one shingle more or less. Level 2 proves nothing without level 1, so it is priced at the sum of both.
+    """
+    offered = entries.where("levels > 0 AND subsets + deletions > 0").repartition("doc_id")
+    both_lists = offered.selectExpr("*", "stack(2, false, subsets, true, deletions) AS (of_deletions, met)")
+    probes = both_lists.withColumn("level", F.expr("1 + int(deleted) + int(of_deletions)"))
+    cost = F.sum("met").over(Window.partitionBy("doc_id", "band", "segment").orderBy("level"))
     dearest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("cost"), F.desc("level"), "segment")
-    chosen = offers.withColumn("place", F.row_number().over(dearest_first)).where("place > spare")
-    return chosen.select("doc_id", "component", "size", F.inline("probes"))
+    priced = probes.where("level <= levels").withColumn("cost", cost)
+    chosen = priced.withColumn("place", F.dense_rank().over(dearest_first)).where("place > spare AND met > 0")
+    return chosen.selectExpr("doc_id", "component", "size", "key", "of_deletions AS deleted", "dominant")
