@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, table, with_clashing_columns
+from topicloom.llm import substrings
 from topicloom.llm.substrings import remove_repeated_spans
 from topicloom.llm.suffix_automaton import SuffixAutomaton
 
@@ -62,6 +63,14 @@ def test_windows_that_only_a_later_holder_of_their_anchor_has_are_found(spark, w
     assert_matches_brute_force(result, texts, window)
 
 
+def test_a_long_document_that_repeats_itself_never_becomes_one_reference(spark, monkeypatch):
+    cut, passages = substrings._passages, []
+    monkeypatch.setattr(substrings, "_passages", lambda *tables: passages.append(cut(*tables)) or passages[-1])
+    texts = [" ".join(prose(random.Random(3), 70) * 1000)] * 2
+    assert_matches_brute_force(remove_repeated_spans(documents(spark, texts), shard_words=4000), texts, 50)
+    assert passages[0].where("is_reference").selectExpr("max(size(split(string(text), ' ')))").first()[0] < 4000
+
+
 def test_odd_ids_and_extra_columns(spark):
     rows = [(None, "a b c d"), (-5, "a b c x"), (7, "q\na b c\tr  s"), (7, "q\na b c\tr  s"), (8, "z z z z z")]
     docs = with_clashing_columns(table(spark, "doc_id long, text string", rows))

@@ -37,11 +37,13 @@ from topicloom.operators.batches import Columns, map_batches
 from topicloom.session import fixed_shuffle_width, small_table
 
 # Positions count words from the start of the document. ``base`` is the position of the first word of ``text``.
-_ANCHORS = "anchor long, doc_id long, base long, start long, stop long"
+_ANCHORS = "anchor long, doc_id long, base long, start long, stop long, recurs boolean"
 _PASSAGES = "shard int, is_reference boolean, doc_id long, base long, text binary"
 # A repeated span has no text. A stretch of windows that found no match keeps its text.
 _OUTCOMES = "doc_id long, start long, stop long, text binary"
 _SHARDS_PER_TASK = 64
+# Long documents are spread over shards too, in stretches of which a shard can take this many.
+_STRETCHES_PER_SHARD = 16
 
 
 def remove_repeated_spans(
@@ -79,11 +81,12 @@ def remove_repeated_spans(
 
 def _match(texts: DataFrame, window: int, anchor_words: int, shard_words: int, broadcast_words: int) -> DataFrame:
     """Follow all leads among ``texts``, and return the repeated spans and the stretches that found no match."""
-    leads = stored(_leads(texts, window, anchor_words), "leads")
+    stretch = math.ceil(shard_words / _STRETCHES_PER_SHARD)
+    anchors = map_slices(texts, lambda batch: _anchors(batch, window, anchor_words, stretch), _ANCHORS)
+    leads = stored(_leads(stored(anchors, "anchors")), "leads")
     words = leads.selectExpr("sum(greatest(stop - start, source_stop - source_start))").first()[0] or 1
     shards = math.ceil(words / shard_words)
-    # Long documents are spread over shards too, in stretches that are small beside a shard.
-    own_shard = F.pmod(F.xxhash64("doc_id", F.floor(F.col("start") * 16 / shard_words)), F.lit(shards)).cast("int")
+    own_shard = F.expr(f"int(pmod(xxhash64(doc_id, start div {stretch}), {shards}))")
     popular = _popular_sources(leads, window, shard_words, broadcast_words)
     routed = leads.join(F.broadcast(popular), ["source_id", "source_base"], "left")
     passages = stored(_passages(texts, routed.withColumn("shard", F.coalesce("shard", own_shard))), "passages")
@@ -112,9 +115,12 @@ def _match(texts: DataFrame, window: int, anchor_words: int, shard_words: int, b
     return outcomes
 
 
-def _leads(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
-    """Pair the words around each anchor with those around the same anchor in the first document that has it."""
-    anchors = stored(map_slices(texts, lambda batch: _anchors(batch, window, anchor_words), _ANCHORS), "anchors")
+def _leads(anchors: DataFrame) -> DataFrame:
+    """Pair the words around each anchor with those around the same anchor in the first document that has it.
+
+    Only one stretch of that document becomes the reference. If there are others, all are made leads themselves, so
+    that they miss and are at hand the second time.
+    """
     first = summary_by(
         anchors,
         "anchor",
@@ -123,11 +129,11 @@ def _leads(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
         *(F.min_by(name, "doc_id").alias(f"source_{name}") for name in ("base", "start", "stop")),
     )
     shared = first.where("source_id < last_id").drop("last_id")
-    return anchors.join(shared, "anchor").where("doc_id > source_id").drop("anchor")
+    return anchors.join(shared, "anchor").where("doc_id > source_id OR recurs").drop("anchor", "recurs")
 
 
-def _anchors(batch: pa.RecordBatch, window: int, anchor_words: int) -> Columns:
-    """One row per text and anchor, with a range of words that covers all of the text's windows with that anchor."""
+def _anchors(batch: pa.RecordBatch, window: int, anchor_words: int, stretch: int) -> Columns:
+    """Per stretch of a text and anchor: the words that cover its windows, and whether it ``recurs`` in another."""
     words = Words(batch["text"])
     smallest = words.sequence_hashes(np.arange(len(words.starts) - anchor_words + 1), anchor_words)
     covered, needed = 1, window - anchor_words + 1
@@ -136,15 +142,16 @@ def _anchors(batch: pa.RecordBatch, window: int, anchor_words: int) -> Columns:
         smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
     windows = np.maximum(words.counts - window + 1, 0)
     rows, places = ragged.row_numbers(windows), ragged.ranges(words.bounds[:-1], windows)
-    anchors = smallest[places]
+    anchors, stretches = smallest[places], ragged.ranges(0, windows) // stretch
 
     # Neighbouring windows mostly share their anchor, so only the runs need sorting.
-    runs = ragged.run_starts(rows, anchors)
+    runs = ragged.run_starts(rows, anchors, stretches)
     order = np.argsort(anchors[runs], kind="stable")
     last_places, runs = np.maximum.reduceat(places, runs)[order], runs[order]
-    groups = ragged.run_starts(rows[runs], anchors[runs])
+    groups = ragged.run_starts(rows[runs], anchors[runs], stretches[runs])
     firsts = runs[groups]
     rows = rows[firsts]
+    n_stretches = np.diff(ragged.run_starts(rows, anchors[firsts]), append=len(firsts))
     bases = batch["base"].to_numpy()[rows]
     shift = bases - words.bounds[rows]
     return {
@@ -153,6 +160,7 @@ def _anchors(batch: pa.RecordBatch, window: int, anchor_words: int) -> Columns:
         "base": bases,
         "start": places[firsts] + shift,
         "stop": np.maximum.reduceat(last_places, groups) + window + shift,
+        "recurs": np.repeat(n_stretches > 1, n_stretches),
     }
 
 
