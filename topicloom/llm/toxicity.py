@@ -1,7 +1,8 @@
 """Find toxic passages as the maximal-scoring segments of a text's word scores.
 
 1. A word's score is its log-odds of occurring in a toxic rather than a clean document, smoothed by a Dirichlet
-   prior (Monroe et al., 2008). Words whose odds do not differ significantly share one slightly negative score.
+   prior (Monroe et al., 2008), or those of its stem if they are higher, so that a word's forms share evidence.
+   Words whose odds do not differ significantly have one slightly negative score.
 2. A linear-time scan finds all maximal segments of these scores (Ruzzo and Tompa, 1999).
 3. In clean text, the number of segments that reach a score x is about K n exp(-lambda x) for n words (Karlin and
    Altschul, 1990). That gives each segment a p-value, which allows for a long text having more chances.
@@ -27,10 +28,11 @@ from topicloom.llm.frames import annotate, labelled_sample, map_slices, stored
 from topicloom.llm.words import NOT_PUNCTUATION, Words
 
 FOLDS = 5
+STEM_BYTES = 6
 # The prior adds so many documents to each word's count, divided between the classes like all words.
 PRIOR_DOCUMENTS = 1.0
 # The likelihood-ratio statistic from which a word's odds count as different, and the least log-odds that it needs.
-MIN_STATISTIC, MIN_LOG_ODDS = 12.0, 2.0
+MIN_STATISTIC, MIN_LOG_ODDS = 8.0, 2.5
 # The score of all other words is at most this, so that clean text always drifts downwards.
 MAX_BACKGROUND = -0.02
 
@@ -38,7 +40,7 @@ _PASSAGES = "array<struct<start: long, stop: long, log_odds: double, p_value: do
 
 
 class Lexicon(NamedTuple):
-    """The ``scores`` of the words with the given ``hashes``, and the ``background`` score of all others."""
+    """The ``scores`` of the words and stems with the given ``hashes``, and the ``background`` score of all others."""
 
     hashes: np.ndarray
     scores: np.ndarray
@@ -88,9 +90,9 @@ def fit_toxicity(
 
     def scan_unseen(batch):
         words, folds = _words(batch["text"]), batch["fold"].to_numpy()
-        scores, word_folds = np.empty(len(words.starts)), np.repeat(folds, words.counts)
+        keys, scores, word_folds = _keys(words), np.empty(len(words.starts)), np.repeat(folds, words.counts)
         for fold, fold_lexicon in enumerate(shipped.value):
-            scores[word_folds == fold] = _word_scores(words.hashes[word_folds == fold], Lexicon(*fold_lexicon))
+            scores[word_folds == fold] = _word_scores(keys[:, word_folds == fold], Lexicon(*fold_lexicon))
         bounds, _, _, sums = _segments(scores, words.bounds)
         return {"label": batch["label"], "n_words": words.counts, "sums": pa.ListArray.from_arrays(bounds, sums)}
 
@@ -112,7 +114,7 @@ def score_toxicity(
 
     def score(batch):
         words = _words(batch["text"])
-        bounds, starts, stops, sums = _segments(_word_scores(words.hashes, Lexicon(*shipped.value)), words.bounds)
+        bounds, starts, stops, sums = _segments(_word_scores(_keys(words), Lexicon(*shipped.value)), words.bounds)
         rows = ragged.row_numbers(np.diff(bounds))
         p_values = -np.expm1(-np.exp(-calibration.surprise(sums, words.counts[rows])))
         chosen = p_values <= significance
@@ -148,9 +150,13 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts), NOT_PUNCTUATION)
 
 
-def _word_scores(hashes: np.ndarray, lexicon: Lexicon) -> np.ndarray:
-    places = pc.index_in(hashes, pa.array(lexicon.hashes)).fill_null(-1).to_numpy()
-    return np.append(lexicon.scores, lexicon.background)[places]
+def _keys(words: Words) -> np.ndarray:
+    return np.stack([words.hashes, words.stem_hashes(STEM_BYTES)])
+
+
+def _word_scores(keys: np.ndarray, lexicon: Lexicon) -> np.ndarray:
+    places = pc.index_in(keys.ravel(), pa.array(lexicon.hashes)).fill_null(-1).to_numpy()
+    return np.append(lexicon.scores, lexicon.background)[places].reshape(keys.shape).max(axis=0)
 
 
 def _segments(scores: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -173,7 +179,8 @@ def _word_counts(sample: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndar
         words = _words(batch["text"])
         hashes, _, bounds = ragged.distinct_in_rows(words.hashes, words.bounds)
         cells = np.repeat(2 * batch["fold"].to_numpy() + batch["label"].to_numpy(), np.diff(bounds))
-        return {"word": hashes.view(np.int64), "cell": cells}
+        keys = _keys(words)[:, pc.index_in(hashes, pa.array(words.hashes)).to_numpy()]
+        return {"word": keys.ravel().view(np.int64), "cell": np.tile(cells, len(keys))}
 
     cells = [f"cell_{number}" for number in range(2 * FOLDS)]
     by_cell = map_slices(sample, count, "word long, cell byte").groupBy("word", "cell").count()

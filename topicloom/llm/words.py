@@ -68,6 +68,10 @@ class Words:
         hashes[long] += np.add.reduceat(mix(chunks + skipped.astype(np.uint64) * GOLDEN), bounds_of(more)[:-1])
         return mix(hashes)
 
+    def stem_hashes(self, length: int) -> np.ndarray:
+        """A 64-bit hash of each word's first ``length`` bytes, which may be up to eight."""
+        return mix(self._eight_bytes(self.starts, np.minimum(self.stops - self.starts, length)))
+
     def sequence_hashes(self, firsts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """A 64-bit hash of each given run of words, in constant time per run."""
         size = len(self.hashes)
