@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests import expected
 from tests.columns import COLUMNS
@@ -37,8 +37,8 @@ def test_result_equals_brute_force(result_of, request, tables, name):
 @pytest.mark.parametrize("name", COLUMNS)
 @pytest.mark.parametrize("tables", ["empty"])
 def test_columns_and_their_types(result_of, tables, name):
-    types = {field.name: from_arrow_type(field.type).simpleString() for field in result_of(name, tables).schema}
-    assert ", ".join(f"{column} {kind}" for column, kind in types.items()) == COLUMNS[name]
+    schema = from_arrow_schema(result_of(name, tables).schema, prefer_timestamp_ntz=True)
+    assert ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema) == COLUMNS[name]
 
 
 @pytest.mark.parametrize("name", USING_BROADCASTS)
