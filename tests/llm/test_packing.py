@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, table, with_clashing_columns
 from topicloom.llm.packing import Limits, assemble_sequences, cut_into_pieces, fill_bins, pack_pieces
+from topicloom.llm.queries import CLOSING_MARKS
 from topicloom.llm.tokens import ID_TYPE, tokenize, tokenizer_file
 
 EXAMPLES = "doc_id long, ids binary, prompt long"
@@ -28,9 +29,11 @@ def example(doc_id, length, prompt=None):
 @pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_ids_are_the_tokenizers_own(spark, name, by_word):
     tricky = "It's e\u0301 \u0301a ΟΔΟΣ ΟΔΟΣ. a\u2003b\x85c\x1cd 12,5 <|endoftext|> x<|startoftext|>y"
-    texts = [*ODD_TEXTS, tricky, " ".join(prose(random.Random(0), 20_000))]
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    rows = by_id(tokenize(with_clashing_columns(documents(spark, texts)), tokenizer_file(name), 1, by_word=by_word))
+    rng, bits = random.Random(0), [*"asSd'.,!<=|> \n1é\u0338\u0301", "'ll", "<|endoftext|>"]
+    noise = ["".join(rng.choices(bits, k=rng.randrange(12))) for _ in range(3000)]
+    texts, path = [*ODD_TEXTS, tricky, *noise, " ".join(prose(rng, 20_000))], tokenizer_file(name)
+    tokenizer, docs = Tokenizer.from_file(path), with_clashing_columns(documents(spark, texts))
+    rows = by_id(tokenize(docs, path, 1, by_word=by_word, closing_marks=CLOSING_MARKS))
     for doc_id, text in enumerate(texts):
         assert ids_of(rows[doc_id].ids) == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 

@@ -14,7 +14,6 @@ import math
 from dataclasses import astuple, dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -77,17 +76,23 @@ def cut_into_pieces(examples: DataFrame, limits: Limits = Limits(), prompt_colum
     return map_slices(examples.select("doc_id", "ids", prompt.alias("prompt")), cut, schema)
 
 
-def pack_pieces(pieces: DataFrame, limits: Limits = Limits(), group_pieces: int = 2048) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, limits: Limits = Limits(), group_pieces: int = 2048, expected_pieces: float | None = None
+) -> DataFrame:
     """Add ``sequence_id`` and the ``offset`` there to every piece, in place of any columns of these names.
 
     Offsets in a sequence are gapless from 0. Sequence ids are unique but not dense. Only ``doc_id``, ``start``,
     ``length`` and ``loss_tokens`` are read, and other columns travel along. Ties go to the smaller id and start,
     and repeated rows are all placed. A null count is 0, and a piece beyond the limits is an error.
+    Without a rough number of ``expected_pieces``, they are first stored and counted.
     """
     added = StructType.fromDDL("sequence_id long, offset long")
     rows, names = set_aside(pieces, ("doc_id", "start", "length", "loss_tokens"), added.names)
-    rows = stored(rows.select(*names), "pieces")
-    groups = max(1, math.ceil(rows.count() / group_pieces))
+    rows = rows.select(*names)
+    if expected_pieces is None:
+        rows = stored(rows, "pieces")
+        expected_pieces = rows.count()
+    groups = max(1, math.ceil(expected_pieces / group_pieces))
 
     def place(group):
         group = group.sort_by([(name, "ascending") for name in ("doc_id", "start", "length", "loss_tokens")])

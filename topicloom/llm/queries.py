@@ -6,6 +6,8 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 
 from __future__ import annotations
 
+from string import punctuation
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from topicloom.llm.decontamination import find_contamination
 from topicloom.llm.jaccard import duplicate_groups
 from topicloom.llm.language import fit_languages, identify_languages
 from topicloom.llm.neighbours import build_index, search_index
-from topicloom.llm.packing import cut_into_pieces, pack_pieces
+from topicloom.llm.packing import Limits, cut_into_pieces, pack_pieces
 from topicloom.llm.quality import fit_quality, score_quality
 from topicloom.llm.substrings import remove_repeated_spans
 from topicloom.llm.tokens import tokenize, tokenizer_file
@@ -22,6 +24,9 @@ from topicloom.llm.urls import Rule, host_reputation, judge_urls, url_path
 from topicloom.storage.files import join_path
 
 TOKENIZER, END_ID = "word_bpe_49k.json", 1
+# That tokenizer ends a run of letters at any punctuation, except inside the strings of its special tokens.
+CLOSING_MARKS = punctuation.replace("|", "")
+BYTES_PER_TOKEN = 4
 DECISION_THRESHOLD = 0.3
 URL_RULES = (
     Rule("block", "net", "/"),
@@ -57,13 +62,18 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Say where each piece of each document lies in sequences of 2048 tokens."""
-    return pack_pieces(token_pieces(read_table(spark, sf_dir, "documents")).drop("ids"))
+    return pack_documents(read_table(spark, sf_dir, "documents"), with_ids=False)
 
 
-def token_pieces(docs: DataFrame) -> DataFrame:
-    """The documents' tokens, each closed by the end token, in pieces that fit a sequence and carry a checksum."""
-    pieces = cut_into_pieces(tokenize(docs, tokenizer_file(TOKENIZER), END_ID, by_word=True, keep=["doc_id"]))
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "loss_tokens", "ids")
+def pack_documents(docs: DataFrame, with_ids: bool = True) -> DataFrame:
+    """Close each document's tokens with the end token, and place them in pieces that carry a checksum."""
+    path, limits = tokenizer_file(TOKENIZER), Limits()
+    tokens = tokenize(docs, path, END_ID, by_word=True, closing_marks=CLOSING_MARKS, keep=["doc_id"])
+    pieces = cut_into_pieces(tokens, limits).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "loss_tokens", *["ids"] * with_ids
+    )
+    n_docs, n_bytes = docs.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
+    return pack_pieces(pieces, limits, expected_pieces=n_docs + n_bytes / BYTES_PER_TOKEN / limits.tokens)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

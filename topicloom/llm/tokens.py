@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Sequence
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,9 @@ from topicloom.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 # A task forgets the words that it has encoded when it knows this many, which take about 120 MB.
-MAX_REMEMBERED_WORDS = 690_000
+MAX_REMEMBERED_WORDS = 700_000
+
+_TEXTS_PER_CALL = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,13 +36,15 @@ def tokenize(
     end_id: int | None = None,
     *,
     by_word: bool = False,
+    closing_marks: str = "",
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``ids``: the tokens of ``text`` under a ``tokenizers`` file, without special tokens, and then ``end_id``.
 
     A null text is an empty one. Every row gives one row; ``keep`` names the input columns to return (default: all).
     ``by_word`` encodes each distinct word once per task, which is several times faster. Use it only with a tokenizer
-    that splits at white space and drops it.
+    that splits at white space and drops it. If it also splits between an ASCII letter and certain punctuation, name
+    that in ``closing_marks``, and there are fewer distinct words still.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     ending = pa.scalar(np.array([] if end_id is None else [end_id], ID_TYPE).tobytes(), pa.large_binary())
@@ -46,7 +52,7 @@ def tokenize(
 
     def encode(batch):
         nonlocal encoder
-        encoder = encoder or _Encoder(definition.value)
+        encoder = encoder or _Encoder(definition.value, closing_marks)
         ids = encoder.word_by_word(batch["text"]) if by_word else encoder.whole(batch["text"])
         return {"ids": pc.binary_join_element_wise(ids, ending, pa.scalar(b"", pa.large_binary()))}
 
@@ -54,25 +60,42 @@ def tokenize(
 
 
 class _Encoder:
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, closing_marks: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._is_mark = bytes(byte in closing_marks.encode("ascii") for byte in range(256))
         self._known: dict[bytes, bytes] = {}
 
     def whole(self, texts: pa.Array) -> pa.Array:
-        return pa.array(map(self._encode, texts.cast("large_binary").fill_null(b"").to_pylist()), "large_binary")
+        return self._encode(texts.cast("large_binary").fill_null(b"").to_pylist())
 
     def word_by_word(self, texts: pa.Array) -> pa.Array:
         if len(self._known) > MAX_REMEMBERED_WORDS:
             self._known.clear()
-        words = Words(texts)
+        words = Words(self._with_marks_detached(texts))
         numbered = words.to_arrow().dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._known.update((word, self._encode(word)) for word in distinct if word not in self._known)
-        data, word_bounds = bytes_of(pa.array(map(self._known.get, distinct), "large_binary").take(numbered.indices))
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.array(list(map(self._known.get, distinct)), object)
+        new = np.flatnonzero(np.equal(ids, None))
+        ids[new] = self._encode(distinct[new]).to_numpy(zero_copy_only=False)
+        self._known.update(zip(distinct[new], ids[new]))
+        data, word_bounds = bytes_of(pa.array(ids, "large_binary").take(numbered.indices))
         return binary_array(data, word_bounds[words.bounds])
 
-    def _encode(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
+    def _with_marks_detached(self, texts: pa.Array) -> pa.Array:
+        data, bounds = bytes_of(texts)
+        marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(self._is_mark), bool))
+        marks = marks[np.isin(data[marks - 1], list(ascii_letters.encode()))]
+        return binary_array(np.insert(data, marks, ord(" ")), bounds + np.searchsorted(marks, bounds))
+
+    def _encode(self, texts: Sequence[bytes]) -> pa.Array:
+        ids, bounds = array("I"), [0]
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_PER_CALL]]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                bounds.append(len(ids))
+        return binary_array(np.array(ids, ID_TYPE).view(np.uint8), np.array(bounds) * ID_TYPE.itemsize)
