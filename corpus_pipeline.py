@@ -14,8 +14,7 @@ from topicloom.llm.decontamination import drop_contaminated
 from topicloom.llm.frames import stored
 from topicloom.llm.jaccard import drop_near_duplicates
 from topicloom.llm.language import UNDETERMINED, fit_languages, identify_languages
-from topicloom.llm.packing import pack_pieces
-from topicloom.llm.queries import read_table, token_pieces
+from topicloom.llm.queries import pack_documents, read_table
 from topicloom.llm.substrings import remove_repeated_spans
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -52,7 +51,7 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence. A null text is empty."""
-    return pack_pieces(token_pieces(docs))
+    return pack_documents(docs)
 
 
 STAGES = [
