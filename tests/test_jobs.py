@@ -307,6 +307,10 @@ def test_a_date_delivered_in_two_parts_is_counted_in_full(spark, refused, tmp_pa
     assert deliver_and_merge(5, 0, "morning") == deliver_and_merge(5, 23, "evening") == []
     assert deliver_and_merge(6, 0, "tomorrow") == [date(2024, 3, 5)]
     assert sorted(rows_of(stored.read().select("keyword", "n"))) == [("evening", 1), ("morning", 1)]
+    assert deliver_and_merge(7, 0, "later") == [date(2024, 3, 6)]
+    # Made-up damage to a file that is merged already, which the next merge's count must not even open.
+    (feed / "morning.parquet").write_text("not Parquet")
+    assert rows_of(plans[-1].select("keyword")) == [("tomorrow",)]
     assert "PushedFilters: [IsNotNull(received_at), LessThan(received_at" in plan_of(plans[-1])
     assert "required: --through" in refused("merge-dictionary", tmp_path / "logs", feed, tmp_path / "dictionary")
 

@@ -14,7 +14,7 @@ from topicloom.model import Settings, TopicModel
 from topicloom.operators import em_pass
 from topicloom.operators.em_pass import BLOCK_COLUMNS, TERM_COLUMNS, Start
 from topicloom.operators.numbering import PLACE_BITS
-from topicloom.operators.term_sums import shard_count, summed_weights
+from topicloom.operators.term_sums import shard_count
 from topicloom.session import move_to, sibling_session
 from topicloom.storage.scratch import computed_once, scratch_path
 from topicloom.storage.stored_table import StoredTable

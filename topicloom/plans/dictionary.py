@@ -96,6 +96,12 @@ class RunningDictionary:
         """
         feed.check_outputs(self._table.path)
         pending = feed.where(_unmerged(self.merged_days, through))
+        # Spark skips no Parquet row group by a zoneless time, so that column alone is read to rule out older files.
+        written = F.col("_metadata.file_modification_time")
+        oldest = pending.lines.agg(F.unix_micros(F.min(written))).first()[0]
+        if oldest is None:
+            return []
+        pending = pending.where(written >= F.timestamp_micros(F.lit(oldest)))
         counts = count_keywords(pending.records().withColumn("day", received_day()), "day", of="raw_keywords")
         counts = scratch_table(counts, "daily-counts", "day")
         days = sorted(row.day for row in counts.select("day").distinct().collect())
