@@ -14,11 +14,12 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm.features import SparseRows, logistic
-from topicloom.llm.frames import annotate, labelled_sample, slices, stored
+from topicloom.llm.frames import annotate, labelled_sample, map_groups, slices, stored
 from topicloom.llm.words import GOLDEN, Words, mix
 from topicloom.operators.batches import map_batches
 
@@ -26,6 +27,8 @@ from topicloom.operators.batches import map_batches
 VIEW_BITS = (18, 18, 14, 16, 6)
 NUM_WEIGHTS = 1 + sum(2**bits for bits in VIEW_BITS)
 
+# A shard touches most weights, so its change travels whole, in this many packed parts.
+_STATE_PARTS = 32
 _INTERCEPT = np.array([0]), np.array([1.0])
 # For shapes, a byte stands for its kind: capital, digit or other letter. Punctuation stands for itself.
 _KINDS = {"A": ascii_uppercase.encode(), "0": digits.encode(), "a": ascii_lowercase.encode() + bytes(range(128, 256))}
@@ -72,7 +75,9 @@ def fit_quality(
     """
     spark = docs.sparkSession
     sample = stored(labelled_sample(docs, labels, max_rows), "quality-sample")
-    shards = max(1, math.ceil(sample.count() / shard_rows))
+    shards = math.ceil(sample.count() / shard_rows)
+    if not shards:
+        return np.zeros(NUM_WEIGHTS)
     shard = F.pmod(F.hash("doc_id"), F.lit(shards))
     dealt = sample.repartitionById(shards, shard).sortWithinPartitions(F.xxhash64("doc_id", "text"))
     state = np.zeros((2, NUM_WEIGHTS))
@@ -80,9 +85,7 @@ def fit_quality(
     try:
         for _ in range(epochs):
             shipped = spark.sparkContext.broadcast(state)
-            changes = _epoch(dealt, learner, shipped).groupBy("bucket").agg(F.sum("z"), F.sum("n")).toArrow()
-            buckets, *sums = (column.to_numpy() for column in changes.columns)
-            state[:, buckets] += np.array(sums) / shards
+            state = state + _epoch(dealt, learner, shipped, min(shards, _STATE_PARTS)) / shards
             shipped.destroy()
     finally:
         dealt.unpersist()
@@ -102,19 +105,24 @@ def score_quality(docs: DataFrame, weights: np.ndarray, keep: Sequence[str] | No
     return annotate(docs, score, "score double", keep=keep)
 
 
-def _epoch(shards: DataFrame, learner: Ftrl, shipped) -> DataFrame:
-    """What one pass over each partition changes in the broadcast state."""
+def _epoch(shards: DataFrame, learner: Ftrl, shipped: Broadcast, adders: int) -> np.ndarray:
+    """The sum of what one pass over each partition changes in the broadcast state."""
 
     def train(batches):
         state = shipped.value.copy()
         for batch in slices(batches):
             for label, *parts in zip(batch["label"].to_pylist(), *(view.rows() for view in _views(batch["text"]))):
                 learner.learn(state, *map(np.concatenate, zip(_INTERCEPT, *parts)), label)
-        state -= shipped.value
-        changed = np.flatnonzero(state.any(axis=0))
-        yield {"bucket": changed, "z": state[0, changed], "n": state[1, changed]}
+        parts = np.array_split((state - shipped.value).astype(np.float32).ravel(), _STATE_PARTS)
+        yield {"part": range(_STATE_PARTS), "change": [part.tobytes() for part in parts]}
 
-    return map_batches(shards, train, "bucket long, z double, n double")
+    def add(group):
+        total = sum(np.frombuffer(change.as_buffer(), np.float32).astype(np.float64) for change in group["change"])
+        return {"part": group["part"][:1], "change": [total.tobytes()]}
+
+    schema = "part int, change binary"
+    sums = sorted(map_groups(map_batches(shards, train, schema), "part", add, schema, adders).collect())
+    return np.frombuffer(b"".join(row.change for row in sums)).reshape(2, NUM_WEIGHTS)
 
 
 def _views(texts: pa.Array) -> list[SparseRows]:
