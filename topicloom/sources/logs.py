@@ -98,14 +98,14 @@ class LogSource:
 
     @classmethod
     def open(cls, spark: SparkSession, address: str, line_format: LineFormat = LineFormat()) -> LogSource:
-        """A comma-separated list of paths or globs: Parquet if it or all its files end in .parquet, else text.
+        """A comma-separated list of paths or globs: Parquet if it or its files end in .parquet, else text.
 
         A table with a ``received_at`` column is taken to come from a queue, and so to have copies.
         """
         paths = re.split(r",(?![^{]*})", address)
         if not address.rstrip("/").endswith(".parquet"):
             text = cls.from_text(spark, paths, line_format)
-            if {name.rpartition(".")[2] for name in text.lines.inputFiles()} != {"parquet"}:
+            if not any(file.file_path.endswith(".parquet") for file in text.files().take(1)):
                 return text
         lines = spark.read.parquet(*paths)
         return cls(lines, tuple(paths), line_format, has_copies="received_at" in lines.columns)
