@@ -132,8 +132,8 @@ def candidate_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
     smaller = F.expr("other.size < size OR other.size = size AND other.doc_id < doc_id")
     large_enough = similarity.reached(F.col("other.size"), F.col("size"))
     distance = F.expr(" + ".join(f"bit_count(bitmap[{word}] ^ other.bitmap[{word}])" for word in range(BITMAP_WORDS)))
-    both = F.col("size") + F.col("other.size")
-    near = similarity.reached(both - distance, both + distance)
+    above, below = similarity.fraction.as_integer_ratio()
+    near = distance.cast("long") * (below + above) <= F.expr("size + other.size") * (below - above)
     pairs = probes.join(members, keys).where(F.expr("component != other.component") & smaller & large_enough & near)
     return pairs.selectExpr("doc_id", "other.doc_id AS other_id").distinct()
 
