@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicloom.llm import ragged
-from topicloom.llm.frames import map_groups, map_slices, set_aside, stored
+from topicloom.llm.frames import map_groups, set_aside, stored
 from topicloom.llm.tokens import ID_TYPE
 from topicloom.operators.batches import columns_of
 from topicloom.session import fixed_shuffle_width
@@ -49,31 +49,24 @@ def cut_into_pieces(examples: DataFrame, limits: Limits = Limits(), prompt_colum
     ``start``, ``length``, ``loss_tokens`` (the last of the piece), ``doc_tokens`` and ``ids``. Each token of each
     row lies in exactly one piece, so null or empty ``ids`` give none. Other columns are ignored.
     """
-    prompt = F.coalesce(F.col(prompt_column), F.lit(0)) if prompt_column else F.lit(0)
-
-    def cut(batch):
-        data, byte_bounds = ragged.bytes_of(batch["ids"])
-        sizes = np.diff(byte_bounds) // ID_TYPE.itemsize
-        pieces = []
-        for row, (size, prompt_tokens) in enumerate(zip(sizes.tolist(), batch["prompt"].to_pylist())):
-            start = 0
-            while start < size:
-                lossless = max(prompt_tokens - start, 0)
-                length = min(size - start, limits.tokens, lossless + limits.loss_tokens)
-                pieces.append((row, start, length, max(length - lossless, 0)))
-                start += length
-        rows, starts, lengths, losses = np.array(pieces, np.int64).reshape(-1, 4).T
-        return {
-            "doc_id": batch["doc_id"].take(rows),
-            "start": starts,
-            "length": lengths,
-            "loss_tokens": losses,
-            "doc_tokens": sizes[rows],
-            "ids": ragged.binary_array(data, ragged.bounds_of(lengths * ID_TYPE.itemsize)),
-        }
-
-    schema = "doc_id long, start long, length long, loss_tokens long, doc_tokens long, ids binary"
-    return map_slices(examples.select("doc_id", "ids", prompt.alias("prompt")), cut, schema)
+    size = (F.octet_length("ids") / ID_TYPE.itemsize).cast("long")
+    prompt = F.least(F.greatest(F.col(prompt_column), F.lit(0)), size) if prompt_column else F.lit(0).cast("long")
+    rows = examples.select(F.col("doc_id").cast("long"), "ids", size.alias("doc_tokens"), prompt.alias("prompt"))
+
+    # Pieces are as long as a sequence up to the one in which the prompt ends. From there on, loss limits them too.
+    full, lossy = limits.tokens, min(limits.tokens, limits.loss_tokens)
+    resumed = f"least(prompt - prompt % {full} + {full}, prompt + {lossy})"
+    starts = f"sequence(0, prompt, {full}) || sequence({resumed}, greatest({resumed}, doc_tokens), {lossy})"
+    pieces = rows.withColumn("start", F.explode_outer(F.expr(starts))).where("start < doc_tokens")
+    length = f"least(doc_tokens, start + {full}, greatest(start, prompt) + {lossy}) - start"
+    return pieces.withColumn("length", F.expr(length)).selectExpr(
+        "doc_id",
+        "start",
+        "length",
+        "greatest(start + length - greatest(start, prompt), 0) AS loss_tokens",
+        "doc_tokens",
+        f"substring(ids, int(start * {ID_TYPE.itemsize} + 1), int(length * {ID_TYPE.itemsize})) AS ids",
+    )
 
 
 def pack_pieces(

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Sequence
-from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
@@ -19,8 +18,8 @@ from topicloom.llm.ragged import binary_array, bytes_of
 from topicloom.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
-# A task forgets the words that it has encoded when it knows this many, which take about 120 MB.
-MAX_REMEMBERED_WORDS = 700_000
+# A task forgets the words that it has encoded when it knows this many, which take about 80 MB.
+MAX_REMEMBERED_WORDS = 500_000
 
 _TEXTS_PER_CALL = 256
 
@@ -46,13 +45,16 @@ def tokenize(
     that splits at white space and drops it. If it also splits between an ASCII letter and certain punctuation, name
     that in ``closing_marks``, and there are fewer distinct words still.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    tokenizer = Tokenizer.from_file(str(tokenizer_path))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    shipped = docs.sparkSession.sparkContext.broadcast(tokenizer)
     ending = pa.scalar(np.array([] if end_id is None else [end_id], ID_TYPE).tobytes(), pa.large_binary())
     encoder = None
 
     def encode(batch):
         nonlocal encoder
-        encoder = encoder or _Encoder(definition.value, closing_marks)
+        encoder = encoder or _Encoder(shipped.value, closing_marks)
         ids = encoder.word_by_word(batch["text"]) if by_word else encoder.whole(batch["text"])
         return {"ids": pc.binary_join_element_wise(ids, ending, pa.scalar(b"", pa.large_binary()))}
 
@@ -60,12 +62,10 @@ def tokenize(
 
 
 class _Encoder:
-    def __init__(self, definition: str, closing_marks: str):
+    def __init__(self, tokenizer: Tokenizer, closing_marks: str):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = tokenizer
         self._is_mark = bytes(byte in closing_marks.encode("ascii") for byte in range(256))
         self._known: dict[bytes, bytes] = {}
 
