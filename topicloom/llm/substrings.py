@@ -44,6 +44,8 @@ _OUTCOMES = "doc_id long, start long, stop long, text binary"
 _SHARDS_PER_TASK = 64
 # Long documents are spread over shards too, in stretches of which a shard can take this many.
 _STRETCHES_PER_SHARD = 16
+# A text is split into words once for this many neighbouring shards, to which its stretches go in turn.
+_SHARDS_PER_CUT = 64
 
 
 def remove_repeated_spans(
@@ -86,7 +88,7 @@ def _match(texts: DataFrame, window: int, anchor_words: int, shard_words: int, b
     leads = stored(_leads(stored(anchors, "anchors")), "leads")
     words = leads.selectExpr("sum(greatest(stop - start, source_stop - source_start))").first()[0] or 1
     shards = math.ceil(words / shard_words)
-    own_shard = F.expr(f"int(pmod(xxhash64(doc_id, start div {stretch}), {shards}))")
+    own_shard = F.expr(f"int(pmod(hash(doc_id) + start div {stretch}, {shards}))")
     popular = _popular_sources(leads, window, shard_words, broadcast_words)
     routed = leads.join(F.broadcast(popular), ["source_id", "source_base"], "left")
     passages = stored(_passages(texts, routed.withColumn("shard", F.coalesce("shard", own_shard))), "passages")
@@ -184,14 +186,18 @@ def _passages(texts: DataFrame, leads: DataFrame) -> DataFrame:
     """Cut out both ends of the leads, once per shard, with overlapping ranges joined."""
     later = leads.selectExpr("shard", "false AS is_reference", "doc_id", "base", "start", "stop")
     earlier = leads.selectExpr("shard", "true", "source_id", "source_base", "source_start", "source_stop")
-    ends = later.union(earlier).groupBy("doc_id", "base", "shard", "is_reference")
-    wanted = ends.agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    ends = later.union(earlier).withColumn("lane", F.pmod("shard", F.lit(_SHARDS_PER_CUT)))
+    by_text = ends.groupBy("doc_id", "base", "is_reference", F.expr("shard - lane AS first_shard"))
+    wanted = by_text.agg(F.collect_set(F.struct("start", "stop", "lane")).alias("spans"))
 
     def cut(batch):
         words, bases = Words(batch["text"]), batch["base"].to_numpy()
-        rows, starts, stops = _merged_spans(batch["spans"], bases, words.counts)
+        rows, starts, stops, lanes = _listed_spans(batch["spans"], bases, words.counts)
+        owners, starts, stops = ragged.merge_spans(rows * _SHARDS_PER_CUT + lanes, starts, stops)
+        rows, lanes = np.divmod(owners, _SHARDS_PER_CUT)
         return {
-            **{name: batch[name].take(rows) for name in ("shard", "is_reference", "doc_id")},
+            **{name: batch[name].take(rows) for name in ("is_reference", "doc_id")},
+            "shard": batch["first_shard"].to_numpy()[rows] + lanes,
             "base": bases[rows] + starts,
             "text": words.passages(words.bounds[rows] + starts, words.bounds[rows] + stops),
         }
@@ -221,17 +227,17 @@ def _stream(passages: pa.RecordBatch, automaton_of: Callable[[int], SuffixAutoma
     return outcomes
 
 
-def _merged_spans(spans: pa.ListArray, bases: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each row's maximal spans, counted from its first word and kept within its ``counts`` words."""
+def _listed_spans(spans: pa.ListArray, bases: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The row and the fields of each span, counted from the row's first word and kept within its ``counts`` words."""
     rows = ragged.row_numbers(spans.value_lengths().fill_null(0).to_numpy())
-    starts, stops = (np.minimum(field.to_numpy() - bases[rows], counts[rows]) for field in spans.flatten().flatten())
-    inside = starts < stops
-    return ragged.merge_spans(rows[inside], starts[inside], stops[inside])
+    starts, stops, *others = (field.to_numpy() for field in spans.flatten().flatten())
+    starts, stops = starts - bases[rows], np.minimum(stops - bases[rows], counts[rows])
+    return [values[starts < stops] for values in (rows, starts, stops, *others)]
 
 
 def _without_spans(batch: pa.RecordBatch) -> Columns:
     words, size = Words(batch["text"]), len(batch)
-    rows, starts, stops = _merged_spans(batch["spans"], np.zeros(size, np.int64), words.counts)
+    rows, starts, stops = ragged.merge_spans(*_listed_spans(batch["spans"], np.zeros(size, np.int64), words.counts))
     text_ends = words.text_bounds[1:] - 1
     first_bytes = words.starts[words.bounds[rows] + starts]
     next_bytes = np.minimum(np.append(words.starts, len(words.data))[words.bounds[rows] + stops], text_ends[rows])
