@@ -31,6 +31,7 @@ Columns = Mapping[str, object]
 Work = Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]]
 ModelWork = Callable[[Iterable[pa.RecordBatch], ModelPart], Iterable[Columns]]
 
+FREEZE_SETTING = "spark.topicloom.freezeWorkerHeap"
 RECORDS_PER_BLOCK = 10_000
 # Batches of long records are handed over in slices whose tokens need about this many numbers (16 MB).
 NUMBERS_PER_SLICE = 2_000_000
@@ -44,9 +45,11 @@ def map_batches(rows: DataFrame, work: Work, schema: StructType | str, numbers_p
     """Run ``work`` once per partition. It yields arrays by column name; columns that it leaves out are null."""
     schema = _as_struct(schema)
     arrow_schema = to_arrow_schema(schema)
+    may_freeze = rows.sparkSession.conf.get(FREEZE_SETTING, "true").lower() == "true"
 
     def run(batches):
-        _exempt_libraries_from_collection()
+        if may_freeze:
+            _exempt_libraries_from_collection()
         return _to_batches(work(_sliced(batches, numbers_per_token)), arrow_schema)
 
     return rows.mapInArrow(run, schema)

@@ -165,7 +165,8 @@ class Training:
     def mixtures(self) -> DataFrame:
         """The records as in ``Fit``. Like ``model``, they can be used only inside the ``with`` block."""
         sides = self.blocks.select("block_id", "topic_counts"), self._packed.read().select("block_id", "carried")
-        counts, carried = (self._dealt(side, max(self.n_tasks, sides[1].rdd.getNumPartitions())) for side in sides)
+        n_tasks = max(self.n_tasks, sides[1].rdd.getNumPartitions())
+        counts, carried = (self._dealt(side, n_tasks) for side in sides)
         mixtures = em_pass.record_mixtures(counts.join(carried, ["task", "block_id"]), self._corpus.schema)
         return mixtures.withColumn("flags", topic_flags("topic_weights", self.settings.num_topics))
 
