@@ -18,10 +18,10 @@ from topicloom.llm.ragged import binary_array, bytes_of
 from topicloom.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
-# A task forgets the words that it has encoded when it knows this many, which take about 80 MB.
-MAX_REMEMBERED_WORDS = 500_000
+# A worker forgets the words that it has encoded when it knows this many, which take about 60 MB.
+MAX_REMEMBERED_WORDS = 1_500_000
 
-_TEXTS_PER_CALL = 256
+_TEXTS_PER_CALL = 128
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -41,20 +41,20 @@ def tokenize(
     """Add ``ids``: the tokens of ``text`` under a ``tokenizers`` file, without special tokens, and then ``end_id``.
 
     A null text is an empty one. Every row gives one row; ``keep`` names the input columns to return (default: all).
-    ``by_word`` encodes each distinct word once per task, which is several times faster. Use it only with a tokenizer
+    ``by_word`` encodes each distinct word once per worker, which is many times faster. Use it only with a tokenizer
     that splits at white space and drops it. If it also splits between an ASCII letter and certain punctuation, name
     that in ``closing_marks``, and there are fewer distinct words still.
     """
     tokenizer = Tokenizer.from_file(str(tokenizer_path))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shipped = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    # Each worker keeps its copy of a broadcast from task to task, and with it what it has put into the dictionary.
+    shipped = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
     ending = pa.scalar(np.array([] if end_id is None else [end_id], ID_TYPE).tobytes(), pa.large_binary())
-    encoder = None
 
     def encode(batch):
-        nonlocal encoder
-        encoder = encoder or _Encoder(shipped.value, closing_marks)
+        own_tokenizer, kept = shipped.value
+        encoder = kept["encoder"] = kept.get("encoder") or _Encoder(own_tokenizer, closing_marks)
         ids = encoder.word_by_word(batch["text"]) if by_word else encoder.whole(batch["text"])
         return {"ids": pc.binary_join_element_wise(ids, ending, pa.scalar(b"", pa.large_binary()))}
 
@@ -67,35 +67,58 @@ class _Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer
         self._is_mark = bytes(byte in closing_marks.encode("ascii") for byte in range(256))
-        self._known: dict[bytes, bytes] = {}
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        self._forget()
 
     def whole(self, texts: pa.Array) -> pa.Array:
-        return self._encode(texts.cast("large_binary").fill_null(b"").to_pylist())
+        ids, bounds, texts = array("I"), [0], texts.cast("large_binary").fill_null(b"")
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_PER_CALL].to_pylist()]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                bounds.append(len(ids))
+        return _packed(ids, bounds)
 
     def word_by_word(self, texts: pa.Array) -> pa.Array:
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            self._known.clear()
+        if len(self._ids) > MAX_REMEMBERED_WORDS:
+            self._forget()
         words = Words(self._with_marks_detached(texts))
-        numbered = words.to_arrow().dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.array(list(map(self._known.get, distinct)), object)
-        new = np.flatnonzero(np.equal(ids, None))
-        ids[new] = self._encode(distinct[new]).to_numpy(zero_copy_only=False)
-        self._known.update(zip(distinct[new], ids[new]))
-        data, word_bounds = bytes_of(pa.array(ids, "large_binary").take(numbered.indices))
+        hashes, kinds = np.unique(words.hashes, return_inverse=True)
+        examples = np.empty(len(hashes), np.int64)
+        examples[kinds] = np.arange(len(kinds))
+        places = np.searchsorted(self._hashes, hashes)
+        new = np.flatnonzero(places == np.searchsorted(self._hashes, hashes, "right"))
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._rows = np.insert(self._rows, places[new], len(self._ids) + np.arange(len(new)))
+        self._ids = pa.concat_arrays([self._ids, self._new_words(words.to_arrow().take(examples[new]))])
+        data, word_bounds = bytes_of(self._ids.take(self._rows[np.searchsorted(self._hashes, hashes)][kinds]))
         return binary_array(data, word_bounds[words.bounds])
 
+    def _forget(self) -> None:
+        """Known words are kept as their ascending hashes, each with its row in the array of ids."""
+        self._hashes, self._rows, self._ids = np.zeros(0, np.uint64), np.zeros(0, np.int32), _packed([], [0])
+
+    def _new_words(self, words: pa.Array) -> pa.Array:
+        """Words of letters are encoded many to a string, where the tokens themselves show where each one ends."""
+        plain = pc.match_substring_regex(words.view(pa.large_string()), r"^\pL+$").to_numpy(zero_copy_only=False)
+        joinable, parts = words.filter(plain), [self.whole(words.filter(~plain))]
+        for start in range(0, len(joinable), _TEXTS_PER_CALL):
+            some = joinable[start : start + _TEXTS_PER_CALL]
+            joined = b" ".join(some.to_numpy(zero_copy_only=False)).decode()
+            ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, ID_TYPE)
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            parts.append(_packed(ids, np.append(0, ends)) if len(ends) == len(some) else self.whole(some))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(plain, kind="stable")))
+
     def _with_marks_detached(self, texts: pa.Array) -> pa.Array:
         data, bounds = bytes_of(texts)
         marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(self._is_mark), bool))
         marks = marks[np.isin(data[marks - 1], list(ascii_letters.encode()))]
         return binary_array(np.insert(data, marks, ord(" ")), bounds + np.searchsorted(marks, bounds))
 
-    def _encode(self, texts: Sequence[bytes]) -> pa.Array:
-        ids, bounds = array("I"), [0]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_PER_CALL]]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids.fromlist(encoding.ids)
-                bounds.append(len(ids))
-        return binary_array(np.array(ids, ID_TYPE).view(np.uint8), np.array(bounds) * ID_TYPE.itemsize)
+
+def _packed(ids: Sequence[int], bounds: Sequence[int]) -> pa.Array:
+    return binary_array(np.array(ids, ID_TYPE).view(np.uint8), np.array(bounds) * ID_TYPE.itemsize)
