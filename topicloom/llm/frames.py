@@ -22,7 +22,11 @@ Compute = Callable[[pa.RecordBatch], Columns]
 # Text is handed over in slices of about this size, which bounds the temporary arrays of a task.
 SLICE_BYTES = 2**20
 _BYTES_PER_ROW = 64
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STORING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Larger batches would only be sliced, and both the JVM and the worker hold on to their buffers.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -100,7 +104,7 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back; the shuffle files behind them are freed at once."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    move_to(sibling_session(spark, _DROP_SHUFFLE_FILES), rows).write.parquet(path)
+    move_to(sibling_session(spark, _STORING_SETTINGS), rows).write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
