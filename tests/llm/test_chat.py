@@ -62,6 +62,25 @@ def test_an_endless_conversation_is_cut_into_parts(spark):
     assert Template().parse("".join(row.formatted for row in parts)) == [("user", str(turn)) for turn in range(2500)]
 
 
+@pytest.mark.parametrize(("conv_id", "turn"), [(1, 0), (1, None), (None, 0)])
+def test_a_crowd_of_rows_with_one_turn_number_is_cut_into_pieces(spark, conv_id, turn):
+    texts = [str(number % 2000) for number in range(2500)]
+    turns = table(spark, TURNS, [(conv_id, turn, "user", text) for text in texts])
+    pieces = format_conversations(turns).orderBy("piece").collect()
+    assert [(row.n_turns, row.whole) for row in pieces] == [(1024, False), (1024, False), (452, False)]
+    assert Template().parse("".join(row.formatted for row in pieces)) == [("user", text) for text in sorted(texts)]
+
+
+def test_a_row_is_whole_only_if_its_conversation_has_no_other(spark):
+    numbers = {1: [0, 1], 2: [0, 1, 2], 3: [0, None], 4: [0, 1, 1], 5: [-5, 0], 6: [7], None: [0, 9]}
+    turns = table(spark, TURNS, [(conv_id, turn, "user", "x") for conv_id in numbers for turn in numbers[conv_id]])
+    rows = format_conversations(turns, turns_per_part=2).collect()
+    assert [row.conv_id for row in rows if row.whole] == [1]
+    assert all(row.n_turns for row in rows)
+    for conv_id, said in numbers.items():
+        assert sum(row.n_turns for row in rows if row.conv_id == conv_id) == len(said)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert format_conversations(table(spark, TURNS, [])).collect() == []
 

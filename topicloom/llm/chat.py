@@ -13,13 +13,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from topicloom.llm import ragged
 from topicloom.llm.frames import SLICE_BYTES
 from topicloom.operators.batches import Columns, map_batches
 
+_KEYS = ("conv_id", "part", "piece", "whole")
+
 
 @dataclass(frozen=True)
 class Template:
@@ -67,19 +70,18 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    Returns ``conv_id``, ``part``, ``n_turns``, the ``formatted`` text and its ``loss_spans``: the UTF-8 byte range of
-    each text of the ``loss_roles``, stop excluded. Each range of ``turns_per_part`` turn numbers gives a row of its
-    own, so that an endless conversation fills no task; joined in order, the parts are the whole conversation.
+    Returns ``conv_id``, ``part``, ``piece``, ``whole``, ``n_turns``, the ``formatted`` text and its ``loss_spans``:
+    the UTF-8 byte range of each text of the ``loss_roles``, stop excluded. Each range of ``turns_per_part`` turn
+    numbers is a part, so an endless conversation is spread over tasks. A part with more rows than that, which takes
+    repeated or missing turn numbers, is cut into pieces of that many. Joined in the order of part and piece, the rows
+    are the whole conversation. ``whole`` marks the usual case: a conversation that is just piece 0 of part 0.
 
     A null role or text is empty. Rows are ordered by turn, then role, then text, and repeated rows are all kept.
     Rows without a turn come last, in the null part. Rows without a ``conv_id`` form one conversation.
     """
-    role, text = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.expr(f"turn div {turns_per_part}")
-    rows = turns.select("conv_id", part.alias("part"), F.struct("turn", role, text).alias("turn"))
-    # Gathering turns does not shrink them, so they are shuffled first and gathered only once.
-    parts = rows.repartition("conv_id", "part").groupBy("conv_id", "part")
-    gathered = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive")
+    gathered = _gather(turns, turns_per_part)
 
     def assemble(batches):
         for batch in batches:
@@ -87,9 +89,27 @@ def format_conversations(
             for start in range(0, len(batch), step):
                 yield _assemble(batch.slice(start, step), template, loss_roles)
 
-    id_type = gathered.schema["conv_id"].dataType.simpleString()
-    schema = f"conv_id {id_type}, part long, n_turns long, formatted string, loss_spans {ragged.SPANS}"
-    return map_batches(gathered, assemble, schema)
+    added = StructType.fromDDL(f"n_turns long, formatted string, loss_spans {ragged.SPANS}")
+    return map_batches(gathered, assemble, StructType([*(gathered.schema[name] for name in _KEYS), *added]))
+
+
+def _gather(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The ``_KEYS`` of each piece and its ``turns`` in order. The texts are shuffled once."""
+    role, text = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
+    part = F.expr(f"turn div {turns_per_part}")
+    rows = turns.select("conv_id", part.alias("part"), F.struct("turn", role, text).alias("said"))
+    # A row that says nothing tells part 0 that its conversation has other parts. Finding these reads no text.
+    notices = rows.where("NOT part <=> 0").selectExpr("conv_id", "0L AS part").distinct()
+
+    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("said"))
+    in_part = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_only_part = F.col("part").eqNullSafe(0) & F.every(F.isnotnull("said")).over(in_part)
+    placed = rows.unionByName(notices, allowMissingColumns=True).select(
+        "*",
+        F.floor((F.row_number().over(in_order) - 1) / turns_per_part).alias("piece"),
+        (is_only_part & (F.count("*").over(in_part) <= turns_per_part)).alias("whole"),
+    )
+    return placed.where("said IS NOT NULL").groupBy(*_KEYS).agg(F.sort_array(F.collect_list("said")).alias("turns"))
 
 
 def _assemble(parts: pa.RecordBatch, template: Template, loss_roles: Sequence[str]) -> Columns:
@@ -117,8 +137,7 @@ def _assemble(parts: pa.RecordBatch, template: Template, loss_roles: Sequence[st
     rows = ragged.row_numbers(counts)[masked]
     text_starts, text_stops = starts[masked, -2:].T - part_bounds[rows]
     return {
-        "conv_id": parts["conv_id"],
-        "part": parts["part"],
+        **{name: parts[name] for name in _KEYS},
         "n_turns": counts,
         "formatted": ragged.binary_array(output, part_bounds).view(pa.large_string()),
         "loss_spans": ragged.struct_lists(len(parts), rows, start=text_starts, stop=text_stops),
