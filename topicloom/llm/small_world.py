@@ -13,6 +13,8 @@ from topicloom.llm import ragged
 
 # Searches and insertions are batched so that their temporary arrays hold about this many numbers.
 _NUMBERS_PER_BATCH = 2**22
+# Vectors are gathered this many numbers at a time, so that they are still in the processor's cache when multiplied.
+_NUMBERS_IN_CACHE = 2**15
 
 # A beam entry is one integer: the negated score in the high half, then the node, then a bit for "expanded". Sorting
 # a beam thus puts the best first, with ties to the smaller node.
@@ -73,26 +75,43 @@ def _search_layer(
     vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, starts: np.ndarray, width: int
 ) -> np.ndarray:
     """Best-first search until every node in a query's beam has been expanded."""
-    searching = np.arange(len(queries))
-    # The last column stands for the padding -1, which always counts as seen.
-    seen = np.zeros((len(queries), len(links) + 1), bool)
-    seen[:, -1] = seen[searching, starts] = True
-    beams = np.full((len(queries), width), _NO_ENTRY)
-    beams[:, 0] = _entries(np.einsum("qd,qd->q", queries, vectors[starts]), starts)
-    while len(searching):
-        beam = beams[searching]
-        rows, best = np.arange(len(beam)), (beam & 1).argmin(axis=1)
-        neighbours = links[_nodes(beam[rows, best])]
-        beam[rows, best] |= 1
-
-        rows, places = np.nonzero(~seen[searching[:, None], neighbours])
-        asking, fresh = searching[rows], neighbours[rows, places]
-        seen[asking, fresh] = True
-        found = np.full(neighbours.shape, _NO_ENTRY)
-        found[rows, places] = _entries(np.einsum("qd,qd->q", queries.take(asking, 0), vectors.take(fresh, 0)), fresh)
-        beams[searching] = beam = np.sort(np.hstack([beam, found]))[:, :width]
-        searching = searching[np.bitwise_and.reduce(beam, axis=1) & 1 == 0]
-    return beams
+    searching, capacity, stride = np.arange(len(queries)), links.shape[1], len(links) + 1
+    # Per query, one flag for the padding -1, which always counts as seen, and then one for each node.
+    unseen = np.ones(len(queries) * stride, bool)
+    unseen[::stride] = unseen[searching * stride + 1 + starts] = False
+    beams = np.empty((len(queries), width), np.int64)
+    # The beam of each search that goes on, followed by room for what one expansion finds.
+    working = np.full((len(queries), width + capacity), _NO_ENTRY)
+    working[:, 0] = _entries(_products(queries, searching, vectors, starts), starts)
+    while True:
+        expanded = (working.astype(np.uint8) & 1).view(bool)[:, :width]
+        rows, best = np.arange(len(working)), expanded.argmin(axis=1)
+        if (done := expanded[rows, best]).any():
+            beams[searching[done]] = working[done, :width]
+            if done.all():
+                return beams
+            searching, working, best = searching[~done], working[~done], best[~done]
+            rows = rows[: len(best)]
+        neighbours = links.take(_nodes(working[rows, best]), 0)
+        working[rows, best] |= 1
+
+        flags = neighbours + (searching * stride + 1)[:, None]
+        places = np.flatnonzero(unseen.take(flags))
+        unseen[flags.take(places)] = False
+        rows, fresh = places // capacity, neighbours.take(places)
+        working[:, width:] = _NO_ENTRY
+        scores = _products(queries, searching.take(rows), vectors, fresh)
+        working.ravel()[places + (rows + 1) * width] = _entries(scores, fresh)
+        working.sort()
+
+
+def _products(queries: np.ndarray, asking: np.ndarray, vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The inner product of each pair of a query and a node."""
+    products, step = np.empty(len(nodes), vectors.dtype), max(1, _NUMBERS_IN_CACHE // vectors.shape[1])
+    for start in range(0, len(nodes), step):
+        some = slice(start, start + step)
+        np.vecdot(queries.take(asking[some], 0), vectors.take(nodes[some], 0), out=products[some])
+    return products
 
 
 def _diverse(vectors: np.ndarray, bases: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
