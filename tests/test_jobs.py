@@ -315,6 +315,33 @@ def test_a_date_delivered_in_two_parts_is_counted_in_full(spark, refused, tmp_pa
     assert "required: --through" in refused("merge-dictionary", tmp_path / "logs", feed, tmp_path / "dictionary")
 
 
+def test_late_records_of_merged_dates_count_once(spark, tmp_path):
+    feed, path, days = tmp_path / "feed", str(tmp_path / "dictionary"), [date(2024, 3, 5), date(2024, 3, 6)]
+    arrivals = {"morning": (5, 0), "evening": (5, 23), "next": (6, 0), "night": (6, 23)}
+    rows = {
+        keyword: (number, datetime(2024, 3, *time), None, None, samples.line(keyword))
+        for number, (keyword, time) in enumerate(arrivals.items())
+    }
+
+    def deliver(*keywords):
+        samples.write_table(feed / f"{'-'.join(keywords)}.parquet", "bid_feed", [rows[each] for each in keywords])
+
+    def merge():
+        return RunningDictionary(spark, path).merge(LogSource.open(spark, str(feed)), through=days[-1])
+
+    deliver("morning", "next")
+    assert merge() == days
+    deliver("morning", "evening", "night")
+    with stopping(RunningDictionary, "_merge_day", lambda stored, counts, day, notes: day == days[-1]):
+        merge()
+    assert merge() == days[-1:]
+    deliver(*rows)
+    assert merge() == []
+    stored = RunningDictionary(spark, path)
+    assert stored.merged_days == days
+    assert_same_rows(stored.read(), [(keyword, 1, 1, row[1].date()) for keyword, row in rows.items()])
+
+
 def test_merging_survives_a_stop_and_counts_each_date_once(spark, run, odd, tmp_path):
     arguments = "merge-dictionary", f"{odd.folder}/bid_log.parquet", f"{odd.folder}/bid_feed.parquet", tmp_path
     first, second = sorted({record.day for record in odd.feed})

@@ -54,7 +54,7 @@ ARGUMENTS = {
     "--report": {"help": "a new folder for the counts of all files"},
     "--days": {"type": date.fromisoformat, "nargs": "+", "help": "the folder days to run (default: all)"},
     "--redo": {"action": "store_true", "help": "also replace the days that are finished"},
-    "--through": {"type": date.fromisoformat, "required": True, "help": "the last date that the feed holds in full"},
+    "--through": {"type": date.fromisoformat, "required": True, "help": "the last date of the feed to merge"},
     "--half-life-days": {"type": float, "default": 7.0, "help": "after how long old traffic counts half"},
     "--every": {"help": "keep running with this trigger interval, such as '1 minute' (default: catch up and stop)"},
     "--field": {"type": int, "default": LineFormat.keyword_position, "help": "the keyword field, counted from 0"},

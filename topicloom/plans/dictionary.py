@@ -6,7 +6,8 @@ Dictionaries count the pieces of the keyword field as it stands, so white space
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.times import received_day
 from topicloom.operators.vocabulary import count_keywords, total
 from topicloom.sources.logs import LogSource
-from topicloom.storage.files import exists
+from topicloom.storage.files import exists, join_path
 from topicloom.storage.scratch import scratch_table
 from topicloom.storage.stored_table import StoredTable
 
@@ -69,7 +70,7 @@ def build_dictionary(source: LogSource, output: str, *, quarantine: str | None)
 class RunningDictionary:
     """A stored table of ``keyword``, ``n``, ``n_added`` by merges, and the date a merge first ``added_on`` it.
 
-    The table and the list of merged dates change in one step, so a date counts once or not at all.
+    The table, its merged dates and their lists of record ids change in one step, so a record counts once or not at all.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -90,26 +91,52 @@ class RunningDictionary:
             self._table.commit(counts.selectExpr("*", "0L AS n_added", "date(NULL) AS added_on"), {"merged_days": []})
 
     def merge(self, feed: LogSource, through: date) -> list[date]:
-        """Merge each date of ``received_at`` up to ``through`` that is not merged yet, oldest first; return them.
+        """Merge the records received up to ``through`` that are not merged yet, date by date; return their dates.
 
-        A date is merged only once, so ``through`` must be a date that the feed has delivered completely.
+        If a file modified after those of the last merge has rows of a merged date, that date is opened again. The
+        stored ids of its records tell new ones from copies, so no older line is read and none is counted twice.
         """
         feed.check_outputs(self._table.path)
-        pending = feed.where(_unmerged(self.merged_days, through))
+        merged, id_folders = self.merged_days, self._table.notes.get("id_folders", {})
+        through, written = max([through, *merged]), F.col("_metadata.file_modification_time")
+        is_new_file = F.unix_micros(written) > self._table.notes.get("newest_file", 0)
+        is_late = is_new_file & received_day().cast("string").isin(list(id_folders))
         # Spark skips no Parquet row group by a zoneless time, so that column alone is read to rule out older files.
-        written = F.col("_metadata.file_modification_time")
-        oldest = pending.lines.agg(F.unix_micros(F.min(written))).first()[0]
+        oldest, newest, reopened = feed.lines.agg(
+            F.unix_micros(F.min(F.when(_unmerged(merged, through) | is_late, written))),
+            F.unix_micros(F.max(written)),
+            F.collect_set(F.when(is_late, received_day())),
+        ).first()
         if oldest is None:
             return []
-        pending = pending.where(written >= F.timestamp_micros(F.lit(oldest)))
+        closed = [day for day in merged if day not in reopened]
+        pending = feed.where(_unmerged(closed, through)).where(written >= F.timestamp_micros(F.lit(oldest)))
+        if reopened:
+            pending = replace(pending, lines=pending.lines.join(self._merged_ids(reopened), "record_id", "left_anti"))
         counts = count_keywords(pending.records().withColumn("day", received_day()), "day", of="raw_keywords")
         counts = scratch_table(counts, "daily-counts", "day")
         days = sorted(row.day for row in counts.select("day").distinct().collect())
+        id_folder = self._store_ids(pending) if days else None
         for each in days:
-            self._merge_day(counts.where(F.col("day") == each), each)
+            # Files count as seen only with the last date, so that a stop before it loses no late record.
+            seen = {"newest_file": newest} if each == days[-1] else {}
+            id_folders = {**id_folders, str(each): [*id_folders.get(str(each), []), id_folder]}
+            self._merge_day(counts.where(F.col("day") == each), each, {"id_folders": id_folders, **seen})
         return days
 
-    def _merge_day(self, counts: DataFrame, day: date) -> None:
+    def _store_ids(self, feed: LogSource) -> str:
+        """Write the ids by date to a new folder, and return its name. It counts for a date once a commit lists it."""
+        name = f"ids-{uuid.uuid4().hex}"
+        ids = feed.lines.select(F.col("record_id").cast("long"), received_day())
+        ids.write.partitionBy("received_day").parquet(join_path(self._table.path, name))
+        return name
+
+    def _merged_ids(self, days: list[date]) -> DataFrame:
+        names = [f"{folder}/received_day={day}" for day in days for folder in self._table.notes["id_folders"][str(day)]]
+        paths = (join_path(self._table.path, name) for name in names)
+        return self._table.spark.read.schema("record_id long").parquet(*paths)
+
+    def _merge_day(self, counts: DataFrame, day: date, notes: dict) -> None:
         rows = counts.selectExpr("keyword", "n", "n AS n_added", "day AS added_on")
         if self._table.parts:
             rows = rows.unionByName(self.read())
@@ -119,7 +146,8 @@ class RunningDictionary:
             F.sum("n_added").alias("n_added"),
             F.when(not_in_archive, F.min("added_on")).alias("added_on"),
         )
-        self._table.commit(merged, {"merged_days": sorted(map(str, [*self.merged_days, day]))})
+        days = sorted(map(str, {*self.merged_days, day}))
+        self._table.commit(merged, {**self._table.notes, **notes, "merged_days": days})
         log.info("merged %s", day)
 
 
