@@ -34,6 +34,23 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text")).dropna()
 
 
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """``texts_of`` the documents, with repeated rows counted once."""
+    return texts_of(distinct_rows(docs.select("doc_id", "text"), "doc_id"))
+
+
+def distinct_rows(rows: DataFrame, key: str) -> DataFrame:
+    """One of each set of equal rows with a ``key``, so that no repeated row can fill the task that its key leads to.
+
+    Recurring keys are found from that column alone. Only their rows are compared, and first within each task.
+    """
+    recurring = stored(rows.groupBy(key).count().where("count > 1").select(key).dropna(), "recurring")
+    if recurring.isEmpty():
+        return rows
+    once = stored(rows.join(recurring, key, "left_semi").distinct(), "distinct")
+    return rows.join(recurring, key, "left_anti").unionByName(once)
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches of at most ``size`` bytes of text plus one row."""
     for batch in batches:
@@ -124,6 +141,6 @@ def binary_labels(labels: DataFrame) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` for at most ``max_rows`` labelled ids, chosen by their hashes."""
+    """``doc_id``, ``text`` and ``label`` for at most ``max_rows`` labelled ids, chosen by hash, without repeats."""
     chosen = binary_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    return texts_of(docs).join(F.broadcast(chosen), "doc_id")
+    return distinct_texts(docs).join(F.broadcast(chosen), "doc_id")

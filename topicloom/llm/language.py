@@ -155,7 +155,7 @@ def _contests(families: list[list[str]]) -> list[tuple[list[str], list[str]]]:
 
 
 def _sample(rows: DataFrame, counts: Mapping[str, int], quotas: Mapping[str, int]) -> DataFrame:
-    """At most a quota of rows per language. Thinning comes first, so a common language crowds no task."""
+    """At most a quota of distinct rows per language. Thinning comes first, so a common language crowds no task."""
     limits = small_table(
         rows.sparkSession,
         "lang string, quota long, rate double",
@@ -165,7 +165,7 @@ def _sample(rows: DataFrame, counts: Mapping[str, int], quotas: Mapping[str, int
     )
     thinned = rows.join(F.broadcast(limits), "lang").where(F.col("draw") / 2.0**64 + 0.5 <= F.col("rate"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    return thinned.withColumn("place", place).where("place <= quota").select(rows.columns)
+    return thinned.distinct().withColumn("place", place).where("place <= quota").select(rows.columns)
 
 
 def _trigrams(texts: pa.Array) -> SparseRows:

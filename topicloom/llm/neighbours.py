@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.llm import ragged
-from topicloom.llm.frames import map_groups, stored
+from topicloom.llm.frames import distinct_rows, map_groups, stored
 from topicloom.llm.small_world import build_layers, search_layers
 from topicloom.llm.words import mix
 
@@ -44,6 +44,7 @@ def build_index(rows: DataFrame, degree: int = 16, beam_width: int = 80, shard_r
     """Index all ``usable_vectors`` of ``rows``. Vectors of different lengths get separate graphs."""
     if not 2 <= degree <= beam_width:
         raise ValueError("the degree must lie between 2 and the beam width")
+    rows = distinct_rows(rows.select("vec_id", "embedding"), "vec_id")
     shards = max(1, math.ceil(rows.count() / shard_rows))
 
     def build(shard):
@@ -93,7 +94,7 @@ def _values(graph: pa.StructScalar, name: str) -> np.ndarray:
     return graph[name].values.to_numpy()
 
 
-def _distinct_rows(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _as_arrays(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The ids and vectors of rows of one dimension, by ascending id and without repeated rows."""
     vectors = pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1)
     distinct = np.unique(np.column_stack([rows["vec_id"].to_numpy(), vectors.view(np.int64)]), axis=0)
@@ -106,7 +107,7 @@ def _scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
 
 
 def _graph(rows: pa.RecordBatch, degree: int, beam_width: int) -> dict:
-    ids, vectors = _distinct_rows(rows)
+    ids, vectors = _as_arrays(rows)
     vectors, firsts, kinds = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
     shuffled = np.argsort(mix(ids[firsts]), kind="stable")
     vectors, nodes = vectors[shuffled], np.argsort(shuffled)[kinds.ravel()]
@@ -125,6 +126,7 @@ def _graph(rows: pa.RecordBatch, degree: int, beam_width: int) -> dict:
 def _search(index: DataFrame, queries: DataFrame, k: int, block_rows: int, find: Finder) -> DataFrame:
     """Bring each shard and each block of queries together in one task, and merge the results."""
     shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
+    queries = distinct_rows(queries.select("vec_id", "embedding"), "vec_id")
     blocks = max(1, math.ceil(queries.count() / block_rows))
     block = F.pmod(F.hash("vec_id"), F.lit(blocks))
     graphs = index.withColumn("task", F.expr(f"explode(sequence(shard, {shards * blocks - 1}, {shards}))"))
@@ -135,7 +137,7 @@ def _search(index: DataFrame, queries: DataFrame, k: int, block_rows: int, find:
         for graph in graph_rows.to_struct_array() if len(graph_rows) else ():
             alike = query_rows.filter(pc.equal(pc.list_value_length(query_rows["embedding"]), graph["dimension"]))
             if len(alike):
-                found += _best_in_graph(graph, *_distinct_rows(alike), k, find)
+                found += _best_in_graph(graph, *_as_arrays(alike), k, find)
         return pa.Table.from_batches(found, _MATCHES)
 
     left, right = (side.repartition(2 * shards * blocks, "task").groupBy("task") for side in (graphs, asked))

@@ -3,7 +3,8 @@
 A sequence may hold only so many tokens, so many segments, and so many tokens that bear loss. The dot-product
 heuristic (Panigrahy et al., 2011) fills one sequence at a time, always with the piece whose demands line up best
 with the room that is left. Pieces are dealt by hash into groups of a fixed size, which are packed independently,
-so the result does not depend on how the input is split and no source can crowd a task.
+so the result does not depend on how the input is split and no source can crowd a task. Only pieces that are
+repeated many times are dealt by their place in the input instead.
 
 The steps are ``tokens.tokenize``, ``cut_into_pieces``, ``pack_pieces`` and ``assemble_sequences``.
 """
@@ -24,6 +25,10 @@ from topicloom.llm.tokens import ID_TYPE
 from topicloom.operators.batches import columns_of
 from topicloom.session import fixed_shuffle_width
 
+# Up to this many pieces with one id, start and size go to the same group.
+MAX_REPEATS = 64
+
+_PIECE_KEY = ("doc_id", "start", "length", "loss_tokens")
 _GROUPS_PER_TASK = 64
 # A sequence's id is its group's number followed by this many bits that count the group's sequences.
 _SEQUENCE_BITS = 32
@@ -77,18 +82,21 @@ def pack_pieces(
     Offsets in a sequence are gapless from 0. Sequence ids are unique but not dense. Only ``doc_id``, ``start``,
     ``length`` and ``loss_tokens`` are read, and other columns travel along. Ties go to the smaller id and start,
     and repeated rows are all placed. A null count is 0, and a piece beyond the limits is an error.
-    Without a rough number of ``expected_pieces``, they are first stored and counted.
+
+    The pieces are first stored and counted. A caller that knows that none has over ``MAX_REPEATS`` rows can skip
+    this by giving a rough number of ``expected_pieces``.
     """
     added = StructType.fromDDL("sequence_id long, offset long")
-    rows, names = set_aside(pieces, ("doc_id", "start", "length", "loss_tokens"), added.names)
+    rows, names = set_aside(pieces, _PIECE_KEY, added.names)
     rows = rows.select(*names)
+    drawn = rows.withColumn("draw", F.xxhash64(*_PIECE_KEY))
     if expected_pieces is None:
-        rows = stored(rows, "pieces")
-        expected_pieces = rows.count()
+        drawn = stored(drawn.withColumn("place", F.monotonically_increasing_id()), "pieces")
+        expected_pieces, drawn = drawn.count(), _with_repeats_spread(drawn)
     groups = max(1, math.ceil(expected_pieces / group_pieces))
 
     def place(group):
-        group = group.sort_by([(name, "ascending") for name in ("doc_id", "start", "length", "loss_tokens")])
+        group = group.sort_by([(name, "ascending") for name in _PIECE_KEY])
         lengths, losses = (group[name].fill_null(0).to_numpy() for name in ("length", "loss_tokens"))
         order, sequences = fill_bins(np.array([lengths, np.ones_like(lengths), losses]), np.array(astuple(limits)))
         before = ragged.bounds_of(lengths[order])[:-1]
@@ -98,12 +106,18 @@ def pack_pieces(
             "offset": before - before[ragged.run_starts(sequences)][sequences],
         }
 
-    dealt = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "length", "loss_tokens"), F.lit(groups)))
+    dealt = drawn.select(*names, F.pmod("draw", F.lit(groups)).alias("group"))
     tasks = min(groups, max(fixed_shuffle_width(pieces.sparkSession), groups // _GROUPS_PER_TASK))
     placed = map_groups(dealt, "group", place, StructType([*rows.schema, *added]), tasks)
     return placed.toDF(*names.values(), *added.names)
 
 
+def _with_repeats_spread(drawn: DataFrame) -> DataFrame:
+    """Salt each crowded ``draw`` with the row's ``place``, which is stored and so the same when a task is run again."""
+    crowded = stored(drawn.groupBy("draw").count().where(F.col("count") > MAX_REPEATS), "crowded")
+    return drawn.join(crowded, "draw", "left").withColumn("draw", F.expr("IF(count IS NULL, draw, xxhash64(place))"))
+
+
 def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The items (columns of ``demands``) in the order of placement, and the bin of each in that order.
 

@@ -15,7 +15,7 @@ from topicloom.llm.decontamination import find_contamination
 from topicloom.llm.jaccard import duplicate_groups
 from topicloom.llm.language import fit_languages, identify_languages
 from topicloom.llm.neighbours import build_index, search_index
-from topicloom.llm.packing import Limits, cut_into_pieces, pack_pieces
+from topicloom.llm.packing import MAX_REPEATS, Limits, cut_into_pieces, pack_pieces
 from topicloom.llm.quality import fit_quality, score_quality
 from topicloom.llm.substrings import remove_repeated_spans
 from topicloom.llm.tokens import tokenize, tokenizer_file
@@ -72,8 +72,10 @@ def pack_documents(docs: DataFrame, with_ids: bool = True) -> DataFrame:
     pieces = cut_into_pieces(tokens, limits).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "loss_tokens", *["ids"] * with_ids
     )
-    n_docs, n_bytes = docs.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
-    return pack_pieces(pieces, limits, expected_pieces=n_docs + n_bytes / BYTES_PER_TOKEN / limits.tokens)
+    estimate = 1 + F.zeroifnull(F.octet_length("text")) / BYTES_PER_TOKEN / limits.tokens
+    by_id = docs.groupBy("doc_id").agg(F.count("*").alias("repeats"), F.sum(estimate).alias("pieces"))
+    repeats, expected = by_id.selectExpr("zeroifnull(max(repeats))", "zeroifnull(sum(pieces))").first()
+    return pack_pieces(pieces, limits, expected_pieces=expected if repeats <= MAX_REPEATS else None)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm import ragged
-from topicloom.llm.frames import annotate, map_groups, map_slices, slices, stored, summary_by, texts_of
+from topicloom.llm.frames import annotate, distinct_texts, map_groups, map_slices, slices, stored, summary_by
 from topicloom.llm.suffix_automaton import SuffixAutomaton
 from topicloom.llm.words import Words
 from topicloom.operators.batches import Columns, map_batches
@@ -71,7 +71,7 @@ def remove_repeated_spans(
     """
     if min_words < 1 or shard_words < 1:
         raise ValueError("min_words and shard_words must be positive")
-    whole_texts = texts_of(docs).withColumn("base", F.lit(0).cast("long"))
+    whole_texts = distinct_texts(docs).withColumn("base", F.lit(0).cast("long"))
     first = _match(whole_texts, min_words, math.ceil(min_words / 2), shard_words, broadcast_words)
     missed = first.where("text IS NOT NULL").selectExpr("doc_id", "start AS base", "text")
     second = _match(missed, min_words, min_words, shard_words, broadcast_words)
