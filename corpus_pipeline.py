@@ -20,14 +20,16 @@ from topicloom.llm.substrings import remove_repeated_spans
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # A text for which both steps of language identification are a toss-up scores 0.25.
 MIN_LANGUAGE_SCORE = 0.4
+# A few words can be a toss-up in a known language too, so texts of fewer characters are given the benefit of the doubt.
+MIN_CHARS_TO_JUDGE = 100
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents state, and drop texts that are null, letterless or like none of them."""
     docs = _documents(docs)
     identified = identify_languages(docs, fit_languages(docs))
-    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return _documents(identified.where(accepted))
+    is_foreign = (F.col("score") < MIN_LANGUAGE_SCORE) & (F.length("text") >= MIN_CHARS_TO_JUDGE)
+    return _documents(identified.where((F.col("lang_pred") != UNDETERMINED) & ~is_foreign))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

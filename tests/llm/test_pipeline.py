@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpora import prose, table, with_clashing_columns
+from tests.llm.test_language import LABELLED, text_in
 from topicloom.llm.frames import stored
 from topicloom.llm.queries import TOKENIZER
 from topicloom.llm.tokens import ID_TYPE, tokenizer_file
@@ -41,6 +42,14 @@ def test_each_stage_removes_its_own_case_and_leaves_clean_documents_alone(spark,
     assert packed == {key: [*tokenizer.encode(texts[key], add_special_tokens=False).ids, 1] for key in kept[-1]}
 
 
+def test_only_a_text_long_enough_to_judge_is_dropped_as_foreign(spark):
+    rng = random.Random(2)
+    known = [(doc_id, text_in(rng, lang), lang) for doc_id, lang in enumerate(["da", "no", "es", "pt"] * 30)]
+    docs = table(spark, LABELLED, [*known, (-1, "αβγ δεζ", None), (-2, "αβγ δεζ " * 50, None)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(-1, len(known)))
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     table(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     table(spark, ITEMS, []).write.parquet(str(tmp_path / "benchmark.parquet"))
