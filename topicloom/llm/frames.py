@@ -30,7 +30,7 @@ _STORING_SETTINGS = {
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of the documents that have both."""
+    """``doc_id`` and ``text`` of the rows that have both."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text")).dropna()
 
 

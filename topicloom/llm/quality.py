@@ -70,8 +70,8 @@ def fit_quality(
 ) -> np.ndarray:
     """Learn ``NUM_WEIGHTS`` weights from the texts of at most ``max_rows`` ids of ``labels`` (``doc_id``, ``label``).
 
-    Rows with a null id, text or label teach nothing; with no usable row all weights are 0. Repeated documents count
-    each time. The result does not depend on the order or partitioning of the input, up to rounding.
+    Rows with a null id, text or label teach nothing; with no usable row all weights are 0. A repeated row counts once,
+    and equal texts count once per id. The result does not depend on the input's order or partitioning, up to rounding.
     """
     spark = docs.sparkSession
     sample = stored(labelled_sample(docs, labels, max_rows), "quality-sample")
