@@ -71,6 +71,24 @@ def test_a_long_document_that_repeats_itself_never_becomes_one_reference(spark,
     assert passages[0].where("is_reference").selectExpr("max(size(split(string(text), ' ')))").first()[0] < 4000
 
 
+@pytest.mark.parametrize(("spans_per_cut", "n_splits"), [(1000, 1), (30, 4)])
+def test_a_text_is_split_as_often_as_its_spans_need_however_many_shards_quote_it(
+    spark, monkeypatch, spans_per_cut, n_splits
+):
+    run, inputs = substrings.map_slices, []
+    monkeypatch.setattr(substrings, "map_slices", lambda rows, *rest: inputs.append(rows) or run(rows, *rest))
+    monkeypatch.setattr(substrings, "_SPANS_PER_CUT", spans_per_cut, raising=False)
+    source = prose(random.Random(4), 200)
+    quotes = {n: " ".join(source[n : n + 50]) for n in range(1, 101)}
+    texts = documents(spark, [" ".join(source), *quotes.values()]).selectExpr("*", "0L AS base")
+    ends = "doc_id", "base", "start", "stop", "source_id", "source_base", "source_start", "source_stop"
+    schema = ", ".join(["shard int", *(f"{name} long" for name in ends)])
+    leads = table(spark, schema, [(1000 * n, n, 0, 0, 50, 0, 0, n, n + 50) for n in quotes])
+    wanted = [(1000 * n, *end, quote.encode()) for n, quote in quotes.items() for end in ((False, n, 0), (True, 0, n))]
+    assert sorted(map(tuple, substrings._passages(texts, leads).collect())) == wanted
+    assert inputs[0].where("doc_id = 0").count() == n_splits
+
+
 def test_odd_ids_and_extra_columns(spark):
     rows = [(None, "a b c d"), (-5, "a b c x"), (7, "q\na b c\tr  s"), (7, "q\na b c\tr  s"), (8, "z z z z z")]
     docs = with_clashing_columns(table(spark, "doc_id long, text string", rows))

@@ -26,7 +26,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.llm import ragged
@@ -44,8 +44,10 @@ _OUTCOMES = "doc_id long, start long, stop long, text binary"
 _SHARDS_PER_TASK = 64
 # Long documents are spread over shards too, in stretches of which a shard can take this many.
 _STRETCHES_PER_SHARD = 16
-# A text is split into words once for this many neighbouring shards, to which its stretches go in turn.
-_SHARDS_PER_CUT = 64
+# The spans of a text are listed for this many shards at a time, which spreads a much-quoted text over tasks.
+_SHARDS_PER_LIST = 64
+# A text is split into words once for about this many spans, however many shards they go to.
+_SPANS_PER_CUT = 50_000
 
 
 def remove_repeated_spans(
@@ -186,18 +188,23 @@ def _passages(texts: DataFrame, leads: DataFrame) -> DataFrame:
     """Cut out both ends of the leads, once per shard, with overlapping ranges joined."""
     later = leads.selectExpr("shard", "false AS is_reference", "doc_id", "base", "start", "stop")
     earlier = leads.selectExpr("shard", "true", "source_id", "source_base", "source_start", "source_stop")
-    ends = later.union(earlier).withColumn("lane", F.pmod("shard", F.lit(_SHARDS_PER_CUT)))
-    by_text = ends.groupBy("doc_id", "base", "is_reference", F.expr("shard - lane AS first_shard"))
-    wanted = by_text.agg(F.collect_set(F.struct("start", "stop", "lane")).alias("spans"))
+    lists = later.union(earlier).groupBy("doc_id", "base", F.expr(f"shard div {_SHARDS_PER_LIST} AS list"))
+    lists = lists.agg(F.collect_set(F.struct("start", "stop", "shard", "is_reference")).alias("spans"))
+    so_far = F.sum(F.size("spans")).over(Window.partitionBy("doc_id", "base").orderBy("list"))
+    cuts = lists.withColumn("cut", F.floor(so_far / _SPANS_PER_CUT)).groupBy("doc_id", "base", "cut")
+    wanted = cuts.agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
     def cut(batch):
         words, bases = Words(batch["text"]), batch["base"].to_numpy()
-        rows, starts, stops, lanes = _listed_spans(batch["spans"], bases, words.counts)
-        owners, starts, stops = ragged.merge_spans(rows * _SHARDS_PER_CUT + lanes, starts, stops)
-        rows, lanes = np.divmod(owners, _SHARDS_PER_CUT)
+        rows, starts, stops, shards, is_reference = _listed_spans(batch["spans"], bases, words.counts)
+        routes = (2 * shards.astype(np.int64) + is_reference) * len(batch) + rows
+        _, firsts, owners = np.unique(routes, return_index=True, return_inverse=True)
+        owners, starts, stops = ragged.merge_spans(firsts[owners], starts, stops)
+        rows = rows[owners]
         return {
-            **{name: batch[name].take(rows) for name in ("is_reference", "doc_id")},
-            "shard": batch["first_shard"].to_numpy()[rows] + lanes,
+            "shard": shards[owners],
+            "is_reference": is_reference[owners],
+            "doc_id": batch["doc_id"].take(rows),
             "base": bases[rows] + starts,
             "text": words.passages(words.bounds[rows] + starts, words.bounds[rows] + stops),
         }
@@ -230,7 +237,7 @@ def _stream(passages: pa.RecordBatch, automaton_of: Callable[[int], SuffixAutoma
 def _listed_spans(spans: pa.ListArray, bases: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     """The row and the fields of each span, counted from the row's first word and kept within its ``counts`` words."""
     rows = ragged.row_numbers(spans.value_lengths().fill_null(0).to_numpy())
-    starts, stops, *others = (field.to_numpy() for field in spans.flatten().flatten())
+    starts, stops, *others = (field.to_numpy(zero_copy_only=False) for field in spans.flatten().flatten())
     starts, stops = starts - bases[rows], np.minimum(stops - bases[rows], counts[rows])
     return [values[starts < stops] for values in (rows, starts, stops, *others)]
 
