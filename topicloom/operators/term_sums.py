@@ -14,16 +14,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from topicloom.functions.bags import sum_by, to_lists
+from topicloom.functions.bags import to_lists
 from topicloom.model import Settings
 from topicloom.operators.batches import Columns, map_batches
 
-# A shard's terms as 64-bit integers, and their sums as doubles, term by term.
+# Some of a shard's terms as ascending 64-bit integers, and their sums as doubles, term by term.
 SHARD_COLUMNS = "shard int, shard_terms binary, shard_sums binary"
 
 # Bounds on the numbers that one task holds before the shuffle (64 MiB) and after it (256 MiB).
 MAX_TASK_CELLS = 1 << 23
 MAX_SHARD_CELLS = 1 << 25
+# Sums leave a task in pieces of this many numbers (1 MiB), so that it never holds a second copy of them all.
+PIECE_CELLS = 1 << 17
 # More shards than one per this many terms would only cut a task's sums into crumbs.
 MIN_SHARD_TERMS = 256
 
@@ -35,45 +37,63 @@ def shard_count(settings: Settings, n_tasks: int) -> int:
 
 
 class TermSums:
-    """The running sums of one task."""
+    """The running sums of one task, added up in place. Naming its ascending ``terms`` beforehand saves time."""
 
-    def __init__(self) -> None:
-        self._terms: list[np.ndarray] = []
-        self._sums: list[np.ndarray] = []
+    def __init__(self, terms: np.ndarray | tuple = ()):
+        self._reset(terms)
 
     def add(self, terms: np.ndarray, sums: np.ndarray) -> None:
-        """Take in terms with their topics x terms matrix."""
-        self._terms.append(terms)
-        self._sums.append(sums)
-        if sum(part.size for part in self._sums[1:]) > MAX_TASK_CELLS // 2:
-            self._merge()
+        """Take in distinct, ascending terms with their topics x terms matrix."""
+        place = self._terms.searchsorted(terms)
+        is_new = self._terms.take(place, mode="clip") != terms if len(self._terms) else np.ones(len(terms), bool)
+        if is_new.any():
+            self._rows = np.insert(self._rows, place[is_new], len(self._terms) + np.arange(is_new.sum()))
+            self._terms = np.insert(self._terms, place[is_new], terms[is_new])
+            place += is_new.cumsum() - is_new
+        self._sums.resize((len(self._terms), len(sums)), refcheck=False)
+        self._sums[self._rows[place]] += sums.T
 
     @property
     def is_full(self) -> bool:
-        return bool(self._sums) and self._sums[0].size > MAX_TASK_CELLS // 2
-
-    def drain(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Hand out the terms and sums so far, if there are any, and start anew."""
-        self._merge()
-        if self._terms:
-            yield self._terms.pop(), self._sums.pop()
+        return self._sums.size > MAX_TASK_CELLS
+
+    def drain(self, n_shards: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Hand out the sums so far in pieces, each some terms of one shard and their rows, and start anew."""
+        terms, rows, sums = self._terms, self._rows, self._sums
+        self._reset()
+        if not sums.size:
+            return
+        for _, members in grouped_places(terms % n_shards):
+            n_pieces = min(len(members), math.ceil(len(members) * sums.shape[1] / PIECE_CELLS))
+            for piece in np.array_split(members, n_pieces):
+                yield terms[piece], sums.take(rows[piece], axis=0)
 
     def drain_shards(self, n_shards: int) -> Iterator[Columns]:
         """``drain`` as rows with the ``SHARD_COLUMNS``."""
-        for terms, sums in self.drain():
-            order = np.argsort(terms % n_shards, kind="stable")
-            shards, starts = np.unique(terms[order] % n_shards, return_index=True)
-            members = np.split(order, starts)[1:]
-            yield {
-                "shard": shards.astype(np.int32),
-                "shard_terms": [terms[own].astype(np.int64).tobytes() for own in members],
-                "shard_sums": [sums.take(own, axis=1).T.tobytes() for own in members],
-            }
-
-    def _merge(self) -> None:
-        if self._terms:
-            terms, slot = np.unique(np.concatenate(self._terms), return_inverse=True)
-            self._terms, self._sums = [terms], [sum_by(slot, len(terms), np.concatenate(self._sums, axis=1))]
+        for terms, sums in self.drain(n_shards):
+            yield {"shard": [int(terms[0] % n_shards)], **piece_row(terms, sums)}
+
+    def _reset(self, terms: np.ndarray | tuple = ()) -> None:
+        self._terms, self._rows, self._sums = np.array(terms, np.int64), np.arange(len(terms)), np.zeros((0, 0))
+
+
+def grouped_places(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct key with the ascending places at which it stands."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts)[1:])
+
+
+def piece_row(terms: np.ndarray, sums: np.ndarray) -> Columns:
+    """One row for at least one term and the terms x topics matrix."""
+    return {"shard_terms": [terms.tobytes()], "shard_sums": [sums.tobytes()]}
+
+
+def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """What ``piece_row`` put into each row."""
+    for packed_terms, packed_sums in zip(batch["shard_terms"], batch["shard_sums"]):
+        terms = np.frombuffer(packed_terms.as_py(), np.int64)
+        yield terms, np.frombuffer(packed_sums.as_py(), np.float64).reshape(len(terms), -1)
 
 
 def summed_weights(shards: DataFrame, n_shards: int) -> DataFrame:
@@ -84,8 +104,7 @@ def summed_weights(shards: DataFrame, n_shards: int) -> DataFrame:
 def _add_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     total = TermSums()
     for batch in batches:
-        terms = np.frombuffer(b"".join(batch["shard_terms"].to_pylist()), np.int64)
-        sums = np.frombuffer(b"".join(batch["shard_sums"].to_pylist()), np.float64)
-        total.add(terms, sums.reshape(len(terms), -1).T)
+        for terms, sums in pieces_of(batch):
+            total.add(terms, sums.T)
     for terms, sums in total.drain():
-        yield {"term": terms, "weights": to_lists(sums.T)}
+        yield {"term": terms, "weights": to_lists(sums)}
