@@ -11,6 +11,7 @@ from topicloom.operators.training import Training
 # How many finished models each query broadcasts in order to score records.
 SCORING_MODELS = {
     "fit_topics_on_dictionary": 0,
+    "tune_topic_model": 6,
 }
 
 
