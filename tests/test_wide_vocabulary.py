@@ -12,6 +12,7 @@ from topicloom.operators.training import Training
 SCORING_MODELS = {
     "fit_topics_on_dictionary": 0,
     "tune_topic_model": 6,
+    "train_then_predict": 1,
 }
 
 
