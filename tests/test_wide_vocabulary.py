@@ -13,6 +13,7 @@ SCORING_MODELS = {
     "fit_topics_on_dictionary": 0,
     "tune_topic_model": 6,
     "train_then_predict": 1,
+    "fit_topics": 0,
 }
 
 
