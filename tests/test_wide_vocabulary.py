@@ -14,6 +14,7 @@ SCORING_MODELS = {
     "tune_topic_model": 6,
     "train_then_predict": 1,
     "fit_topics": 0,
+    "train_daily_models": 0,
 }
 
 
