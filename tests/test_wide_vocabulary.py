@@ -15,6 +15,7 @@ SCORING_MODELS = {
     "train_then_predict": 1,
     "fit_topics": 0,
     "train_daily_models": 0,
+    "training_convergence": 0,
 }
 
 
