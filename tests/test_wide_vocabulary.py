@@ -16,6 +16,7 @@ SCORING_MODELS = {
     "fit_topics": 0,
     "train_daily_models": 0,
     "training_convergence": 0,
+    "training_mixtures": 0,
 }
 
 
