@@ -17,6 +17,7 @@ SCORING_MODELS = {
     "train_daily_models": 0,
     "training_convergence": 0,
     "training_mixtures": 0,
+    "retrain_from_model": 0,
 }
 
 
