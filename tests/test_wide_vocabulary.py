@@ -18,6 +18,7 @@ SCORING_MODELS = {
     "training_convergence": 0,
     "training_mixtures": 0,
     "retrain_from_model": 0,
+    "doc_topics": 0,
 }
 
 
