@@ -19,6 +19,7 @@ SCORING_MODELS = {
     "training_mixtures": 0,
     "retrain_from_model": 0,
     "doc_topics": 0,
+    "explore_topics": 0,
 }
 
 
