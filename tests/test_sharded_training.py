@@ -59,3 +59,15 @@ def test_only_the_last_pass_stays_on_disk_and_a_stopped_fit_resumes(spark, monke
         run.step()
         assert_same_rows(cells(run.model), wanted)
     assert not list(shared.glob("passes-*/*"))
+
+
+@pytest.mark.parametrize(("repeats", "waves"), [(1, 1), (6, 2)])
+def test_tasks_beyond_one_per_core_are_added_only_as_tokens_outgrow_the_model(spark, monkeypatch, repeats, waves):
+    cores = spark.sparkContext.defaultParallelism
+    corpus = spark.range(0, cores * repeats, 1, cores).selectExpr("sequence(0L, 1999L) AS terms")
+    wanted = cells(fit_model(corpus, SETTINGS, 1, start=7))
+    shard_every_model(monkeypatch)
+    with Training(corpus, SETTINGS, 7) as run:
+        run.run_to(1)
+        assert run.n_tasks == waves * cores
+        assert_same_rows(cells(run.model), wanted)

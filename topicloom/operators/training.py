@@ -26,6 +26,8 @@ DEFAULT_SEED = 42
 MIN_TOKENS_PER_TASK = 50_000
 # Tasks are otherwise kept large, since each one sends a sum for every term that it has seen.
 MAX_TOKENS_PER_TASK = 8_000_000
+# A task of a sharded pass may receive and send the whole model, so it may take this many tokens per weight instead.
+MAX_TOKENS_PER_WEIGHT = 2
 # With this many tokens, a core's work in a pass outweighs the gaps between its stages.
 TOKENS_PER_BUSY_CORE = 500_000
 # A model that changes with every pass is broadcast only up to Spark's own default limit for broadcast joins.
@@ -212,9 +214,13 @@ class Training:
             self._max_terms = em_pass.count_distinct_terms(blocks)
         if self._is_model_small() and (not isinstance(self._start, TopicModel) or self._start.fits_broadcast):
             return self._dealt(blocks, self.n_tasks).drop("task")
-        if self._max_terms * num_topics > MAX_SHARD_CELLS:
+        n_weights = max(self._max_terms, 1) * num_topics
+        if n_weights > MAX_SHARD_CELLS:
             # A task holds the weights of all its terms, even if no two of its blocks share one.
             self.n_tasks = max(self.n_tasks, math.ceil(block_terms * num_topics / MAX_SHARD_CELLS))
+        else:
+            waves = math.ceil(n_tokens / (cores * MAX_TOKENS_PER_WEIGHT * n_weights))
+            self.n_tasks = min(self.n_tasks, waves * cores)
         self._sharded = ShardedPasses(self._spark, self.settings, self.n_tasks, STATE_FILE_OPTIONS)
         return blocks
 
