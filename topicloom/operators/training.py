@@ -32,6 +32,8 @@ MAX_TOKENS_PER_WEIGHT = 2
 TOKENS_PER_BUSY_CORE = 500_000
 # A model that changes with every pass is broadcast only up to Spark's own default limit for broadcast joins.
 MAX_PASS_BROADCAST_BYTES = 10 << 20
+# Each of those broadcasts is first gathered in one place, so all passes of all fits of a job share this much.
+MAX_JOB_BROADCAST_BYTES = 128 << 20
 
 SESSION_SETTINGS = {
     # A row of a state takes megabytes, so rows are buffered a few at a time, here and in the files below.
@@ -76,10 +78,15 @@ def fit_model(
     iterations: int,
     start: Start = DEFAULT_SEED,
     progress: Progress | None = None,
+    n_fits: int = 1,
 ) -> TopicModel:
-    """Train on ``corpus``, which has one row per record with ``terms`` and optionally ``counts``."""
+    """Train on ``corpus``, which has one row per record with ``terms`` and optionally ``counts``.
+
+    A job that trains several models gives their number as ``n_fits``, so that they share one broadcast allowance.
+    """
+    check_iterations(iterations)
     corpus = corpus.select([name for name in TERM_COLUMNS if name in corpus.columns])
-    with Training(corpus, settings, start, progress) as training:
+    with Training(corpus, settings, start, progress, n_passes=n_fits * (iterations + 1)) as training:
         training.run_to(iterations)
         return training.lasting_model()
 
@@ -89,7 +96,8 @@ def fit_with_mixtures(corpus: DataFrame, settings: Settings, iterations: int, st
 
     The corpus's other columns wait in storage, compressed, and are attached block by block after the last pass.
     """
-    with Training(corpus, settings, start) as training:
+    check_iterations(iterations)
+    with Training(corpus, settings, start, n_passes=iterations + 1) as training:
         training.run_to(iterations)
         return Fit(training.lasting_model(), training.lasting(training.mixtures()))
 
@@ -112,9 +120,13 @@ class Training:
     The corpus is packed and stored once. A small model is broadcast, and between passes only term counts and topic
     counts are cached. They are written to shared storage every few iterations, so the loss of an executor costs at
     most that many passes over its partitions. A larger model is never gathered; see ``sharded_pass``.
+
+    ``n_passes`` is how many steps the job may take, over all its fits. The more there are, the less counts as small.
     """
 
-    def __init__(self, corpus: DataFrame, settings: Settings, start: Start, progress: Progress | None = None):
+    def __init__(
+        self, corpus: DataFrame, settings: Settings, start: Start, progress: Progress | None = None, n_passes: int = 1
+    ):
         if isinstance(start, TopicModel):
             _check_compatible(start.settings, settings)
         self.settings = settings
@@ -124,7 +136,8 @@ class Training:
         self.model: TopicModel | None = None
         self._corpus, self._start = corpus, start
         self._spark = sibling_session(corpus.sparkSession, SESSION_SETTINGS)
-        self._spark.conf.set(BROADCAST_SETTING, min(broadcast_budget(self._spark), MAX_PASS_BROADCAST_BYTES))
+        pass_budget = min(broadcast_budget(self._spark), MAX_PASS_BROADCAST_BYTES, MAX_JOB_BROADCAST_BYTES // n_passes)
+        self._spark.conf.set(BROADCAST_SETTING, pass_budget)
         self._max_terms = settings.num_terms
         self._sharded: ShardedPasses | None = None
         self._resumable = progress is not None
