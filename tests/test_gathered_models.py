@@ -6,8 +6,9 @@ from threading import Lock
 
 import pytest
 
-from topicloom.model import TopicModel
-from topicloom.plans import training
+from tests.comparing import assert_same_rows, rows_of
+from topicloom.model import BROADCAST_SETTING, TopicModel
+from topicloom.plans import selection, training
 from topicloom.sources.tables import Tables
 
 SETTINGS = Settings(num_topics=3, alpha=1.1, beta=1.1)
@@ -39,3 +40,16 @@ def gathered(monkeypatch) -> dict[TopicModel, int]:
 def test_the_passes_of_a_fit_on_a_dictionary_share_the_allowance(tables, gathered, tmp_path):
     training.train_on_dictionary(tables.log, str(tmp_path / "model"), SETTINGS, 3)
     assert sum(gathered.values()) <= ALLOWANCE
+
+
+def test_candidates_share_the_broadcast_budget_and_are_rated_alike(spark, tables, gathered, tmp_path):
+    candidates = selection.prior_grid({3: None})
+    wanted = rows_of(selection.tune(tables.log, tables.feed, str(tmp_path / "whole"), candidates, 0))
+    assert sum(gathered.values()) > ALLOWANCE
+    gathered.clear()
+    spark.conf.set(BROADCAST_SETTING, ALLOWANCE)
+    try:
+        assert_same_rows(selection.tune(tables.log, tables.feed, str(tmp_path / "joined"), candidates, 0), wanted)
+    finally:
+        spark.conf.unset(BROADCAST_SETTING)
+    assert sum(gathered.values()) <= ALLOWANCE
