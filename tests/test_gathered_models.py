@@ -6,9 +6,10 @@ from threading import Lock
 
 import pytest
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from topicloom.model import BROADCAST_SETTING, TopicModel
-from topicloom.plans import selection, training
+from topicloom.operators.training import Training
+from topicloom.plans import enrichment, selection, training
 from topicloom.sources.tables import Tables
 
 SETTINGS = Settings(num_topics=3, alpha=1.1, beta=1.1)
@@ -53,3 +54,16 @@ def test_candidates_share_the_broadcast_budget_and_are_rated_alike(spark, tables
     finally:
         spark.conf.unset(BROADCAST_SETTING)
     assert sum(gathered.values()) <= ALLOWANCE
+
+
+def test_the_main_workflow_gathers_only_its_saved_model_beyond_the_allowance(tables, gathered, tmp_path):
+    output, model, quarantine = (str(tmp_path / name) for name in ("output", "model", "quarantine"))
+    enrichment.train_then_predict(tables.log, tables.feed, output, model, SETTINGS, 3, quarantine=quarantine)
+    assert len(gathered) == 1
+
+
+def test_training_records_meet_their_mixtures_without_being_gathered(spark):
+    with Training(spark.range(20).selectExpr("id", "array(id, id % 3) AS terms"), SETTINGS, start=7) as run:
+        run.step()
+        assert "Broadcast" not in plan_of(run.mixtures())
+        assert_same_rows(run.mixtures().select("id", "n_tokens"), [(number, 2) for number in range(20)])

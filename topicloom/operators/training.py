@@ -204,7 +204,9 @@ class Training:
         sides = self.blocks.select("block_id", "topic_counts"), self._packed.read().select("block_id", "carried")
         n_tasks = max(self.n_tasks, sides[1].rdd.getNumPartitions())
         counts, carried = (self._dealt(side, n_tasks) for side in sides)
-        mixtures = em_pass.record_mixtures(counts.join(carried, ["task", "block_id"]), self._corpus.schema)
+        # Spark underrates the size of packed rows, and would gather all records of a side in order to broadcast them.
+        joined = counts.join(carried.hint("merge"), ["task", "block_id"])
+        mixtures = em_pass.record_mixtures(joined, self._corpus.schema)
         return mixtures.withColumn("flags", topic_flags("topic_weights", self.settings.num_topics))
 
     def lasting(self, rows: DataFrame) -> DataFrame:

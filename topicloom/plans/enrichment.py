@@ -133,7 +133,7 @@ def _fit_and_write(
     weights_output: str | None = None,
 ) -> TopicModel:
     corpus = with_terms(source.spread_records(), settings, strip_blanks(F.col("line")).alias("line"))
-    with Training(corpus, settings, seed) as training:
+    with Training(corpus, settings, seed, n_passes=iterations + 1) as training:
         training.run_to(iterations)
         model, mixtures = training.lasting_model(), training.mixtures()
         if weights_output:
