@@ -56,6 +56,11 @@ def test_candidates_share_the_broadcast_budget_and_are_rated_alike(spark, tables
     assert sum(gathered.values()) <= ALLOWANCE
 
 
+def test_fits_from_several_seeds_share_the_allowance(tables, gathered):
+    selection.topic_stability(tables.log, SETTINGS, 1, seeds=(1, 2, 3))
+    assert sum(gathered.values()) <= ALLOWANCE
+
+
 def test_the_main_workflow_gathers_only_its_saved_model_beyond_the_allowance(tables, gathered, tmp_path):
     output, model, quarantine = (str(tmp_path / name) for name in ("output", "model", "quarantine"))
     enrichment.train_then_predict(tables.log, tables.feed, output, model, SETTINGS, 3, quarantine=quarantine)
@@ -67,3 +72,8 @@ def test_training_records_meet_their_mixtures_without_being_gathered(spark):
         run.step()
         assert "Broadcast" not in plan_of(run.mixtures())
         assert_same_rows(run.mixtures().select("id", "n_tokens"), [(number, 2) for number in range(20)])
+
+
+def test_the_passes_of_a_fit_on_buckets_share_the_allowance(tables, gathered, tmp_path):
+    training.train_model(tables.log, str(tmp_path / "model"), SETTINGS, 3)
+    assert sum(gathered.values()) <= ALLOWANCE
