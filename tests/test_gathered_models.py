@@ -10,6 +10,8 @@ from tests.comparing import assert_same_rows, plan_of, rows_of
 from topicloom.model import BROADCAST_SETTING, TopicModel
 from topicloom.operators.training import Training
 from topicloom.plans import enrichment, selection, training
+from topicloom.sources.logs import LogSource
+from topicloom.sources.models import catalog_address
 from topicloom.sources.tables import Tables
 
 SETTINGS = Settings(num_topics=3, alpha=1.1, beta=1.1)
@@ -77,3 +79,10 @@ def test_training_records_meet_their_mixtures_without_being_gathered(spark):
 def test_the_passes_of_a_fit_on_buckets_share_the_allowance(tables, gathered, tmp_path):
     training.train_model(tables.log, str(tmp_path / "model"), SETTINGS, 3)
     assert sum(gathered.values()) <= ALLOWANCE
+
+
+def test_all_days_share_the_allowance(tables, gathered, tmp_path):
+    lines = tables.log.lines.selectExpr("record_id", "line", "explode(array(1, 2, 3)) AS n")
+    days = lines.selectExpr("record_id * 4 + n AS record_id", "line", "'bids/2024-02-0' || n || '/00/log' AS file_path")
+    training.train_daily_models(LogSource(days), catalog_address(tables.folder, "coarse"), str(tmp_path), SETTINGS, 1)
+    assert sum(gathered.values()) <= ALLOWANCE

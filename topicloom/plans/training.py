@@ -122,7 +122,8 @@ def train_daily_models(source: LogSource, start_path: str, root: str, settings:
     def train_day(day: date) -> str:
         path, key = daily_model_path(root, day), run_key(settings, iterations, start_key, contents[day])
         if not is_trained(spark, path, key):
-            model = fit_model(corpus.where(F.col("folder_day") == day), settings, iterations, start)
+            records = corpus.where(F.col("folder_day") == day)
+            model = fit_model(records, settings, iterations, start, n_fits=len(contents))
             save_model(model, path, {"iterations": iterations, "run_key": key})
         return weights_folder(spark, path)
 
