@@ -8,6 +8,8 @@ import pytest
 
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from topicloom.model import BROADCAST_SETTING, TopicModel
+from topicloom.operators.evaluation import convergence_trace
+from topicloom.operators.records import with_terms
 from topicloom.operators.training import Training
 from topicloom.plans import enrichment, selection, training
 from topicloom.sources.logs import LogSource
@@ -86,3 +88,8 @@ def test_all_days_share_the_allowance(tables, gathered, tmp_path):
     days = lines.selectExpr("record_id * 4 + n AS record_id", "line", "'bids/2024-02-0' || n || '/00/log' AS file_path")
     training.train_daily_models(LogSource(days), catalog_address(tables.folder, "coarse"), str(tmp_path), SETTINGS, 1)
     assert sum(gathered.values()) <= ALLOWANCE
+
+
+def test_a_convergence_trace_stays_within_the_allowance(tables, gathered):
+    trace = convergence_trace(with_terms(tables.log.records(), SETTINGS), SETTINGS, 7, 2, min_gain_per_token=0.0)
+    assert trace.count() == 3 and sum(gathered.values()) <= ALLOWANCE

@@ -98,7 +98,7 @@ def convergence_trace(
     """
     check_iterations(max_iterations)
     likelihoods, objectives = [], []
-    with Training(corpus, settings, start) as training:
+    with Training(corpus, settings, start, n_passes=max_iterations + 2) as training:
         training.step()
         min_gain = min_gain_per_token * training.model.topic_totals.sum()
         for iteration in range(max_iterations + 1):
