@@ -7,10 +7,11 @@ from threading import Lock
 import pytest
 
 from tests.comparing import assert_same_rows, plan_of, rows_of
+from topicloom.functions.topics import row_per_topic
 from topicloom.model import BROADCAST_SETTING, TopicModel
 from topicloom.operators.evaluation import convergence_trace
 from topicloom.operators.records import with_terms
-from topicloom.operators.training import Training
+from topicloom.operators.training import Training, fit_with_mixtures
 from topicloom.plans import enrichment, selection, training
 from topicloom.sources.logs import LogSource
 from topicloom.sources.models import catalog_address
@@ -93,3 +94,15 @@ def test_all_days_share_the_allowance(tables, gathered, tmp_path):
 def test_a_convergence_trace_stays_within_the_allowance(tables, gathered):
     trace = convergence_trace(with_terms(tables.log.records(), SETTINGS), SETTINGS, 7, 2, min_gain_per_token=0.0)
     assert trace.count() == 3 and sum(gathered.values()) <= ALLOWANCE
+
+
+def test_a_large_starting_model_is_not_gathered_for_a_small_corpus(spark, gathered, monkeypatch):
+    def mixtures():
+        start = TopicModel(SETTINGS, spark.range(2000).selectExpr("id AS term", "array(1D, id, id % 5) AS weights"))
+        fit = fit_with_mixtures(spark.range(20).selectExpr("id", "array(id, id % 3) AS terms"), SETTINGS, 1, start)
+        return rows_of(row_per_topic(fit.mixtures, "id", weight="topic_weights"))
+
+    sharded = mixtures()
+    assert not gathered
+    monkeypatch.undo()
+    assert_same_rows(sharded, mixtures())

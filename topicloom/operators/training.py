@@ -227,7 +227,7 @@ class Training:
         self._max_terms = block_terms = size.get["n_terms"] or 0
         if not self._is_model_small():
             self._max_terms = em_pass.count_distinct_terms(blocks)
-        if self._is_model_small() and (not isinstance(self._start, TopicModel) or self._start.fits_broadcast):
+        if self._is_model_small() and self._is_start_small():
             return self._dealt(blocks, self.n_tasks).drop("task")
         n_weights = max(self._max_terms, 1) * num_topics
         if n_weights > MAX_SHARD_CELLS:
@@ -242,6 +242,10 @@ class Training:
     def _is_model_small(self) -> bool:
         return self._max_terms * 8 * (self.settings.num_topics + 1) <= broadcast_budget(self._spark)
 
+    def _is_start_small(self) -> bool:
+        budget = broadcast_budget(self._spark)
+        return not isinstance(self._start, TopicModel) or self._start.with_budget(budget).fits_broadcast
+
     @staticmethod
     def _dealt(blocks: DataFrame, n_tasks: int) -> DataFrame:
         """Give each block a ``task`` and move it there."""
