@@ -106,3 +106,9 @@ def test_a_large_starting_model_is_not_gathered_for_a_small_corpus(spark, gather
     assert not gathered
     monkeypatch.undo()
     assert_same_rows(sharded, mixtures())
+
+
+def test_retraining_stays_within_the_allowance_across_saved_states(tables, gathered, tmp_path):
+    paths = catalog_address(tables.folder, "coarse"), str(tmp_path / "model"), str(tmp_path / "progress")
+    training.retrain(tables.log, *paths, SETTINGS, 3, save_every=1)
+    assert sum(gathered.values()) <= ALLOWANCE
