@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from topicloom.functions.topics import row_per_topic
-from topicloom.model import BROADCAST_SETTING, TopicModel
+from topicloom.model import BROADCAST_SETTING, Settings, TopicModel
 from topicloom.operators.evaluation import convergence_trace
 from topicloom.operators.records import with_terms
 from topicloom.operators.training import Training, fit_with_mixtures
@@ -112,3 +112,8 @@ def test_retraining_stays_within_the_allowance_across_saved_states(tables, gathe
     paths = catalog_address(tables.folder, "coarse"), str(tmp_path / "model"), str(tmp_path / "progress")
     training.retrain(tables.log, *paths, SETTINGS, 3, save_every=1)
     assert sum(gathered.values()) <= ALLOWANCE
+
+
+def test_exploring_stays_within_the_allowance(tables, gathered, tmp_path):
+    training.explore_topics(tables.log, quarantine=str(tmp_path / "quarantine"), iterations=3)
+    assert sum(gathered.values()) <= ALLOWANCE
