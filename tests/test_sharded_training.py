@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+from itertools import chain
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,6 +13,7 @@ from tests.comparing import assert_same_rows, rows_of
 from topicloom.functions.topics import row_per_topic
 from topicloom.model import Settings, TopicModel
 from topicloom.operators import training
+from topicloom.operators.batches import map_batches
 from topicloom.operators.training import Progress, Training, fit_model, fit_with_mixtures
 from topicloom.session import small_table
 from topicloom.sources.models import WEIGHTS_SCHEMA
@@ -71,3 +74,27 @@ def test_tasks_beyond_one_per_core_are_added_only_as_tokens_outgrow_the_model(sp
         run.run_to(1)
         assert run.n_tasks == waves * cores
         assert_same_rows(cells(run.model), wanted)
+
+
+def test_a_task_receives_its_weights_without_holding_them_twice(spark, monkeypatch):
+    n_terms, settings, peak = 40_000, Settings(100, 1.1, 1.1), spark.sparkContext.accumulator(0)
+
+    def map_traced(rows, work, schema):
+        def traced_up_to_first_block(batches):
+            tracemalloc.start()
+            try:
+                first = next(results := work(batches))
+                peak.add(tracemalloc.get_traced_memory()[1])
+            finally:
+                tracemalloc.stop()
+            return chain([first], results)
+
+        return map_batches(rows, traced_up_to_first_block if "entries" in rows.columns else work, schema)
+
+    monkeypatch.setattr("topicloom.operators.batches.NUMBERS_PER_SLICE", 50_000)
+    with Training(spark.range(n_terms).selectExpr("array(id) AS terms"), settings, 7) as run:
+        run.step()
+        monkeypatch.setattr("topicloom.operators.sharded_pass.map_batches", map_traced)
+        run.step()
+        assert run.n_tasks == 1 and run.model.topic_totals.sum() == pytest.approx(n_terms)
+    assert 1 < peak.value / (8 * n_terms * settings.num_topics) < 1.5
